@@ -1,0 +1,43 @@
+"""A release names the table versions of a build that passed all its checks."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from starmart.models.definitions import TABLES
+from starmart.storage.namespace import Namespace
+
+_LOG = "releases"
+
+
+def record_release(namespace: Namespace, run_time: datetime) -> None:
+    """Declare the current versions of the mart tables a release."""
+    log = namespace.log(_LOG)
+    log.add(
+        {
+            "number": log.last_number() + 1,
+            "run_time": run_time.isoformat(),
+            "versions": {name: namespace.table(name).version().number for name in TABLES},
+        }
+    )
+
+
+def released_versions(namespace: Namespace) -> dict[str, int]:
+    """Return the version of each table in the latest release; nothing if there was none."""
+    latest = namespace.log(_LOG).latest()
+    return latest["versions"] if latest else {}
+
+
+def base_tables(namespace: Namespace) -> dict[str, DataFrame]:
+    """Read the mart tables that others may build on.
+
+    These are the tables of the latest release, so a build that failed halfway since then does no
+    harm. A namespace that only ever had unchecked builds offers its current tables.
+    """
+    released = released_versions(namespace)
+    tables = {name: namespace.table(name) for name in TABLES}
+    return {
+        name: table.read(version=table.version(released.get(name)))
+        for name, table in tables.items()
+        if table.exists()
+    }
