@@ -9,7 +9,7 @@ from starmart.functions.amounts import total
 from starmart.functions.dates import order_quarter, utc_date
 from starmart.functions.frames import union_all, without_nulls
 from starmart.models.dimensions import customer_dimension
-from starmart.models.star_schema import StarSchema
+from starmart.models.star_schema import EXTRACT_TIME, StarSchema
 from starmart.models.summaries import order_and_customer_counts
 from starmart.operators.changes import is_delete, latest_changes
 from starmart.operators.joins import lookup
@@ -23,20 +23,22 @@ from starmart.storage.scratch import materialize
 from starmart.storage.table import Table
 
 HISTORY_TABLE = "customer_history"
+HIGH_WATER_MARK = "high_water_mark"
 
 
-def high_water_mark(table: Table) -> datetime:
-    """Return the time up to which a table's extract holds all changes: the run time of its build."""
-    return datetime.fromisoformat(table.version().properties["run_time"])
-
-
-def merge_into_customers(table: Table, changes: DataFrame, nations: DataFrame) -> DataFrame:
+def merge_into_customers(
+    table: Table, changes: DataFrame, nations: DataFrame, extracted_at: datetime = EXTRACT_TIME
+) -> DataFrame:
     """Apply each account's latest change since the high-water mark to the stored dimension.
 
+    The mark is the time up to which the extract holds all changes. It is kept with the table, and
+    is ``extracted_at`` if the table has none yet. Merging does not move it, so a change that
+    arrives late is still picked up by the next merge.
+
     Returns the table with ``row_action``: ``kept``, ``updated`` or ``inserted`` by this merge.
-    Only a full build moves the mark, so a change that arrives late is picked up by the next merge.
     """
-    recent = changes.where(F.col("changed_at") >= high_water_mark(table))
+    mark = table.properties().get(HIGH_WATER_MARK, extracted_at.isoformat())
+    recent = changes.where(F.col("changed_at") >= datetime.fromisoformat(mark))
     latest = materialize(latest_changes(recent, ["customer_key"]))
     keys = latest.select("customer_key")
     upsert = Upsert(table, keys)
@@ -45,7 +47,7 @@ def merge_into_customers(table: Table, changes: DataFrame, nations: DataFrame) -
         "customer_key", "if(was_stored, 'updated', 'inserted') AS row_action"
     )
     accounts = latest.where(~is_delete()).select(*CUSTOMER.staged_names)
-    merged = upsert.commit(customer_dimension(accounts, nations))
+    merged = upsert.commit(customer_dimension(accounts, nations), {HIGH_WATER_MARK: mark})
     return lookup(merged, actions, "customer_key").fillna({"row_action": "kept"})
 
 
@@ -54,7 +56,8 @@ def upsert_dim_customers(
 ) -> DataFrame:
     """Bring the stored customer dimension up to date from the changes since the extract."""
     star = StarSchema(spark, location)
-    table = Build(star, namespace).ensure_table("dim_customers")
+    mark = {HIGH_WATER_MARK: EXTRACT_TIME.isoformat()}
+    table = Build(star, namespace).ensure_table("dim_customers", mark)
     return merge_into_customers(table, star.sources.staged(CUSTOMER_FEED), star["dim_nations"])
 
 
@@ -113,9 +116,11 @@ def with_nation_as_of(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return lookup(orders, timeline.where("state IS NULL").select(*day, "known.nation_key"), day)
 
 
-def sales_by_nation_as_of(spark: SparkSession, location: str) -> DataFrame:
+def sales_by_nation_as_of(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Report quarterly sales by the nation a customer was in when ordering, not today's."""
-    star = StarSchema(spark, location)
+    star = StarSchema(spark, location, marts=marts)
     placed = with_nation_as_of(star["fct_orders"], star.sources.staged(CUSTOMER_FEED))
     named = placed.join(star["stg_tpch_nations"], "nation_key", "left")
     return named.groupBy("nation_name", order_quarter()).agg(

@@ -9,6 +9,7 @@ from starmart.learning.trend import linear_trend
 from starmart.models.star_schema import StarSchema
 from starmart.operators.calendar import fill_calendar
 from starmart.operators.joins import COPIES, attach, weighted
+from starmart.storage.namespace import Namespace
 from starmart.storage.scratch import materialize
 
 _SERIES = ("scope", "nation_name")
@@ -110,7 +111,9 @@ def _surprise(count: Column, expected: Column) -> Column:
     return 2 * (actual - normal)
 
 
-def detect_revenue_anomalies(spark: SparkSession, location: str) -> DataFrame:
+def detect_revenue_anomalies(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Learn each nation's normal daily orders and revenue, and flag the days far from it."""
-    star = StarSchema(spark, location)
+    star = StarSchema(spark, location, marts=marts)
     return sales_anomalies(star["fct_orders"], star["dim_customers"])

@@ -12,6 +12,7 @@ from starmart.learning import DEFAULT_CUTOFF
 from starmart.learning.trend import linear_trend
 from starmart.models.star_schema import StarSchema
 from starmart.operators.calendar import fill_calendar
+from starmart.storage.namespace import Namespace
 
 # A quarter counts this much of the next one when a nation's share of the business is estimated.
 _DECAY = 0.9
@@ -55,7 +56,10 @@ def revenue_forecast(report: DataFrame, cutoff: date = DEFAULT_CUTOFF, horizon:
 
 
 def forecast_nation_revenue(
-    spark: SparkSession, location: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    location: str,
+    marts: Namespace | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Forecast each nation's quarterly revenue a year ahead, beside what really happened."""
-    return revenue_forecast(StarSchema(spark, location)["mart_sales_by_nation_quarter"], cutoff)
+    return revenue_forecast(StarSchema(spark, location, marts=marts)["mart_sales_by_nation_quarter"], cutoff)

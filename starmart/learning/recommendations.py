@@ -16,6 +16,7 @@ from starmart.learning import DEFAULT_CUTOFF
 from starmart.models.star_schema import StarSchema
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import OrderedGroups, first_rows
+from starmart.storage.namespace import Namespace
 from starmart.storage.scratch import materialize
 
 _PURCHASE = ["customer_key", "part_key"]
@@ -88,6 +89,11 @@ def _slots_up_to_depth(interests: DataFrame) -> DataFrame:
     return stretches.withColumn("slot", F.explode(F.sequence("start", end)))
 
 
-def recommend_parts(spark: SparkSession, location: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def recommend_parts(
+    spark: SparkSession,
+    location: str,
+    marts: Namespace | None = None,
+    cutoff: date = DEFAULT_CUTOFF,
+) -> DataFrame:
     """Recommend to each customer ten parts that it has not bought yet."""
-    return part_recommendations(StarSchema(spark, location)["fct_order_line_items"], cutoff)
+    return part_recommendations(StarSchema(spark, location, marts=marts)["fct_order_line_items"], cutoff)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.models.star_schema import StarSchema
 from starmart.reports.customers import buying_measures
+from starmart.storage.namespace import Namespace
 from starmart.storage.scratch import materialize
 
 _MEASURES = ("net_revenue", "order_count", "recency_days")
@@ -40,6 +41,8 @@ def _squared_distance(point: list[Column], center: list[float]) -> Column:
     return sum((coordinate - middle) ** 2 for coordinate, middle in zip(point, center))
 
 
-def cluster_customers(spark: SparkSession, location: str) -> DataFrame:
+def cluster_customers(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Learn five customer segments from recency, frequency and revenue."""
-    return behavioral_segments(StarSchema(spark, location)["fct_orders"])
+    return behavioral_segments(StarSchema(spark, location, marts=marts)["fct_orders"])

@@ -10,8 +10,10 @@ from starmart.functions.dates import midnight_utc
 from starmart.models.definitions import MODELS, IntermediateView, MartTable, StagingView
 from starmart.models.facts import line_measures, order_fact_from_measures
 from starmart.models.intermediate import apply_sql
+from starmart.models.releases import base_tables
 from starmart.models.revenue import STANDARD_RULE, RevenueRule
 from starmart.sources.reader import EXTRACT_PREFIX, SourceReader
+from starmart.storage.namespace import Namespace
 
 # When the sources were extracted: the run time of a build that is not given another.
 EXTRACT_TIME = midnight_utc(2025, 1, 1)
@@ -20,7 +22,8 @@ EXTRACT_TIME = midnight_utc(2025, 1, 1)
 class StarSchema:
     """Gives any model by name, as in ``star["fct_orders"]``, without writing anything.
 
-    A model in ``stored`` is read from there. Any other is one plan down to the sources, so Spark
+    Tables that a build has stored in the namespace ``marts`` are read from there, which spares
+    every report the joins behind them. Any other model is one plan down to the sources, so Spark
     reads only the columns and rows that the caller goes on to use.
     """
 
@@ -31,12 +34,13 @@ class StarSchema:
         run_time: datetime = EXTRACT_TIME,
         rule: RevenueRule = STANDARD_RULE,
         prefix: str = EXTRACT_PREFIX,
+        marts: Namespace | None = None,
     ):
         self.spark = spark
         self.sources = SourceReader(spark, location, prefix)
         self.run_time = run_time
         self.rule = rule
-        self.stored: dict[str, DataFrame] = {}
+        self.stored: dict[str, DataFrame] = base_tables(marts) if marts else {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.stored[name] if name in self.stored else self.compute(name)

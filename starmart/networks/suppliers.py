@@ -10,6 +10,7 @@ from starmart.models.offers import OFFER_KEY, stocks
 from starmart.models.star_schema import StarSchema
 from starmart.operators.joins import lookup
 from starmart.operators.similarity import similar_sets
+from starmart.storage.namespace import Namespace
 from starmart.storage.scratch import materialize
 
 _SIDES = ("supplier_key", "customer_key")
@@ -65,9 +66,11 @@ def supplier_centrality(lines: DataFrame, steps: int = 10, damping: float = 0.85
     return scores.selectExpr("supplier_key", "degree AS customer_count", "score")
 
 
-def supplier_influence_rank(spark: SparkSession, location: str) -> DataFrame:
+def supplier_influence_rank(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Score how central each supplier is in the network of who buys from whom."""
-    return supplier_centrality(StarSchema(spark, location)["fct_order_line_items"])
+    return supplier_centrality(StarSchema(spark, location, marts=marts)["fct_order_line_items"])
 
 
 def greedy_cover(offers: DataFrame, limit: int = 10) -> DataFrame:

@@ -48,11 +48,11 @@ class Build:
         )
         return self.star.stored[name]
 
-    def ensure_table(self, name: str) -> Table:
+    def ensure_table(self, name: str, properties: Mapping | None = None) -> Table:
         """Return a model's table, after publishing it if the namespace does not have it yet."""
         table = self.namespace.table(name)
         if not table.exists():
-            self.publish(name)
+            self.publish(name, properties)
         return table
 
     def reuse(self, names: Iterable[str]) -> None:

@@ -92,6 +92,18 @@ def run_all_tasks(build: Build) -> list[TaskResult]:
     return [result for results in by_model.values() for result in results]
 
 
+def build_branch(star: StarSchema, environment: Environment, branch: str) -> DataFrame:
+    """Run all tasks in the branch's namespace, store the task log there and return it."""
+    namespace = environment.namespace(branch_namespace(branch))
+    results = run_all_tasks(Build(star, namespace))
+    log = literal_frame(
+        star.spark,
+        [(r.task, namespace.name, r.state, r.row_count, r.failures) for r in results],
+        "task string, namespace string, state string, row_count bigint, failures bigint",
+    )
+    return namespace.table(TASK_LOG_TABLE).replace(log.coalesce(1))
+
+
 def stage_build_tasks(
     spark: SparkSession,
     location: str,
@@ -99,12 +111,6 @@ def stage_build_tasks(
     branch: str = "ops-417-add-freight",
     run_time: datetime = EXTRACT_TIME,
 ) -> DataFrame:
-    """Build a branch task by task in its own namespace; store and return the task log."""
-    namespace = (environment or Environment.scratch(spark)).namespace(branch_namespace(branch))
-    results = run_all_tasks(Build(StarSchema(spark, location, run_time), namespace))
-    log = literal_frame(
-        spark,
-        [(r.task, namespace.name, r.state, r.row_count, r.failures) for r in results],
-        "task string, namespace string, state string, row_count bigint, failures bigint",
-    )
-    return namespace.table(TASK_LOG_TABLE).replace(log.coalesce(1))
+    """Build a branch task by task in a namespace of its own, and return the task log."""
+    star = StarSchema(spark, location, run_time)
+    return build_branch(star, environment or Environment.scratch(spark), branch)

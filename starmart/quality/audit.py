@@ -10,6 +10,7 @@ from starmart.functions.frames import literal_frame, union_all
 from starmart.models.star_schema import StarSchema
 from starmart.quality.checks import null_rows, repeated_values
 from starmart.quality.declared import MODEL_CHECKS, Check
+from starmart.storage.namespace import Namespace
 
 _VIOLATIONS = {"not_null": null_rows, "unique": repeated_values}
 
@@ -79,9 +80,9 @@ def check_models(star: StarSchema) -> DataFrame:
     )
 
 
-def quality_report(spark: SparkSession, location: str) -> DataFrame:
+def quality_report(spark: SparkSession, location: str, marts: Namespace | None = None) -> DataFrame:
     """Evaluate the key checks of all three layers against the sources, writing nothing.
 
     ``failures`` counts rows for ``not_null`` and repeated values for ``unique``.
     """
-    return check_models(StarSchema(spark, location))
+    return check_models(StarSchema(spark, location, marts=marts))

@@ -9,13 +9,18 @@ from starmart.models.star_schema import StarSchema
 from starmart.quality import checks
 from starmart.quality.declared import ACCEPTED_VALUES, COMPOSITE_GRAINS, LINKS, MODEL_CHECKS
 from starmart.sources.reader import SourceReader
+from starmart.storage.namespace import Namespace
 
 
 def check_not_null(
-    spark: SparkSession, location: str, model: str = "fct_orders", column: str = "net_revenue"
+    spark: SparkSession,
+    location: str,
+    marts: Namespace | None = None,
+    model: str = "fct_orders",
+    column: str = "net_revenue",
 ) -> DataFrame:
     """Return a model's rows that lack a column: by default, the orders without revenue."""
-    return checks.null_rows(StarSchema(spark, location)[model], column)
+    return checks.null_rows(StarSchema(spark, location, marts=marts)[model], column)
 
 
 def check_unique(spark: SparkSession, location: str) -> DataFrame:
@@ -34,9 +39,9 @@ def check_unique(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def check_grain(spark: SparkSession, location: str) -> DataFrame:
+def check_grain(spark: SparkSession, location: str, marts: Namespace | None = None) -> DataFrame:
     """List the composite keys that break the grain of the line fact and the enriched offers."""
-    star = StarSchema(spark, location)
+    star = StarSchema(spark, location, marts=marts)
     return union_all(
         checks.repeated_combinations(star[model], grain)
         .toDF("key_1", "key_2", "n_records")

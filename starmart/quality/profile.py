@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.frames import literal_frame, union_all
 from starmart.models.star_schema import StarSchema
+from starmart.storage.namespace import Namespace
 
 PROFILED_MODELS = ("fct_order_line_items", "fct_orders")
 
@@ -45,9 +46,11 @@ def value_frequencies(rows: DataFrame) -> DataFrame:
     )
 
 
-def profile_mart_columns(spark: SparkSession, location: str) -> DataFrame:
+def profile_mart_columns(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Profile every column of the two fact tables: nulls, distinct values and key skew."""
-    star = StarSchema(spark, location)
+    star = StarSchema(spark, location, marts=marts)
     return union_all(
         value_frequencies(star[model]).select(F.lit(model).alias("model"), "*")
         for model in PROFILED_MODELS

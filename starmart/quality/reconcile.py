@@ -10,6 +10,7 @@ from starmart.functions.frames import union_all
 from starmart.models.star_schema import StarSchema
 from starmart.operators.joins import lookup
 from starmart.operators.quantiles import exact_percentiles
+from starmart.storage.namespace import Namespace
 
 REVENUE_LAYERS = (
     "int_lineitem_revenue",
@@ -38,9 +39,11 @@ def billing_findings(orders: DataFrame, tolerance: Decimal = Decimal("0.01")) ->
     )
 
 
-def reconcile_order_totals(spark: SparkSession, location: str) -> DataFrame:
+def reconcile_order_totals(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """List the orders that were billed over a cent more or less than their lines add up to."""
-    return billing_findings(StarSchema(spark, location)["fct_orders"])
+    return billing_findings(StarSchema(spark, location, marts=marts)["fct_orders"])
 
 
 def revenue_by_layer(star: StarSchema) -> DataFrame:
@@ -59,9 +62,11 @@ def revenue_by_layer(star: StarSchema) -> DataFrame:
     return totals.withColumn("net_change", change.cast(PLACES_4))
 
 
-def reconcile_revenue_layers(spark: SparkSession, location: str) -> DataFrame:
+def reconcile_revenue_layers(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Trace revenue from lines to report: orphan lines lose it and repeated keys multiply it."""
-    return revenue_by_layer(StarSchema(spark, location))
+    return revenue_by_layer(StarSchema(spark, location, marts=marts))
 
 
 def price_outliers(lines: DataFrame, factor: int = 3) -> DataFrame:

@@ -44,10 +44,13 @@ def estimate_subtotals(sketches: DataFrame) -> DataFrame:
 
 
 def approx_customer_rollup(
-    spark: SparkSession, location: str, namespace: Namespace | None = None
+    spark: SparkSession,
+    location: str,
+    marts: Namespace | None = None,
+    namespace: Namespace | None = None,
 ) -> DataFrame:
     """Store combinable customer counts per nation and quarter, and roll them up to every level."""
-    star = StarSchema(spark, location)
+    star = StarSchema(spark, location, marts=marts)
     sketches = customer_sketches(star["stg_tpch_orders"], star["dim_customers"])
     table = (namespace or Namespace.scratch(spark)).table(SKETCH_TABLE)
     return estimate_subtotals(table.replace(sketches))
@@ -92,9 +95,11 @@ def revenue_percentile_estimates(lines: DataFrame) -> DataFrame:
     return merged.select("time_level", "order_quarter", "value_count", *estimates)
 
 
-def approx_line_revenue_percentiles(spark: SparkSession, location: str) -> DataFrame:
+def approx_line_revenue_percentiles(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Estimate the median and tail line revenue, to within 0.005 in rank, without a sort."""
-    return revenue_percentile_estimates(StarSchema(spark, location)["fct_order_line_items"])
+    return revenue_percentile_estimates(StarSchema(spark, location, marts=marts)["fct_order_line_items"])
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int = 1000) -> DataFrame:
@@ -118,7 +123,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int = 1000)
     return counts.where(f"key_value IS NOT NULL AND line_estimate * {one_in} >= total_lines")
 
 
-def approx_frequent_keys(spark: SparkSession, location: str) -> DataFrame:
+def approx_frequent_keys(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Find the customers, parts and suppliers that hold a thousandth of the line fact or more."""
-    lines = StarSchema(spark, location)["fct_order_line_items"]
+    lines = StarSchema(spark, location, marts=marts)["fct_order_line_items"]
     return frequent_values(lines, ["customer_key", "part_key", "supplier_key"])

@@ -12,6 +12,7 @@ from starmart.models.star_schema import EXTRACT_TIME, StarSchema
 from starmart.operators.joins import attach, lookup, weighted
 from starmart.operators.ordered import first_rows
 from starmart.operators.quantiles import exact_percentiles
+from starmart.storage.namespace import Namespace
 from starmart.storage.scratch import materialize
 
 
@@ -36,9 +37,11 @@ def largest_customers(orders: DataFrame, customers: DataFrame, limit: int = 10)
     )
 
 
-def top_customers_by_nation(spark: SparkSession, location: str) -> DataFrame:
+def top_customers_by_nation(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """List the ten largest customers of each nation and year, with their share of its revenue."""
-    star = StarSchema(spark, location)
+    star = StarSchema(spark, location, marts=marts)
     return largest_customers(star["fct_orders"], star["dim_customers"])
 
 
@@ -79,9 +82,11 @@ def rfm_scores(orders: DataFrame, as_of: date = EXTRACT_TIME.date()) -> DataFram
     return measures.withColumns({score: rating(score) for score in merit})
 
 
-def customer_rfm_scores(spark: SparkSession, location: str) -> DataFrame:
+def customer_rfm_scores(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Score every buying customer from 1 to 5 on recency, frequency and revenue."""
-    return rfm_scores(StarSchema(spark, location)["fct_orders"])
+    return rfm_scores(StarSchema(spark, location, marts=marts)["fct_orders"])
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
@@ -109,6 +114,8 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+def customer_cohort_retention(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Report how many of each quarter's new customers order again later, and for how much."""
-    return cohort_retention(StarSchema(spark, location)["fct_orders"])
+    return cohort_retention(StarSchema(spark, location, marts=marts)["fct_orders"])

@@ -14,6 +14,7 @@ from starmart.functions.amounts import PLACES_4, or_zero
 from starmart.functions.frames import literal_frame, union_all, without_nulls
 from starmart.models.star_schema import StarSchema
 from starmart.operators.joins import attach, weighted
+from starmart.storage.namespace import Namespace
 
 # The reporting period, both days included.
 FIRST_DAY = date(2019, 1, 1)
@@ -67,9 +68,11 @@ def daily_backlog(lines: DataFrame, first: date = FIRST_DAY, last: date = LAST_D
     return backlog.withColumnRenamed("day", "backlog_date")
 
 
-def open_order_backlog(spark: SparkSession, location: str) -> DataFrame:
+def open_order_backlog(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Report the lines, orders and revenue awaiting shipment at the end of each day."""
-    return daily_backlog(StarSchema(spark, location)["fct_order_line_items"])
+    return daily_backlog(StarSchema(spark, location, marts=marts)["fct_order_line_items"])
 
 
 def trailing_activity(
@@ -107,7 +110,9 @@ def trailing_activity(
     return levels.where("order_days > 0").drop("order_days").withColumnRenamed("day", "window_end")
 
 
-def rolling_active_customers(spark: SparkSession, location: str) -> DataFrame:
+def rolling_active_customers(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Report, per region and day, the customers who ordered in the last 90 days."""
-    star = StarSchema(spark, location)
+    star = StarSchema(spark, location, marts=marts)
     return trailing_activity(star["fct_orders"], star["dim_customers"])

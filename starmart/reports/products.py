@@ -9,6 +9,7 @@ from starmart.functions.frames import union_all, without_nulls
 from starmart.models.star_schema import StarSchema
 from starmart.operators.joins import attach, weighted
 from starmart.operators.ordered import OrderedGroups
+from starmart.storage.namespace import Namespace
 from starmart.storage.scratch import materialize
 
 
@@ -42,9 +43,11 @@ def brand_deductions(lines: DataFrame, parts: DataFrame) -> DataFrame:
     )
 
 
-def discounts_and_returns_by_brand(spark: SparkSession, location: str) -> DataFrame:
+def discounts_and_returns_by_brand(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Show how much of each brand's list revenue is given away, and how much comes back."""
-    star = StarSchema(spark, location)
+    star = StarSchema(spark, location, marts=marts)
     return brand_deductions(star["fct_order_line_items"], star["dim_parts"])
 
 
@@ -92,9 +95,11 @@ def revenue_bridge(lines: DataFrame) -> DataFrame:
     ).withColumn("price_effect", (change - F.col("volume_effect")).cast(PLACES_4))
 
 
-def price_volume_bridge(spark: SparkSession, location: str) -> DataFrame:
+def price_volume_bridge(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Explain each part's revenue change from one year to the next by volume and by price."""
-    return revenue_bridge(StarSchema(spark, location)["fct_order_line_items"])
+    return revenue_bridge(StarSchema(spark, location, marts=marts)["fct_order_line_items"])
 
 
 def abc_classes(
@@ -128,7 +133,9 @@ def abc_classes(
     )
 
 
-def part_abc_classes(spark: SparkSession, location: str) -> DataFrame:
+def part_abc_classes(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Class the catalog: A parts earn the first 80% of revenue, B the next 15%, C the rest."""
-    star = StarSchema(spark, location)
+    star = StarSchema(spark, location, marts=marts)
     return abc_classes(star["int_lineitem_revenue"], star["dim_parts"])

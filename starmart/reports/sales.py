@@ -12,6 +12,7 @@ from starmart.operators.calendar import fill_calendar
 from starmart.operators.joins import COPIES, attach, weighted
 from starmart.operators.quantiles import exact_percentiles
 from starmart.reports.levels import LEVEL_COLUMNS, finest_cell, subtotals_of
+from starmart.storage.namespace import Namespace
 
 
 def segment_quarters(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -28,9 +29,11 @@ def _revenue_share(*within: str) -> Column:
     return ratio("net_revenue", F.sum("net_revenue").over(Window.partitionBy(*within)))
 
 
-def sales_by_segment_quarter(spark: SparkSession, location: str) -> DataFrame:
+def sales_by_segment_quarter(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Cut the quarterly report by segment, with each segment's share of its region's revenue."""
-    star = StarSchema(spark, location)
+    star = StarSchema(spark, location, marts=marts)
     return segment_quarters(star["fct_orders"], star["dim_customers"])
 
 
@@ -69,9 +72,9 @@ def _keys_per_cell_set(cells: DataFrame, key: str, count: str) -> DataFrame:
     return cell_sets.groupBy("cells").agg(F.count("*").alias(count))
 
 
-def sales_rollup(spark: SparkSession, location: str) -> DataFrame:
+def sales_rollup(spark: SparkSession, location: str, marts: Namespace | None = None) -> DataFrame:
     """Subtotal sales by geography and time; distinct customers can't be added up from quarters."""
-    star = StarSchema(spark, location)
+    star = StarSchema(spark, location, marts=marts)
     return exact_subtotals(star["fct_orders"], star["dim_customers"])
 
 
@@ -97,9 +100,11 @@ def growth_series(report: DataFrame) -> DataFrame:
     )
 
 
-def sales_growth_by_nation(spark: SparkSession, location: str) -> DataFrame:
+def sales_growth_by_nation(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Give each nation a gapless quarterly series with growth on the last quarter and year."""
-    return growth_series(StarSchema(spark, location)["mart_sales_by_nation_quarter"])
+    return growth_series(StarSchema(spark, location, marts=marts)["mart_sales_by_nation_quarter"])
 
 
 def order_value_distribution(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -109,9 +114,11 @@ def order_value_distribution(orders: DataFrame, customers: DataFrame) -> DataFra
     return exact_percentiles(placed, ["region_name", "order_year"], "net_revenue", percents, COPIES)
 
 
-def order_value_percentiles(spark: SparkSession, location: str) -> DataFrame:
+def order_value_percentiles(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Report the median and tail order values, which the average order value hides."""
-    star = StarSchema(spark, location)
+    star = StarSchema(spark, location, marts=marts)
     return order_value_distribution(star["fct_orders"], star["dim_customers"])
 
 
@@ -126,7 +133,9 @@ def trade_flows(lines: DataFrame, suppliers: DataFrame, customers: DataFrame) ->
     return flows.withColumn("market_share", _revenue_share("customer_nation", "order_year"))
 
 
-def trade_flows_between_nations(spark: SparkSession, location: str) -> DataFrame:
+def trade_flows_between_nations(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Report yearly revenue between nations, with each supplier nation's share of a market."""
-    star = StarSchema(spark, location)
+    star = StarSchema(spark, location, marts=marts)
     return trade_flows(star["fct_order_line_items"], star["dim_suppliers"], star["dim_customers"])

@@ -11,6 +11,7 @@ from starmart.models.offers import OFFER_KEY, deliverable_offers, stocks
 from starmart.models.star_schema import StarSchema
 from starmart.operators.joins import attach, lookup, weighted
 from starmart.operators.ordered import OrderedGroups
+from starmart.storage.namespace import Namespace
 
 
 def stock_concentration(parts: DataFrame, offers: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -136,9 +137,11 @@ def local_coverage(lines: DataFrame, customers: DataFrame, enriched_offers: Data
     return totals.withColumn("local_share", ratio("local_quantity", "total_quantity"))
 
 
-def local_supply_coverage(spark: SparkSession, location: str) -> DataFrame:
+def local_supply_coverage(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Report how much of each nation's demand is for parts that its own suppliers have in stock."""
-    star = StarSchema(spark, location)
+    star = StarSchema(spark, location, marts=marts)
     return local_coverage(
         star["fct_order_line_items"], star["dim_customers"], star["int_partsupp_enriched"]
     )

@@ -12,6 +12,7 @@ from starmart.models.star_schema import StarSchema
 from starmart.operators.joins import attach, lookup, weighted
 from starmart.operators.ordered import first_rows
 from starmart.sources.schemas import AMOUNT
+from starmart.storage.namespace import Namespace
 
 
 def best_regional_offers(enriched_offers: DataFrame) -> DataFrame:
@@ -69,9 +70,11 @@ def scorecards(suppliers: DataFrame, lines: DataFrame, orders: DataFrame) -> Dat
     return lookup(named, measures, "supplier_key").fillna({"line_count": 0, "customer_count": 0})
 
 
-def supplier_scorecard(spark: SparkSession, location: str) -> DataFrame:
+def supplier_scorecard(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Report each supplier's revenue, reach, punctuality, lead time and returns."""
-    star = StarSchema(spark, location)
+    star = StarSchema(spark, location, marts=marts)
     return scorecards(star["dim_suppliers"], star["stg_tpch_lineitems"], star["stg_tpch_orders"])
 
 
@@ -96,9 +99,11 @@ def nation_margins(lines: DataFrame, offers: DataFrame, suppliers: DataFrame) ->
     return totals.withColumns({"margin": margin, "margin_rate": ratio(margin, "costed_revenue")})
 
 
-def margin_by_supplier_nation(spark: SparkSession, location: str) -> DataFrame:
+def margin_by_supplier_nation(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
     """Report the margin per supplier nation and quarter, and the revenue without a known cost."""
-    star = StarSchema(spark, location)
+    star = StarSchema(spark, location, marts=marts)
     return nation_margins(
         star["fct_order_line_items"], star["stg_tpch_partsupps"], star["dim_suppliers"]
     )

@@ -39,10 +39,13 @@ def flatten_star(
 
 
 def wide_order_lines(
-    spark: SparkSession, location: str, namespace: Namespace | None = None
+    spark: SparkSession,
+    location: str,
+    marts: Namespace | None = None,
+    namespace: Namespace | None = None,
 ) -> DataFrame:
     """Store the order lines with their customer, part and supplier attributes as one table."""
-    star = StarSchema(spark, location)
+    star = StarSchema(spark, location, marts=marts)
     wide = flatten_star(
         star["fct_order_line_items"], star["dim_customers"], star["dim_parts"], star["dim_suppliers"]
     )

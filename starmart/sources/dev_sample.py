@@ -59,6 +59,7 @@ def sample_sources_for_dev(
     namespace = namespace or Namespace.scratch(spark)
     sources = SourceReader(spark, location)
     customers, orders, lines = write_sample(sources, namespace, fraction, seed)
+    link_unsampled_sources(sources, namespace)
     headers = orders.groupBy(
         F.col("o_custkey").alias("customer_key"), F.col("o_orderkey").alias("l_orderkey")
     ).agg(F.count("*").alias("order_rows"))

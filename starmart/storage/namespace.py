@@ -37,6 +37,7 @@ class Namespace:
 
     def __init__(self, environment: Environment, name: str):
         self.spark = environment.spark
+        self.environment = environment
         self.name = _plain(name)
         self.schema = f"{environment.name}_{name}".lower()
         self.folder = environment.folder / name.lower()
