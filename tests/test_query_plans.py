@@ -34,7 +34,7 @@ def session(spark):
 @pytest.mark.parametrize("how", ["left", "anti"])
 def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(session, hot_key, how):
     rows = session.range(0, 300_000, 1, 8).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS k", "id")
-    totals = rows.groupBy("k").agg(F.sum("id").alias("total"))
+    totals = rows.groupBy("k").agg(F.sum("id").alias("total")).where("total % 3 > 0")
 
     def splits(joined):
         regrouped = joined.groupBy("k").agg(F.max(F.hash("*")).alias("h")).agg(F.max("h"))
