@@ -33,20 +33,24 @@ def part_families(purchases: DataFrame, all_lines: int, passes: int = 2) -> Data
     detection in bipartite networks" (2007).
     """
 
-    def elect(labeled: DataFrame, voter: str) -> DataFrame:
+    def elect(voter: str, labeled: DataFrame, members: DataFrame) -> DataFrame:
         votes = labeled.groupBy(voter, "family").agg(F.sum("lines").alias("shared"))
-        for key, volume in ((voter, "own"), ("family", "theirs")):
-            votes = lookup(votes, labeled.groupBy(key).agg(F.sum("lines").alias(volume)), key)
+        volumes = members.groupBy("family").agg(F.sum("own").alias("theirs"))
+        weighed = lookup(lookup(votes, volumes, "family"), own_lines(voter), voter)
         beyond_chance = F.col("shared") - F.col("own") / all_lines * F.col("theirs")
-        winners = first_rows(votes, [voter], [beyond_chance.desc(), "family"], 1, "place")
-        return materialize(winners.select(voter, "family"))
+        winners = first_rows(weighed, [voter], [beyond_chance.desc(), "family"], 1, "place")
+        return materialize(winners.select(voter, "family", "own"))
 
+    def own_lines(key: str) -> DataFrame:
+        return purchases.groupBy(key).agg(F.sum("lines").alias("own"))
+
+    parts = own_lines("part_key").withColumn("family", F.col("part_key"))
     labeled = purchases.withColumn("family", F.col("part_key"))
     for _ in range(passes):
-        customers = elect(labeled, "customer_key")
-        parts = elect(lookup(purchases, customers, "customer_key"), "part_key")
+        customers = elect("customer_key", labeled, parts)
+        parts = elect("part_key", lookup(purchases, customers, "customer_key"), customers)
         labeled = lookup(purchases, parts, "part_key")
-    return parts
+    return parts.drop("own")
 
 
 def part_recommendations(lines: DataFrame, cutoff: date = DEFAULT_CUTOFF, limit: int = 10) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.frames import union_all, without_nulls
+from starmart.functions.frames import without_nulls
 from starmart.operators.joins import lookup
 from starmart.storage.table import Partitioning
 
@@ -69,12 +69,15 @@ def order_fact_from_measures(orders: DataFrame, measures: DataFrame) -> DataFram
     Lines are summed before they are shuffled, instead of being joined one by one. The line fact
     holds a line once per header with its key, so the sums are multiplied by the number of headers.
     """
-    headers = without_nulls(orders, "order_key").selectExpr("order_key", "true AS is_header")
-    per_key = union_all([measures, headers]).groupBy("order_key")
-    totals = per_key.agg(
+    keys = orders.groupBy("order_key").agg(F.count("*").alias("headers"))
+    # Ending a stage here lets Spark see that there are normally no such keys, and drop the join.
+    repeated = keys.where("headers > 1").hint("rebalance")
+    totals = order_totals(measures).join(repeated, "order_key", "left")
+    multiplied = totals.selectExpr(
+        "order_key",
         *(
-            (F.sum(name) * F.count("is_header")).cast(kind).alias(name)
+            f"if(headers IS NULL, {name}, cast({name} * headers AS {kind})) AS {name}"
             for name, kind in ORDER_MEASURES.items()
-        )
+        ),
     )
-    return lookup(orders.select(*ORDER_HEADER), totals, "order_key")
+    return lookup(orders.select(*ORDER_HEADER), multiplied, "order_key")

@@ -1,6 +1,6 @@
 """The models over one source location, as lazy DataFrames."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from copy import copy
 from datetime import datetime
 
@@ -12,7 +12,9 @@ from starmart.models.facts import line_measures, order_fact_from_measures
 from starmart.models.intermediate import apply_sql
 from starmart.models.releases import base_tables
 from starmart.models.revenue import STANDARD_RULE, RevenueRule
+from starmart.session import prefer_splitting_hot_keys
 from starmart.sources.reader import EXTRACT_PREFIX, SourceReader
+from starmart.sources.schemas import Source
 from starmart.storage.namespace import Namespace
 
 # When the sources were extracted: the run time of a build that is not given another.
@@ -36,6 +38,7 @@ class StarSchema:
         prefix: str = EXTRACT_PREFIX,
         marts: Namespace | None = None,
     ):
+        prefer_splitting_hot_keys(spark)
         self.spark = spark
         self.sources = SourceReader(spark, location, prefix)
         self.run_time = run_time
@@ -62,6 +65,7 @@ class StarSchema:
         model = MODELS[name]
         if isinstance(model, StagingView):
             return self.sources.staged(model.source)
+        self.sources.open(self._sources_behind(name))
         if name == "fct_orders" and "fct_order_line_items" not in self.stored:
             measures = line_measures(self["int_lineitem_revenue"])
             return order_fact_from_measures(self["stg_tpch_orders"], measures)
@@ -80,5 +84,13 @@ class StarSchema:
         parents = (f"({self.view_sql(parent)})" for parent in model.parents)
         return model.query(*parents, **self._settings(model))
 
+    def _sources_behind(self, name: str) -> Iterator[Source]:
+        model = MODELS[name]
+        if isinstance(model, StagingView):
+            yield model.source
+        for parent in model.parents:
+            if parent not in self.stored:
+                yield from self._sources_behind(parent)
+
     def _settings(self, model: IntermediateView) -> dict:
         return {setting: getattr(self, setting) for setting in model.settings}

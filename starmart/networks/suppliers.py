@@ -76,15 +76,30 @@ def supplier_influence_rank(
 def greedy_cover(offers: DataFrame, limit: int = 10) -> DataFrame:
     """Pick suppliers in turn, each adding the most stocked parts that no earlier pick has.
 
-    Every pick is one distributed count, of which only the winning row is fetched.
+    Every pick is one distributed count, of which only the winning row is fetched. No supplier can
+    add more parts than it has, so only those with at least ``floor`` parts are counted. A winner
+    that adds as many is the best of all; otherwise the floor is lowered and the pick repeated.
     """
     coverage = materialize(stocks(offers).select(*OFFER_KEY))
     all_parts = coverage.select("part_key").distinct().count()
+    sizes = coverage.groupBy("supplier_key").count()
+    best_first = (F.desc("count"), "supplier_key")
+
+    def contenders_from(size: int) -> DataFrame:
+        large = sizes.where(F.col("count") >= size)
+        return materialize(lookup(coverage, large, "supplier_key", "semi"))
+
+    floor = min((size for _, size in sizes.orderBy(*best_first).take(limit)), default=0) // 2
+    contenders = contenders_from(floor)
     picks, chosen, covered = [], [], 0
     while len(picks) < limit and covered < all_parts:
-        have = coverage.where(F.col("supplier_key").isin(chosen)).select("part_key")
-        gains = lookup(coverage, have, "part_key", "anti").groupBy("supplier_key").count()
-        supplier, new_parts = gains.orderBy(F.desc("count"), "supplier_key").first()
+        have = contenders.where(F.col("supplier_key").isin(chosen)).select("part_key")
+        gains = lookup(contenders, have, "part_key", "anti").groupBy("supplier_key").count()
+        supplier, new_parts = gains.orderBy(*best_first).first() or (None, 0)
+        if new_parts < floor:
+            floor = new_parts // 2
+            contenders = contenders_from(floor)
+            continue
         chosen.append(supplier)
         covered += new_parts
         picks.append((len(chosen), supplier, new_parts, covered, covered / all_parts))

@@ -4,9 +4,9 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions.threads import with_job_settings
 from starmart.models.definitions import MODELS, TABLES
 from starmart.models.star_schema import StarSchema
 from starmart.storage.namespace import Namespace
@@ -80,5 +80,5 @@ def parents_first(
     with ThreadPoolExecutor(max_workers=len(MODELS)) as pool:
         for name in MODELS:
             if name in selected:
-                futures[name] = pool.submit(inheritable_thread_target(spark)(after_parents), name)
+                futures[name] = pool.submit(with_job_settings(spark, after_parents), name)
     return {name: future.result() for name, future in futures.items()}

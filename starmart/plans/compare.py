@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.amounts import total_or_zero
 from starmart.functions.frames import union_all
+from starmart.functions.threads import side_by_side
 from starmart.models.revenue import PROPOSED_MAX_DISCOUNT, RevenueRule
 from starmart.models.star_schema import StarSchema
 from starmart.plans.build import Build
@@ -66,6 +67,6 @@ def compare_builds(
     environment = environment or Environment.scratch(spark)
     base, candidate = environment.namespace("base"), environment.namespace("candidate")
     capped = StarSchema(spark, location, rule=RevenueRule(max_discount))
-    build_unchecked(Build(StarSchema(spark, location), base), REVENUE_TABLES)
-    build_unchecked(Build(capped, candidate), REVENUE_TABLES)
+    builds = [Build(StarSchema(spark, location), base), Build(capped, candidate)]
+    side_by_side(spark, lambda build: build_unchecked(build, REVENUE_TABLES), builds)
     return compare_namespaces(base, candidate)

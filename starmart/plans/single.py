@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.frames import union_all
+from starmart.functions.threads import side_by_side
 from starmart.models.definitions import MODELS, STAGING_VIEWS
 from starmart.models.star_schema import EXTRACT_TIME, StarSchema
 from starmart.plans.build import Build
@@ -44,10 +45,12 @@ def publish_staging_views(
     """Publish the eight staging views and describe each column as read through its view."""
     namespace = namespace or Namespace.scratch(spark)
     star = StarSchema(spark, location)
-    return union_all(
-        value_ranges(publish_view(star, view, namespace)).select(F.lit(view).alias("view_name"), "*")
-        for view in STAGING_VIEWS
-    )
+
+    def described(view: str) -> DataFrame:
+        columns = value_ranges(publish_view(star, view, namespace))
+        return columns.select(F.lit(view).alias("view_name"), "*")
+
+    return union_all(side_by_side(spark, described, STAGING_VIEWS))
 
 
 def stg_tpch_regions(

@@ -10,6 +10,7 @@ from starmart.functions.frames import literal_frame, union_all
 from starmart.models.star_schema import StarSchema
 from starmart.quality.checks import null_rows, repeated_values
 from starmart.quality.declared import MODEL_CHECKS, Check
+from starmart.sources.schemas import EXTRACT
 from starmart.storage.namespace import Namespace
 
 _VIOLATIONS = {"not_null": null_rows, "unique": repeated_values}
@@ -67,6 +68,7 @@ def _count_each(frames: Sequence[DataFrame]) -> list[int]:
 
 def check_models(star: StarSchema) -> DataFrame:
     """Run every declared check and return one row each; a failure skips nothing."""
+    star.sources.open(EXTRACT)
     relations = {model: star[model] for model in MODEL_CHECKS}
     declared = [(model, check) for model, checks in MODEL_CHECKS.items() for check in checks]
     counts = _count_each([violations(relations[model], check) for model, check in declared])

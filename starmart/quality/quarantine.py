@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.frames import union_all
+from starmart.functions.threads import side_by_side
 from starmart.operators.joins import lookup
 from starmart.quality.checks import missing_parents, repeated_combinations
 from starmart.sources.reader import SourceReader
@@ -63,10 +64,13 @@ def quarantine_bad_lines(
 ) -> DataFrame:
     """Store the clean lines and the quarantine, which together are the input; list the latter."""
     namespace = namespace or Namespace.scratch(spark)
-    read = SourceReader(spark, location).read
-    judged = with_reasons(read(LINEITEM), read(ORDERS), read(PART), read(SUPPLIER))
-    namespace.table(CLEAN_TABLE).replace(judged.where("reasons = ''").drop("reasons"))
-    quarantine = namespace.table(QUARANTINE_TABLE).replace(judged.where("reasons != ''"))
+    sources = SourceReader(spark, location)
+    judged = with_reasons(*side_by_side(spark, sources.read, [LINEITEM, ORDERS, PART, SUPPLIER]))
+    split = {
+        CLEAN_TABLE: judged.where("reasons = ''").drop("reasons"),
+        QUARANTINE_TABLE: judged.where("reasons != ''"),
+    }
+    _, quarantine = side_by_side(spark, lambda name: namespace.table(name).replace(split[name]), split)
     return quarantine.toDF(*LINEITEM.staged_names, "reasons").select(
         "order_key", "line_number", "part_key", "supplier_key", "extended_price", "reasons"
     )

@@ -5,14 +5,18 @@ No result depends on them: every job also runs in a session that somebody else c
 
 from pyspark.sql import SparkSession
 
+_ALWAYS_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Hot join keys are split at run time, also where that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _ALWAYS_SPLIT_HOT_KEYS: "true",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Iterative jobs and streams come back to more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every column expression slows plan building down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -21,3 +25,12 @@ RECOMMENDED_SETTINGS = {
 def session_builder(app_name: str = "starmart") -> SparkSession.Builder:
     """Return a builder with the recommended settings; sizing is left to the cluster."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+
+
+def prefer_splitting_hot_keys(spark: SparkSession) -> None:
+    """Have a session split hot join keys even at the price of a shuffle, unless it says otherwise.
+
+    By default Spark leaves a hot key in one task if the next step groups by the same key.
+    """
+    if spark.conf.get(_ALWAYS_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_ALWAYS_SPLIT_HOT_KEYS, "true")

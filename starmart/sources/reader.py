@@ -1,8 +1,11 @@
 """Read inputs and conform them to their declared schemas."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import utc_date_sql
+from starmart.functions.threads import side_by_side
 from starmart.sources.schemas import SOURCES, Field, Source
 from starmart.storage.catalog import parquet_relation
 from starmart.storage.files import Folder
@@ -24,6 +27,11 @@ class SourceReader:
         self._prefix = prefix
         self._scans: dict[str, DataFrame] = {}
 
+    def open(self, sources: Iterable[Source]) -> None:
+        """List the files and schemas of several sources at once, instead of each on first use."""
+        unopened = {source for source in sources if source.name not in self._scans}
+        side_by_side(self.spark, self._scan, unopened)
+
     def read(self, source: Source) -> DataFrame:
         """Return a source with its declared columns and types, under their stored names."""
         return self._scan(source).selectExpr(*self._select_list(source, source.stored_names))

@@ -9,6 +9,9 @@ from starmart.storage.files import Folder, FreshFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Parquet options for files that are read once or twice, for which dictionaries don't pay off.
+SHORT_LIVED = {"parquet.enable.dictionary": "false"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the folder that the cluster names for checkpoints.
@@ -43,5 +46,5 @@ def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = FreshFolder(within, "rows") if within else scratch_folder(spark, "rows")
-    rows.write.parquet(folder.path)
+    rows.write.options(**SHORT_LIVED).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -9,14 +9,17 @@ Published files are never changed or removed, so running readers are not disturb
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.storage.catalog import define_view, parquet_relation, quoted
 from starmart.storage.files import Folder, FreshFolder
 from starmart.storage.records import RecordLog
 
-NULL_PARTITION = "none"
+# How Spark spells null in the name of a partition folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# The only partition of a table that is not divided.
 WHOLE_TABLE = "all"
 
 
@@ -35,13 +38,10 @@ class Partitioning:
     column: str
     expression: str
 
-    def value(self) -> Column:
-        """Return each row's partition as it is spelt in folder names."""
-        return F.expr(f"coalesce(cast({self.expression} AS string), '{NULL_PARTITION}')")
-
     def values_in(self, rows: DataFrame) -> set[str]:
-        """Find the partitions that hold the given rows."""
-        return {row[0] for row in rows.select(self.value()).distinct().collect()}
+        """Find the partitions that hold the given rows, spelt as in folder names."""
+        values = rows.selectExpr(f"{self.expression} AS value").distinct()
+        return {row[0] or NULL_PARTITION for row in values.selectExpr("string(value)").collect()}
 
 
 @dataclass(frozen=True)
@@ -202,9 +202,9 @@ def _write(rows: DataFrame, layout: Version, target: FreshFolder) -> dict[str, s
         rows.write.parquet(target.path)
         return {WHOLE_TABLE: target.name}
     label = layout.partitioning.label
+    labeled = rows.withColumn(label, F.expr(layout.partitioning.expression))
     # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
-    balanced = rows.withColumn(label, layout.partitioning.value()).hint("rebalance", label)
-    balanced.write.partitionBy(label).parquet(target.path)
+    labeled.hint("rebalance", label).write.partitionBy(label).parquet(target.path)
     written = (name for name in target.names() if name.startswith(f"{label}="))
     return {name.removeprefix(f"{label}="): f"{target.name}/{name}" for name in written}
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.storage.scratch import scratch_folder
+from starmart.storage.scratch import SHORT_LIVED, scratch_folder
 
 
 def in_any_order(rows: DataFrame, deliveries: int) -> list[DataFrame]:
-    """Deal all rows to deliveries by a hash, so that related rows arrive apart."""
-    lot = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))
+    """Deal all rows to deliveries by a hash of their keys, so that related rows arrive apart."""
+    keys = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
+    lot = F.pmod(F.xxhash64(*keys), F.lit(deliveries))
     return [rows.where(lot == number) for number in range(deliveries)]
 
 
@@ -34,7 +35,7 @@ def replay(start: Callable[..., StreamingQuery], *inputs: Sequence[DataFrame]) -
     try:
         for deliveries in zip(*inputs, strict=True):
             for inbox, rows in zip(inboxes, deliveries):
-                rows.write.mode("append").parquet(inbox)
+                rows.write.options(**SHORT_LIVED).mode("append").parquet(inbox)
             start(*inboxes).awaitTermination()
     finally:
         folder.discard()

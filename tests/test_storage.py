@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from starmart import Environment
 from starmart.operators.merge import Upsert
 from starmart.storage.scratch import materialize, shared_root
-from starmart.storage.table import MissingTableError, Partitioning
+from starmart.storage.table import NULL_PARTITION, MissingTableError, Partitioning
 from tests.comparison import as_tuples
 
 BY_TENS = Partitioning("tens", "id", "id div 10")
@@ -70,7 +70,7 @@ def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, namespace):
     merged = Upsert(table, numbers(spark, 1, 21, 31)).commit(numbers(spark, 1, 31))
     after = table.version().folders
     assert ids(merged) == ids(namespace.read("t")) == [None, 1, 2, 11, 31]
-    assert {key for key in after if after[key] == before.get(key)} == {"1", "none"}
+    assert {key for key in after if after[key] == before.get(key)} == {"1", NULL_PARTITION}
 
 
 def test_an_upsert_can_move_a_row_to_another_partition(spark, namespace):
