@@ -18,9 +18,10 @@ from starmart.models.revenue import RevenueRule
 from starmart.models.star_schema import StarSchema
 from starmart.plans import full, refresh, resume, tasks
 from starmart.plans.build import Build
-from starmart.quality.audit import check_models
+from starmart.quality.audit import all_passed, check_models
 from starmart.session import session_builder
 from starmart.storage.namespace import Environment, Namespace
+from starmart.storage.scratch import materialize
 from starmart.streaming import facts, line_changes, price_alerts, sales_report
 from starmart.streaming.batches import UNTIL_DRAINED
 
@@ -55,7 +56,7 @@ class Commands:
         """Run all declared checks, on the namespace's current tables where it has them."""
         build = self._build()
         build.reuse(build.namespace.table_names())
-        return _show(check_models(build.star)).where("NOT passed").isEmpty()
+        return all_passed(_show(materialize(check_models(build.star))))
 
     def refresh(self) -> bool:
         """Rebuild changed models and their dependents, reading other tables from a base."""
@@ -145,7 +146,9 @@ def _accepted(function, offered: dict) -> dict:
 
 def _parse_option(job, option: str) -> tuple[str, object]:
     name, _, text = option.partition("=")
-    parsers = {int: int, float: float, Decimal: Decimal, date: date.fromisoformat, datetime: _instant}
+    parsers = {
+        int: int, float: float, Decimal: Decimal, date: date.fromisoformat, datetime: _instant
+    }
     return name, parsers.get(job.__annotations__.get(name), str)(text)
 
 

@@ -81,7 +81,9 @@ def customer_versions(
         .with_next("valid_from", "valid_to")
     )
     return without_nulls(turns.rows, "state").select(
-        "customer_key", "valid_from", "valid_to", "state.*", F.isnull("valid_to").alias("is_current")
+        "customer_key", "valid_from", "valid_to", "state.*", F.isnull("valid_to").alias(
+            "is_current"
+        )
     )
 
 

@@ -13,7 +13,7 @@ from starmart.models.intermediate import line_fact_rows
 from starmart.models.revenue import PROPOSED_MAX_DISCOUNT, STANDARD_RULE, RevenueRule
 from starmart.models.star_schema import StarSchema
 from starmart.operators.changes import is_delete, latest_changes
-from starmart.operators.joins import lookup
+from starmart.operators.joins import KeyFilter, lookup
 from starmart.operators.merge import Upsert
 from starmart.plans.build import Build
 from starmart.sources.schemas import LINE_FEED
@@ -43,7 +43,8 @@ def merge_into_line_fact(
     latest = materialize(latest_changes(changes, LINE_KEY))
     upsert = Upsert(table, latest.select(*LINE_KEY))
     first_stored = upsert.stored_rows().groupBy(*LINE_KEY).agg(F.min("created_dttm").alias("since"))
-    new_rows = line_fact_rows(latest.where(~is_delete()), orders, run_time, rule)
+    headers = KeyFilter(latest, "order_key").narrow(orders)
+    new_rows = line_fact_rows(latest.where(~is_delete()), headers, run_time, rule)
     dated = lookup(new_rows, first_stored, LINE_KEY)
     return upsert.commit(
         dated.withColumn("created_dttm", F.coalesce("since", "created_dttm")).drop("since")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.models.offers import OFFER_KEY
+from starmart.models.offers import BY_SUPPLIER_RANGE, OFFER_KEY
 from starmart.models.star_schema import StarSchema
 from starmart.operators.merge import Upsert
 from starmart.operators.ordered import latest_rows
@@ -31,7 +31,7 @@ def upsert_offers(
     namespace = namespace or Namespace.scratch(spark)
     table = namespace.table(OFFERS_TABLE)
     if not table.exists():
-        table.replace(star["stg_tpch_partsupps"])
+        table.replace(star["stg_tpch_partsupps"], BY_SUPPLIER_RANGE)
     offers = merge_quotes(table, star.sources.read(OFFER_FILES))
     build = Build(star.with_stored({"stg_tpch_partsupps": offers}), namespace)
     return build.publish("mart_part_supply_by_nation")

@@ -10,12 +10,11 @@ from starmart.models.facts import BY_ORDER_RANGE, LINE_KEY, line_measures, order
 from starmart.models.intermediate import line_revenue
 from starmart.models.star_schema import StarSchema
 from starmart.operators.changes import apply_changes, latest_changes
-from starmart.operators.joins import lookup
+from starmart.operators.joins import KeyFilter
 from starmart.operators.merge import Upsert
 from starmart.plans.build import Build
 from starmart.sources.schemas import LINE_FEED
 from starmart.storage.namespace import Namespace
-from starmart.storage.scratch import materialize
 
 ORDER_FACT = "fct_orders"
 APPLIED_CHANGES = "applied_line_changes"
@@ -28,20 +27,13 @@ def apply_line_batch(star: StarSchema, namespace: Namespace, batch: DataFrame) -
     older change can neither overwrite a newer one nor revive a deleted line. Orders are recomputed
     from that table, not adjusted, which makes it safe to replay a batch or to resume a stopped one.
     """
-    touched = materialize(batch.select("order_key").distinct())
-
-    def of_touched_orders(rows: DataFrame) -> DataFrame:
-        return lookup(rows, touched, "order_key", "semi")
-
-    remembered = Upsert(namespace.table(APPLIED_CHANGES), touched, BY_ORDER_RANGE)
+    touched = KeyFilter(batch, "order_key")
+    remembered = Upsert(namespace.table(APPLIED_CHANGES), touched.keys, BY_ORDER_RANGE)
     applied = remembered.commit(latest_changes(remembered.with_stored(batch), LINE_KEY))
-    lines = apply_changes(
-        of_touched_orders(star["stg_tpch_lineitems"]), of_touched_orders(applied), LINE_KEY
-    )
-    orders = order_fact_from_measures(
-        of_touched_orders(star["stg_tpch_orders"]), line_measures(line_revenue(lines, star.rule))
-    )
-    return Upsert(namespace.table(ORDER_FACT), touched).commit(orders)
+    extracted = touched.narrow(star["stg_tpch_lineitems"])
+    lines = line_revenue(apply_changes(extracted, touched.narrow(applied), LINE_KEY), star.rule)
+    orders = order_fact_from_measures(touched.narrow(star["stg_tpch_orders"]), line_measures(lines))
+    return Upsert(namespace.table(ORDER_FACT), touched.keys).commit(orders)
 
 
 def incremental_fct_orders(

@@ -13,7 +13,7 @@ from starmart.models.intermediate import line_revenue
 from starmart.models.star_schema import StarSchema
 from starmart.models.summaries import sales_by_nation_quarter
 from starmart.operators.changes import apply_changes, latest_changes
-from starmart.operators.joins import lookup
+from starmart.operators.joins import KeyFilter, lookup
 from starmart.operators.merge import Upsert
 from starmart.sources.schemas import LINE_FEED
 from starmart.storage.namespace import Namespace
@@ -39,11 +39,12 @@ def restate_quarters(table: Table, star: StarSchema, changes: DataFrame) -> list
         return []
 
     in_touched = _is_among(order_quarter(), quarters)
-    order_keys = orders.where(in_touched).select("order_key").distinct()
-    lines = lookup(star["stg_tpch_lineitems"], order_keys, "order_key", "semi")
-    measures = line_measures(line_revenue(apply_changes(lines, latest, LINE_KEY), star.rule))
+    affected = KeyFilter(orders.where(in_touched), "order_key")
+    lines = apply_changes(affected.narrow(star["stg_tpch_lineitems"]), latest, LINE_KEY)
+    measures = line_measures(line_revenue(lines, star.rule))
     # Headers of other quarters still take part: a repeated key multiplies an order's measures.
-    order_fact = order_fact_from_measures(orders, measures).where(in_touched)
+    headers = affected.narrow(orders).unionByName(orders.where("order_key IS NULL"))
+    order_fact = order_fact_from_measures(headers, measures).where(in_touched)
     restated = sales_by_nation_quarter(order_fact, star["dim_customers"])
     Upsert(table, literal_frame(star.spark, touched, "order_quarter date")).commit(restated)
     return quarters

@@ -21,7 +21,9 @@ _FEATURES = {
 }
 
 
-def churn_risk(orders: DataFrame, cutoff: date = DEFAULT_CUTOFF, training_years: int = 3) -> DataFrame:
+def churn_risk(
+    orders: DataFrame, cutoff: date = DEFAULT_CUTOFF, training_years: int = 3
+) -> DataFrame:
     """Score the customers who ordered before ``cutoff``, beside whether they then stayed away.
 
     The model learns from how customers looked on the same day of earlier years, for which the

@@ -18,7 +18,9 @@ from starmart.storage.namespace import Namespace
 _DECAY = 0.9
 
 
-def revenue_forecast(report: DataFrame, cutoff: date = DEFAULT_CUTOFF, horizon: int = 4) -> DataFrame:
+def revenue_forecast(
+    report: DataFrame, cutoff: date = DEFAULT_CUTOFF, horizon: int = 4
+) -> DataFrame:
     """Forecast ``horizon`` quarters, starting with that of ``cutoff``, from the earlier quarters.
 
     A small nation's own series is too noisy to show a trend or a season. So the business as a whole
@@ -30,10 +32,14 @@ def revenue_forecast(report: DataFrame, cutoff: date = DEFAULT_CUTOFF, horizon:
     quarter = F.col("order_quarter")
     is_past = quarter < first
     reported = without_nulls(report, "nation_name", "order_quarter").where(quarter <= last)
-    actuals = reported.groupBy("nation_name", quarter).agg(total_or_zero("net_revenue").alias("sales"))
+    actuals = reported.groupBy("nation_name", quarter).agg(
+        total_or_zero("net_revenue").alias("sales")
+    )
     nation, everything = Window.partitionBy("nation_name"), Window.partitionBy()
     established = actuals.withColumn("has_past", F.max(is_past).over(nation)).where("has_past")
-    series = fill_calendar(established.drop("has_past"), ["nation_name"], "order_quarter", "3 MONTHS", last)
+    series = fill_calendar(
+        established.drop("has_past"), ["nation_name"], "order_quarter", "3 MONTHS", last
+    )
 
     # From here on, the revenue of the quarters to be forecast is hidden.
     series = series.withColumn("seen", F.when(is_past, or_zero("sales", "double")))
@@ -62,4 +68,5 @@ def forecast_nation_revenue(
     cutoff: date = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Forecast each nation's quarterly revenue a year ahead, beside what really happened."""
-    return revenue_forecast(StarSchema(spark, location, marts=marts)["mart_sales_by_nation_quarter"], cutoff)
+    star = StarSchema(spark, location, marts=marts)
+    return revenue_forecast(star["mart_sales_by_nation_quarter"], cutoff)

@@ -18,7 +18,9 @@ _FACTORS = ("supplier_key", "ship_mode", "order_priority")
 _PRIOR_DELIVERIES = 3
 
 
-def late_delivery_risk(lines: DataFrame, orders: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def late_delivery_risk(
+    lines: DataFrame, orders: DataFrame, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Score the staged lines ordered from ``cutoff`` on, learning from those received before it.
 
     Supplier, ship mode and priority each get a slowness: how far their mean log delivery time lies

@@ -53,7 +53,9 @@ def part_families(purchases: DataFrame, all_lines: int, passes: int = 2) -> Data
     return parts.drop("own")
 
 
-def part_recommendations(lines: DataFrame, cutoff: date = DEFAULT_CUTOFF, limit: int = 10) -> DataFrame:
+def part_recommendations(
+    lines: DataFrame, cutoff: date = DEFAULT_CUTOFF, limit: int = 10
+) -> DataFrame:
     """Give each customer who bought before ``cutoff`` the best parts that it had not bought."""
     history = without_nulls(lines, *_PURCHASE).where(F.col("order_date") < cutoff)
     purchases = materialize(history.groupBy(*_PURCHASE).agg(F.count("*").alias("lines")))
@@ -66,7 +68,9 @@ def part_recommendations(lines: DataFrame, cutoff: date = DEFAULT_CUTOFF, limit:
     shelves = OrderedGroups.of(
         popularity.withColumn("parts", F.lit(1)), ["shelf"], [-F.col("buyers"), "part_key"]
     )
-    slots = shelves.with_running_totals("parts", "buyers").rows.withColumnRenamed("parts_before", "slot")
+    slots = shelves.with_running_totals("parts", "buyers").rows.withColumnRenamed(
+        "parts_before", "slot"
+    )
 
     # One line is no sign of interest yet. Past its own parts, a customer needs ``limit`` more.
     interests = shelved.groupBy("customer_key", "shelf").agg(
@@ -82,7 +86,9 @@ def part_recommendations(lines: DataFrame, cutoff: date = DEFAULT_CUTOFF, limit:
         .agg(F.max("score").alias("score"), F.count("lines").alias("bought"))
         .where("bought = 0")
     )
-    best = first_rows(candidates, ["customer_key"], [F.desc("score"), "part_key"], limit, "rec_rank")
+    best = first_rows(
+        candidates, ["customer_key"], [F.desc("score"), "part_key"], limit, "rec_rank"
+    )
     return best.select("customer_key", "rec_rank", "part_key", "score")
 
 
@@ -100,4 +106,5 @@ def recommend_parts(
     cutoff: date = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Recommend to each customer ten parts that it has not bought yet."""
-    return part_recommendations(StarSchema(spark, location, marts=marts)["fct_order_line_items"], cutoff)
+    star = StarSchema(spark, location, marts=marts)
+    return part_recommendations(star["fct_order_line_items"], cutoff)

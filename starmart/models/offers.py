@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.frames import without_nulls
+from starmart.storage.table import Partitioning
 
 OFFER_KEY = ("part_key", "supplier_key")
 
+# A delivery of price lists comes from few suppliers, so it rewrites few of these partitions.
+BY_SUPPLIER_RANGE = Partitioning("suppliers", "supplier_key", "pmod(supplier_key div 10000, 256)")
+
 
 def lowest_costs(offers: DataFrame) -> DataFrame:
     """Return per part and supplier the lowest positive cost offered, as ``unit_cost``."""

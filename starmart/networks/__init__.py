@@ -1 +1 @@
-"""Analyses of who and what is linked: duplicate accounts, parts sold together, supplier networks."""
+"""Analyses of what is linked: duplicate accounts, parts sold together, supplier networks."""

@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import order_quarter
 from starmart.functions.frames import without_nulls
 from starmart.models.star_schema import StarSchema
+from starmart.models.summaries import SALES_GRAIN
 from starmart.operators.components import with_components
-from starmart.operators.joins import lookup
+from starmart.operators.joins import attach, lookup
+from starmart.storage.namespace import Namespace
 
 
 def firm_groups(customers: DataFrame) -> DataFrame:
@@ -38,3 +41,25 @@ def _comparable(text: str) -> Column:
 def duplicate_customer_groups(spark: SparkSession, location: str) -> DataFrame:
     """Group the accounts of each firm, so that distinct customer counts are not inflated."""
     return firm_groups(StarSchema(spark, location)["stg_tpch_customers"])
+
+
+def firm_counts(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Count the accounts that ordered per nation and quarter, and the firms behind them.
+
+    An account that the customer dimension does not know is a firm of its own.
+    """
+    firms = lookup(customers, firm_groups(customers), "customer_key")
+    active = orders.select("customer_key", order_quarter()).distinct()
+    placed = attach(active, firms, "customer_key", "nation_name", "region_name", "group_key")
+    return placed.groupBy(*SALES_GRAIN).agg(
+        F.count_distinct("customer_key").alias("customer_count"),
+        F.count_distinct(F.coalesce("group_key", "customer_key")).alias("firm_count"),
+    )
+
+
+def firms_by_nation_quarter(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
+    """Show by how much duplicate accounts inflate the customer counts of the quarterly report."""
+    star = StarSchema(spark, location, marts=marts)
+    return firm_counts(star["stg_tpch_orders"], star["dim_customers"])

@@ -55,7 +55,9 @@ def assortments(lines: DataFrame, min_orders: int = 3, min_percent: int = 5) ->
     """
     baskets = _baskets(lines)
     either = F.col("orders_a") + F.col("orders_b") - F.col("pair_orders")
-    close = _counted_pairs(baskets, min_orders).where(F.col("pair_orders") * 100 >= either * min_percent)
+    close = _counted_pairs(baskets, min_orders).where(
+        F.col("pair_orders") * 100 >= either * min_percent
+    )
     links = materialize(close.select("part_a", "part_b"))
     ends = links.select(F.explode(F.array("part_a", "part_b")).alias("part_key"))
     degrees = ends.groupBy("part_key").agg(F.count("*").alias("link_count"))

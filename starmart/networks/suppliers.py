@@ -21,7 +21,9 @@ _STEPS_PER_CHECKPOINT = 4
 
 def interchangeable_suppliers(offers: DataFrame, threshold: Fraction = Fraction(1, 2)) -> DataFrame:
     """Find all pairs of suppliers whose catalogs have at least the given Jaccard similarity."""
-    catalogs = without_nulls(offers, *OFFER_KEY).selectExpr("supplier_key AS owner", "part_key AS item")
+    catalogs = without_nulls(offers, *OFFER_KEY).selectExpr(
+        "supplier_key AS owner", "part_key AS item"
+    )
     return similar_sets(catalogs.distinct(), threshold).toDF(
         "supplier_a", "supplier_b", "parts_a", "parts_b", "shared_parts", "similarity"
     )
@@ -39,7 +41,9 @@ def supplier_centrality(lines: DataFrame, steps: int = 10, damping: float = 0.85
     one step earlier, those on the suppliers' before that, and so on. Each step therefore computes
     one side only, which halves the work.
     """
-    edges = materialize(without_nulls(lines, *_SIDES).groupBy(*_SIDES).agg(F.count("*").alias("weight")))
+    edges = materialize(
+        without_nulls(lines, *_SIDES).groupBy(*_SIDES).agg(F.count("*").alias("weight"))
+    )
     ends = edges.unpivot("weight", list(_SIDES), "side", "key").groupBy("side", "key")
     nodes = materialize(ends.agg(F.sum("weight").alias("strength"), F.count("*").alias("degree")))
     start = 1 / max(nodes.count(), 1)

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.frames import without_nulls
+from starmart.storage.files import Folder
+from starmart.storage.scratch import materialize
 
 COPIES = "copies"
 
@@ -35,6 +37,7 @@ def lookup(
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not match_nulls:
         other = without_nulls(other, *keys)
+        rows = without_nulls(rows, *keys) if how in ("inner", "semi") else rows
     renamed = {key: f"_other_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -56,3 +59,22 @@ def attach(facts: DataFrame, dimension: DataFrame, key: str, *columns: Column |
 def weighted(measure: str) -> Column:
     """Count a measure once for each of the rows that a result of ``attach`` stands for."""
     return F.col(measure) * F.col(COPIES)
+
+
+class KeyFilter:
+    """Narrows large tables to the keys that a batch mentions, before anything is shuffled.
+
+    The keys' range is pushed to the scan, which skips most files if keys grow with time and the
+    batch is recent. The keys are stored, so Spark knows their size and broadcasts them if they are
+    few. A left join could do neither, since it cannot filter its right side by its left.
+    """
+
+    def __init__(self, batch: DataFrame, key: str, within: Folder | None = None):
+        self.keys = materialize(without_nulls(batch, key).select(key).distinct(), within)
+        self._key = key
+        self._range = self.keys.agg(F.min(key), F.max(key)).first()
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows that have one of the keys."""
+        in_range = rows.where(F.col(self._key).between(*map(F.lit, self._range)))
+        return lookup(in_range, self.keys, self._key, "semi")

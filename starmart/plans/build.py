@@ -56,7 +56,7 @@ class Build:
         return table
 
     def reuse(self, names: Iterable[str]) -> None:
-        """Take those of the models that are tables from the namespace, as an earlier run left them."""
+        """Take the tables among the models from the namespace, as an earlier run left them."""
         for name in names:
             if name in TABLES:
                 self.star.stored[name] = self.namespace.table(name).read()

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import PLACES_4, total
+from starmart.functions.amounts import total
 from starmart.functions.frames import union_all
 from starmart.models.definitions import MODELS, TABLES, with_descendants
 from starmart.models.star_schema import StarSchema
@@ -43,12 +43,12 @@ def build_progress(namespace: Namespace) -> DataFrame:
     def progress(name: str) -> DataFrame:
         table = namespace.table(name)
         rows = table.read()
-        has_revenue = "net_revenue" in rows.columns
+        revenue = F.col("net_revenue") if "net_revenue" in rows.columns else F.lit(None)
         return rows.agg(
             F.lit(name).alias("model"),
             F.lit(table.properties()["attempt"]).alias("attempt"),
             F.count("*").alias("row_count"),
-            (total("net_revenue") if has_revenue else F.lit(None).cast(PLACES_4)).alias("net_revenue"),
+            total(revenue).alias("net_revenue"),
         )
 
     return union_all(map(progress, TABLES))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.frames import literal_frame, union_all
+from starmart.functions.frames import union_all
 from starmart.models.star_schema import StarSchema
 from starmart.quality.checks import null_rows, repeated_values
 from starmart.quality.declared import MODEL_CHECKS, Check
@@ -48,7 +48,8 @@ def violations(rows: DataFrame, check: Check) -> DataFrame:
 
 def audit(rows: DataFrame, checks: Sequence[Check]) -> Audit:
     """Count a relation's rows and the violations of its checks."""
-    row_count, *failures = _count_each([rows, *(violations(rows, check) for check in checks)])
+    frames = [rows, *(violations(rows, check) for check in checks)]
+    row_count, *failures = _count_each(frames).first()
     return Audit(row_count, dict(zip(checks, failures)))
 
 
@@ -60,26 +61,29 @@ def require(rows: DataFrame, checks: Sequence[Check]) -> Audit:
     return outcome
 
 
-def _count_each(frames: Sequence[DataFrame]) -> list[int]:
-    """Count several DataFrames in one query, so that their scans run side by side."""
+def _count_each(frames: Sequence[DataFrame]) -> DataFrame:
+    """Count DataFrames into ``n0``, ``n1`` and so on, in one query whose scans run side by side."""
     tagged = union_all(rows.selectExpr(f"{tag} AS tag") for tag, rows in enumerate(frames))
-    return list(tagged.agg(*(F.expr(f"count_if(tag = {tag})") for tag in range(len(frames)))).first())
+    return tagged.selectExpr(*(f"count_if(tag = {tag}) AS n{tag}" for tag in range(len(frames))))
 
 
 def check_models(star: StarSchema) -> DataFrame:
-    """Run every declared check and return one row each; a failure skips nothing."""
+    """Return one row for every declared check; a failure skips nothing."""
     star.sources.open(EXTRACT)
     relations = {model: star[model] for model in MODEL_CHECKS}
     declared = [(model, check) for model, checks in MODEL_CHECKS.items() for check in checks]
     counts = _count_each([violations(relations[model], check) for model, check in declared])
-    return literal_frame(
-        star.spark,
-        [
-            (model, check.column, check.name, failures, failures == 0)
-            for (model, check), failures in zip(declared, counts)
-        ],
-        "model string, column_name string, check_name string, failures bigint, passed boolean",
+    results = ", ".join(
+        f"'{model}', '{check.column}', '{check.name}', n{tag}"
+        for tag, (model, check) in enumerate(declared)
     )
+    stacked = f"stack({len(declared)}, {results}) AS (model, column_name, check_name, failures)"
+    return counts.selectExpr(stacked).withColumn("passed", F.col("failures") == 0)
+
+
+def all_passed(report: DataFrame) -> bool:
+    """Tell whether a result of ``check_models`` or ``quality_report`` is free of failures."""
+    return report.where("NOT passed").isEmpty()
 
 
 def quality_report(spark: SparkSession, location: str, marts: Namespace | None = None) -> DataFrame:

@@ -73,7 +73,7 @@ def orphans_by_link(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 
 
 def check_accepted_values(spark: SparkSession, location: str) -> DataFrame:
-    """List the codes outside their lists, which would split report groups. Case and spaces count."""
+    """List the codes that are not exactly in their lists, and so would split report groups."""
     sources = SourceReader(spark, location)
     return union_all(
         checks.unaccepted_values(sources.read(source), column, accepted)

@@ -16,7 +16,8 @@ def value_ranges(rows: DataFrame) -> DataFrame:
         f"""named_struct(
             'column_name', '{column}', 'column_index', {index},
             'row_count', count(*), 'null_count', count(*) - count({column}),
-            'min_value', cast(min({column}) AS string), 'max_value', cast(max({column}) AS string))"""
+            'min_value', cast(min({column}) AS string),
+            'max_value', cast(max({column}) AS string))"""
         for index, column in enumerate(rows.columns, start=1)
     )
     return rows.selectExpr(f"array({', '.join(described)}) AS columns").select(F.inline("columns"))

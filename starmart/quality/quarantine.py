@@ -40,7 +40,8 @@ def with_reasons(
         flag: keys.drop("n_records")
         for flag, keys in _offending_keys(lines, orders, parts, suppliers).items()
     }
-    stored = materialize(union_all(k.withColumn(flag, F.lit(True)) for flag, k in offending.items()))
+    marked = (keys.withColumn(flag, F.lit(True)) for flag, keys in offending.items())
+    stored = materialize(union_all(marked))
     flagged = lines
     for flag, keys in offending.items():
         flagged = lookup(flagged, stored.where(flag).select(*keys.columns, flag), keys.columns)
@@ -70,7 +71,9 @@ def quarantine_bad_lines(
         CLEAN_TABLE: judged.where("reasons = ''").drop("reasons"),
         QUARANTINE_TABLE: judged.where("reasons != ''"),
     }
-    _, quarantine = side_by_side(spark, lambda name: namespace.table(name).replace(split[name]), split)
+    _, quarantine = side_by_side(
+        spark, lambda name: namespace.table(name).replace(split[name]), split
+    )
     return quarantine.toDF(*LINEITEM.staged_names, "reasons").select(
         "order_key", "line_number", "part_key", "supplier_key", "extended_price", "reasons"
     )

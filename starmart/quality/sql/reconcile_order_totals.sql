@@ -1,4 +1,5 @@
-SELECT order_key, customer_key, total_price, gross_revenue, total_price - gross_revenue AS difference,
+SELECT order_key, customer_key, total_price, gross_revenue,
+       total_price - gross_revenue AS difference,
        CASE WHEN line_item_count IS NULL THEN 'no_lines'
             WHEN difference IS NULL THEN 'no_amount'
             WHEN difference > 0.01 THEN 'over_billed'

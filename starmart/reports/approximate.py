@@ -99,7 +99,8 @@ def approx_line_revenue_percentiles(
     spark: SparkSession, location: str, marts: Namespace | None = None
 ) -> DataFrame:
     """Estimate the median and tail line revenue, to within 0.005 in rank, without a sort."""
-    return revenue_percentile_estimates(StarSchema(spark, location, marts=marts)["fct_order_line_items"])
+    star = StarSchema(spark, location, marts=marts)
+    return revenue_percentile_estimates(star["fct_order_line_items"])
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int = 1000) -> DataFrame:

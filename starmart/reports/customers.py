@@ -20,13 +20,17 @@ def largest_customers(orders: DataFrame, customers: DataFrame, limit: int = 10)
     """Rank each nation's customers by yearly net revenue, ties to the smaller key."""
     known = without_nulls(orders, "customer_key", "order_date", "net_revenue")
     yearly = known.groupBy("customer_key", order_year()).agg(
-        F.count_distinct("order_key").alias("order_count"), total("net_revenue").alias("net_revenue")
+        F.count_distinct("order_key").alias("order_count"), total("net_revenue").alias(
+            "net_revenue"
+        )
     )
     placed = attach(yearly, customers, "customer_key", "nation_name")
     placed = placed.withColumn("net_revenue", weighted("net_revenue").cast(PLACES_4))
     market = ["nation_name", "order_year"]
     markets = placed.groupBy(*market).agg(F.sum("net_revenue").alias("market_revenue"))
-    best = first_rows(placed, market, [F.desc("net_revenue"), "customer_key"], limit, "revenue_rank")
+    best = first_rows(
+        placed, market, [F.desc("net_revenue"), "customer_key"], limit, "revenue_rank"
+    )
     return lookup(best, markets, market, match_nulls=True).select(
         *market,
         "revenue_rank",
@@ -95,7 +99,9 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
         without_nulls(orders, "customer_key", "order_date")
         .groupBy("customer_key", order_quarter())
         .agg(F.sum("net_revenue").alias("net_revenue"))
-        .withColumn("cohort_quarter", F.min("order_quarter").over(Window.partitionBy("customer_key")))
+        .withColumn(
+            "cohort_quarter", F.min("order_quarter").over(Window.partitionBy("customer_key"))
+        )
     )
     age = quarter_number("order_quarter") - quarter_number("cohort_quarter")
     cohorts = active.groupBy("cohort_quarter", age.alias("quarters_since")).agg(
@@ -119,3 +125,56 @@ def customer_cohort_retention(
 ) -> DataFrame:
     """Report how many of each quarter's new customers order again later, and for how much."""
     return cohort_retention(StarSchema(spark, location, marts=marts)["fct_orders"])
+
+
+def revenue_movements(orders: DataFrame) -> DataFrame:
+    """Attribute each year's change in revenue to what happened to each customer.
+
+    A customer is ``new`` in its first year with orders, ``lost`` in a year without orders after one
+    with, and ``won_back`` after a gap. Otherwise it ``grew``, ``shrank`` or stayed ``steady``.
+    """
+    customer_years = without_nulls(orders, "customer_key", "order_date").groupBy(
+        "customer_key", order_year()
+    )
+    yearly = customer_years.agg(total_or_zero("net_revenue").alias("revenue"))
+    in_time = Window.partitionBy("customer_key").orderBy("order_year")
+    year, revenue, zero = F.col("order_year"), F.col("revenue"), F.lit(0).cast(PLACES_4)
+    neighbors = yearly.withColumns(
+        {
+            "years_since": year - F.lag(year).over(in_time),
+            "before": F.lag(revenue).over(in_time),
+            "stays": F.equal_null(F.lead(year).over(in_time), year + 1),
+        }
+    )
+    movement = (
+        F.when(F.col("years_since").isNull(), "new")
+        .when(F.col("years_since") > 1, "won_back")
+        .when(revenue > F.col("before"), "grew")
+        .when(revenue < F.col("before"), "shrank")
+        .otherwise("steady")
+    )
+    prior = F.when(F.col("years_since") == 1, F.col("before")).otherwise(zero)
+
+    def event(*values: Column) -> Column:
+        names = ("order_year", "movement", "prior_revenue", "net_revenue")
+        return F.struct(*(value.alias(name) for value, name in zip(values, names)))
+
+    leaving = F.when(~F.col("stays"), event(year + 1, F.lit("lost"), revenue, zero))
+    events = F.array_compact(F.array(event(year, movement, prior, revenue), leaving))
+    groups = neighbors.select(F.inline(events)).groupBy("order_year", "movement")
+    totals = groups.agg(
+        F.count("*").alias("customer_count"),
+        total("prior_revenue").alias("prior_revenue"),
+        total("net_revenue").alias("net_revenue"),
+        total(F.col("net_revenue") - F.col("prior_revenue")).alias("revenue_change"),
+    )
+    # Six rows per year at most. In the year after the data ends, everybody would seem lost.
+    beyond = F.max(year).over(Window.partitionBy())
+    return totals.withColumn("beyond", beyond).where(year < F.col("beyond")).drop("beyond")
+
+
+def customer_revenue_movements(
+    spark: SparkSession, location: str, marts: Namespace | None = None
+) -> DataFrame:
+    """Explain yearly revenue growth by new, growing, shrinking, lost and won-back customers."""
+    return revenue_movements(StarSchema(spark, location, marts=marts)["fct_orders"])

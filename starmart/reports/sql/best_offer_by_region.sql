@@ -7,7 +7,8 @@ best AS (
            count(DISTINCT supplier_key) OVER market AS supplier_count
     FROM usable
     WINDOW market AS (PARTITION BY part_key, region_name)
-    QUALIFY row_number() OVER (market ORDER BY supply_cost, available_quantity DESC, supplier_key) = 1)
+    QUALIFY row_number() OVER (market
+        ORDER BY supply_cost, available_quantity DESC, supplier_key) = 1)
 SELECT *,
        (SELECT min(supply_cost) FROM usable
         WHERE usable.part_key = best.part_key AND usable.region_name = best.region_name

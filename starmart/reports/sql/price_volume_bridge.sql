@@ -1,12 +1,14 @@
 WITH yearly AS (
     SELECT part_key, year(order_date)::INT AS order_year, sum(quantity) AS q, sum(net_revenue) AS r
     FROM fct_order_line_items
-    WHERE part_key IS NOT NULL AND order_date IS NOT NULL AND net_revenue IS NOT NULL AND quantity > 0
+    WHERE part_key IS NOT NULL AND order_date IS NOT NULL AND net_revenue IS NOT NULL
+        AND quantity > 0
     GROUP BY ALL),
 paired AS (
     SELECT part_key, order_year, coalesce(q, 0) AS q, coalesce(r, 0) AS r, coalesce(q0, 0) AS q0,
            coalesce(r0, 0) AS r0,
-           sign(r0) * (((abs(r0) * 20000)::HUGEINT + (q0 * 100)::HUGEINT) // (q0 * 200)::HUGEINT) AS cents
+           sign(r0) * (((abs(r0) * 20000)::HUGEINT + (q0 * 100)::HUGEINT) // (q0 * 200)::HUGEINT)
+               AS cents
     FROM yearly
     FULL JOIN (SELECT part_key, order_year + 1 AS order_year, q AS q0, r AS r0 FROM yearly)
         USING (part_key, order_year))

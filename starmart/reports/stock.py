@@ -34,7 +34,9 @@ def stock_concentration(parts: DataFrame, offers: DataFrame, suppliers: DataFram
     )
     catalog = without_nulls(parts, "part_key").select("part_key").distinct()
     measured = catalog.join(spread, "part_key", "left").join(nations, "part_key", "left")
-    counts = (or_zero(name).alias(name) for name in ("supplier_count", "nation_count", "total_stock"))
+    counts = (
+        or_zero(name).alias(name) for name in ("supplier_count", "nation_count", "total_stock")
+    )
     risk = (
         F.when(F.col("supplier_count") == 0, "no_stock")
         .when(F.col("supplier_count") == 1, "single_supplier")

@@ -47,7 +47,7 @@ def best_regional_offers(enriched_offers: DataFrame) -> DataFrame:
 
 
 def best_offer_by_region(spark: SparkSession, location: str) -> DataFrame:
-    """Tell which regions can supply each part, from whom and at what premium over the best price."""
+    """Tell which regions can supply each part, from whom, and at what premium on the best."""
     return best_regional_offers(StarSchema(spark, location)["int_partsupp_enriched"])
 
 
@@ -80,7 +80,9 @@ def supplier_scorecard(
 
 def nation_margins(lines: DataFrame, offers: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Cost each line at its supplier's lowest offer, and total per supplier nation and quarter."""
-    costed = lookup(without_nulls(lines, "net_revenue", "quantity"), lowest_costs(offers), OFFER_KEY)
+    costed = lookup(
+        without_nulls(lines, "net_revenue", "quantity"), lowest_costs(offers), OFFER_KEY
+    )
     has_cost = F.col("unit_cost").isNotNull()
     terms = {
         "costed_revenue": F.when(has_cost, F.col("net_revenue")),

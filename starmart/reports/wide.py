@@ -47,6 +47,8 @@ def wide_order_lines(
     """Store the order lines with their customer, part and supplier attributes as one table."""
     star = StarSchema(spark, location, marts=marts)
     wide = flatten_star(
-        star["fct_order_line_items"], star["dim_customers"], star["dim_parts"], star["dim_suppliers"]
+        star["fct_order_line_items"], star["dim_customers"], star["dim_parts"], star[
+            "dim_suppliers"
+        ]
     )
     return (namespace or Namespace.scratch(spark)).table("wide_order_lines").replace(wide)

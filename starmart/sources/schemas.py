@@ -158,7 +158,9 @@ LINEITEM = Source(
 )
 
 # A change log holds the whole row after each insert (I) or update (U), and the key of a delete (D).
-_CHANGE = _same_name(change_id="bigint", op="string", changed_at="timestamp", received_at="timestamp")
+_CHANGE = _same_name(
+    change_id="bigint", op="string", changed_at="timestamp", received_at="timestamp"
+)
 
 LINE_FEED = Source("line_feed", _CHANGE + LINEITEM.fields, in_extract=False)
 

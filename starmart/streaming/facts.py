@@ -19,6 +19,7 @@ from starmart.models.facts import (
     order_totals,
 )
 from starmart.models.intermediate import line_fact_rows, line_revenue
+from starmart.operators.joins import KeyFilter
 from starmart.operators.merge import Upsert
 from starmart.sources.reader import SourceReader
 from starmart.sources.schemas import LINEITEM, ORDERS
@@ -32,11 +33,12 @@ LINE_TOTALS = "live_order_line_totals"
 
 
 def append_lines(namespace: Namespace, location: str, batch: Batch) -> None:
-    """Enrich a batch of lines with the orders at ``location`` and append it, unless it is a replay."""
+    """Enrich a batch of lines with the orders at ``location`` and append it, once only."""
     table = namespace.table(LINE_FACT)
     if batch.is_new_to(table):
         orders = SourceReader(batch.rows.sparkSession, location).staged(ORDERS)
-        rows = line_fact_rows(batch.rows, orders, datetime.now(timezone.utc))
+        headers = KeyFilter(batch.rows, "order_key", batch.scratch).narrow(orders)
+        rows = line_fact_rows(batch.rows, headers, datetime.now(timezone.utc))
         table.append(rows, BY_ORDER_QUARTER, batch.stamp)
 
 
@@ -66,7 +68,8 @@ def assemble_orders(namespace: Namespace, batch: Batch) -> None:
     fact, totals = namespace.table(ORDER_FACT), namespace.table(LINE_TOTALS)
     if not batch.is_new_to(fact):
         return
-    touched = batch.materialize(without_nulls(batch.rows, "order_key").select("order_key").distinct())
+    keyed = without_nulls(batch.rows, "order_key")
+    touched = batch.materialize(keyed.select("order_key").distinct())
     if batch.is_new_to(totals):
         measures = batch.rows.where("NOT is_header").select("order_key", *ORDER_MEASURES)
         upsert = Upsert(totals, touched, BY_ORDER_RANGE)
@@ -90,9 +93,11 @@ def start_order_fact(
 
 
 def stream_fct_orders(spark: SparkSession, location: str, deliveries: int = 2) -> DataFrame:
-    """Load the order fact from two streams, in which a header may come before or after its lines."""
+    """Load the order fact from two streams; a header may come before or after its lines."""
     namespace = Namespace.scratch(spark)
     sources = SourceReader(spark, location)
-    orders, lines = (in_any_order(sources.read(source), deliveries) for source in (ORDERS, LINEITEM))
+    orders, lines = (
+        in_any_order(sources.read(source), deliveries) for source in (ORDERS, LINEITEM)
+    )
     replay(partial(start_order_fact, namespace), orders, lines)
     return namespace.table(ORDER_FACT).read()

@@ -48,7 +48,9 @@ def merge_line_states(namespace: Namespace, batch: Batch) -> None:
         is_delete().alias("is_deleted"),
         *(F.when(~is_delete(), value).alias(name) for name, value in values.items()),
     )
-    upsert = Upsert(namespace.table(LINE_STATES), states.select(*LINE_KEY).distinct(), BY_ORDER_RANGE)
+    upsert = Upsert(
+        namespace.table(LINE_STATES), states.select(*LINE_KEY).distinct(), BY_ORDER_RANGE
+    )
     per_line = upsert.with_stored(states).groupBy(*LINE_KEY)
     merged = per_line.agg(
         F.max(F.struct(*CHANGE_ORDER, "is_deleted", *values)).alias("newest"),
@@ -112,7 +114,7 @@ def _append_unseen(table: Table, changes: DataFrame, weeks: set[str]) -> None:
 def start_change_windows(
     namespace: Namespace, inbox: str, trigger: Mapping = UNTIL_DRAINED
 ) -> StreamingQuery:
-    """Start counting the line changes that arrive in ``inbox`` by the hour in which they happened."""
+    """Start counting the line changes that arrive in ``inbox`` by their hour of event time."""
     changes = read_inbox(namespace.spark, inbox, LINE_FEED)
     apply = partial(count_changes, namespace)
     return start_stream(changes, namespace, "change_windows", apply, trigger)

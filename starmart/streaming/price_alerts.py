@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.amounts import ratio
-from starmart.models.offers import OFFER_KEY, lowest_costs
-from starmart.operators.joins import lookup
+from starmart.models.offers import BY_SUPPLIER_RANGE, OFFER_KEY, lowest_costs
+from starmart.operators.joins import KeyFilter, lookup
 from starmart.operators.merge import Upsert
 from starmart.operators.ordered import OrderedGroups, latest_rows
 from starmart.sources.price_lists import QUOTE_ORDER, valid_quotes
 from starmart.sources.reader import SourceReader
 from starmart.sources.schemas import OFFER_FILES, PARTSUPP
 from starmart.storage.namespace import Namespace
-from starmart.storage.table import Partitioning
 from starmart.streaming.batches import UNTIL_DRAINED, Batch, read_inbox, start_stream
 from starmart.streaming.replay import in_arrival_order, replay
 
@@ -25,9 +24,6 @@ LAST_QUOTES = "last_offer_quotes"
 
 ALERT_PERCENT = 20
 
-# A batch of price lists comes from few suppliers, so it rewrites few of these partitions.
-_BY_SUPPLIER_RANGE = Partitioning("supplier_range", "supplier_key", "pmod(supplier_key div 10000, 256)")
-
 
 def price_jumps(quotes: DataFrame, percent: int = ALERT_PERCENT) -> DataFrame:
     """Keep the quotes whose cost differs from ``previous_cost`` by more than ``percent`` of it."""
@@ -54,13 +50,15 @@ def watch_quotes(namespace: Namespace, location: str, batch: Batch) -> None:
         return
     priced = valid_quotes(batch.rows).where("supply_cost > 0")
     quotes = OrderedGroups.of(
-        priced.select(*OFFER_KEY, *QUOTE_ORDER, "supply_cost"), OFFER_KEY, QUOTE_ORDER, batch.scratch
+        priced.select(
+            *OFFER_KEY, *QUOTE_ORDER, "supply_cost"
+        ), OFFER_KEY, QUOTE_ORDER, batch.scratch
     )
     pairs = quotes.rows.select(*OFFER_KEY).distinct()
-    upsert = Upsert(last_quotes, pairs, _BY_SUPPLIER_RANGE)
+    upsert = Upsert(last_quotes, pairs, BY_SUPPLIER_RANGE)
     if batch.is_new_to(alerts):
         offers = SourceReader(namespace.spark, location).staged(PARTSUPP)
-        listed = lowest_costs(lookup(offers, pairs, OFFER_KEY, "semi"))
+        listed = lowest_costs(KeyFilter(quotes.rows, "supplier_key", batch.scratch).narrow(offers))
         known = upsert.with_stored(listed.withColumn("is_quoted", F.lit(False))).groupBy(*OFFER_KEY)
         opening = known.agg(F.max_by("unit_cost", "is_quoted").alias("opening_cost"))
         chained = lookup(quotes.with_previous("supply_cost", "in_batch").rows, opening, OFFER_KEY)

@@ -14,7 +14,7 @@ from starmart.models.facts import line_measures, order_totals
 from starmart.models.intermediate import line_revenue
 from starmart.models.star_schema import StarSchema
 from starmart.models.summaries import SALES_GRAIN
-from starmart.operators.joins import attach, lookup, weighted
+from starmart.operators.joins import KeyFilter, attach, lookup, weighted
 from starmart.sources.reader import SourceReader
 from starmart.sources.schemas import LINEITEM
 from starmart.storage.namespace import Namespace
@@ -36,7 +36,8 @@ def add_to_report(namespace: Namespace, location: str, batch: Batch) -> None:
         return
     star = StarSchema(batch.rows.sparkSession, location)
     totals = order_totals(line_measures(line_revenue(batch.rows)))
-    headers = star["stg_tpch_orders"].select("order_key", "customer_key", order_quarter())
+    orders = KeyFilter(batch.rows, "order_key", batch.scratch).narrow(star["stg_tpch_orders"])
+    headers = orders.select("order_key", "customer_key", order_quarter())
     ordered = lookup(headers, totals, "order_key", "inner")
     sales = batch.materialize(
         attach(ordered, star["dim_customers"], "customer_key", "nation_name", "region_name")

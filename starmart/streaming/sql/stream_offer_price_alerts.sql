@@ -2,7 +2,8 @@ SELECT *, (supply_cost - previous_cost) / previous_cost AS change_rate
 FROM (
     SELECT record_id, received_at, part_key, supplier_key,
            coalesce(lag(supply_cost) OVER (
-               PARTITION BY part_key, supplier_key ORDER BY received_at, record_id), cost) AS previous_cost,
+               PARTITION BY part_key, supplier_key ORDER BY received_at, record_id),
+                   cost) AS previous_cost,
            supply_cost
     FROM load_offer_files
     JOIN offer_files USING (record_id)

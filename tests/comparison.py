@@ -28,7 +28,9 @@ def as_tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """Fetch rows as tuples, sorted with nulls first and with doubles deciding last."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     tuples = zip(*(column.to_pylist() for column in table.columns))
-    order = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.field(i).type))
+    order = sorted(
+        range(table.num_columns), key=lambda i: pa.types.is_floating(table.field(i).type)
+    )
     return sorted(tuples, key=lambda row: [(row[i] is not None, row[i]) for i in order])
 
 

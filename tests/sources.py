@@ -76,7 +76,7 @@ _UNCONSTRAINED = ("customer", "supplier", "part", "partsupp", "orders", "lineite
 
 
 def write_spoilt_copy(original: Path, folder: Path) -> str:
-    """Copy tables, with a third of the rows on one key, further nulls, and repeated rows and keys."""
+    """Copy tables, putting a third of the rows on one key and adding nulls and repeats."""
     chance = random.Random(5)
     spoilt = {**{f"src_{name}": set() for name in _UNCONSTRAINED}, **_NEVER_NULL}
     for path in sorted(original.glob("*.parquet")):

@@ -117,7 +117,9 @@ def test_a_restart_builds_only_what_is_missing(spark, shop_location, namespace):
     assert attempt_build(restart, namespace, "march") == ["fct_orders", REPORT]
     versions = [namespace.table(name).version() for name in TABLES]
     assert {(v.number, v.properties["run_time"]) for v in versions} == {(1, first.isoformat())}
-    progress = {row.model: (row.attempt, row.row_count) for row in build_progress(namespace).collect()}
+    progress = {
+        row.model: (row.attempt, row.row_count) for row in build_progress(namespace).collect()
+    }
     assert (progress["dim_parts"], progress["fct_orders"]) == ((1, 1), (2, 6))
 
     finished = files(namespace)
@@ -128,7 +130,11 @@ def test_a_restart_builds_only_what_is_missing(spark, shop_location, namespace):
 
 @pytest.mark.parametrize(
     "branch, name",
-    [("ops-417-add-freight", "OPS_417"), ("hotfix", "HOTFIX"), ("feature//a.b-9_-x", "FEATURE_A_B_9")],
+    [
+        ("ops-417-add-freight", "OPS_417"),
+        ("hotfix", "HOTFIX"),
+        ("feature//a.b-9_-x", "FEATURE_A_B_9"),
+    ],
 )
 def test_branch_namespaces(branch, name):
     assert tasks.branch_namespace(branch) == name
@@ -147,12 +153,16 @@ def test_tasks_run_alone_from_what_is_stored(spark, shop_location, namespace):
 
 def test_a_later_push_overwrites_the_namespace_of_its_ticket(spark, shop_location, environment):
     tasks.stage_build_tasks(spark, shop_location, environment, "ops-417-first-try")
-    assert_meets_specification(tasks.stage_build_tasks, spark, shop_location, environment=environment)
+    assert_meets_specification(
+        tasks.stage_build_tasks, spark, shop_location, environment=environment
+    )
     assert environment.folder.names() == ["ops_417"]
     assert environment.namespace("OPS_417").read(tasks.TASK_LOG_TABLE).count() == 35
 
 
-def test_a_single_table_reports_failed_checks_and_is_still_stored(spark, odd_location, namespace, caplog):
+def test_a_single_table_reports_failed_checks_and_is_still_stored(
+    spark, odd_location, namespace, caplog
+):
     with caplog.at_level(logging.WARNING):
         stored = single.dim_suppliers(spark, odd_location, namespace)
     assert "unique(supplier_key)" in caplog.text and "not_null(supplier_key)" in caplog.text
@@ -160,7 +170,9 @@ def test_a_single_table_reports_failed_checks_and_is_still_stored(spark, odd_loc
 
 
 def test_orphans_are_available_as_whole_rows(spark, shop_location):
-    orphans = {link: as_tuples(rows) for link, rows in orphans_by_link(spark, shop_location).items()}
+    orphans = {
+        link: as_tuples(rows) for link, rows in orphans_by_link(spark, shop_location).items()
+    }
     assert orphans["ps_partkey"] == orphans["ps_suppkey"] == [(2, 8, 1, None, None)]
     first_keys = {link: rows[0][0] for link, rows in orphans.items() if rows and link[:2] != "ps"}
     assert first_keys == {"n_regionkey": 1, "c_nationkey": 4, "o_custkey": 15, "l_orderkey": 77}

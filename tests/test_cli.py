@@ -25,7 +25,9 @@ def test_from_a_build_to_a_stored_report(run, spark, tmp_path, capsys):
     assert run("test", "--target", "prod") == 0
     assert run("refresh", "dim_customers", "--target", "ci.pr7", "--base", "prod") == 0
     assert run("job", "sales_rollup", "--target", "prod", "--save-as", "subtotals") == 0
-    assert run("job", "backfill_line_fact", "--target", "prod", "--option", "max_discount=0.05") == 0
+    assert run(
+        "job", "backfill_line_fact", "--target", "prod", "--option", "max_discount=0.05"
+    ) == 0
     assert run("job", "dim_parts", "--target", "prod") == 0
     assert spark.table("ci_pr7.mart_sales_by_nation_quarter").count() == 3
     assert spark.table("prod_marts.subtotals").count() > 0

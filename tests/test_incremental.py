@@ -46,7 +46,7 @@ def rewritten_partitions(table):
         (line_fact.backfill_line_fact, "fct_order_line_items", {"2023-01-01"}),
         (order_fact.incremental_fct_orders, "fct_orders", {"2024-10-01"}),
         (sales_report.incremental_sales_report, "mart_sales_by_nation_quarter", {"2024-10-01"}),
-        (offers.upsert_offers, "offers", {"all"}),
+        (offers.upsert_offers, "offers", {"0"}),
     ],
 )
 def test_a_rerun_changes_nothing_and_other_partitions_stay(
@@ -106,13 +106,19 @@ ACCOUNT_CHANGES = rows(
 def test_versions_follow_real_changes_closures_and_reopenings(spread_spark):
     changes = staged(spread_spark, CUSTOMER_FEED, ACCOUNT_CHANGES[:7] * 2)
     versions = as_tuples(customers.customer_versions(changes))
-    days = [(start.day, end and end.day, nation, current) for _, start, end, nation, _, current in versions]
+    days = [
+        (start.day, end and end.day, nation, current)
+        for _, start, end, nation, _, current in versions
+    ]
     assert days == [(2, 4, None, False), (4, 6, 0, False), (7, None, 0, True)]
 
 
 def test_an_order_sees_the_last_change_of_its_own_day(spread_spark):
-    dates = rows("order_key customer_key order_date", *((d, 1, f"2024-01-0{d}") for d in range(3, 8)))
-    orders, changes = staged(spread_spark, ORDERS, dates), staged(spread_spark, CUSTOMER_FEED, ACCOUNT_CHANGES)
+    dates = rows(
+        "order_key customer_key order_date", *((d, 1, f"2024-01-0{d}") for d in range(3, 8))
+    )
+    orders = staged(spread_spark, ORDERS, dates)
+    changes = staged(spread_spark, CUSTOMER_FEED, ACCOUNT_CHANGES)
     placed = customers.with_nation_as_of(orders, changes).select("order_key", "nation_key")
     assert as_tuples(placed) == [(3, None), (4, 0), (5, 0), (6, None), (7, 0)]
 

@@ -35,13 +35,19 @@ def test_the_forecast_beats_a_flat_one_and_ignores_the_future(star, sample_locat
     report = star["mart_sales_by_nation_quarter"]
     predicted = fetch(forecast.revenue_forecast(report))
     known = """
-        SELECT nation_name, order_quarter, coalesce(net_revenue, 0) FROM mart_sales_by_nation_quarter
+        SELECT nation_name, order_quarter, coalesce(net_revenue, 0)
+        FROM mart_sales_by_nation_quarter
         WHERE nation_name IS NOT NULL AND order_quarter IS NOT NULL"""
-    revenue = {(nation, quarter): value for nation, quarter, value in as_tuples(ask(sample_location, known))}
+    revenue = {
+        (nation, quarter): value
+        for nation, quarter, value in as_tuples(ask(sample_location, known))
+    }
     past = pd.Series({key: float(value) for key, value in revenue.items() if key[1].year < 2024})
     flat = past.unstack(fill_value=0).mean(axis=1)
     grid = [(nation, date(2024, month, 1)) for nation in flat.index for month in (1, 4, 7, 10)]
-    assert [row[:3] for row in predicted.itertuples(False)] == [(*k, revenue.get(k, 0)) for k in grid]
+    assert [row[:3] for row in predicted.itertuples(False)] == [
+        (*k, revenue.get(k, 0)) for k in grid
+    ]
     actual = predicted.actual_revenue.astype(float)
     flat_error = (predicted.nation_name.map(flat) - actual).abs().sum()
     assert (predicted.forecast_revenue - actual).abs().sum() <= 0.9 * flat_error
@@ -61,7 +67,9 @@ def test_late_deliveries_are_predicted_from_what_is_known_at_order_time(star, sa
     decided = scored.dropna(subset="is_late")
     assert_predicts(decided.is_late, decided.late_probability, 0.75)
     hidden = F.expr("if(receipt_date < '2024-01-01', receipt_date, NULL)")
-    blind = fetch(late_delivery.late_delivery_risk(lines.withColumn("receipt_date", hidden), orders))
+    blind = fetch(
+        late_delivery.late_delivery_risk(lines.withColumn("receipt_date", hidden), orders)
+    )
     assert np.allclose(sorted(blind.late_probability), sorted(scored.late_probability), rtol=1e-9)
 
 
@@ -81,7 +89,9 @@ def test_churn_is_predicted_from_earlier_orders_alone(star, sample_location):
 
 def test_segments_are_tight_and_customers_sit_in_their_nearest(star):
     customers = fetch(segments.behavioral_segments(star["fct_orders"]))
-    logs = np.log1p(customers[["recency_days", "order_count", "net_revenue"]].astype(float).clip(lower=0))
+    logs = np.log1p(
+        customers[["recency_days", "order_count", "net_revenue"]].astype(float).clip(lower=0)
+    )
     points = (logs - logs.mean()) / logs.std(ddof=0)
     means = points.groupby(customers.cluster_id).mean()
     assert means.index.tolist() == [0, 1, 2, 3, 4]
@@ -102,7 +112,9 @@ def recommended(spark, location):
     """Return each customer's list, after checking that it is full, new and in order."""
     history = purchases(location, IS_PAST)
     catalog = set().union(*history.values())
-    lists = dict(iter(fetch(recommendations.recommend_parts(spark, location)).groupby("customer_key")))
+    lists = dict(
+        iter(fetch(recommendations.recommend_parts(spark, location)).groupby("customer_key"))
+    )
     assert lists.keys() == {customer for customer, own in history.items() if own != catalog}
     for customer, parts in lists.items():
         candidates = catalog - history[customer]
@@ -113,7 +125,8 @@ def recommended(spark, location):
 
 
 def test_recommendations_beat_the_best_sellers(spark, sample_location):
-    history, future = purchases(sample_location, IS_PAST), purchases(sample_location, f"NOT {IS_PAST}")
+    history = purchases(sample_location, IS_PAST)
+    future = purchases(sample_location, f"NOT {IS_PAST}")
     buyers = pd.Series([part for own in history.values() for part in own]).value_counts()
     best_sellers = sorted(buyers.index, key=lambda part: (-buyers[part], part))
     popular = {c: {*[p for p in best_sellers if p not in own][:10]} for c, own in history.items()}
@@ -137,9 +150,13 @@ def test_a_lost_day_a_doubled_load_and_a_typo_are_flagged(star):
     orders = copies.withColumn("order_date", day + jitter).where(F.year(day).between(2019, 2024))
     revenue = F.col("net_revenue") * F.when(day == typo, 10).otherwise(1)
     faulty = orders.where(day != lost).union(orders.where(day == doubled))
-    days = fetch(anomalies.sales_anomalies(faulty.withColumn("net_revenue", revenue), star["dim_customers"]))
+    days = fetch(
+        anomalies.sales_anomalies(faulty.withColumn("net_revenue", revenue), star["dim_customers"])
+    )
     overall = days[days.scope == "all"].set_index("order_date").finding
-    assert overall[[lost, doubled, typo]].tolist() == ["missing_orders", "order_spike", "revenue_spike"]
+    assert overall[[lost, doubled, typo]].tolist() == [
+        "missing_orders", "order_spike", "revenue_spike"
+    ]
 
 
 def test_ordinary_days_are_rarely_flagged(spark, sample_location):

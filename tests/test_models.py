@@ -28,7 +28,9 @@ def test_a_nation_without_a_region_loses_its_region_key(shop):
 
 
 def test_order_totals_are_exact_and_null_without_lines(shop):
-    measures = shop["fct_orders"].select("order_key", "line_item_count", "net_revenue", "gross_revenue")
+    measures = shop["fct_orders"].select(
+        "order_key", "line_item_count", "net_revenue", "gross_revenue"
+    )
     assert as_tuples(measures) == [
         (10, 2, *amounts("183.0093", "190.299579")),
         (11, 1, *amounts("50", "50")),

@@ -98,7 +98,9 @@ def test_frequent_pairs_are_exact_for_any_chunk_size(spark, min_baskets, chunk_s
     baskets = [sorted(chance.sample(range(70), size)) for size in sizes]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    found = frequent_pairs(literal_frame(spark, members, "basket int, item int"), min_baskets, chunk_size)
+    found = frequent_pairs(
+        literal_frame(spark, members, "basket int, item int"), min_baskets, chunk_size
+    )
     assert as_tuples(found) == sorted((*pair, n) for pair, n in counts.items() if n >= min_baskets)
 
 
@@ -108,7 +110,9 @@ def test_huge_baskets_count_without_being_paired(spark):
     assert as_tuples(frequent_pairs(huge.unionByName(small), 3)) == [(5, 6, 3)]
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(1, 5), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize(
+    "threshold", [Fraction(1, 2), Fraction(1, 5), Fraction(9, 10), Fraction(1)]
+)
 def test_similar_sets_miss_no_pair(spread_spark, threshold):
     chance = random.Random(4)
     sets = []
@@ -135,14 +139,20 @@ def test_an_item_that_every_set_holds_does_not_pair_them_all(spark):
 def test_calendar_gaps_are_filled_over_the_span_of_all_series(spark):
     quarters = [date(2024, month, 1) for month in (1, 4, 7, 10)]
     given = [("a", quarters[0], 1), ("a", quarters[3], 2), (None, quarters[1], 3)]
-    filled = fill_calendar(literal_frame(spark, given, "k string, d date, v int"), ["k"], "d", "3 MONTHS")
+    filled = fill_calendar(
+        literal_frame(spark, given, "k string, d date, v int"), ["k"], "d", "3 MONTHS"
+    )
     values = {None: [None, 3, None, None], "a": [1, None, None, 2]}
     assert as_tuples(filled) == [(k, d, v) for k in values for d, v in zip(quarters, values[k])]
 
 
 def test_unit_price_rounds_once(spark):
-    cases = [("49.9996", "10000"), ("-49.9996", "10000"), ("0.05", "10"), ("-0.05", "10"), ("1", "0.03")]
+    cases = [
+        ("49.9996", "10000"), ("-49.9996", "10000"), ("0.05", "10"), ("-0.05", "10"), ("1", "0.03")
+    ]
     cases = [(Decimal(amount), Decimal(quantity)) for amount, quantity in cases]
     frame = literal_frame(spark, cases, "amount decimal(38,4), quantity decimal(38,2)")
     expected = [(a, q, (a / q).quantize(Decimal("0.01"), ROUND_HALF_UP)) for a, q in cases]
-    assert as_tuples(frame.withColumn("price", unit_price("amount", "quantity"))) == sorted(expected)
+    assert as_tuples(frame.withColumn("price", unit_price("amount", "quantity"))) == sorted(
+        expected
+    )

@@ -84,4 +84,6 @@ def test_top_rows_are_cut_before_the_shuffle(session, sample_location):
     ],
 )
 def test_reports_force_no_broadcast_and_use_no_product_or_python(session, sample_location, job):
-    assert not re.search("Broadcast|Cartesian|Python|InPandas", plan_of(job(session, sample_location)))
+    assert not re.search(
+        "Broadcast|Cartesian|Python|InPandas", plan_of(job(session, sample_location))
+    )

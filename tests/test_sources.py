@@ -80,7 +80,9 @@ def price_records(spark):
 
 
 def test_price_list_statuses(price_records):
-    parsed = parse_records(price_records).select("raw_line", "status", *schemas.PARTSUPP.staged_names)
+    parsed = parse_records(price_records).select(
+        "raw_line", "status", *schemas.PARTSUPP.staged_names
+    )
     assert {row[0]: row[1:] for row in as_tuples(parsed)} == {
         line: (outcome, *[None] * 5) if isinstance(outcome, str) else outcome
         for line, outcome in PRICE_LINES.items()
@@ -124,7 +126,9 @@ UNUSABLE_BODIES = [
 def test_unusable_responses_take_the_whole_fallback(spark):
     fetches = [(200, body) for body in UNUSABLE_BODIES] + [(400, VALID), (None, VALID)]
     records = rows("fetch_id http_status body", *((n, *fetch) for n, fetch in enumerate(fetches)))
-    people = fan_out_people(staged(spark, schemas.CREW_PAYLOADS, records), Crew(9, (("n", "c"),)), "Hi")
+    people = fan_out_people(
+        staged(spark, schemas.CREW_PAYLOADS, records), Crew(9, (("n", "c"),)), "Hi"
+    )
     message = "n is currently in space flying on the c! Hi"
     assert as_tuples(people) == [(n, 1, 9, "n", "c", message, True) for n in range(len(fetches))]
 
@@ -192,5 +196,6 @@ def test_the_sample_holds_everything_of_its_customers(spark, odd_location, names
 def test_the_choice_is_even_and_depends_on_the_seed(spark):
     keys = spark.range(100_000)
     first = keys.where(is_chosen("id", 0.1, 1))
-    assert all(880 <= n <= 1120 for _, n in first.groupBy((keys.id / 10_000).cast("int")).count().collect())
+    per_tenth = first.groupBy((keys.id / 10_000).cast("int")).count()
+    assert all(880 <= count <= 1120 for _, count in per_tenth.collect())
     assert 880 <= first.where(is_chosen("id", 0.1, 2)).count() <= 1120

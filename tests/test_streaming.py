@@ -61,7 +61,9 @@ def test_lines_are_appended_exactly_once(replay_with_crashes, read, odd_location
 def test_orders_are_assembled_exactly_once(replay_with_crashes, read, odd_location, namespace):
     orders, lines = in_any_order(read(ORDERS), 3), in_any_order(read(LINEITEM), 3)
     replay_with_crashes(partial(facts.start_order_fact, namespace), orders, lines)
-    assert_same_rows(namespace.read(facts.ORDER_FACT), ask(odd_location, "SELECT * FROM fct_orders"))
+    assert_same_rows(
+        namespace.read(facts.ORDER_FACT), ask(odd_location, "SELECT * FROM fct_orders")
+    )
 
 
 def test_the_live_report_counts_exactly_once(replay_with_crashes, read, odd_location, namespace):
@@ -71,21 +73,25 @@ def test_the_live_report_counts_exactly_once(replay_with_crashes, read, odd_loca
     assert_same_rows(namespace.read(sales_report.REPORT), expected)
 
 
-def test_line_states_ignore_order_and_redeliveries(replay_with_crashes, read, odd_location, namespace):
+def test_line_states_ignore_order_and_redeliveries(
+    replay_with_crashes, read, odd_location, namespace
+):
     first, second = in_any_order(read(LINE_FEED), 2)
     replay_with_crashes(partial(line_changes.start_line_states, namespace), [first, second, first])
     expected = ask(odd_location, "SELECT * FROM stream_line_changes")
     assert_same_rows(namespace.read(line_changes.LINE_STATES), expected)
 
 
-def test_hourly_counts_ignore_order_and_redeliveries(replay_with_crashes, read, odd_location, namespace):
+def test_hourly_counts_ignore_order_and_redeliveries(
+    replay_with_crashes, read, odd_location, namespace
+):
     early, late = in_arrival_order(read(LINE_FEED), 2)
     replay_with_crashes(partial(line_changes.start_change_windows, namespace), [late, early, late])
     expected = ask(odd_location, "SELECT * FROM stream_change_windows")
     assert_same_rows(namespace.read(line_changes.HOURLY_CHANGES), expected)
     overdue = ask(
         odd_location,
-        "SELECT DISTINCT change_id FROM line_feed WHERE received_at > changed_at + INTERVAL 24 HOUR",
+        "SELECT DISTINCT change_id FROM line_feed WHERE received_at > changed_at + INTERVAL 1 DAY",
     )
     assert overdue.num_rows
     assert_same_rows(namespace.read(line_changes.OVERDUE_CHANGES).select("change_id"), overdue)
@@ -96,7 +102,9 @@ def test_alerts_are_raised_exactly_once(replay_with_crashes, spark, namespace, t
     costs = ["1.21", "1.21", "0", "2.00", "2.40", "oops", "1.91"]
     quotes = [(n, f"2025-01-0{n + 1}", f"1|1|1|{cost}|") for n, cost in enumerate(costs)]
     quotes += [(8, "2025-01-01", "9|9|1|5|"), (9, "2025-01-09", "9|9|1|50|")]
-    location = write_sources(tmp_path, **SHOP, offer_files=rows("record_id received_at raw_line", *quotes))
+    location = write_sources(
+        tmp_path, **SHOP, offer_files=rows("record_id received_at raw_line", *quotes)
+    )
     records = in_arrival_order(SourceReader(spark, location).read(OFFER_FILES), 2)
     replay_with_crashes(partial(price_alerts.start_price_alerts, namespace, location), records)
     alerts = namespace.read(price_alerts.ALERTS).selectExpr("record_id", "string(previous_cost)")
