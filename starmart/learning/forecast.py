@@ -25,7 +25,7 @@ def revenue_forecast(
 
     A small nation's own series is too noisy to show a trend or a season. So the business as a whole
     is modeled as a linear trend times a factor per quarter of the year, and each nation as its
-    recent share of that.
+    recent share of that. The model sees one row per nation and quarter.
     """
     first = F.trunc(F.lit(cutoff), "quarter")
     last = F.add_months(first, 3 * (horizon - 1))

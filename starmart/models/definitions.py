@@ -46,6 +46,11 @@ class MartTable:
         """Sort rows as the table promises, with nulls last."""
         return rows.orderBy(*map(F.asc_nulls_last, self.sorted_by)) if self.sorted_by else rows
 
+    def for_storage(self, rows: DataFrame) -> DataFrame:
+        """Sort within each file only. A scan keeps no order, so a global sort would be wasted."""
+        order = [F.asc_nulls_last(column) for column in self.sorted_by]
+        return rows.sortWithinPartitions(*order) if order else rows
+
 
 Model = StagingView | IntermediateView | MartTable
 

@@ -28,6 +28,12 @@ def released_versions(namespace: Namespace) -> dict[str, int]:
     return latest["versions"] if latest else {}
 
 
+def current_tables(namespace: Namespace) -> dict[str, DataFrame]:
+    """Read the mart tables that a namespace has, with all merges and backfills so far."""
+    tables = [table for table in map(namespace.table, TABLES) if table.exists()]
+    return {table.name: table.read() for table in tables}
+
+
 def base_tables(namespace: Namespace) -> dict[str, DataFrame]:
     """Read the mart tables that others may build on.
 
@@ -35,9 +41,7 @@ def base_tables(namespace: Namespace) -> dict[str, DataFrame]:
     harm. A namespace that only ever had unchecked builds offers its current tables.
     """
     released = released_versions(namespace)
-    tables = {name: namespace.table(name) for name in TABLES}
-    return {
-        name: table.read(version=table.version(released.get(name)))
-        for name, table in tables.items()
-        if table.exists()
-    }
+    if not released:
+        return current_tables(namespace)
+    tables = map(namespace.table, released)
+    return {table.name: table.read(version=table.version(released[table.name])) for table in tables}

@@ -10,7 +10,7 @@ from starmart.functions.dates import midnight_utc
 from starmart.models.definitions import MODELS, IntermediateView, MartTable, StagingView
 from starmart.models.facts import line_measures, order_fact_from_measures
 from starmart.models.intermediate import apply_sql
-from starmart.models.releases import base_tables
+from starmart.models.releases import current_tables
 from starmart.models.revenue import STANDARD_RULE, RevenueRule
 from starmart.session import prefer_splitting_hot_keys
 from starmart.sources.reader import EXTRACT_PREFIX, SourceReader
@@ -43,7 +43,7 @@ class StarSchema:
         self.sources = SourceReader(spark, location, prefix)
         self.run_time = run_time
         self.rule = rule
-        self.stored: dict[str, DataFrame] = base_tables(marts) if marts else {}
+        self.stored: dict[str, DataFrame] = current_tables(marts) if marts else {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.stored[name] if name in self.stored else self.compute(name)

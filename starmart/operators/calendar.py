@@ -14,7 +14,8 @@ def fill_calendar(
     ``series`` is an aggregate with at most one row per key and period, whose first day is in
     ``day``; ``step`` is a period's length, such as ``3 MONTHS``. Added rows have null measures.
     ``until`` sets the last period instead. Each row fills the gap behind it, so the input is read
-    once and joined to nothing.
+    once and joined to nothing. All series meet in one task, so the keys must come from a short
+    list, such as the nations.
     """
     interval = F.expr(f"INTERVAL {step}")
     in_time, everything = Window.partitionBy(*keys).orderBy(day), Window.partitionBy()

@@ -41,7 +41,7 @@ class Build:
             return rows
         model = MODELS[name]
         self.star.stored[name] = self.namespace.table(name).replace(
-            model.in_order(self.star.compute(name)),
+            model.for_storage(self.star.compute(name)),
             model.partitioning,
             {"run_time": self.star.run_time.isoformat(), **(properties or {})},
             approve,

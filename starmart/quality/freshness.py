@@ -25,6 +25,7 @@ def daily_arrivals(feed: DataFrame, late_after: timedelta = timedelta(hours=1))
         F.max(delivery_lag_micros()).alias("max_lag"),
         F.max("changed_at").alias("newest"),
     )
+    # The window sees one row per day.
     return days.withColumns(
         {
             "max_lag_seconds": F.expr(floor_div_sql("max_lag", MICROS_PER_SECOND)),

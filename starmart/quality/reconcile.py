@@ -58,6 +58,7 @@ def revenue_by_layer(star: StarSchema) -> DataFrame:
         )
         for layer, model in enumerate(REVENUE_LAYERS, start=1)
     )
+    # One row per layer.
     change = F.col("net_revenue") - F.lag("net_revenue").over(Window.orderBy("layer"))
     return totals.withColumn("net_change", change.cast(PLACES_4))
 

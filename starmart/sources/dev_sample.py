@@ -55,11 +55,15 @@ def sample_sources_for_dev(
     fraction: float = 0.1,
     seed: int = 0,
 ) -> DataFrame:
-    """Store a repeatable share of the customers with their orders and lines; count each one's."""
-    namespace = namespace or Namespace.scratch(spark)
+    """Store a repeatable share of the customers with their orders and lines; count each one's.
+
+    A namespace that the caller names can afterwards serve as the source location of a build.
+    """
     sources = SourceReader(spark, location)
-    customers, orders, lines = write_sample(sources, namespace, fraction, seed)
-    link_unsampled_sources(sources, namespace)
+    if namespace:
+        link_unsampled_sources(sources, namespace)
+    target = namespace or Namespace.scratch(spark)
+    customers, orders, lines = write_sample(sources, target, fraction, seed)
     headers = orders.groupBy(
         F.col("o_custkey").alias("customer_key"), F.col("o_orderkey").alias("l_orderkey")
     ).agg(F.count("*").alias("order_rows"))

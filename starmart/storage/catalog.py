@@ -1,5 +1,7 @@
 """Naming things in the Spark catalog."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
 
@@ -13,10 +15,23 @@ def parquet_relation(path: str) -> str:
     return f"parquet.{quoted(path)}"
 
 
-def define_view(spark: SparkSession, name: str, query: str) -> None:
-    """Create a catalog view, or switch an existing one to a new query.
+@dataclass(frozen=True)
+class CatalogSchema:
+    """A schema of the session catalog. It is created when its first view is, not by reading."""
+
+    spark: SparkSession
+    name: str
+    location: str
+
+    def define_view(self, view: str, query: str) -> None:
+        """Create a view, or switch an existing one to a new query.
 
-    ALTER is one catalog operation, whereas CREATE OR REPLACE drops the view for a moment.
-    """
-    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
-    spark.sql(f"{verb} VIEW {name} AS {query}")
+        ALTER is one catalog operation, whereas CREATE OR REPLACE drops the view for a moment.
+        """
+        qualified = f"{self.name}.{view}"
+        if self.spark.catalog.tableExists(qualified):
+            self.spark.sql(f"ALTER VIEW {qualified} AS {query}")
+            return
+        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION '{location}'")
+        self.spark.sql(f"CREATE VIEW {qualified} AS {query}")

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.storage.catalog import define_view
+from starmart.storage.catalog import CatalogSchema
 from starmart.storage.files import Folder
 from starmart.storage.records import RecordLog
 from starmart.storage.scratch import scratch_folder
@@ -41,8 +41,7 @@ class Namespace:
         self.name = _plain(name)
         self.schema = f"{environment.name}_{name}".lower()
         self.folder = environment.folder / name.lower()
-        location = f"{self.folder.path}/_catalog".replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION '{location}'")
+        self._catalog = CatalogSchema(self.spark, self.schema, f"{self.folder.path}/_catalog")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Namespace":
@@ -51,7 +50,7 @@ class Namespace:
 
     def table(self, name: str) -> Table:
         """Return a table of this namespace, published or not."""
-        return Table(self.folder / _plain(name).lower(), f"{self.schema}.{name}")
+        return Table(self.folder / _plain(name).lower(), self._catalog, name)
 
     def table_names(self) -> list[str]:
         """List the published tables."""
@@ -60,7 +59,7 @@ class Namespace:
 
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view, which stores no rows."""
-        define_view(self.spark, f"{self.schema}.{_plain(name)}", query)
+        self._catalog.define_view(_plain(name), query)
 
     def read(self, name: str) -> DataFrame:
         """Read a view or table by its name in the catalog, as a SQL user would."""

@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.storage.catalog import define_view, parquet_relation, quoted
+from starmart.storage.catalog import CatalogSchema, parquet_relation, quoted
 from starmart.storage.files import Folder, FreshFolder
 from starmart.storage.records import RecordLog
 
@@ -68,10 +68,12 @@ class Table:
     high-water mark or the last batch of a stream.
     """
 
-    def __init__(self, folder: Folder, catalog_name: str):
+    def __init__(self, folder: Folder, schema: CatalogSchema, name: str):
         self.spark = folder.spark
         self.folder = folder
-        self.catalog_name = catalog_name
+        self.name = name
+        self.catalog_name = f"{schema.name}.{name}"
+        self._schema = schema
         self._log = RecordLog(folder / "_versions")
 
     def exists(self) -> bool:
@@ -190,7 +192,7 @@ class Table:
         folders = ",".join(folder for group in version.folders.values() for folder in group)
         files = parquet_relation(self.folder.path + "/{" + folders + "}")
         query = f"SELECT * FROM {files}" if folders else _no_rows_sql(version.columns)
-        define_view(self.spark, self.catalog_name, query)
+        self._schema.define_view(self.name, query)
 
 
 def _write(rows: DataFrame, layout: Version, target: FreshFolder) -> dict[str, str]:

@@ -36,7 +36,11 @@ class Batch:
 
     def is_new_to(self, table: Table) -> bool:
         """Tell whether the table has yet to commit this batch."""
-        return table.properties().get(f"{self.stream}_batch", -1) < self.number
+        last = table.properties().get(f"{self.stream}_batch", -1)
+        if last > self.number:
+            # Spark replays only the latest batch. Skipping an earlier one would lose its rows.
+            raise RuntimeError(f"{table.catalog_name} is ahead of the checkpoint of {self.stream}")
+        return last < self.number
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Store an intermediate result until the end of the batch."""

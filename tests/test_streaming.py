@@ -9,6 +9,7 @@ from starmart.sources.reader import SourceReader
 from starmart.sources.schemas import LINE_FEED, LINEITEM, OFFER_FILES, ORDERS
 from starmart.storage.table import Table
 from starmart.streaming import facts, line_changes, price_alerts, sales_report
+from starmart.streaming.batches import Batch
 from starmart.streaming.replay import in_any_order, in_arrival_order, replay
 from tests.comparison import as_tuples, ask, assert_same_rows
 from tests.sources import SHOP, rows, write_sources
@@ -109,3 +110,11 @@ def test_alerts_are_raised_exactly_once(replay_with_crashes, spark, namespace, t
     replay_with_crashes(partial(price_alerts.start_price_alerts, namespace, location), records)
     alerts = namespace.read(price_alerts.ALERTS).selectExpr("record_id", "string(previous_cost)")
     assert as_tuples(alerts) == [(0, "1.00"), (3, "1.21"), (6, "2.40"), (9, "5.00")]
+
+
+def test_a_lost_checkpoint_stops_the_stream_instead_of_losing_rows(spark, namespace):
+    table = namespace.table("t")
+    table.replace(spark.range(1), properties=Batch("lines", 5, spark.range(1)).stamp)
+    assert [Batch("lines", n, spark.range(1)).is_new_to(table) for n in (5, 6)] == [False, True]
+    with pytest.raises(RuntimeError, match="ahead of the checkpoint"):
+        Batch("lines", 0, spark.range(1)).is_new_to(table)
