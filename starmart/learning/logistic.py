@@ -25,7 +25,7 @@ def fit_probability(
     cells = materialize(
         examples.groupBy(
             F.col(label).cast("double").alias("label"),
-            *((F.round(F.col(name) / _GRID) * _GRID).alias(name) for name in features),
+            *((F.rint(F.col(name) / _GRID) * _GRID).alias(name) for name in features),
         ).agg(F.count("*").alias("weight"))
     )
     counts = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()

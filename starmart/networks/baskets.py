@@ -7,20 +7,20 @@ from starmart.functions.amounts import ratio
 from starmart.functions.frames import without_nulls
 from starmart.models.star_schema import StarSchema
 from starmart.operators.components import with_components
-from starmart.operators.cooccurrence import frequent_pairs
+from starmart.operators.cooccurrence import Baskets
 from starmart.operators.joins import lookup
 from starmart.storage.scratch import materialize
 
 
-def _baskets(lines: DataFrame) -> DataFrame:
+def _baskets(lines: DataFrame) -> Baskets:
     known = without_nulls(lines, "order_key", "part_key")
-    return materialize(known.selectExpr("order_key AS basket", "part_key AS item").distinct())
+    return Baskets(known.selectExpr("order_key AS basket", "part_key AS item"))
 
 
-def _counted_pairs(baskets: DataFrame, min_orders: int) -> DataFrame:
+def _counted_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
     """Return the frequent pairs with the number of baskets that hold both parts, and each."""
-    pairs = frequent_pairs(baskets, min_orders).toDF("part_a", "part_b", "pair_orders")
-    per_part = baskets.groupBy("item").count()
+    pairs = baskets.frequent_pairs(min_orders).toDF("part_a", "part_b", "pair_orders")
+    per_part = baskets.item_counts()
     for side in ("a", "b"):
         pairs = lookup(pairs, per_part.toDF(f"part_{side}", f"orders_{side}"), f"part_{side}")
     return pairs
@@ -29,13 +29,12 @@ def _counted_pairs(baskets: DataFrame, min_orders: int) -> DataFrame:
 def association_rules(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """Rate each pair of parts found in at least ``min_orders`` baskets by confidence and lift."""
     baskets = _baskets(lines)
-    basket_count = baskets.select("basket").distinct().count()
     return _counted_pairs(baskets, min_orders).withColumns(
         {
             "confidence_a_to_b": ratio("pair_orders", "orders_a"),
             "confidence_b_to_a": ratio("pair_orders", "orders_b"),
             "lift": ratio(
-                F.col("pair_orders") * float(basket_count),
+                F.col("pair_orders") * float(baskets.count()),
                 F.col("orders_a").cast("double") * F.col("orders_b"),
             ),
         }
@@ -61,7 +60,7 @@ def assortments(lines: DataFrame, min_orders: int = 3, min_percent: int = 5) ->
     links = materialize(close.select("part_a", "part_b"))
     ends = links.select(F.explode(F.array("part_a", "part_b")).alias("part_key"))
     degrees = ends.groupBy("part_key").agg(F.count("*").alias("link_count"))
-    parts = baskets.selectExpr("item AS part_key").distinct().join(degrees, "part_key", "left")
+    parts = baskets.item_counts().selectExpr("item AS part_key").join(degrees, "part_key", "left")
     grouped = with_components(parts.fillna({"link_count": 0}), "part_key", links)
     return grouped.select("part_key", "group_key", "group_size", "link_count")
 

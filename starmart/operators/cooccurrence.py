@@ -18,68 +18,82 @@ from starmart.storage.scratch import materialize
 _PAIR = ["item_a", "item_b"]
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, chunk_size: int = 512) -> DataFrame:
-    """Return ``item_a`` < ``item_b`` and ``baskets`` for pairs in at least ``min_baskets`` baskets.
+class Baskets:
+    """Baskets made from non-null (``basket``, ``item``) rows, of which repeats count once.
 
-    ``members`` holds distinct, non-null (``basket``, ``item``) rows and is read several times.
-    ``chunk_size`` is about the most items that one row ever holds; it does not affect the result.
+    A basket of up to ``chunk_size`` rows is kept as one array, and a larger one as a row per item.
+    That size affects no result.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > chunk_size))
-    if large.isEmpty():
-        counts = _count(_pairs_within(members, "basket"))
-    else:
-        in_small = lookup(members, large, "basket", "anti")
-        in_large = lookup(members, large, "basket", "inner")
-        counts = _count_with_large_baskets(in_small, in_large, min_baskets, chunk_size)
-    return counts.where(F.col("baskets") >= min_baskets)
-
-
-def _count_with_large_baskets(
-    in_small: DataFrame, in_large: DataFrame, min_baskets: int, chunk_size: int
-) -> DataFrame:
-    largest = first_rows(in_large, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "rank")
-    held = materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("held")))
-    open_members = lookup(in_large, held, "item").where("array_contains(held, basket) IS NOT TRUE")
-    listed_pairs = union_all(
-        [_pairs_within(in_small, "basket"), _pairs_by_chunk(open_members, chunk_size)]
-    )
-    listed = materialize(_count(listed_pairs))
-
-    # Two items that share a large basket both hold some basket back.
-    suspects = listed
-    for item in _PAIR:
-        suspects = lookup(suspects, held.toDF(item, f"held_by_{item}"), item, "inner")
-    unlisted = suspects.select(
-        *_PAIR, F.explode(F.array_union("held_by_item_a", "held_by_item_b")).alias("basket")
-    )
-    for item in _PAIR:
-        contents = in_large.select("basket", F.col("item").alias(item))
-        unlisted = lookup(unlisted, contents, ["basket", item], "semi")
-    both = union_all([listed, _count(unlisted)])
-    return both.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
-
 
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
+    def __init__(self, members: DataFrame, chunk_size: int = 512):
+        self._chunk_size = chunk_size
+        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+        large = materialize(sizes.where(F.col("size") > chunk_size))
+        self._large_count = large.count()
+        self._small = materialize(_gather(lookup(members, large, "basket", "anti"), "basket"))
+        in_large = lookup(members, large, "basket", "inner").distinct()
+        self._in_large = materialize(in_large) if self._large_count else in_large.where("false")
+
+    def count(self) -> int:
+        """Count the baskets."""
+        return self._small.count() + self._large_count
+
+    def item_counts(self) -> DataFrame:
+        """Return each ``item`` with the number of ``baskets`` that hold it."""
+        in_small = self._small.select(F.explode("items").alias("item"))
+        return _count(union_all([in_small, self._in_large.select("item")]), "item")
+
+    def frequent_pairs(self, min_baskets: int) -> DataFrame:
+        """Return ``item_a`` < ``item_b`` and their shared ``baskets``, if at least that many."""
+        listed = _pairs_within(self._small)
+        if self._large_count:
+            counts = self._count_with_large_baskets(listed, min_baskets - 1)
+        else:
+            counts = _count(listed, *_PAIR)
+        return counts.where(F.col("baskets") >= min_baskets)
+
+    def _count_with_large_baskets(self, small_pairs: DataFrame, held_back: int) -> DataFrame:
+        members = self._in_large
+        largest = first_rows(members, ["item"], [F.desc("size"), "basket"], held_back, "rank")
+        held = materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("held")))
+        rest = lookup(members, held, "item").where("array_contains(held, basket) IS NOT TRUE")
+        pairs = union_all([small_pairs, _pairs_by_chunk(rest, self._chunk_size)])
+        listed = materialize(_count(pairs, *_PAIR))
+
+        # Two items that share a large basket both hold some basket back.
+        suspects = listed
+        for item in _PAIR:
+            suspects = lookup(suspects, held.toDF(item, f"held_by_{item}"), item, "inner")
+        unlisted = suspects.select(
+            *_PAIR, F.explode(F.array_union("held_by_item_a", "held_by_item_b")).alias("basket")
+        )
+        for item in _PAIR:
+            contents = members.select("basket", F.col("item").alias(item))
+            unlisted = lookup(unlisted, contents, ["basket", item], "semi")
+        both = union_all([listed, _count(unlisted, *_PAIR)])
+        return both.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
+
+
+def _count(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("baskets"))
 
 
 def _gather(members: DataFrame, *keys: str) -> DataFrame:
-    return members.groupBy(*keys).agg(F.collect_list("item").alias("items"))
+    """Collect the items of groups that are known to be no larger than a chunk."""
+    return members.groupBy(*keys).agg(F.collect_set("item").alias("items"))
 
 
-def _pairs_within(members: DataFrame, *keys: str) -> DataFrame:
-    """Pair the items of groups that are known to be no larger than a chunk."""
-    firsts = _gather(members, *keys).select("items", F.explode("items").alias("item_a"))
+def _pairs_within(chunks: DataFrame) -> DataFrame:
+    firsts = chunks.select("items", F.explode("items").alias("item_a"))
     return firsts.select("item_a", F.explode("items").alias("item_b")).where("item_a < item_b")
 
 
 def _pairs_by_chunk(members: DataFrame, chunk_size: int) -> DataFrame:
-    """Pair what the filter left of large baskets, with each two chunks in a task of their own."""
+    """Pair what the filter left of large baskets, spreading each two chunks over the tasks."""
     needed = F.ceil(F.count("*") / chunk_size).alias("chunks")
     sized = lookup(members, members.groupBy("basket").agg(needed), "basket")
     chunked = sized.selectExpr("basket", "chunks", "pmod(xxhash64(item), chunks) AS chunk", "item")
-    chunks = _gather(chunked, "basket", "chunks", "chunk")
+    chunks = materialize(_gather(chunked, "basket", "chunks", "chunk"))
     later_chunk = F.explode(F.sequence(F.col("chunk") + 1, F.col("chunks") - 1))
     meetings = chunks.where("chunk + 1 < chunks").withColumn("chunk", later_chunk)
     others = chunks.selectExpr("basket", "chunk", "items AS others")
@@ -90,4 +104,4 @@ def _pairs_by_chunk(members: DataFrame, chunk_size: int) -> DataFrame:
         .select("one", F.explode("others").alias("other"))
         .selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")
     )
-    return union_all([_pairs_within(chunked, "basket", "chunk"), across])
+    return union_all([_pairs_within(chunks), across])

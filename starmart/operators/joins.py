@@ -58,7 +58,8 @@ def attach(facts: DataFrame, dimension: DataFrame, key: str, *columns: Column |
 
 def weighted(measure: str) -> Column:
     """Count a measure once for each of the rows that a result of ``attach`` stands for."""
-    return F.col(measure) * F.col(COPIES)
+    # Multiplying wide decimals is slow, and nearly all rows stand for just themselves.
+    return F.expr(f"if({COPIES} = 1, {measure}, {measure} * {COPIES})")
 
 
 class KeyFilter:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starmart.functions.amounts import PLACES_4, PLACES_6, total_or_zero
 from starmart.functions.frames import union_all
 from starmart.models.star_schema import StarSchema
-from starmart.operators.joins import lookup
+from starmart.operators.joins import KeyFilter, lookup
 from starmart.operators.quantiles import exact_percentiles
 from starmart.storage.namespace import Namespace
+from starmart.storage.scratch import materialize
 
 REVENUE_LAYERS = (
     "int_lineitem_revenue",
@@ -77,9 +78,14 @@ def price_outliers(lines: DataFrame, factor: int = 3) -> DataFrame:
     priced = lines.where("part_key IS NOT NULL AND quantity > 0 AND extended_price > 0").select(
         "order_key", "line_number", "part_key", unit_price.alias("unit_price")
     )
-    medians = exact_percentiles(priced, ["part_key"], "unit_price", {"median_price": 50})
+    # Only a part whose extremes are that far apart can have an outlier, and needs its median.
+    spreads = priced.groupBy("part_key").agg(
+        (F.max("unit_price") > F.min("unit_price") * factor).alias("is_wide")
+    )
+    suspects = materialize(KeyFilter(spreads.where("is_wide"), "part_key").narrow(priced))
+    medians = exact_percentiles(suspects, ["part_key"], "unit_price", {"median_price": 50})
     price, median = F.col("unit_price"), F.col("median_price")
-    compared = lookup(priced, medians.drop("value_count"), "part_key", "inner")
+    compared = lookup(suspects, medians.drop("value_count"), "part_key", "inner")
     return compared.where((price > median * factor) | (price * factor < median))
 
 

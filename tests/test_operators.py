@@ -16,7 +16,7 @@ from starmart.functions.amounts import unit_price
 from starmart.functions.frames import literal_frame
 from starmart.operators.calendar import fill_calendar
 from starmart.operators.components import with_components
-from starmart.operators.cooccurrence import frequent_pairs
+from starmart.operators.cooccurrence import Baskets
 from starmart.operators.joins import attach, lookup
 from starmart.operators.ordered import BLOCK, OrderedGroups
 from starmart.operators.quantiles import exact_percentiles
@@ -98,16 +98,19 @@ def test_frequent_pairs_are_exact_for_any_chunk_size(spark, min_baskets, chunk_s
     baskets = [sorted(chance.sample(range(70), size)) for size in sizes]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    found = frequent_pairs(
-        literal_frame(spark, members, "basket int, item int"), min_baskets, chunk_size
+    found = Baskets(
+        literal_frame(spark, members + members[::7], "basket int, item int"), chunk_size
     )
-    assert as_tuples(found) == sorted((*pair, n) for pair, n in counts.items() if n >= min_baskets)
+    frequent = sorted((*pair, n) for pair, n in counts.items() if n >= min_baskets)
+    assert as_tuples(found.frequent_pairs(min_baskets)) == frequent
+    assert dict(as_tuples(found.item_counts())) == Counter(item for _, item in members)
+    assert found.count() == len(baskets)
 
 
 def test_huge_baskets_count_without_being_paired(spark):
     huge = spark.range(200_000).selectExpr("explode(array(-1, -2)) AS basket", "id AS item")
     small = literal_frame(spark, [(1, 5), (1, 6), (2, 7), (2, -8)], "basket int, item bigint")
-    assert as_tuples(frequent_pairs(huge.unionByName(small), 3)) == [(5, 6, 3)]
+    assert as_tuples(Baskets(huge.unionByName(small)).frequent_pairs(3)) == [(5, 6, 3)]
 
 
 @pytest.mark.parametrize(
