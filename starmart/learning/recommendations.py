@@ -64,22 +64,9 @@ def part_recommendations(
 
     # Every part stands on its family's shelf and on the null shelf, which holds the whole catalog.
     shelved = labeled.withColumn("shelf", F.explode(F.array("family", F.lit(None))))
-    popularity = shelved.groupBy("shelf", "part_key").agg(F.count("*").alias("buyers"))
-    shelves = OrderedGroups.of(
-        popularity.withColumn("parts", F.lit(1)), ["shelf"], [-F.col("buyers"), "part_key"]
-    )
-    slots = shelves.with_running_totals("parts", "buyers").rows.withColumnRenamed(
-        "parts_before", "slot"
-    )
-
-    # One line is no sign of interest yet. Past its own parts, a customer needs ``limit`` more.
-    interests = shelved.groupBy("customer_key", "shelf").agg(
-        F.expr("if(shelf IS NULL, 0, sum(lines) - 1)").alias("affinity"),
-        (F.count("*") + limit).alias("depth"),
-    )
-    visits = _slots_up_to_depth(interests.where("shelf IS NULL OR affinity > 0"))
+    visits = _slots_to_visit(shelved, limit)
+    seen = lookup(visits, _filled_slots(shelved), ["shelf", "slot"], "inner", match_nulls=True)
     score = F.col("buyers") * (F.col("affinity") / F.col("buyers_total") + 1 / all_buyers)
-    seen = lookup(visits, slots, ["shelf", "slot"], "inner", match_nulls=True)
     candidates = (
         union_all([seen.select(*_PURCHASE, score.alias("score")), purchases])
         .groupBy(*_PURCHASE)
@@ -92,7 +79,27 @@ def part_recommendations(
     return best.select("customer_key", "rec_rank", "part_key", "score")
 
 
-def _slots_up_to_depth(interests: DataFrame) -> DataFrame:
+def _filled_slots(shelved: DataFrame) -> DataFrame:
+    """Number each shelf's parts from ``slot`` 0, those with the most buyers first."""
+    popularity = shelved.groupBy("shelf", "part_key").agg(
+        F.count("*").alias("buyers"), F.lit(1).alias("parts")
+    )
+    shelves = OrderedGroups.of(popularity, ["shelf"], [-F.col("buyers"), "part_key"])
+    ranked = shelves.with_running_totals("parts", "buyers").rows
+    return ranked.withColumnRenamed("parts_before", "slot")
+
+
+def _slots_to_visit(shelved: DataFrame, limit: int) -> DataFrame:
+    """List, on each shelf of interest to a customer, enough slots to hold ``limit`` new parts."""
+    # A single line is no sign of interest in a family yet.
+    interests = (
+        shelved.groupBy("customer_key", "shelf")
+        .agg(
+            F.expr("if(shelf IS NULL, 0, sum(lines) - 1)").alias("affinity"),
+            (F.count("*") + limit).alias("depth"),
+        )
+        .where("shelf IS NULL OR affinity > 0")
+    )
     starts = F.sequence(F.lit(0), F.col("depth") - 1, F.lit(_STRETCH))
     stretches = interests.withColumn("start", F.explode(starts)).hint("rebalance")
     end = F.least(F.col("start") + _STRETCH, "depth") - 1

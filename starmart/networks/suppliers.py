@@ -21,9 +21,8 @@ _STEPS_PER_CHECKPOINT = 4
 
 def interchangeable_suppliers(offers: DataFrame, threshold: Fraction = Fraction(1, 2)) -> DataFrame:
     """Find all pairs of suppliers whose catalogs have at least the given Jaccard similarity."""
-    catalogs = without_nulls(offers, *OFFER_KEY).selectExpr(
-        "supplier_key AS owner", "part_key AS item"
-    )
+    known = without_nulls(offers, *OFFER_KEY)
+    catalogs = known.selectExpr("supplier_key AS owner", "part_key AS item")
     return similar_sets(catalogs.distinct(), threshold).toDF(
         "supplier_a", "supplier_b", "parts_a", "parts_b", "shared_parts", "similarity"
     )
@@ -47,11 +46,9 @@ def supplier_centrality(lines: DataFrame, steps: int = 10, damping: float = 0.85
     ends = edges.unpivot("weight", list(_SIDES), "side", "key").groupBy("side", "key")
     nodes = materialize(ends.agg(F.sum("weight").alias("strength"), F.count("*").alias("degree")))
     start = 1 / max(nodes.count(), 1)
-
-    def side(name: str) -> DataFrame:
-        return nodes.where(F.col("side") == name).withColumnRenamed("key", name).drop("side")
-
-    scores = side(_SIDES[steps % 2]).withColumn("score", F.lit(start))
+    first_side = _SIDES[steps % 2]
+    senders = nodes.where(F.col("side") == first_side).withColumnRenamed("key", first_side)
+    scores = senders.withColumn("score", F.lit(start))
     for steps_left in reversed(range(steps)):
         receiver, sender = _SIDES[steps_left % 2], _SIDES[1 - steps_left % 2]
         offered = scores.selectExpr(sender, "score / strength AS per_weight")

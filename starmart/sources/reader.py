@@ -24,6 +24,7 @@ class SourceReader:
     def __init__(self, spark: SparkSession, location: str, prefix: str = EXTRACT_PREFIX):
         self.spark = spark
         self._location = str(location)
+        self._in_catalog = self._location.startswith(CATALOG_SCHEME)
         self._prefix = prefix
         self._scans: dict[str, DataFrame] = {}
 
@@ -49,18 +50,21 @@ class SourceReader:
         return self._query(source, source.staged_names)
 
     def _query(self, source: Source, names: list[str]) -> str:
-        return f"SELECT {', '.join(self._select_list(source, names))} FROM {self._relation(source)}"
+        address = self._address(source)
+        relation = address if self._in_catalog else parquet_relation(address)
+        return f"SELECT {', '.join(self._select_list(source, names))} FROM {relation}"
 
-    def _relation(self, source: Source) -> str:
+    def _address(self, source: Source) -> str:
         name = self._prefix + source.name if source.in_extract else source.name
-        if self._location.startswith(CATALOG_SCHEME):
+        if self._in_catalog:
             return f"{self._location.removeprefix(CATALOG_SCHEME)}.{name}"
-        return parquet_relation(f"{Folder(self.spark, self._location).path}/{name}.parquet")
+        return f"{Folder(self.spark, self._location).path}/{name}.parquet"
 
     def _scan(self, source: Source) -> DataFrame:
         # Listing a source once also means that all models of a run see the same files.
         if source.name not in self._scans:
-            self._scans[source.name] = self.spark.table(self._relation(source))
+            scan = self.spark.table if self._in_catalog else self.spark.read.parquet
+            self._scans[source.name] = scan(self._address(source))
         return self._scans[source.name]
 
     def _select_list(self, source: Source, names: list[str]) -> list[str]:

@@ -4,10 +4,14 @@ Spark's own overwrite deletes a table before it writes the new rows, so a failed
 Here every write goes to a new folder, and only a small record, added last, makes it current.
 The record lists folders per partition, so a change rewrites just the partitions that it touches.
 Published files are never changed or removed, so running readers are not disturbed either.
+
+Data lies in ``<table>/<load>/write_id=<id>[/<label>=<value>]``. A load is a full replacement
+together with its later amendments, which all have the same columns and partitioning.
 """
 
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +50,10 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table."""
+    """One published state of a table. ``folders`` lie within ``load``, listed by partition."""
 
     number: int
+    load: str
     columns: dict[str, str]
     partitioning: Partitioning | None
     folders: dict[str, list[str]]
@@ -60,6 +65,11 @@ class Version:
         layout = record["partitioning"]
         return cls(**{**record, "partitioning": Partitioning(**layout) if layout else None})
 
+    def folders_of(self, partitions: Collection[str] | None = None) -> list[str]:
+        """List the folders of some partitions, or of all."""
+        chosen = self.folders if partitions is None else sorted(partitions)
+        return [folder for partition in chosen for folder in self.folders.get(partition, [])]
+
 
 class Table:
     """A stored table, readable in SQL under ``catalog_name``. It takes one writer at a time.
@@ -97,12 +107,8 @@ class Table:
     ) -> DataFrame:
         """Scan the table or some of its partitions. Later writes do not affect the scan."""
         version = version or self.version()
-        paths = [
-            f"{self.folder.path}/{folder}"
-            for partition, folders in version.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
+        load = f"{self.folder.path}/{version.load}"
+        paths = [f"{load}/{folder}" for folder in version.folders_of(partitions)]
         if not paths:
             return self.spark.sql(_no_rows_sql(version.columns))
         schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in version.columns.items())
@@ -119,7 +125,8 @@ class Table:
 
         ``approve`` sees the written rows before any reader does, and rejects them by raising.
         """
-        empty = Version(self._log.last_number(), dict(rows.dtypes), partitioning, {}, {})
+        load = f"load-{uuid4().hex[:16]}"
+        empty = Version(self._log.last_number(), load, dict(rows.dtypes), partitioning, {}, {})
         return self.amend(empty, rows, properties=properties, approve=approve)
 
     def append(
@@ -145,13 +152,13 @@ class Table:
 
         Raises ``FileExistsError`` if another writer has published a successor in the meantime.
         """
-        target = FreshFolder(self.folder, f"v{base.number + 1}")
+        target = FreshFolder(self.folder / base.load, f"write_id=v{base.number + 1}")
         try:
             folders = {key: old for key, old in base.folders.items() if key not in replacing}
             for partition, folder in _write(rows, base, target).items():
                 folders[partition] = [*folders.get(partition, []), folder]
             merged = {**base.properties, **(properties or {})}
-            version = Version(base.number + 1, base.columns, base.partitioning, folders, merged)
+            version = replace(base, number=base.number + 1, folders=folders, properties=merged)
             stored = self.read(version=version)
             if approve:
                 approve(stored)
@@ -177,22 +184,18 @@ class Table:
         owner of the storage, who knows how long readers and writers may still be at work.
         """
         versions = [self.version(number) for number in [*keep, *self._log.numbers()[-1:]]]
-        used = {
-            folder.split("/")[0]
-            for version in versions
-            for folders in version.folders.values()
-            for folder in folders
-        }
-        written = (name for name in self.folder.names() if name.startswith("v"))
-        return [f"{self.folder.path}/{name}" for name in written if name not in used]
+        used = {(v.load, folder.split("/")[0]) for v in versions for folder in v.folders_of()}
+        return [
+            f"{self.folder.path}/{load}/{write}"
+            for load in self.folder.names()
+            if load.startswith("load-")
+            for write in (self.folder / load).names()
+            if (load, write) not in used
+        ]
 
     def register(self, version: Version | None = None) -> None:
         """Point the table's name in the session catalog at the current version."""
-        version = version or self.version()
-        folders = ",".join(folder for group in version.folders.values() for folder in group)
-        files = parquet_relation(self.folder.path + "/{" + folders + "}")
-        query = f"SELECT * FROM {files}" if folders else _no_rows_sql(version.columns)
-        self._schema.define_view(self.name, query)
+        self._schema.define_view(self.name, _version_sql(self.folder, version or self.version()))
 
 
 def _write(rows: DataFrame, layout: Version, target: FreshFolder) -> dict[str, str]:
@@ -211,6 +214,20 @@ def _write(rows: DataFrame, layout: Version, target: FreshFolder) -> dict[str, s
     return {name.removeprefix(f"{label}="): f"{target.name}/{name}" for name in written}
 
 
+def _version_sql(table: Folder, version: Version) -> str:
+    """Select a version's rows from its load; the filter prunes other folders before the scan."""
+    if not version.folders:
+        return _no_rows_sql(version.columns)
+    folder = "'write_id=' || write_id"
+    if version.partitioning:
+        label = version.partitioning.label
+        folder += f" || '/{label}=' || coalesce(string({label}), '{NULL_PARTITION}')"
+    return f"""
+        SELECT {", ".join(map(quoted, version.columns))}
+        FROM {parquet_relation(f"{table.path}/{version.load}")}
+        WHERE {folder} IN ({", ".join(map(repr, version.folders_of()))})"""
+
+
 def _no_rows_sql(columns: Mapping[str, str]) -> str:
     nulls = ", ".join(f"cast(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
     return f"SELECT {nulls} WHERE false"

@@ -53,9 +53,11 @@ def read_inbox(spark: SparkSession, inbox: str, source: Source) -> DataFrame:
 
 
 def start_stream(
-    rows: DataFrame, namespace: Namespace, name: str, apply: Callable[
-        [Batch], object
-    ], trigger: Mapping
+    rows: DataFrame,
+    namespace: Namespace,
+    name: str,
+    apply: Callable[[Batch], object],
+    trigger: Mapping,
 ) -> StreamingQuery:
     """Call ``apply`` for each micro-batch, resuming from the progress kept in the namespace."""
 

@@ -49,11 +49,8 @@ def watch_quotes(namespace: Namespace, location: str, batch: Batch) -> None:
     if not batch.is_new_to(last_quotes):
         return
     priced = valid_quotes(batch.rows).where("supply_cost > 0")
-    quotes = OrderedGroups.of(
-        priced.select(
-            *OFFER_KEY, *QUOTE_ORDER, "supply_cost"
-        ), OFFER_KEY, QUOTE_ORDER, batch.scratch
-    )
+    costs = priced.select(*OFFER_KEY, *QUOTE_ORDER, "supply_cost")
+    quotes = OrderedGroups.of(costs, OFFER_KEY, QUOTE_ORDER, batch.scratch)
     pairs = quotes.rows.select(*OFFER_KEY).distinct()
     upsert = Upsert(last_quotes, pairs, BY_SUPPLIER_RANGE)
     if batch.is_new_to(alerts):

@@ -109,7 +109,8 @@ def test_a_restart_builds_only_what_is_missing(spark, shop_location, namespace):
         attempt_build(StopsAtOrders(spark, shop_location, first), namespace, "march")
     assert not namespace.table("fct_orders").exists()
     # What a killed job would leave behind, made up for the test.
-    remains = Path(namespace.table("fct_orders").folder.path.removeprefix("file:")) / "v1-killed"
+    folder = Path(namespace.table("fct_orders").folder.path.removeprefix("file:"))
+    remains = folder / "load-killed" / "write_id=v1-killed"
     remains.mkdir(parents=True)
     (remains / "part-0.parquet").write_text("half")
 
@@ -122,6 +123,8 @@ def test_a_restart_builds_only_what_is_missing(spark, shop_location, namespace):
     }
     assert (progress["dim_parts"], progress["fct_orders"]) == ((1, 1), (2, 6))
 
+    assert namespace.table("fct_orders").unused_folders() == [f"file:{remains}"]
+
     finished = files(namespace)
     assert attempt_build(restart, namespace, "march") == []
     assert files(namespace) == finished

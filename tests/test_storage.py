@@ -34,8 +34,9 @@ def test_replacing_switches_the_name_but_not_running_readers(spark, namespace):
 def test_a_failed_write_keeps_the_old_version_and_leaves_nothing_behind(spark, namespace):
     table = namespace.table("t")
     table.replace(numbers(spark, 1))
+    one_task = spark.range(100, numPartitions=1)
     with pytest.raises(SparkRuntimeException, match="broken"):
-        table.replace(spark.range(100).selectExpr("if(id = 99, raise_error('broken'), id) AS id"))
+        table.replace(one_task.selectExpr("if(id = 99, raise_error('broken'), id) AS id"))
     assert ids(namespace.read("t")) == [1]
     assert table.unused_folders() == []
 
@@ -86,6 +87,11 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, namespace):
     assert (namespace.read("t").dtypes, ids(namespace.read("t"))) == ([("id", "bigint")], [])
 
 
+def test_a_table_with_only_the_null_partition_is_readable_by_name(spark, namespace):
+    namespace.table("t").replace(numbers(spark, "NULL"), BY_TENS)
+    assert ids(namespace.read("t")) == [None]
+
+
 def test_compaction_keeps_rows_and_properties_and_removes_no_files(spark, namespace):
     table = namespace.table("t")
     for batch in range(3):
