@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from starmart import Environment
@@ -20,6 +23,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
 
 
+def test_every_job_is_documented():
+    catalog = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^- \[`(\w+)`\]", catalog, re.MULTILINE) == list(all_jobs())
+
+
 def test_from_a_build_to_a_stored_report(run, spark, tmp_path, capsys):
     assert run("build", "--target", "prod", "--run-time", "2025-05-01") == 0
     assert run("test", "--target", "prod") == 0
