@@ -146,10 +146,11 @@ def _accepted(function, offered: dict) -> dict:
 
 def _parse_option(job, option: str) -> tuple[str, object]:
     name, _, text = option.partition("=")
-    parsers = {
-        int: int, float: float, Decimal: Decimal, date: date.fromisoformat, datetime: _instant
-    }
-    return name, parsers.get(job.__annotations__.get(name), str)(text)
+    parsers = {date: date.fromisoformat, datetime: _instant}
+    kind = job.__annotations__.get(name)
+    if kind is None:
+        raise SystemExit(f"{job.__name__} has no parameter {name!r}")
+    return name, kind(text) if kind in (int, float, Decimal) else parsers.get(kind, str)(text)
 
 
 def _parser() -> ArgumentParser:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.amounts import PLACES_6, total
 from starmart.functions.dates import midnight_utc, order_quarter, quarters_between
 from starmart.models.facts import BY_ORDER_QUARTER, LINE_KEY
-from starmart.models.intermediate import line_fact_rows
+from starmart.models.intermediate import line_revenue, lines_with_orders
 from starmart.models.revenue import PROPOSED_MAX_DISCOUNT, STANDARD_RULE, RevenueRule
 from starmart.models.star_schema import StarSchema
 from starmart.operators.changes import is_delete, latest_changes
@@ -44,7 +44,7 @@ def merge_into_line_fact(
     upsert = Upsert(table, latest.select(*LINE_KEY))
     first_stored = upsert.stored_rows().groupBy(*LINE_KEY).agg(F.min("created_dttm").alias("since"))
     headers = KeyFilter(latest, "order_key").narrow(orders)
-    new_rows = line_fact_rows(latest.where(~is_delete()), headers, run_time, rule)
+    new_rows = lines_with_orders(line_revenue(latest.where(~is_delete()), rule), headers, run_time)
     dated = lookup(new_rows, first_stored, LINE_KEY)
     return upsert.commit(
         dated.withColumn("created_dttm", F.coalesce("since", "created_dttm")).drop("since")

@@ -34,5 +34,7 @@ def fit_probability(
         return F.lit((positives + 1) / (seen + 2))
     regression = LogisticRegression(weightCol="weight", regParam=regularization, maxIter=50)
     model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
-    terms = (F.col(name) * float(slope) for name, slope in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    # The last digits depend on the order in which tasks finish; rounding makes reruns agree.
+    intercept, *slopes = (round(float(c), 6) for c in (model.intercept, *model.coefficients))
+    terms = (F.col(name) * slope for name, slope in zip(features, slopes))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))

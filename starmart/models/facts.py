@@ -10,9 +10,12 @@ from starmart.storage.table import Partitioning
 # Corrections and backfills concern a few recent quarters, so the others are never rewritten.
 BY_ORDER_QUARTER = Partitioning("order_quarter", "order_date", "trunc(order_date, 'quarter')")
 
-# For tables without an order date. Order keys are issued in sequence, so recent orders share a few
-# runs of a million keys; the runs are dealt to a fixed number of partitions.
-BY_ORDER_RANGE = Partitioning("order_range", "order_key", "pmod(order_key div 1000000, 256)")
+# For tables that are looked up by order key alone. Keys are issued in sequence, so recent orders
+# fall in few ranges. A range is 131,072 keys wide at first and then widens to 1/256 of all keys
+# before it, which keeps both the ranges' number and their share small at any size.
+BY_ORDER_RANGE = Partitioning(
+    "order_range", "order_key", "floor(256 * log1p(greatest(order_key, 0) / (256 * 131072)))"
+)
 
 LINE_KEY = ("order_key", "line_number")
 

@@ -65,8 +65,6 @@ def line_revenue(lines: DataFrame, rule: RevenueRule = STANDARD_RULE) -> DataFra
     return apply_sql(line_revenue_sql, lines, rule=rule)
 
 
-def line_fact_rows(
-    lines: DataFrame, orders: DataFrame, run_time: datetime, rule: RevenueRule = STANDARD_RULE
-) -> DataFrame:
-    """Derive rows of the line fact from staged lines and orders."""
-    return apply_sql(lines_with_orders_sql, line_revenue(lines, rule), orders, run_time=run_time)
+def lines_with_orders(priced_lines: DataFrame, orders: DataFrame, run_time: datetime) -> DataFrame:
+    """Return priced lines as rows of the line fact."""
+    return apply_sql(lines_with_orders_sql, priced_lines, orders, run_time=run_time)

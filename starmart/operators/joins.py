@@ -63,7 +63,7 @@ def weighted(measure: str) -> Column:
 
 
 class KeyFilter:
-    """Narrows large tables to the keys that a batch mentions, before anything is shuffled.
+    """Narrows large tables to the keys that a batch mentions, before they are joined to it.
 
     The keys' range is pushed to the scan, which skips most files if keys grow with time and the
     batch is recent. The keys are stored, so Spark knows their size and broadcasts them if they are

@@ -59,7 +59,10 @@ def start_stream(
     apply: Callable[[Batch], object],
     trigger: Mapping,
 ) -> StreamingQuery:
-    """Call ``apply`` for each micro-batch, resuming from the progress kept in the namespace."""
+    """Call ``apply`` for each micro-batch, resuming from the progress kept in the namespace.
+
+    Spark cannot prune columns through a micro-batch, so ``rows`` should hold only those needed.
+    """
 
     def process(batch_rows: DataFrame, number: int) -> None:
         scratch = scratch_folder(namespace.spark, "batch")

@@ -18,9 +18,9 @@ from starmart.models.facts import (
     order_fact_from_measures,
     order_totals,
 )
-from starmart.models.intermediate import line_fact_rows, line_revenue
+from starmart.models.intermediate import line_revenue, lines_with_orders
 from starmart.operators.joins import KeyFilter
-from starmart.operators.merge import Upsert
+from starmart.operators.merge import Upsert, rows_with_keys
 from starmart.sources.reader import SourceReader
 from starmart.sources.schemas import LINEITEM, ORDERS
 from starmart.storage.namespace import Namespace
@@ -33,12 +33,12 @@ LINE_TOTALS = "live_order_line_totals"
 
 
 def append_lines(namespace: Namespace, location: str, batch: Batch) -> None:
-    """Enrich a batch of lines with the orders at ``location`` and append it, once only."""
+    """Enrich a batch of priced lines with the orders at ``location`` and append it, once only."""
     table = namespace.table(LINE_FACT)
     if batch.is_new_to(table):
         orders = SourceReader(batch.rows.sparkSession, location).staged(ORDERS)
         headers = KeyFilter(batch.rows, "order_key", batch.scratch).narrow(orders)
-        rows = line_fact_rows(batch.rows, headers, datetime.now(timezone.utc))
+        rows = lines_with_orders(batch.rows, headers, datetime.now(timezone.utc))
         table.append(rows, BY_ORDER_QUARTER, batch.stamp)
 
 
@@ -46,7 +46,7 @@ def start_line_fact(
     namespace: Namespace, location: str, inbox: str, trigger: Mapping = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Start appending the order lines that arrive in ``inbox`` to the live line fact."""
-    lines = read_inbox(namespace.spark, inbox, LINEITEM)
+    lines = line_revenue(read_inbox(namespace.spark, inbox, LINEITEM))
     apply = partial(append_lines, namespace, location)
     return start_stream(lines, namespace, "line_fact", apply, trigger)
 
@@ -68,16 +68,16 @@ def assemble_orders(namespace: Namespace, batch: Batch) -> None:
     fact, totals = namespace.table(ORDER_FACT), namespace.table(LINE_TOTALS)
     if not batch.is_new_to(fact):
         return
-    keyed = without_nulls(batch.rows, "order_key")
-    touched = batch.materialize(keyed.select("order_key").distinct())
+    lines = order_totals(batch.rows.where("NOT is_header")).withColumn("is_header", F.lit(False))
+    arrived = batch.materialize(union_all([batch.rows.where("is_header"), lines]))
+    touched = without_nulls(arrived, "order_key").select("order_key").distinct()
     if batch.is_new_to(totals):
-        measures = batch.rows.where("NOT is_header").select("order_key", *ORDER_MEASURES)
+        measures = arrived.where("NOT is_header").select("order_key", *ORDER_MEASURES)
         upsert = Upsert(totals, touched, BY_ORDER_RANGE)
         upsert.commit(order_totals(upsert.with_stored(measures)), batch.stamp)
     upsert = Upsert(fact, touched, BY_ORDER_RANGE)
-    headers = upsert.with_stored(batch.rows.where("is_header").select(*ORDER_HEADER))
-    current = Upsert(totals, touched).stored_rows()
-    upsert.commit(order_fact_from_measures(headers, current), batch.stamp)
+    headers = upsert.with_stored(arrived.where("is_header").select(*ORDER_HEADER))
+    upsert.commit(order_fact_from_measures(headers, rows_with_keys(totals, touched)), batch.stamp)
 
 
 def start_order_fact(

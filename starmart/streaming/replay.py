@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.functions.threads import side_by_side
 from starmart.storage.scratch import SHORT_LIVED, scratch_folder
 
 
@@ -30,12 +31,16 @@ def replay(start: Callable[..., StreamingQuery], *inputs: Sequence[DataFrame]) -
 
     The inboxes are new, so the stream's namespace must not hold progress from other inboxes.
     """
-    folder = scratch_folder(inputs[0][0].sparkSession, "inboxes")
+    spark = inputs[0][0].sparkSession
+    folder = scratch_folder(spark, "inboxes")
     inboxes = [f"{folder.path}/{position}" for position in range(len(inputs))]
     try:
         for deliveries in zip(*inputs, strict=True):
-            for inbox, rows in zip(inboxes, deliveries):
-                rows.write.options(**SHORT_LIVED).mode("append").parquet(inbox)
+            side_by_side(spark, lambda pair: _deliver(*pair), zip(deliveries, inboxes))
             start(*inboxes).awaitTermination()
     finally:
         folder.discard()
+
+
+def _deliver(rows: DataFrame, inbox: str) -> None:
+    rows.write.options(**SHORT_LIVED).mode("append").parquet(inbox)

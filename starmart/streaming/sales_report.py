@@ -30,13 +30,13 @@ _COUNTS = ("line_count", "order_count", "customer_count")
 
 
 def add_to_report(namespace: Namespace, location: str, batch: Batch) -> None:
-    """Add a batch of lines to the stored report, using the orders and customers at ``location``."""
+    """Add a batch of line measures to the report, with the orders and customers at ``location``."""
     report = namespace.table(REPORT)
     if not batch.is_new_to(report):
         return
-    star = StarSchema(batch.rows.sparkSession, location)
-    totals = order_totals(line_measures(line_revenue(batch.rows)))
-    orders = KeyFilter(batch.rows, "order_key", batch.scratch).narrow(star["stg_tpch_orders"])
+    star = StarSchema(namespace.spark, location)
+    totals = batch.materialize(order_totals(batch.rows))
+    orders = KeyFilter(totals, "order_key", batch.scratch).narrow(star["stg_tpch_orders"])
     headers = orders.select("order_key", "customer_key", order_quarter())
     ordered = lookup(headers, totals, "order_key", "inner")
     sales = batch.materialize(
@@ -87,7 +87,7 @@ def start_sales_report(
     namespace: Namespace, location: str, inbox: str, trigger: Mapping = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Start adding the order lines that arrive in ``inbox`` to the live report."""
-    lines = read_inbox(namespace.spark, inbox, LINEITEM)
+    lines = line_measures(line_revenue(read_inbox(namespace.spark, inbox, LINEITEM)))
     apply = partial(add_to_report, namespace, location)
     return start_stream(lines, namespace, "sales_report", apply, trigger)
 

@@ -50,6 +50,11 @@ def test_failures_show_in_the_exit_status(run, odd_location):
     assert run("branch", "ops-1", "--task", "stg_tpch_orders.run", sources=odd_location) == 0
 
 
+def test_an_unknown_option_is_named(run):
+    with pytest.raises(SystemExit, match="no parameter 'typo'"):
+        run("job", "dim_parts", "--option", "typo=1")
+
+
 def test_a_stream_picks_up_where_it_stopped(run, spark, tmp_path):
     for delivery in ("first", "second"):
         write_file(tmp_path / "inbox" / f"{delivery}.parquet", LINEITEM, SHOP["lineitem"])
