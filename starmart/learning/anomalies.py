@@ -31,8 +31,8 @@ def sales_anomalies(orders: DataFrame, customers: DataFrame, threshold: float =
     which point to a doubled load, a price typo or a real event.
     """
     days = materialize(_daily_sales(orders, customers))
-    first_fit = materialize(_judge(days.withColumn("is_anomaly", F.lit(False)), threshold))
-    return _judge(first_fit.select(*days.columns, "is_anomaly"), threshold).select(
+    first_fit = materialize(_assess(days.withColumn("is_anomaly", F.lit(False)), threshold))
+    return _assess(first_fit.select(*days.columns, "is_anomaly"), threshold).select(
         *_SERIES,
         "order_date",
         "order_count",
@@ -65,7 +65,7 @@ def _daily_sales(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return gapless.withColumns({name: or_zero(name, kind) for name, kind in kinds.items()})
 
 
-def _judge(days: DataFrame, threshold: float) -> DataFrame:
+def _assess(days: DataFrame, threshold: float) -> DataFrame:
     """Fit the model to the days not marked ``is_anomaly``, then score and mark all days anew."""
     series, time = Window.partitionBy(*_SERIES), F.unix_date("order_date")
     trusted = ~F.col("is_anomaly")

@@ -38,7 +38,7 @@ def base_tables(namespace: Namespace) -> dict[str, DataFrame]:
     """Read the mart tables that others may build on.
 
     These are the tables of the latest release, so a build that failed halfway since then does no
-    harm. A namespace that only ever had unchecked builds offers its current tables.
+    harm. A namespace without a release, as after unchecked builds, offers its current tables.
     """
     released = released_versions(namespace)
     if not released:

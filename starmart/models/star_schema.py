@@ -67,6 +67,7 @@ class StarSchema:
             return self.sources.staged(model.source)
         self.sources.open(self._sources_behind(name))
         if name == "fct_orders" and "fct_order_line_items" not in self.stored:
+            # Without a stored line fact, the same rows can be had without joining every line.
             measures = line_measures(self["int_lineitem_revenue"])
             return order_fact_from_measures(self["stg_tpch_orders"], measures)
         parents = [self[parent] for parent in model.parents]

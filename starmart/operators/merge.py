@@ -52,8 +52,3 @@ class Upsert:
         stored = self._table.read(version=self._base)
         hit = lookup(stored, self._keys, self._keys.columns, "semi", match_nulls=True)
         return partitioning.values_in(hit)
-
-
-def rows_with_keys(table: Table, keys: DataFrame) -> DataFrame:
-    """Read the stored rows that have certain keys, from just the partitions that hold them."""
-    return Upsert(table, keys).stored_rows()

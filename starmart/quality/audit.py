@@ -89,6 +89,7 @@ def all_passed(report: DataFrame) -> bool:
 def quality_report(spark: SparkSession, location: str, marts: Namespace | None = None) -> DataFrame:
     """Evaluate the key checks of all three layers against the sources, writing nothing.
 
-    ``failures`` counts rows for ``not_null`` and repeated values for ``unique``.
+    ``failures`` counts rows for ``not_null`` and repeated values for ``unique``. ``all_passed``
+    reduces the report to one answer.
     """
     return check_models(StarSchema(spark, location, marts=marts))

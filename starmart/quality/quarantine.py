@@ -66,10 +66,10 @@ def quarantine_bad_lines(
     """Store the clean lines and the quarantine, which together are the input; list the latter."""
     namespace = namespace or Namespace.scratch(spark)
     sources = SourceReader(spark, location)
-    judged = with_reasons(*side_by_side(spark, sources.read, [LINEITEM, ORDERS, PART, SUPPLIER]))
+    rated = with_reasons(*side_by_side(spark, sources.read, [LINEITEM, ORDERS, PART, SUPPLIER]))
     split = {
-        CLEAN_TABLE: judged.where("reasons = ''").drop("reasons"),
-        QUARANTINE_TABLE: judged.where("reasons != ''"),
+        CLEAN_TABLE: rated.where("reasons = ''").drop("reasons"),
+        QUARANTINE_TABLE: rated.where("reasons != ''"),
     }
     _, quarantine = side_by_side(
         spark, lambda name: namespace.table(name).replace(split[name]), split

@@ -1,7 +1,7 @@
 WITH parsed AS (
     SELECT fetch_id, if(http_status < 400 AND json_valid(body), body, NULL)::JSON AS doc
     FROM crew_payloads),
-judged AS (
+rated AS (
     SELECT fetch_id, doc, coalesce(
         json_type(doc, '$.number') IN ('BIGINT', 'UBIGINT')
         AND try_cast(doc ->> '$.number' AS INT) IS NOT NULL
@@ -16,7 +16,7 @@ crews AS (
     SELECT fetch_id, usable, if(usable, doc, '{"number": 2, "people": [
         {"name": "Ilvo Tarnesk", "craft": "Standby"},
         {"name": "Runa Oskvel", "craft": "Standby"}]}'::JSON) AS crew
-    FROM judged)
+    FROM rated)
 SELECT fetch_id, position::INT AS person_index, (crew ->> '$.number')::INT AS number,
        person ->> '$.name' AS name, person ->> '$.craft' AS craft,
        name || ' is currently in space flying on the ' || craft || '! Hello! :)' AS message,

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH rated AS (
     SELECT record_id, string_split(raw_line, '|') AS fields,
            CASE WHEN coalesce(replace(raw_line, ' ', ''), '') = '' THEN 'blank'
                 WHEN starts_with(raw_line, 'ps_partkey|') THEN 'header'
@@ -12,4 +12,4 @@ WITH judged AS (
 SELECT record_id, status, kept[1]::BIGINT AS part_key, kept[2]::BIGINT AS supplier_key,
        kept[3]::BIGINT AS available_quantity, kept[4]::DECIMAL(12, 2) AS supply_cost,
        nullif(kept[5], '') AS partsupp_comment
-FROM (SELECT *, if(status = 'loaded', fields, NULL) AS kept FROM judged)
+FROM (SELECT *, if(status = 'loaded', fields, NULL) AS kept FROM rated)

@@ -19,8 +19,8 @@ from starmart.models.facts import (
     order_totals,
 )
 from starmart.models.intermediate import line_revenue, lines_with_orders
-from starmart.operators.joins import KeyFilter
-from starmart.operators.merge import Upsert, rows_with_keys
+from starmart.operators.joins import KeyFilter, lookup
+from starmart.operators.merge import Upsert
 from starmart.sources.reader import SourceReader
 from starmart.sources.schemas import LINEITEM, ORDERS
 from starmart.storage.namespace import Namespace
@@ -77,7 +77,8 @@ def assemble_orders(namespace: Namespace, batch: Batch) -> None:
         upsert.commit(order_totals(upsert.with_stored(measures)), batch.stamp)
     upsert = Upsert(fact, touched, BY_ORDER_RANGE)
     headers = upsert.with_stored(arrived.where("is_header").select(*ORDER_HEADER))
-    upsert.commit(order_fact_from_measures(headers, rows_with_keys(totals, touched)), batch.stamp)
+    current = lookup(totals.read(BY_ORDER_RANGE.values_in(touched)), touched, "order_key", "semi")
+    upsert.commit(order_fact_from_measures(headers, current), batch.stamp)
 
 
 def start_order_fact(
