@@ -3,10 +3,12 @@ WITH RECURSIVE accounts AS (
            nullif(replace(lower(c_name), ' ', ''), '') AS name,
            nullif(replace(lower(c_address), ' ', ''), '') AS address
     FROM src_customer WHERE c_custkey IS NOT NULL),
-links (here, there) AS (
-    SELECT a.key, b.key FROM accounts AS a JOIN accounts AS b USING (phone)
-    WHERE replace(phone, '0', '') != ''
-    UNION SELECT a.key, b.key FROM accounts AS a JOIN accounts AS b USING (name, address)),
+ties (key, hub) AS (
+    SELECT key, min(key) OVER (PARTITION BY phone) FROM accounts WHERE replace(phone, '0', '') != ''
+    UNION
+    SELECT key, min(key) OVER (PARTITION BY name, address) FROM accounts
+    WHERE name IS NOT NULL AND address IS NOT NULL),
+links AS (SELECT unnest([key, hub]) AS here, unnest([hub, key]) AS there FROM ties),
 reached (customer_key, origin) AS (
     SELECT DISTINCT key, key FROM accounts
     UNION SELECT there, origin FROM reached JOIN links ON here = customer_key WHERE origin < there)
