@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from starmart.sources.reader import SourceReader
 from starmart.sources.schemas import ORDERS
 from starmart.storage.files import Folder, FreshFolder
+from starmart.storage.namespace import Namespace
 from starmart.storage.records import RecordLog
-from starmart.storage.scratch import scratch_folder
 
 UNDATED = "undated"
 
@@ -69,9 +69,15 @@ def read_export(spark: SparkSession, destination: str) -> DataFrame:
 
 
 def export_orders_csv(
-    spark: SparkSession, location: str, destination: str | None = None
+    spark: SparkSession,
+    location: str,
+    namespace: Namespace | None = None,
+    destination: str | None = None,
 ) -> DataFrame:
-    """Export the staged orders as CSV folders by year and return them as read back."""
-    destination = destination or scratch_folder(spark, "orders").path
+    """Export the staged orders as CSV folders by year and return them as read back.
+
+    Without a ``destination``, the files go to the namespace's folder ``orders_csv``.
+    """
+    destination = destination or f"{(namespace or Namespace.scratch(spark)).folder.path}/orders_csv"
     write_export(SourceReader(spark, location).staged(ORDERS), destination)
     return read_export(spark, destination)

@@ -44,8 +44,15 @@ def test_from_a_build_to_a_stored_report(run, spark, tmp_path, capsys):
     assert capsys.readouterr().out == ""
 
 
+def test_unchecked_builds_publish_whatever_the_rows_hold(run, odd_location, capsys):
+    assert run("run", "--target", "trial.all", sources=odd_location) == 0
+    assert run("resume", "nightly", "--target", "trial.resumable", sources=odd_location) == 0
+    assert capsys.readouterr().out.count("mart_part_supply_by_nation") == 2
+
+
 def test_failures_show_in_the_exit_status(run, odd_location):
     assert run("build", sources=odd_location) == 1
+    assert run("branch", "ops-1", sources=odd_location) == 1
     assert run("branch", "ops-1", "--task", "stg_tpch_orders.test", sources=odd_location) == 1
     assert run("branch", "ops-1", "--task", "stg_tpch_orders.run", sources=odd_location) == 0
 

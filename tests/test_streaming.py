@@ -12,7 +12,7 @@ from starmart.streaming import facts, line_changes, price_alerts, sales_report
 from starmart.streaming.batches import Batch
 from starmart.streaming.replay import in_any_order, in_arrival_order, replay
 from tests.comparison import as_tuples, ask, assert_same_rows
-from tests.sources import SHOP, rows, write_sources
+from tests.sources import SHOP, rows, write_file, write_sources
 
 
 @pytest.fixture
@@ -118,3 +118,19 @@ def test_a_lost_checkpoint_stops_the_stream_instead_of_losing_rows(spark, namesp
     assert [Batch("lines", n, spark.range(1)).is_new_to(table) for n in (5, 6)] == [False, True]
     with pytest.raises(RuntimeError, match="ahead of the checkpoint"):
         Batch("lines", 0, spark.range(1)).is_new_to(table)
+
+
+def test_a_running_stream_sees_new_files_and_new_orders(namespace, tmp_path):
+    location, inbox = write_sources(tmp_path / "sources"), tmp_path / "inbox"
+    write_file(inbox / "first.parquet", LINEITEM, rows("order_key", (1,)))
+    query = facts.start_line_fact(namespace, location, str(inbox), {"processingTime": "0 seconds"})
+    try:
+        query.processAllAvailable()
+        write_sources(tmp_path / "sources", orders=rows("order_key customer_key", (2, 7)))
+        write_file(tmp_path / "second.parquet", LINEITEM, rows("order_key", (2,)))
+        (tmp_path / "second.parquet").rename(inbox / "second.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = namespace.read(facts.LINE_FACT).select("order_key", "customer_key")
+    assert as_tuples(stored) == [(1, None), (2, 7)]
