@@ -30,7 +30,7 @@ def sales_anomalies(orders: DataFrame, customers: DataFrame, threshold: float =
     or ``missing_revenue``, which point to a failed load, or ``order_spike`` or ``revenue_spike``,
     which point to a doubled load, a price typo or a real event.
     """
-    days = materialize(_daily_sales(orders, customers))
+    days = _daily_sales(orders, customers)
     first_fit = materialize(_assess(days.withColumn("is_anomaly", F.lit(False)), threshold))
     return _assess(first_fit.select(*days.columns, "is_anomaly"), threshold).select(
         *_SERIES,
@@ -55,13 +55,15 @@ def _daily_sales(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.sum(F.pow("net_revenue", 2) * F.col(COPIES)).alias("squared_values"),
     )
     kinds = {"order_count": "bigint", "net_revenue": PLACES_4, "squared_values": "double"}
-    both_scopes = (
+    both_scopes = materialize(
         by_nation.withColumn("scope", F.explode(F.array(F.lit("nation"), F.lit("all"))))
         .withColumn("nation_name", F.expr("if(scope = 'nation', nation_name, NULL)"))
         .groupBy(*_SERIES, "order_date")
         .agg(*(F.sum(name).alias(name) for name in kinds))
     )
-    gapless = fill_calendar(both_scopes, _SERIES, "order_date", "1 DAY")
+    span = both_scopes.agg(F.min("order_date"), F.max("order_date")).first()
+    first, last = (F.lit(day).cast("date") for day in span)
+    gapless = fill_calendar(both_scopes, _SERIES, "order_date", "1 DAY", first, last)
     return gapless.withColumns({name: or_zero(name, kind) for name, kind in kinds.items()})
 
 

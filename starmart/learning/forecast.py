@@ -38,7 +38,7 @@ def revenue_forecast(
     nation, everything = Window.partitionBy("nation_name"), Window.partitionBy()
     established = actuals.withColumn("has_past", F.max(is_past).over(nation)).where("has_past")
     series = fill_calendar(
-        established.drop("has_past"), ["nation_name"], "order_quarter", "3 MONTHS", last
+        established.drop("has_past"), ["nation_name"], "order_quarter", "3 MONTHS", last=last
     )
 
     # From here on, the revenue of the quarters to be forecast is hidden.

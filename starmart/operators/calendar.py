@@ -7,21 +7,27 @@ from pyspark.sql import functions as F
 
 
 def fill_calendar(
-    series: DataFrame, keys: Sequence[str], day: str, step: str, until: Column | None = None
+    series: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    step: str,
+    first: Column | None = None,
+    last: Column | None = None,
 ) -> DataFrame:
-    """Give every series a row for each period from the earliest to the latest of any series.
+    """Give every series a row for each period from ``first`` to ``last``, which enclose all rows.
 
     ``series`` is an aggregate with at most one row per key and period, whose first day is in
     ``day``; ``step`` is a period's length, such as ``3 MONTHS``. Added rows have null measures.
-    ``until`` sets the last period instead. Each row fills the gap behind it, so the input is read
-    once and joined to nothing. All series meet in one task, so the keys must come from a short
-    list, such as the nations.
+    Each row fills the gap behind it, so the input is read once and joined to nothing.
+
+    A bound that is not given is the earliest or latest period of any series. Finding it brings all
+    rows together, which suits a report of some hundred rows but nothing much larger.
     """
     interval = F.expr(f"INTERVAL {step}")
     in_time, everything = Window.partitionBy(*keys).orderBy(day), Window.partitionBy()
-    is_first = F.lag(day).over(in_time).isNull()
-    start = F.when(is_first, F.min(day).over(everything)).otherwise(F.col(day))
-    last = F.max(day).over(everything) if until is None else until
+    first = F.min(day).over(everything) if first is None else first
+    last = F.max(day).over(everything) if last is None else last
+    start = F.when(F.lag(day).over(in_time).isNull(), first).otherwise(F.col(day))
     end = F.coalesce(F.lead(day).over(in_time) - interval, last)
     spans = series.withColumn("_span", F.sequence(start, end, interval))
     is_given = F.col("_period") == F.col(day)
