@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import utc_date_sql
 from starmart.functions.threads import side_by_side
-from starmart.sources.schemas import SOURCES, Field, Source
+from starmart.sources.schemas import AMOUNT, SOURCES, Field, Source
 from starmart.storage.catalog import parquet_relation
 from starmart.storage.files import Folder
 
@@ -88,9 +88,19 @@ def _conformed(field: Field, found_kind: str | None) -> str:
         return utc_date_sql(field.stored)
     if (found_kind, field.kind) == ("timestamp_ntz", "timestamp"):
         return f"cast(concat(cast({field.stored} AS string), 'Z') AS timestamp)"
+    if (found_kind, field.kind) == ("double", AMOUNT):
+        return _amount_from_double(field.stored)
     return f"try_cast({field.stored} AS {field.kind})"
 
 
+def _amount_from_double(column: str) -> str:
+    """Spark casts a double by way of its text. Whole cents, the usual case, can skip that."""
+    cents = f"rint({column} * 100)"
+    is_whole = f"abs({column}) < 1e9 AND {cents} / 100 = {column}"
+    exact = f"cast(bigint({cents}) * 0.01 AS {AMOUNT})"
+    return f"if({is_whole}, {exact}, try_cast({column} AS {AMOUNT}))"
+
+
 def read_source(spark: SparkSession, location: str, table: str = "lineitem") -> DataFrame:
     """Read one table and conform it to its declared schema.
 
