@@ -33,6 +33,7 @@ def restate_quarters(table: Table, star: StarSchema, changes: DataFrame) -> list
     orders = star["stg_tpch_orders"]
     latest = latest_changes(changes, LINE_KEY)
     changed_orders = lookup(orders, changes.select("order_key").distinct(), "order_key", "semi")
+    # One row per calendar quarter.
     touched = changed_orders.select(order_quarter()).distinct().collect()
     quarters = [row.order_quarter for row in touched]
     if not quarters:

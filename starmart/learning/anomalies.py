@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import PLACES_4, or_zero, ratio, total
-from starmart.functions.frames import without_nulls
+from starmart.functions.amounts import PLACES_4, or_zero, ratio, total, total_or_zero
+from starmart.functions.frames import union_all, without_nulls
 from starmart.learning.trend import linear_trend
 from starmart.models.star_schema import StarSchema
 from starmart.operators.calendar import fill_calendar
@@ -13,6 +13,7 @@ from starmart.storage.namespace import Namespace
 from starmart.storage.scratch import materialize
 
 _SERIES = ("scope", "nation_name")
+_MEASURES = {"order_count": "bigint", "net_revenue": PLACES_4, "squared_values": "double"}
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 _NORMAL_MAD = 0.6745
@@ -29,10 +30,19 @@ def sales_anomalies(orders: DataFrame, customers: DataFrame, threshold: float =
     The scores are in standard deviations. Beyond ``threshold``, ``finding`` is ``missing_orders``
     or ``missing_revenue``, which point to a failed load, or ``order_spike`` or ``revenue_spike``,
     which point to a doubled load, a price typo or a real event.
+    Days that lie years away from all the rest are not modeled, and each is a ``stray_date``.
     """
-    days = _daily_sales(orders, customers)
+    sales = materialize(_daily_sales(orders, customers))
+    first, last = _trading_period(sales)
+    in_period = F.col("order_date").between(first, last)
+    gapless = fill_calendar(sales.where(in_period), _SERIES, "order_date", "1 DAY", first, last)
+    days = gapless.withColumns({name: or_zero(name, kind) for name, kind in _MEASURES.items()})
     first_fit = materialize(_assess(days.withColumn("is_anomaly", F.lit(False)), threshold))
-    return _assess(first_fit.select(*days.columns, "is_anomaly"), threshold).select(
+    second_fit = _assess(first_fit.select(*days.columns, "is_anomaly"), threshold)
+    strays = sales.where(~in_period).selectExpr(
+        "*", "true AS is_anomaly", "'stray_date' AS finding"
+    )
+    return union_all([second_fit, strays]).select(
         *_SERIES,
         "order_date",
         "order_count",
@@ -54,17 +64,23 @@ def _daily_sales(orders: DataFrame, customers: DataFrame) -> DataFrame:
         total(weighted("net_revenue")).alias("net_revenue"),
         F.sum(F.pow("net_revenue", 2) * F.col(COPIES)).alias("squared_values"),
     )
-    kinds = {"order_count": "bigint", "net_revenue": PLACES_4, "squared_values": "double"}
-    both_scopes = materialize(
+    return (
         by_nation.withColumn("scope", F.explode(F.array(F.lit("nation"), F.lit("all"))))
         .withColumn("nation_name", F.expr("if(scope = 'nation', nation_name, NULL)"))
         .groupBy(*_SERIES, "order_date")
-        .agg(*(F.sum(name).alias(name) for name in kinds))
+        .agg(*(total_or_zero(name, kind).alias(name) for name, kind in _MEASURES.items()))
     )
-    span = both_scopes.agg(F.min("order_date"), F.max("order_date")).first()
-    first, last = (F.lit(day).cast("date") for day in span)
-    gapless = fill_calendar(both_scopes, _SERIES, "order_date", "1 DAY", first, last)
-    return gapless.withColumns({name: or_zero(name, kind) for name, kind in kinds.items()})
+
+
+def _trading_period(sales: DataFrame) -> tuple[Column, Column]:
+    """Find the first and last day of business, which one mistyped year must not stretch."""
+    day = F.unix_date("order_date")
+    outer_deciles = F.percentile(day, [0.1, 0.9], F.col("order_count"))
+    early, late = sales.agg(outer_deciles).first()[0] or (0, 0)
+    margin = late - early + 366
+    plausible = sales.where(day.between(early - margin, late + margin))
+    first, last = plausible.agg(F.min("order_date"), F.max("order_date")).first()
+    return F.lit(first).cast("date"), F.lit(last).cast("date")
 
 
 def _assess(days: DataFrame, threshold: float) -> DataFrame:

@@ -163,3 +163,14 @@ def test_ordinary_days_are_rarely_flagged(spark, sample_location):
     days = fetch(anomalies.detect_revenue_anomalies(spark, sample_location))
     assert days.is_anomaly.mean() < 0.005
     assert days.expected_orders.sum() == pytest.approx(days.order_count.sum(), rel=0.05)
+
+
+def test_a_mistyped_year_is_flagged_and_does_not_stretch_the_calendar(star):
+    orders = star["fct_orders"]
+    mistyped = orders.orderBy("order_key").limit(1).withColumn(
+        "order_date", F.lit(date(1924, 5, 5))
+    )
+    days = fetch(anomalies.sales_anomalies(orders.union(mistyped), star["dim_customers"]))
+    early = days[days.order_date < date(2019, 1, 1)]
+    assert early.finding.tolist() == ["stray_date", "stray_date"]
+    assert days.is_anomaly.mean() < 0.005
