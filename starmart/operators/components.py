@@ -18,14 +18,14 @@ def with_components(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
     ``links`` has two columns of node keys, in any direction and with any repeats. A node without
     links is a component of its own.
     """
-    roots = _contract(links).toDF(key, "group_key")
+    roots = component_roots(links).toDF(key, "group_key")
     sizes = roots.groupBy("group_key").agg((F.count("*") + 1).alias("group_size"))
     grouped = nodes.join(roots, key, "left").withColumn("group_key", F.coalesce("group_key", key))
     return lookup(grouped, sizes, "group_key").fillna({"group_size": 1})
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    """Rewire edges until every node but the smallest of a component has one edge, to that one."""
+def component_roots(links: DataFrame) -> DataFrame:
+    """Pair every linked node but the smallest of its component with that smallest one."""
     spark = links.sparkSession
     directed = links.toDF("a", "b").where("a != b")
     folder = scratch_folder(spark, "edges")

@@ -1,6 +1,7 @@
 """Intermediate results on shared storage, where they survive the loss of an executor."""
 
-import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,22 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.storage.files import Folder, FreshFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Parquet options for files that are read once or twice, for which dictionaries don't pay off.
 SHORT_LIVED = {"parquet.enable.dictionary": "false"}
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the folder that the cluster names for checkpoints.
-
-    Only a local session may do without one: elsewhere executors share no temporary folder.
-    """
+    """Return the folder that the cluster names for checkpoints, or else one in the warehouse."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return tempfile.gettempdir()
+    return configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
 
 
 @lru_cache(maxsize=8)
@@ -48,3 +43,17 @@ def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:
     folder = FreshFolder(within, "rows") if within else scratch_folder(spark, "rows")
     rows.write.options(**SHORT_LIVED).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query in this block as soon as the query ends.
+
+    Otherwise they fill the executors' disks until the next garbage collection.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
