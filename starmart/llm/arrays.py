@@ -4,9 +4,10 @@ import struct
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 
-_ARRAY_HEADER = struct.Struct("<3sI")
+_ARRAY_HEADER = struct.Struct("<3s?I")
 
 
 def offsets_of(lengths) -> np.ndarray:
@@ -41,6 +42,13 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the sorted distinct values and each value's place among them, sorting only those."""
+    encoded = pa.array(values).dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places.astype(np.int32)[encoded.indices.to_numpy()]
+
+
 def groups_of(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Yield each distinct non-negative key with its positions, in ascending order."""
     order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
@@ -64,14 +72,19 @@ def scrambled(keys: np.ndarray) -> np.ndarray:
 def pack(*arrays: np.ndarray) -> bytes:
     """Compress flat arrays into one value, so that a shuffle pays for one row instead of many.
 
-    Every byte of the elements is compressed on its own, which makes unused high bytes free.
+    Ascending integers are stored as their steps. Every byte of the elements is compressed on its
+    own, which makes unused high bytes free.
     """
     stream = zstandard.ZstdCompressor(level=1).compressobj()
     parts = []
-    for array in map(np.ascontiguousarray, arrays):
-        parts.append(stream.compress(_ARRAY_HEADER.pack(array.dtype.str.encode(), len(array))))
+    for array in map(np.array, arrays):
+        ascending = array.dtype.kind in "iu" and bool((array[1:] >= array[:-1]).all())
+        if ascending:
+            array[1:] = np.diff(array)
+        header = _ARRAY_HEADER.pack(array.dtype.str.encode(), ascending, len(array))
+        parts.append(stream.compress(header))
         for plane in array.view(np.uint8).reshape(-1, array.itemsize).T:
-            parts.append(stream.compress(plane.tobytes()))
+            parts.append(stream.compress(np.ascontiguousarray(plane)))
             parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
@@ -81,11 +94,11 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     raw = zstandard.ZstdDecompressor().decompressobj().decompress(packed)
     arrays, at = [], 0
     while at < len(raw):
-        code, length = _ARRAY_HEADER.unpack_from(raw, at)
+        code, ascending, length = _ARRAY_HEADER.unpack_from(raw, at)
         at += _ARRAY_HEADER.size
         array = np.empty(length, code.decode())
         for plane in array.view(np.uint8).reshape(-1, array.itemsize).T:
             plane[:] = np.frombuffer(raw, np.uint8, length, at)
             at += length
-        arrays.append(array)
+        arrays.append(np.cumsum(array, dtype=array.dtype) if ascending else array)
     return arrays
