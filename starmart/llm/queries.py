@@ -3,15 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.chat import format_conversations, read_back
 from starmart.llm.decontamination import find_contamination
 from starmart.llm.documents import read_documents, read_table
+from starmart.llm.language_model import score_documents
 from starmart.llm.packing import assign_sequences, cut_into_pieces
+from starmart.llm.pii import PATTERNS, fit_tagger, with_personal_data
+from starmart.llm.pii_examples import labelled_examples
+from starmart.llm.quality_classifier import fit_quality_classifier, with_quality_scores
+from starmart.llm.quality_rules import with_quality_verdicts
 from starmart.llm.simhash import near_duplicate_groups
+from starmart.llm.spans import total_length
+from starmart.llm.substring_dedup import remove_repeated_substrings
 from starmart.llm.token_counts import with_token_counts
 
 SEQUENCE_TOKENS = 2048
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
+GOOD_SCORE = 0.7
 
 
 def packed_pieces(spark: SparkSession, location: str) -> DataFrame:
@@ -55,5 +64,97 @@ def simhash_groups(spark: SparkSession, location: str) -> DataFrame:
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
 
 
+def repeated_substrings(spark: SparkSession, location: str) -> DataFrame:
+    """What each document loses to earlier ones, and a digest of the bytes that it keeps."""
+    return remove_repeated_substrings(read_documents(spark, location)).select(
+        "doc_id",
+        "n_bytes",
+        total_length(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and digest the turns and targets that are read back from the windows.
+
+    A digest needs its whole conversation in one value, which the formatting itself never does.
+    """
+    windows = read_back(format_conversations(turns))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    parts = F.sort_array(F.collect_list(F.struct("first_turn", lines.alias("lines"), "targets")))
+    whole = windows.groupBy("conv_id").agg(
+        parts.alias("parts"), F.sum(F.length("text")).alias("formatted_chars")
+    )
+    lines, loss_text = F.flatten("parts.lines"), F.array_join(F.flatten("parts.targets"), "")
+    return whole.select(
+        "conv_id",
+        F.size(lines).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(loss_text).cast("long").alias("loss_chars"),
+        F.sha2(loss_text, 256).alias("loss_sha256"),
+        "formatted_chars",
+        F.size("parts").cast("long").alias("n_windows"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's repetition counts, its verdict and its distances from its language."""
+    return with_quality_verdicts(read_documents(spark, location)).select(
+        "doc_id",
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "class_distance", "word_distance"),
+    )
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's learned quality score. The labels of a fourth of the ids are held out."""
+    docs = read_documents(spark, location)
+    labels = read_table(spark, location, "labels").where(~_held_out(4))
+    size_class = "floor(log2(1 + least(n_chars, length(coalesce(text, '')))))"
+    classifier = fit_quality_classifier(
+        docs, labels.selectExpr("doc_id", "quality AS label"), metadata=[size_class]
+    )
+    return with_quality_scores(docs, classifier).select(
+        "doc_id",
+        _held_out(4).alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the patterns' spans, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+
+    found = with_personal_data(read_documents(spark, location), fit_tagger(labelled_examples(spark)))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        _digest(written(of_kinds(*PATTERNS))).alias("base_sha256"),
+        F.array_join(written(F.col("spans")), ",").alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's log probability under models that learn from six sevenths of the ids."""
+    return score_documents(read_documents(spark, location), training=~_held_out(7)).select(
+        "doc_id",
+        (~F.col("training")).alias("held_out"),
+        *("n_tokens", "n_known", "train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        *("score", "perplexity"),
+    )
+
+
+def _held_out(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 2
+
+
 def _digest(strings: Column) -> Column:
     return F.sha2(F.array_join(strings, ","), 256)
