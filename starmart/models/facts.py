@@ -8,7 +8,9 @@ from starmart.operators.joins import lookup
 from starmart.storage.table import Partitioning
 
 # Corrections and backfills concern a few recent quarters, so the others are never rewritten.
-BY_ORDER_QUARTER = Partitioning("order_quarter", "order_date", "trunc(order_date, 'quarter')")
+BY_ORDER_QUARTER = Partitioning(
+    "order_quarter", "order_date", "trunc(order_date, 'quarter')", sorted_by="order_key"
+)
 
 # For tables that are looked up by order key alone. Keys are issued in sequence, so recent orders
 # fall in few ranges. A range is 131,072 keys wide at first and then widens to 1/256 of all keys

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.storage.table import WHOLE_TABLE, Partitioning, Table
@@ -13,14 +14,21 @@ class Upsert:
 
     ``keys`` holds just the key columns, and a null in it matches a stored null. It is read several
     times, so it should be cheap to compute. Only partitions that hold one of the keys are read
-    and rewritten. A missing table is created, divided by ``partitioning``.
+    and rewritten. A missing table is created, divided by ``partitioning``. With ``anew``, what is
+    stored is out of date, and is replaced as if the table were missing.
     """
 
-    def __init__(self, table: Table, keys: DataFrame, partitioning: Partitioning | None = None):
+    def __init__(
+        self,
+        table: Table,
+        keys: DataFrame,
+        partitioning: Partitioning | None = None,
+        anew: bool = False,
+    ):
         self._table = table
         self._keys = keys
         self._partitioning = partitioning
-        self._base = table.version() if table.exists() else None
+        self._base = table.version() if table.exists() and not anew else None
         self._touched = self._find_touched() if self._base else set()
 
     def stored_rows(self) -> DataFrame:
@@ -48,7 +56,14 @@ class Upsert:
             return {WHOLE_TABLE}
         if partitioning.column in self._keys.columns:
             return partitioning.values_in(self._keys)
-        # The keys do not tell where their rows are: scan the key and partition columns.
         stored = self._table.read(version=self._base)
-        hit = lookup(stored, self._keys, self._keys.columns, "semi", match_nulls=True)
-        return partitioning.values_in(hit)
+        return partitioning.values_in(rows_with_keys(stored, self._keys))
+
+
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Find the rows of some keys. The range of the first key column is pushed to the scan."""
+    key = F.col(keys.columns[0])
+    least, greatest, nulls = keys.agg(F.min(key), F.max(key), F.count_if(key.isNull())).first()
+    in_range = key.between(F.lit(least), F.lit(greatest))
+    candidates = stored.where(in_range | key.isNull() if nulls else in_range)
+    return lookup(candidates, keys, keys.columns, "semi", match_nulls=True)

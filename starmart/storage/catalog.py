@@ -10,11 +10,24 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def string_literal(text: str) -> str:
+    """Quote a text for use in Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def parquet_relation(path: str) -> str:
     """Spell Parquet files so that they can stand in a FROM clause."""
     return f"parquet.{quoted(path)}"
 
 
+@dataclass(frozen=True)
+class Description:
+    """What one row of a view or table stands for, and what each of its columns means, in order."""
+
+    grain: str
+    columns: dict[str, str]
+
+
 @dataclass(frozen=True)
 class CatalogSchema:
     """A schema of the session catalog. It is created when its first view is, not by reading."""
@@ -23,15 +36,44 @@ class CatalogSchema:
     name: str
     location: str
 
-    def define_view(self, view: str, query: str) -> None:
-        """Create a view, or switch an existing one to a new query.
+    def has_view(self, view: str) -> bool:
+        """Tell whether the session's catalog knows the view."""
+        return self.spark.catalog.tableExists(f"{self.name}.{view}")
+
+    def define_view(self, view: str, query: str, description: Description | None = None) -> None:
+        """Create a view, or switch an existing one to a new query, with comments if described.
 
         ALTER is one catalog operation, whereas CREATE OR REPLACE drops the view for a moment.
         """
-        qualified = f"{self.name}.{view}"
-        if self.spark.catalog.tableExists(qualified):
-            self.spark.sql(f"ALTER VIEW {qualified} AS {query}")
-            return
-        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION '{location}'")
-        self.spark.sql(f"CREATE VIEW {qualified} AS {query}")
+        define = self._alter if self.has_view(view) else self._create
+        define(f"{self.name}.{view}", query, description)
+
+    def drop_view(self, view: str) -> None:
+        """Remove a view, if it exists."""
+        if self.has_view(view):
+            self.spark.sql(f"DROP VIEW {self.name}.{view}")
+
+    def _create(self, view: str, query: str, description: Description | None) -> None:
+        comments = ""
+        if description:
+            columns = ", ".join(
+                f"{quoted(name)} COMMENT {string_literal(meaning)}"
+                for name, meaning in description.columns.items()
+            )
+            comments = f"({columns}) COMMENT {string_literal(description.grain)}"
+        location = string_literal(self.location)
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {location}")
+        self.spark.sql(f"CREATE VIEW {view} {comments} AS {query}")
+
+    def _alter(self, view: str, query: str, description: Description | None) -> None:
+        if description:
+            # ALTER takes no column comments, but keeps those of the first branch of a union.
+            fields = ", ".join(
+                f"{quoted(name)}: {kind} COMMENT {string_literal(description.columns[name])}"
+                for name, kind in self.spark.sql(query).dtypes
+            )
+            no_rows = f"SELECT inline(cast(array() AS array<struct<{fields}>>)) WHERE false"
+            query = f"{no_rows} UNION ALL ({query})"
+            grain = string_literal(description.grain)
+            self.spark.sql(f"ALTER VIEW {view} SET TBLPROPERTIES ('comment' = {grain})")
+        self.spark.sql(f"ALTER VIEW {view} AS {query}")

@@ -28,6 +28,15 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        """Tell whether the folder has an entry, without listing it."""
+        return self._fs.exists(self._path.suffix(f"/{name}"))
+
+    def file_sizes(self) -> dict[str, int]:
+        """Return the bytes of each entry that Spark would read, which leaves out hidden ones."""
+        entries = ((entry.getPath().getName(), entry) for entry in self._fs.listStatus(self._path))
+        return {name: entry.getLen() for name, entry in entries if name[0] not in "._"}
+
     def read_text(self, name: str) -> str:
         """Return the content of a small UTF-8 file."""
         stream = self._fs.open(self._path.suffix(f"/{name}"))

@@ -1,11 +1,12 @@
 """Environments and namespaces keep builds for production, branches and developers apart."""
 
 import re
+from dataclasses import asdict
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.storage.catalog import CatalogSchema
+from starmart.storage.catalog import CatalogSchema, Description
 from starmart.storage.files import Folder
 from starmart.storage.records import RecordLog
 from starmart.storage.scratch import scratch_folder
@@ -57,9 +58,27 @@ class Namespace:
         names = (name for name in self.folder.names() if name[0].isalnum())
         return [name for name in names if self.table(name).exists()]
 
-    def publish_view(self, name: str, query: str) -> None:
-        """Create or replace a view, which stores no rows."""
-        self._catalog.define_view(_plain(name), query)
+    def publish_view(self, name: str, query: str, description: Description | None = None) -> None:
+        """Create or replace a view. It stores no rows, but its definition outlives the catalog."""
+        self._catalog.define_view(_plain(name), query, description)
+        log, described = self._definitions(name), description and asdict(description)
+        log.add({"number": log.last_number() + 1, "query": query, "description": described})
+
+    def view_names(self) -> list[str]:
+        """List the published views."""
+        names = (self.folder / "_views").names()
+        return [name for name in names if self._definitions(name).latest()]
+
+    def register(self, name: str) -> None:
+        """Put a published table or view into a session catalog that does not know it yet."""
+        if self._catalog.has_view(_plain(name)):
+            return
+        view = self._definitions(name).latest()
+        if view is None:
+            self.table(name).register()
+        else:
+            description = view["description"] and Description(**view["description"])
+            self._catalog.define_view(name, view["query"], description)
 
     def read(self, name: str) -> DataFrame:
         """Read a view or table by its name in the catalog, as a SQL user would."""
@@ -73,6 +92,9 @@ class Namespace:
         """Return the folder in which a stream that feeds this namespace keeps its progress."""
         return f"{self.folder.path}/_checkpoints/{_plain(stream)}"
 
+    def _definitions(self, view: str) -> RecordLog:
+        return RecordLog(self.folder / f"_views/{view.lower()}")
+
 
 def _plain(name: str) -> str:
     if not re.fullmatch("[A-Za-z0-9][A-Za-z0-9_]*", name):

@@ -1,24 +1,30 @@
 """Numbered JSON records: the durable memory of what was published, and when."""
 
 import json
+from bisect import bisect_left
 
 from starmart.storage.files import Folder
 
 
 class RecordLog:
-    """A folder of records numbered from 1, of which the highest is the current one."""
+    """A folder of records numbered from 1 without gaps, of which the highest is the current one."""
 
     def __init__(self, folder: Folder):
         self._folder = folder
 
-    def numbers(self) -> list[int]:
-        """List the numbers of all records, oldest first."""
-        names = self._folder.names()
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-
     def last_number(self) -> int:
-        """Return the number of the current record, or 0 if there is none."""
-        return max(self.numbers(), default=0)
+        """Return the number of the current record, or 0 if there is none.
+
+        A stream adds records without end, so it is found by doubling and halving, not by listing.
+        """
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.has(_file_name(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
 
     def get(self, number: int) -> dict:
         """Return one record."""

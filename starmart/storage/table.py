@@ -10,13 +10,14 @@ together with its later amendments, which all have the same columns and partitio
 """
 
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.storage.catalog import CatalogSchema, parquet_relation, quoted
+from starmart.storage.catalog import CatalogSchema, Description, parquet_relation, quoted
 from starmart.storage.files import Folder, FreshFolder
 from starmart.storage.records import RecordLog
 
@@ -26,9 +27,14 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # The only partition of a table that is not divided.
 WHOLE_TABLE = "all"
 
+TARGET_FILE_BYTES = 128 << 20
+
+# Appends keep every partition to this many folders, so that records and views stay small.
+MAX_FOLDERS = 16
+
 
 class MissingTableError(LookupError):
-    """The table has never been published."""
+    """The table has never been published, or was dropped."""
 
 
 @dataclass(frozen=True)
@@ -36,11 +42,13 @@ class Partitioning:
     """Divides a table into ``label=value`` folders by a SQL expression over one column.
 
     The expression must give dates or integers, and few of them: a calendar or a bucket number.
+    Files are in order of ``sorted_by``, so that their statistics serve filters on that column.
     """
 
     label: str
     column: str
     expression: str
+    sorted_by: str | None = field(default=None, compare=False)
 
     def values_in(self, rows: DataFrame) -> set[str]:
         """Find the partitions that hold the given rows, spelt as in folder names."""
@@ -58,12 +66,14 @@ class Version:
     partitioning: Partitioning | None
     folders: dict[str, list[str]]
     properties: dict
+    description: Description | None = None
 
     @classmethod
     def from_record(cls, record: dict) -> "Version":
         """Rebuild a version from its stored form."""
-        layout = record["partitioning"]
-        return cls(**{**record, "partitioning": Partitioning(**layout) if layout else None})
+        parts = {"partitioning": Partitioning, "description": Description}
+        rebuilt = {name: kind(**record[name]) for name, kind in parts.items() if record.get(name)}
+        return cls(**{**record, **rebuilt})
 
     def folders_of(self, partitions: Collection[str] | None = None) -> list[str]:
         """List the folders of some partitions, or of all."""
@@ -87,19 +97,19 @@ class Table:
         self._log = RecordLog(folder / "_versions")
 
     def exists(self) -> bool:
-        """Tell whether any version was published."""
-        return bool(self._log.numbers())
+        """Tell whether the table has a current version."""
+        return self._current_record() is not None
 
     def version(self, number: int | None = None) -> Version:
         """Describe the current version, or an earlier one."""
-        record = self._log.latest() if number is None else self._log.get(number)
+        record = self._current_record() if number is None else self._log.get(number)
         if record is None:
             raise MissingTableError(f"{self.catalog_name} has not been published")
         return Version.from_record(record)
 
     def properties(self) -> dict:
         """Return the current properties; an unpublished table has none."""
-        record = self._log.latest()
+        record = self._current_record()
         return record["properties"] if record else {}
 
     def read(
@@ -114,19 +124,44 @@ class Table:
         schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in version.columns.items())
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_between(self, first: object, last: object) -> DataFrame:
+        """Scan the rows whose partitioning column lies in a range, opening only its partitions.
+
+        The partitioning must keep the order of its column, as calendars and key ranges do.
+        """
+        version = self.version()
+        layout = version.partitioning
+        if layout is None:
+            raise ValueError(f"{self.catalog_name} is not partitioned")
+        ends = self.spark.range(1).select(F.explode(F.lit([first, last])).alias(layout.column))
+        bounds = ends.agg(*(end(F.expr(layout.expression)) for end in (F.min, F.max)))
+        names = F.lit([name for name in version.folders if name != NULL_PARTITION])
+        overlapping = F.filter(names, lambda name: name.between(bounds[0], bounds[1]))
+        rows = self.read(bounds.select(overlapping).first()[0], version)
+        return rows.where(F.col(layout.column).between(first, last))
+
+    def file_sizes(self, version: Version | None = None) -> dict[str, list[int]]:
+        """Return the bytes of the data files of each partition."""
+        version = version or self.version()
+        return {
+            partition: [size for folder in folders for size in self._sizes_in(version, folder)]
+            for partition, folders in version.folders.items()
+        }
+
     def replace(
         self,
         rows: DataFrame,
         partitioning: Partitioning | None = None,
         properties: Mapping | None = None,
         approve: Callable[[DataFrame], object] | None = None,
+        description: Description | None = None,
     ) -> DataFrame:
         """Publish rows in place of the whole table and return them as stored.
 
         ``approve`` sees the written rows before any reader does, and rejects them by raising.
         """
-        load = f"load-{uuid4().hex[:16]}"
-        empty = Version(self._log.last_number(), load, dict(rows.dtypes), partitioning, {}, {})
+        number, load = self._log.last_number(), f"load-{uuid4().hex[:16]}"
+        empty = Version(number, load, dict(rows.dtypes), partitioning, {}, {}, description)
         return self.amend(empty, rows, properties=properties, approve=approve)
 
     def append(
@@ -138,7 +173,7 @@ class Table:
         """Add rows. A missing table is created, divided by ``partitioning``."""
         if not self.exists():
             return self.replace(rows, partitioning, properties)
-        return self.amend(self.version(), rows, properties=properties)
+        return self.amend(self._with_room(self.version()), rows, properties=properties)
 
     def amend(
         self,
@@ -152,30 +187,30 @@ class Table:
 
         Raises ``FileExistsError`` if another writer has published a successor in the meantime.
         """
-        target = FreshFolder(self.folder / base.load, f"write_id=v{base.number + 1}")
-        try:
-            folders = {key: old for key, old in base.folders.items() if key not in replacing}
-            for partition, folder in _write(rows, base, target).items():
-                folders[partition] = [*folders.get(partition, []), folder]
-            merged = {**base.properties, **(properties or {})}
-            version = replace(base, number=base.number + 1, folders=folders, properties=merged)
-            stored = self.read(version=version)
-            if approve:
-                approve(stored)
-        except BaseException:
-            target.discard()
-            raise
-        self._log.add(asdict(version))
-        self.register(version)
-        return stored
+        rows = _arranged(rows, base)
+        return self._commit(base, rows, base.folders_of(replacing), "", properties, approve)
+
+    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Rewrite the partitions that have more files than their size calls for.
 
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the partitions that appends have scattered over more than ``max_folders``."""
-        base = self.version()
-        scattered = {key for key, folders in base.folders.items() if len(folders) > max_folders}
-        if scattered:
-            rows = self.read(scattered, base)
-            self.amend(base, rows if base.partitioning else rows.hint("rebalance"), scattered)
+        The rows stay the same, and readers get the old files or the new ones. A partition that was
+        compacted to this size and has not changed since is left alone.
+        """
+        base, tag = self.version(), f"c{target_file_bytes}"
+        wanted = {}
+        for partition, sizes in self.file_sizes(base).items():
+            files = max(-(-sum(sizes) // target_file_bytes), 1)
+            first, *others = base.folders[partition]
+            if len(sizes) > files and (others or f"{tag}-" not in first):
+                wanted[partition] = files
+        if wanted:
+            rows = _in_files(self.read(wanted, base), base, wanted)
+            self._commit(base, rows, base.folders_of(wanted), tag)
+
+    def drop(self) -> None:
+        """Withdraw the table. Its files stay, and are listed as unused."""
+        self._log.add({"number": self._log.last_number() + 1, "dropped": True})
+        self._schema.drop_view(self.name)
 
     def unused_folders(self, keep: Collection[int] = ()) -> list[str]:
         """List folders that neither the current version nor the versions in ``keep`` need.
@@ -183,7 +218,8 @@ class Table:
         These are older versions and the remains of killed jobs. Removing them is left to the
         owner of the storage, who knows how long readers and writers may still be at work.
         """
-        versions = [self.version(number) for number in [*keep, *self._log.numbers()[-1:]]]
+        versions = [self.version(number) for number in keep]
+        versions += [self.version()] if self.exists() else []
         used = {(v.load, folder.split("/")[0]) for v in versions for folder in v.folders_of()}
         return [
             f"{self.folder.path}/{load}/{write}"
@@ -195,21 +231,102 @@ class Table:
 
     def register(self, version: Version | None = None) -> None:
         """Point the table's name in the session catalog at the current version."""
-        self._schema.define_view(self.name, _version_sql(self.folder, version or self.version()))
+        version = version or self.version()
+        self._schema.define_view(self.name, _version_sql(self.folder, version), version.description)
+
+    def _current_record(self) -> dict | None:
+        record = self._log.latest()
+        return None if record is None or record.get("dropped") else record
 
+    def _sizes_in(self, version: Version, folder: str) -> Collection[int]:
+        return (self.folder / f"{version.load}/{folder}").file_sizes().values()
 
-def _write(rows: DataFrame, layout: Version, target: FreshFolder) -> dict[str, str]:
-    """Write rows in a table's layout and return the folder of each partition that got any."""
+    def _with_room(self, base: Version) -> Version:
+        """Merge the smallest folders of every partition that has no room for another.
+
+        Beyond the smaller half, a folder joins in only if that at least doubles it. So a row is
+        rewritten a few times in all, not whenever its partition fills up.
+        """
+        merged = []
+        for folders in base.folders.values():
+            if len(folders) >= MAX_FOLDERS:
+                sizes, names = zip(*sorted((sum(self._sizes_in(base, f)), f) for f in folders))
+                taken = len(folders) - MAX_FOLDERS // 2
+                while taken < len(folders) and sizes[taken] <= sum(sizes[:taken]):
+                    taken += 1
+                merged += names[:taken]
+        if not merged:
+            return base
+        rows = self.read(version=replace(base, folders={WHOLE_TABLE: merged}))
+        self._commit(base, _arranged(rows.hint("rebalance"), base), merged)
+        return self.version(base.number + 1)
+
+    def _commit(
+        self,
+        base: Version,
+        rows: DataFrame,
+        dropping: Collection[str],
+        tag: str = "",
+        properties: Mapping | None = None,
+        approve: Callable[[DataFrame], object] | None = None,
+    ) -> DataFrame:
+        """Write arranged rows, and publish them in place of the folders ``dropping``."""
+        target = FreshFolder(self.folder / base.load, f"write_id=v{base.number + 1}{tag}")
+        try:
+            dropping, folders = set(dropping), {}
+            stored_in = [(key, name) for key, names in base.folders.items() for name in names]
+            for partition, folder in [*stored_in, *_write(rows, base, target).items()]:
+                if folder not in dropping:
+                    folders.setdefault(partition, []).append(folder)
+            merged = {**base.properties, **(properties or {})}
+            version = replace(base, number=base.number + 1, folders=folders, properties=merged)
+            stored = self.read(version=version)
+            if approve:
+                approve(stored)
+        except BaseException:
+            target.discard()
+            raise
+        self._log.add(asdict(version))
+        self.register(version)
+        return stored
+
+
+def _labeled(rows: DataFrame, layout: Version) -> DataFrame:
+    """Give rows the table's columns, and the label of their partition if it has any."""
     rows = rows.selectExpr(
         *(f"cast({quoted(c)} AS {kind}) AS {quoted(c)}" for c, kind in layout.columns.items())
     )
+    by = layout.partitioning
+    return rows.withColumn(by.label, F.expr(by.expression)) if by else rows
+
+
+def _arranged(rows: DataFrame, layout: Version) -> DataFrame:
+    # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
+    labeled, by = _labeled(rows, layout), layout.partitioning
+    return labeled.hint("rebalance", by.label) if by else labeled
+
+
+def _in_files(rows: DataFrame, layout: Version, files: Mapping[str, int]) -> DataFrame:
+    """Deal the rows of each partition to exactly the given number of tasks."""
+    by = layout.partitioning
+    name = F.ifnull(F.col(by.label).cast("string"), F.lit(NULL_PARTITION)) if by else WHOLE_TABLE
+    *firsts, tasks = accumulate(files.values(), initial=0)
+    first, count = (
+        F.map_from_arrays(F.lit(list(files)), F.lit(numbers))[name]
+        for numbers in (firsts, list(files.values()))
+    )
+    task = first + F.pmod(F.hash(*map(quoted, layout.columns)), count)
+    return _labeled(rows, layout).repartitionById(tasks, task)
+
+
+def _write(rows: DataFrame, layout: Version, target: FreshFolder) -> dict[str, str]:
+    """Write labeled rows and return the folder of each partition that got any."""
     if layout.partitioning is None:
         rows.write.parquet(target.path)
         return {WHOLE_TABLE: target.name}
-    label = layout.partitioning.label
-    labeled = rows.withColumn(label, F.expr(layout.partitioning.expression))
-    # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
-    labeled.hint("rebalance", label).write.partitionBy(label).parquet(target.path)
+    label, key = layout.partitioning.label, layout.partitioning.sorted_by
+    in_order = rows.sortWithinPartitions(label, key) if key else rows
+    in_order.write.partitionBy(label).parquet(target.path)
     written = (name for name in target.names() if name.startswith(f"{label}="))
     return {name.removeprefix(f"{label}="): f"{target.name}/{name}" for name in written}
 

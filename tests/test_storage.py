@@ -7,6 +7,7 @@ from pyspark.errors import SparkRuntimeException
 
 from starmart import Environment
 from starmart.operators.merge import Upsert
+from starmart.storage.records import RecordLog
 from starmart.storage.scratch import materialize, shared_root
 from starmart.storage.table import NULL_PARTITION, MissingTableError, Partitioning
 from tests.comparison import as_tuples
@@ -136,9 +137,69 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_root(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(conf={}, sparkContext=context))
-    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
-    assert shared_root(named) == "hdfs:///shared"
+def test_the_shared_folder_is_never_one_of_a_single_machine():
+    session = SimpleNamespace(
+        conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"},
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None),
+    )
+    assert shared_root(session) == "hdfs:///warehouse/scratch"
+    session.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    assert shared_root(session) == "hdfs:///shared"
+
+
+@pytest.mark.parametrize("records", [0, 1, 2, 3, 4, 5, 1023, 1024, 10_080])
+def test_the_current_record_is_found_with_a_few_probes(records):
+    probed = []
+
+    def has(name):
+        probed.append(name)
+        return int(name.removesuffix(".json")) <= records
+
+    assert RecordLog(SimpleNamespace(has=has)).last_number() == records
+    assert len(probed) <= 28
+
+
+@pytest.mark.parametrize("partitioning", [None, BY_TENS])
+def test_appends_keep_the_folders_of_a_partition_bounded(
+    spark, namespace, monkeypatch, partitioning
+):
+    monkeypatch.setattr("starmart.storage.table.MAX_FOLDERS", 4)
+    table = namespace.table("t")
+    for batch in range(7):
+        table.append(numbers(spark, batch), partitioning, {"batch": batch})
+        assert len(table.version().folders_of()) <= 4
+    assert (ids(namespace.read("t")), table.properties()) == (list(range(7)), {"batch": 6})
+
+
+def test_compaction_aims_at_a_file_size_and_is_done_after_one_run(spark, namespace):
+    table = namespace.table("t")
+    for batch in range(4):
+        table.append(numbers(spark, *range(10), "NULL", 10 + 10 * batch), BY_TENS)
+    before, target = table.version(), sum(table.file_sizes()["0"]) // 2 + 1
+    table.compact(target)
+    table.compact(target)
+    after = table.version()
+    assert (after.number, len(table.file_sizes()["0"])) == (before.number + 1, 2)
+    assert {key for key in after.folders if after.folders[key] != before.folders[key]} == {
+        "0",
+        NULL_PARTITION,
+    }
+    assert ids(namespace.read("t")) == ids(table.read(version=before))
+
+
+def test_a_range_opens_only_the_partitions_that_it_overlaps(spark, namespace):
+    table = namespace.table("t")
+    table.replace(numbers(spark, 1, 21, 25, 95, 101, 111, "NULL"), BY_TENS)
+    some = table.read_between(22, 101)
+    assert (ids(some), len(some.inputFiles())) == ([25, 95, 101], 3)
+    table.replace(numbers(spark), BY_TENS)
+    assert ids(table.read_between(22, 101)) == []
+
+
+def test_a_dropped_table_is_missing_until_it_is_published_again(spark, namespace):
+    table = namespace.table("t")
+    table.replace(numbers(spark, 1))
+    table.drop()
+    assert namespace.table_names() == [] and len(table.unused_folders()) == 1
+    assert not spark.catalog.tableExists(table.catalog_name)
+    assert ids(table.append(numbers(spark, 2))) == [2]
