@@ -22,10 +22,11 @@ _PACKAGES = (
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Return every job by its name, package by package."""
     jobs = {}
-    for name in _PACKAGES:
-        package = importlib.import_module(f"starmart.{name}")
+    for package_name in _PACKAGES:
+        package = importlib.import_module(f"starmart.{package_name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            jobs.update(inspect.getmembers(importlib.import_module(found.name), _is_job))
+            members = inspect.getmembers(importlib.import_module(found.name), _is_job)
+            jobs.update((name, job) for name, job in members if job.__module__ == found.name)
     return jobs
 
 

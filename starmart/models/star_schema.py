@@ -6,20 +6,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.functions.dates import midnight_utc
 from starmart.models.definitions import MODELS, IntermediateView, MartTable, StagingView
+from starmart.models.extracts import EXTRACT_TIME, run_time_for
 from starmart.models.facts import line_measures, order_fact_from_measures
 from starmart.models.intermediate import apply_sql
 from starmart.models.releases import current_tables
 from starmart.models.revenue import STANDARD_RULE, RevenueRule
+from starmart.operators.joins import attach, with_copies
 from starmart.session import prefer_splitting_hot_keys
 from starmart.sources.reader import EXTRACT_PREFIX, SourceReader
 from starmart.sources.schemas import Source
 from starmart.storage.namespace import Namespace
 
-# When the sources were extracted: the run time of a build that is not given another.
-EXTRACT_TIME = midnight_utc(2025, 1, 1)
-
 
 class StarSchema:
     """Gives any model by name, as in ``star["fct_orders"]``, without writing anything.
@@ -27,24 +25,43 @@ class StarSchema:
     Tables that a build has stored in the namespace ``marts`` are read from there, which spares
     every report the joins behind them. Any other model is one plan down to the sources, so Spark
     reads only the columns and rows that the caller goes on to use.
+
+    ``extracted_at`` is the time up to which the sources hold all changes. It defaults to a run time
+    that is given, and is otherwise unknown.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
-        run_time: datetime = EXTRACT_TIME,
+        run_time: datetime | None = None,
         rule: RevenueRule = STANDARD_RULE,
         prefix: str = EXTRACT_PREFIX,
         marts: Namespace | None = None,
+        extracted_at: datetime | None = None,
     ):
         prefer_splitting_hot_keys(spark)
         self.spark = spark
         self.sources = SourceReader(spark, location, prefix)
-        self.run_time = run_time
+        self.run_time = run_time or EXTRACT_TIME
+        self.extracted_at = extracted_at or run_time
         self.rule = rule
         self.stored: dict[str, DataFrame] = current_tables(marts) if marts else {}
 
+    @classmethod
+    def for_build(
+        cls,
+        spark: SparkSession,
+        location: str,
+        namespace: Namespace | None,
+        run_time: datetime | None = None,
+        extracted_at: datetime | None = None,
+        **options,
+    ) -> "StarSchema":
+        """Return the models for a build, which in a named namespace runs at the current time."""
+        star = cls(spark, location, run_time, extracted_at=extracted_at, **options)
+        return star.at(run_time_for(namespace, run_time))
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.stored[name] if name in self.stored else self.compute(name)
 
@@ -75,6 +92,32 @@ class StarSchema:
             return apply_sql(model.query, *parents, **self._settings(model))
         return model.compute(*parents)
 
+    def weighted_lines(self, *header_columns: str) -> DataFrame:
+        """Return the line fact for an aggregate that needs only some of its header columns.
+
+        Each row stands for ``copies`` rows of the fact, so equal headers multiply no lines.
+        """
+        if "fct_order_line_items" in self.stored:
+            return with_copies(self["fct_order_line_items"])
+        lines, orders = self["int_lineitem_revenue"], self["stg_tpch_orders"]
+        return attach(lines, orders, "order_key", *header_columns)
+
+    def weighted_keys(self, name: str) -> DataFrame:
+        """Return rows that have a model's key columns, each standing for ``copies`` of its rows.
+
+        Key checks need no more, so what a model would join is only counted per key.
+        """
+        if name in self.stored:
+            return with_copies(self[name])
+        if name in ("int_order_line_items_joined", "fct_order_line_items"):
+            return attach(self["int_lineitem_revenue"], self["stg_tpch_orders"], "order_key")
+        if name == "int_partsupp_enriched":
+            nations = self.compute("dim_nations")
+            suppliers = self["stg_tpch_suppliers"].join(nations, "nation_key", "left")
+            offers = attach(self["stg_tpch_partsupps"], suppliers, "supplier_key")
+            return attach(offers, self["stg_tpch_parts"], "part_key")
+        return with_copies(self["stg_tpch_orders" if name == "fct_orders" else name])
+
     def view_sql(self, name: str) -> str:
         """Spell a view model as a query that depends on nothing but the sources."""
         model = MODELS[name]

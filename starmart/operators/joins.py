@@ -51,9 +51,13 @@ def attach(facts: DataFrame, dimension: DataFrame, key: str, *columns: Column |
     the column ``copies`` says how many rows each result stands for. See ``weighted``.
     """
     collapsed = dimension.groupBy(key, *columns).agg(F.count("*").alias("_matches"))
-    so_far = F.col(COPIES) if COPIES in facts.columns else F.lit(1)
-    joined = lookup(facts, collapsed, key)
-    return joined.withColumn(COPIES, so_far * F.coalesce("_matches", F.lit(1))).drop("_matches")
+    joined = lookup(with_copies(facts), collapsed, key)
+    return joined.withColumn(COPIES, F.expr(f"{COPIES} * coalesce(_matches, 1)")).drop("_matches")
+
+
+def with_copies(rows: DataFrame) -> DataFrame:
+    """Let rows that have no ``copies`` yet stand for themselves."""
+    return rows if COPIES in rows.columns else rows.withColumn(COPIES, F.lit(1).cast("bigint"))
 
 
 def weighted(measure: str) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.threads import with_job_settings
 from starmart.models.definitions import MODELS, TABLES
+from starmart.models.descriptions import description_of
+from starmart.models.extracts import HIGH_WATER_MARK
 from starmart.models.star_schema import StarSchema
 from starmart.storage.namespace import Namespace
 from starmart.storage.table import Table
@@ -37,14 +39,19 @@ class Build:
             rows = self.star[name]
             if approve:
                 approve(rows)
-            self.namespace.publish_view(name, self.star.view_sql(name))
+            description = description_of(name, rows.columns)
+            self.namespace.publish_view(name, self.star.view_sql(name), description)
             return rows
-        model = MODELS[name]
+        model, rows, mark = MODELS[name], self.star.compute(name), self.star.extracted_at
+        times = {
+            "run_time": self.star.run_time.isoformat(), HIGH_WATER_MARK: mark and mark.isoformat()
+        }
         self.star.stored[name] = self.namespace.table(name).replace(
-            model.for_storage(self.star.compute(name)),
+            model.for_storage(rows),
             model.partitioning,
-            {"run_time": self.star.run_time.isoformat(), **(properties or {})},
+            {**times, **(properties or {})},
             approve,
+            description_of(name, rows.columns),
         )
         return self.star.stored[name]
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from starmart.functions.frames import union_all
 from starmart.functions.threads import side_by_side
 from starmart.models.definitions import MODELS, STAGING_VIEWS
-from starmart.models.star_schema import EXTRACT_TIME, StarSchema
+from starmart.models.star_schema import StarSchema
 from starmart.plans.build import Build
-from starmart.quality.audit import audit
+from starmart.quality.audit import audit, record_audit
 from starmart.quality.declared import MODEL_CHECKS
 from starmart.quality.profile import value_ranges
 from starmart.storage.namespace import Namespace
@@ -30,10 +30,15 @@ def publish_view(star: StarSchema, name: str, namespace: Namespace | None = None
 
 
 def store_table(star: StarSchema, name: str, namespace: Namespace | None = None) -> DataFrame:
-    """Replace a table model and read it back. Failed checks are logged but hold nothing back."""
-    stored = Build(star, namespace).publish(name)
+    """Replace a table model and read it back.
+
+    Failed checks hold nothing back. They are logged, and ``quality.audit.last_audit`` returns them.
+    """
+    build = Build(star, namespace)
+    stored = build.publish(name)
     if name in MODEL_CHECKS:
         outcome = audit(stored, MODEL_CHECKS[name])
+        record_audit(build.namespace, name, outcome)
         level = logging.WARNING if outcome.failed_checks else logging.INFO
         _log.log(level, "Stored %d rows in %s: %s", outcome.row_count, name, outcome)
     return MODELS[name].in_order(stored)
@@ -120,10 +125,10 @@ def int_order_line_items_joined(
     spark: SparkSession,
     location: str,
     namespace: Namespace | None = None,
-    run_time: datetime = EXTRACT_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Publish the view of every priced line with its order's header fields and audit times."""
-    star = StarSchema(spark, location, run_time)
+    star = StarSchema.for_build(spark, location, namespace, run_time)
     return publish_view(star, "int_order_line_items_joined", namespace)
 
 
@@ -164,10 +169,10 @@ def fct_order_line_items(
     spark: SparkSession,
     location: str,
     namespace: Namespace | None = None,
-    run_time: datetime = EXTRACT_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Store the line fact: each order line with revenue, header fields and audit times."""
-    star = StarSchema(spark, location, run_time)
+    star = StarSchema.for_build(spark, location, namespace, run_time)
     return store_table(star, "fct_order_line_items", namespace)
 
 

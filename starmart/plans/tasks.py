@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.frames import literal_frame
 from starmart.models.definitions import MODELS
-from starmart.models.star_schema import EXTRACT_TIME, StarSchema
+from starmart.models.star_schema import StarSchema
 from starmart.plans.build import Build, parents_first
 from starmart.quality.audit import audit
 from starmart.quality.declared import MODEL_CHECKS
@@ -65,9 +65,10 @@ def run_task(build: Build, task: str) -> TaskResult:
     name, action = task.split(".")
     if action == "run":
         build.reuse(MODELS[name].parents)
-        return TaskResult(task, SUCCESS, row_count=build.publish(name).count())
+        build.publish(name)
+        return TaskResult(task, SUCCESS, audit(build.star.weighted_keys(name), ()).row_count)
     build.reuse([name])
-    failures = sum(audit(build.star[name], MODEL_CHECKS[name]).failures.values())
+    failures = sum(audit(build.star.weighted_keys(name), MODEL_CHECKS[name]).failures.values())
     return TaskResult(task, FAILED if failures else SUCCESS, failures=failures)
 
 
@@ -109,8 +110,9 @@ def stage_build_tasks(
     location: str,
     environment: Environment | None = None,
     branch: str = "ops-417-add-freight",
-    run_time: datetime = EXTRACT_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Build a branch task by task in a namespace of its own, and return the task log."""
-    star = StarSchema(spark, location, run_time)
+    namespace = environment and environment.namespace(branch_namespace(branch))
+    star = StarSchema.for_build(spark, location, namespace, run_time)
     return build_branch(star, environment or Environment.scratch(spark), branch)

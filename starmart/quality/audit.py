@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.frames import union_all
 from starmart.models.star_schema import StarSchema
+from starmart.operators.joins import COPIES, with_copies
 from starmart.quality.checks import null_rows, repeated_values
 from starmart.quality.declared import MODEL_CHECKS, Check
 from starmart.sources.schemas import EXTRACT
@@ -47,9 +48,11 @@ def violations(rows: DataFrame, check: Check) -> DataFrame:
 
 
 def audit(rows: DataFrame, checks: Sequence[Check]) -> Audit:
-    """Count a relation's rows and the violations of its checks."""
-    frames = [rows, *(violations(rows, check) for check in checks)]
-    row_count, *failures = _count_each(frames).first()
+    """Count a relation's rows and the violations of its checks, in one pass.
+
+    A row with a column ``copies`` stands for that many.
+    """
+    row_count, failures = _counts(rows, checks).first()
     return Audit(row_count, dict(zip(checks, failures)))
 
 
@@ -61,24 +64,56 @@ def require(rows: DataFrame, checks: Sequence[Check]) -> Audit:
     return outcome
 
 
-def _count_each(frames: Sequence[DataFrame]) -> DataFrame:
-    """Count DataFrames into ``n0``, ``n1`` and so on, in one query whose scans run side by side."""
-    tagged = union_all(rows.selectExpr(f"{tag} AS tag") for tag, rows in enumerate(frames))
-    return tagged.selectExpr(*(f"count_if(tag = {tag}) AS n{tag}" for tag in range(len(frames))))
+def record_audit(namespace: Namespace, model: str, outcome: Audit) -> None:
+    """Keep the audit of a model that was published whatever its checks said."""
+    log = namespace.log(f"audits_{model}")
+    failures = [[check.name, check.column, count] for check, count in outcome.failures.items()]
+    log.add({"number": log.last_number() + 1, "rows": outcome.row_count, "failures": failures})
+
+
+def last_audit(namespace: Namespace, model: str) -> Audit | None:
+    """Return what the checks found when a job last stored this model alone."""
+    record = namespace.log(f"audits_{model}").latest()
+    if record is None:
+        return None
+    return Audit(record["rows"], {Check(*check): count for *check, count in record["failures"]})
+
+
+def _counts(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Return one row of ``row_count`` and the checks' ``failures``. One column may be unique."""
+    keys = {check.column for check in checks if check.name == "unique"}
+    if len(keys) > 1:
+        raise ValueError(f"A model has one unique column, not {sorted(keys)}")
+    nulls = [
+        f"sum(if({check.column} IS NULL, {COPIES}, 0)) AS nulls_{place}"
+        for place, check in enumerate(checks)
+    ]
+    groups = with_copies(rows).groupBy(*keys).agg(*map(F.expr, [f"sum({COPIES}) AS n", *nulls]))
+    failures = (
+        f"count_if(n > 1 AND {check.column} IS NOT NULL)"
+        if check.name == "unique"
+        else f"coalesce(sum(nulls_{place}), 0)"
+        for place, check in enumerate(checks)
+    )
+    return groups.selectExpr(
+        "coalesce(sum(n), 0) AS row_count", f"array({', '.join(failures)}) AS failures"
+    )
 
 
 def check_models(star: StarSchema) -> DataFrame:
-    """Return one row for every declared check; a failure skips nothing."""
+    """Return one row for every declared check, from one aggregate per model."""
+
+    def results(model: str, checks: Sequence[Check]) -> DataFrame:
+        rows = ", ".join(
+            f"'{model}', '{check.column}', '{check.name}', failures[{place}]"
+            for place, check in enumerate(checks)
+        )
+        stacked = f"stack({len(checks)}, {rows}) AS (model, column_name, check_name, failures)"
+        return _counts(star.weighted_keys(model), checks).selectExpr(stacked)
+
     star.sources.open(EXTRACT)
-    relations = {model: star[model] for model in MODEL_CHECKS}
-    declared = [(model, check) for model, checks in MODEL_CHECKS.items() for check in checks]
-    counts = _count_each([violations(relations[model], check) for model, check in declared])
-    results = ", ".join(
-        f"'{model}', '{check.column}', '{check.name}', n{tag}"
-        for tag, (model, check) in enumerate(declared)
-    )
-    stacked = f"stack({len(declared)}, {results}) AS (model, column_name, check_name, failures)"
-    return counts.selectExpr(stacked).withColumn("passed", F.col("failures") == 0)
+    report = union_all(results(model, checks) for model, checks in MODEL_CHECKS.items())
+    return report.withColumn("passed", F.col("failures") == 0)
 
 
 def all_passed(report: DataFrame) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.frames import without_nulls
-from starmart.operators.joins import lookup
+from starmart.operators.joins import COPIES, lookup, with_copies
 
 
 def null_rows(rows: DataFrame, column: str) -> DataFrame:
@@ -44,4 +44,4 @@ def orphan_rows(child: DataFrame, foreign_key: str, parent: DataFrame, key: str)
 
 
 def _value_counts(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.groupBy(*columns).agg(F.count("*").alias("n_records"))
+    return with_copies(rows).groupBy(*columns).agg(F.sum(COPIES).alias("n_records"))

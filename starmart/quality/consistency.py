@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.frames import union_all, without_nulls
-from starmart.models.star_schema import EXTRACT_TIME, StarSchema
+from starmart.models.extracts import EXTRACT_TIME
+from starmart.models.star_schema import StarSchema
 from starmart.operators.changes import is_delete, latest_changes
 from starmart.operators.joins import lookup
 from starmart.sources.reader import SourceReader
@@ -74,12 +75,11 @@ def reconcile_customer_extract(spark: SparkSession, location: str) -> DataFrame:
 def repeated_files(records: DataFrame) -> DataFrame:
     """List the files that hold the same lines, in any order, as the earlier ``original_file``.
 
-    A file's fingerprint is a pair of sums over 64-bit hashes of its lines, so no file has to be
-    brought together in one place, however long it is.
+    Every delivery under a name is a file of its own. Its fingerprint is a pair of sums over 64-bit
+    hashes of its lines, so no file has to be brought together in one place, however long it is.
     """
     hashes = (F.xxhash64(F.lit(seed), "raw_line").cast("decimal(19,0)") for seed in (1, 2))
-    files = records.groupBy("file_name").agg(
-        F.min("received_at").alias("received_at"),
+    files = records.groupBy("file_name", "received_at").agg(
         F.count("*").alias("record_count"),
         F.array(*map(F.sum, hashes)).alias("fingerprint"),
     )

@@ -52,6 +52,16 @@ COMPOSITE_GRAINS = {
     "int_partsupp_enriched": ("part_key", "supplier_key"),
 }
 
+_COMPOSITE_SOURCE_KEYS = {
+    schemas.PARTSUPP: ["ps_partkey", "ps_suppkey"],
+    schemas.LINEITEM: ["l_orderkey", "l_linenumber"],
+}
+
+
+def source_key(source: schemas.Source) -> list[str]:
+    """Return the stored columns that are meant to identify a row of an extracted table."""
+    return _COMPOSITE_SOURCE_KEYS.get(source, source.stored_names[:1])
+
 
 @dataclass(frozen=True)
 class Link:

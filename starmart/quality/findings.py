@@ -43,7 +43,7 @@ def check_grain(spark: SparkSession, location: str, marts: Namespace | None = No
     """List the composite keys that break the grain of the line fact and the enriched offers."""
     star = StarSchema(spark, location, marts=marts)
     return union_all(
-        checks.repeated_combinations(star[model], grain)
+        checks.repeated_combinations(star.weighted_keys(model), grain)
         .toDF("key_1", "key_2", "n_records")
         .select(F.lit(model).alias("model"), "*")
         for model, grain in COMPOSITE_GRAINS.items()

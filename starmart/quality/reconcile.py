@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.amounts import PLACES_4, PLACES_6, total_or_zero
 from starmart.functions.frames import union_all
 from starmart.models.star_schema import StarSchema
-from starmart.operators.joins import KeyFilter, lookup
+from starmart.operators.joins import COPIES, KeyFilter, lookup, weighted, with_copies
 from starmart.operators.quantiles import exact_percentiles
 from starmart.storage.namespace import Namespace
 from starmart.storage.scratch import materialize
@@ -49,13 +49,18 @@ def reconcile_order_totals(
 
 def revenue_by_layer(star: StarSchema) -> DataFrame:
     """Total each revenue layer, with its change in net revenue from the layer before."""
+
+    def rows_of(model: str) -> DataFrame:
+        is_line_fact = model == "fct_order_line_items"
+        return star.weighted_lines() if is_line_fact else with_copies(star[model])
+
     totals = union_all(
-        star[model].agg(
+        rows_of(model).agg(
             F.lit(layer).alias("layer"),
             F.lit(model).alias("model"),
-            F.count("*").alias("row_count"),
-            total_or_zero("net_revenue").alias("net_revenue"),
-            total_or_zero("gross_revenue", PLACES_6).alias("gross_revenue"),
+            total_or_zero(COPIES, "bigint").alias("row_count"),
+            total_or_zero(weighted("net_revenue")).alias("net_revenue"),
+            total_or_zero(weighted("gross_revenue"), PLACES_6).alias("gross_revenue"),
         )
         for layer, model in enumerate(REVENUE_LAYERS, start=1)
     )

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from starmart.functions.amounts import PLACES_4, ratio, total, total_or_zero
 from starmart.functions.dates import order_quarter, order_year, quarter_number
 from starmart.functions.frames import without_nulls
-from starmart.models.star_schema import EXTRACT_TIME, StarSchema
+from starmart.models.extracts import EXTRACT_TIME
+from starmart.models.star_schema import StarSchema
 from starmart.operators.joins import attach, lookup, weighted
 from starmart.operators.ordered import first_rows
 from starmart.operators.quantiles import exact_percentiles
+from starmart.reports.daily import LAST_DAY
 from starmart.storage.namespace import Namespace
 from starmart.storage.scratch import materialize
 
@@ -20,9 +22,8 @@ def largest_customers(orders: DataFrame, customers: DataFrame, limit: int = 10)
     """Rank each nation's customers by yearly net revenue, ties to the smaller key."""
     known = without_nulls(orders, "customer_key", "order_date", "net_revenue")
     yearly = known.groupBy("customer_key", order_year()).agg(
-        F.count_distinct("order_key").alias("order_count"), total("net_revenue").alias(
-            "net_revenue"
-        )
+        F.count_distinct("order_key").alias("order_count"),
+        total("net_revenue").alias("net_revenue"),
     )
     placed = attach(yearly, customers, "customer_key", "nation_name")
     placed = placed.withColumn("net_revenue", weighted("net_revenue").cast(PLACES_4))
@@ -87,10 +88,13 @@ def rfm_scores(orders: DataFrame, as_of: date = EXTRACT_TIME.date()) -> DataFram
 
 
 def customer_rfm_scores(
-    spark: SparkSession, location: str, marts: Namespace | None = None
+    spark: SparkSession,
+    location: str,
+    marts: Namespace | None = None,
+    as_of: date = EXTRACT_TIME.date(),
 ) -> DataFrame:
     """Score every buying customer from 1 to 5 on recency, frequency and revenue."""
-    return rfm_scores(StarSchema(spark, location, marts=marts)["fct_orders"])
+    return rfm_scores(StarSchema(spark, location, marts=marts)["fct_orders"], as_of)
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
@@ -127,11 +131,12 @@ def customer_cohort_retention(
     return cohort_retention(StarSchema(spark, location, marts=marts)["fct_orders"])
 
 
-def revenue_movements(orders: DataFrame) -> DataFrame:
+def revenue_movements(orders: DataFrame, last_year: int = LAST_DAY.year) -> DataFrame:
     """Attribute each year's change in revenue to what happened to each customer.
 
     A customer is ``new`` in its first year with orders, ``lost`` in a year without orders after one
     with, and ``won_back`` after a gap. Otherwise it ``grew``, ``shrank`` or stayed ``steady``.
+    The report ends with ``last_year``, the last complete one; after it everybody would seem lost.
     """
     customer_years = without_nulls(orders, "customer_key", "order_date").groupBy(
         "customer_key", order_year()
@@ -161,20 +166,20 @@ def revenue_movements(orders: DataFrame) -> DataFrame:
 
     leaving = F.when(~F.col("stays"), event(year + 1, F.lit("lost"), revenue, zero))
     events = F.array_compact(F.array(event(year, movement, prior, revenue), leaving))
-    groups = neighbors.select(F.inline(events)).groupBy("order_year", "movement")
-    totals = groups.agg(
+    reported = neighbors.select(F.inline(events)).where(year <= last_year)
+    return reported.groupBy("order_year", "movement").agg(
         F.count("*").alias("customer_count"),
         total("prior_revenue").alias("prior_revenue"),
         total("net_revenue").alias("net_revenue"),
         total(F.col("net_revenue") - F.col("prior_revenue")).alias("revenue_change"),
     )
-    # Six rows per year at most. In the year after the data ends, everybody would seem lost.
-    beyond = F.max(year).over(Window.partitionBy())
-    return totals.withColumn("beyond", beyond).where(year < F.col("beyond")).drop("beyond")
 
 
 def customer_revenue_movements(
-    spark: SparkSession, location: str, marts: Namespace | None = None
+    spark: SparkSession,
+    location: str,
+    marts: Namespace | None = None,
+    last_year: int = LAST_DAY.year,
 ) -> DataFrame:
     """Explain yearly revenue growth by new, growing, shrinking, lost and won-back customers."""
-    return revenue_movements(StarSchema(spark, location, marts=marts)["fct_orders"])
+    return revenue_movements(StarSchema(spark, location, marts=marts)["fct_orders"], last_year)

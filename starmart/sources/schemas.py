@@ -172,6 +172,9 @@ OFFER_FILES = Source(
     in_extract=False,
 )
 
+# The order headers as the nightly loads left them, with whatever went wrong there.
+LOADED_ORDERS = Source("loaded_orders", ORDERS.fields, in_extract=False)
+
 CREW_PAYLOADS = Source(
     "crew_payloads",
     _same_name(fetch_id="bigint", fetched_at="timestamp", http_status="int", body="string"),
@@ -182,5 +185,5 @@ EXTRACT = (REGION, NATION, CUSTOMER, SUPPLIER, PART, PARTSUPP, ORDERS, LINEITEM)
 
 SOURCES = {
     source.name: source
-    for source in (*EXTRACT, LINE_FEED, CUSTOMER_FEED, OFFER_FILES, CREW_PAYLOADS)
+    for source in (*EXTRACT, LINE_FEED, CUSTOMER_FEED, OFFER_FILES, LOADED_ORDERS, CREW_PAYLOADS)
 }
