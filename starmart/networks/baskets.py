@@ -1,5 +1,7 @@
 """Parts that sell together. A basket is the set of distinct parts on one order."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ def _baskets(lines: DataFrame) -> Baskets:
     return Baskets(known.selectExpr("order_key AS basket", "part_key AS item"))
 
 
-def _counted_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
+def _counted_pairs(baskets: Baskets, min_orders: int, max_ratio: float = math.inf) -> DataFrame:
     """Return the frequent pairs with the number of baskets that hold both parts, and each."""
-    pairs = baskets.frequent_pairs(min_orders).toDF("part_a", "part_b", "pair_orders")
+    pairs = baskets.frequent_pairs(min_orders, max_ratio).toDF("part_a", "part_b", "pair_orders")
     per_part = baskets.item_counts()
     for side in ("a", "b"):
         pairs = lookup(pairs, per_part.toDF(f"part_{side}", f"orders_{side}"), f"part_{side}")
@@ -54,9 +56,10 @@ def assortments(lines: DataFrame, min_orders: int = 3, min_percent: int = 5) ->
     """
     baskets = _baskets(lines)
     either = F.col("orders_a") + F.col("orders_b") - F.col("pair_orders")
-    close = _counted_pairs(baskets, min_orders).where(
-        F.col("pair_orders") * 100 >= either * min_percent
-    )
+    # Two parts share at most the baskets of the rarer, and either is in those of the other.
+    max_ratio = math.ceil(100 / min_percent) if min_percent else math.inf
+    pairs = _counted_pairs(baskets, min_orders, max_ratio)
+    close = pairs.where(F.col("pair_orders") * 100 >= either * min_percent)
     links = materialize(close.select("part_a", "part_b"))
     ends = links.select(F.explode(F.array("part_a", "part_b")).alias("part_key"))
     degrees = ends.groupBy("part_key").agg(F.count("*").alias("link_count"))

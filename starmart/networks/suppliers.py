@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.frames import literal_frame, without_nulls
 from starmart.models.offers import OFFER_KEY, stocks
 from starmart.models.star_schema import StarSchema
-from starmart.operators.joins import lookup
+from starmart.operators.joins import COPIES, lookup, with_copies
 from starmart.operators.similarity import similar_sets
 from starmart.storage.namespace import Namespace
 from starmart.storage.scratch import materialize
@@ -40,9 +40,8 @@ def supplier_centrality(lines: DataFrame, steps: int = 10, damping: float = 0.85
     one step earlier, those on the suppliers' before that, and so on. Each step therefore computes
     one side only, which halves the work.
     """
-    edges = materialize(
-        without_nulls(lines, *_SIDES).groupBy(*_SIDES).agg(F.count("*").alias("weight"))
-    )
+    pairs = without_nulls(with_copies(lines), *_SIDES).groupBy(*_SIDES)
+    edges = materialize(pairs.agg(F.sum(COPIES).alias("weight")))
     ends = edges.unpivot("weight", list(_SIDES), "side", "key").groupBy("side", "key")
     nodes = materialize(ends.agg(F.sum("weight").alias("strength"), F.count("*").alias("degree")))
     start = 1 / max(nodes.count(), 1)
@@ -71,7 +70,8 @@ def supplier_influence_rank(
     spark: SparkSession, location: str, marts: Namespace | None = None
 ) -> DataFrame:
     """Score how central each supplier is in the network of who buys from whom."""
-    return supplier_centrality(StarSchema(spark, location, marts=marts)["fct_order_line_items"])
+    star = StarSchema(spark, location, marts=marts)
+    return supplier_centrality(star.weighted_lines("customer_key"))
 
 
 def greedy_cover(offers: DataFrame, limit: int = 10) -> DataFrame:

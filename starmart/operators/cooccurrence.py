@@ -7,6 +7,8 @@ and only pairs listed somewhere are looked up in the baskets held back. One huge
 no pairs at all, and yet counts for every pair that matters.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from starmart.storage.scratch import materialize
 
 _PAIR = ["item_a", "item_b"]
 
+# Up to this size, listing a basket's pairs is cheaper than looking up its items to spare some.
+_FEW_ITEMS = 16
+
 
 class Baskets:
     """Baskets made from non-null (``basket``, ``item``) rows, of which repeats count once.
@@ -43,15 +48,31 @@ class Baskets:
         in_small = self._small.select(F.explode("items").alias("item"))
         return _count(union_all([in_small, self._in_large.select("item")]), "item")
 
-    def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """Return ``item_a`` < ``item_b`` and their shared ``baskets``, if at least that many."""
-        listed = _pairs_within(self._small)
+    def frequent_pairs(self, min_baskets: int, max_ratio: float = math.inf) -> DataFrame:
+        """Return ``item_a`` < ``item_b`` and their shared ``baskets``, if at least that many.
+
+        A caller that has no use for pairs of which one item is in over ``max_ratio`` times as many
+        baskets as the other can say so. Those pairs may then be missing or counted too low.
+        """
+        tiny = _pairs_within(self._small.where(F.size("items") <= _FEW_ITEMS))
+        listed = union_all([tiny, self._promising_pairs(min_baskets, max_ratio)])
         if self._large_count:
             counts = self._count_with_large_baskets(listed, min_baskets - 1)
         else:
             counts = _count(listed, *_PAIR)
         return counts.where(F.col("baskets") >= min_baskets)
 
+    def _promising_pairs(self, min_baskets: int, max_ratio: float) -> DataFrame:
+        """Pair the items of medium baskets as far as their counts allow a frequent pair."""
+        medium = self._small.where(F.size("items") > _FEW_ITEMS)
+        members = medium.select("basket", F.explode("items").alias("item"))
+        counted = lookup(members, self.item_counts(), "item").where(F.col("baskets") >= min_baskets)
+        ranked = _gather(counted.selectExpr("basket", "struct(baskets, item) AS item"), "basket")
+        near = F.col("item_b.baskets") <= F.col("item_a.baskets") * max_ratio
+        items = ("item_a.item", "item_b.item")
+        pairs = _pairs_within(ranked).where(near)
+        return pairs.select(F.least(*items), F.greatest(*items)).toDF(*_PAIR)
+
     def _count_with_large_baskets(self, small_pairs: DataFrame, held_back: int) -> DataFrame:
         members = self._in_large
         largest = first_rows(members, ["item"], [F.desc("size"), "basket"], held_back, "rank")
@@ -79,13 +100,13 @@ def _count(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _gather(members: DataFrame, *keys: str) -> DataFrame:
-    """Collect the items of groups that are known to be no larger than a chunk."""
-    return members.groupBy(*keys).agg(F.collect_set("item").alias("items"))
+    """Collect and sort the items of groups that are known to be no larger than a chunk."""
+    return members.groupBy(*keys).agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
 def _pairs_within(chunks: DataFrame) -> DataFrame:
-    firsts = chunks.select("items", F.explode("items").alias("item_a"))
-    return firsts.select("item_a", F.explode("items").alias("item_b")).where("item_a < item_b")
+    firsts = chunks.selectExpr("items", "posexplode(items) AS (place, item_a)")
+    return firsts.selectExpr("item_a", "explode(slice(items, place + 2, size(items))) AS item_b")
 
 
 def _pairs_by_chunk(members: DataFrame, chunk_size: int) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from starmart.functions.amounts import PLACES_4, or_zero
 from starmart.functions.frames import literal_frame, union_all, without_nulls
 from starmart.models.star_schema import StarSchema
-from starmart.operators.joins import attach, weighted
+from starmart.operators.joins import COPIES, attach, weighted, with_copies
 from starmart.storage.namespace import Namespace
 
-# The reporting period, both days included.
+# The default reporting period, both days included.
 FIRST_DAY = date(2019, 1, 1)
 LAST_DAY = date(2024, 12, 31)
 
@@ -45,9 +45,10 @@ def _levels(
 def daily_backlog(lines: DataFrame, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """Count, for every day, the rows of the line fact that were ordered but not yet shipped."""
     beyond = F.lit(last + timedelta(days=1))
-    spans = lines.withColumn("closed", F.coalesce("ship_date", beyond)).where("order_date < closed")
+    closing = with_copies(lines).withColumn("closed", F.coalesce("ship_date", beyond))
+    spans = closing.where("order_date < closed")
     line_spans = spans.groupBy("order_date", "closed").agg(
-        F.count("*").alias("lines"), F.sum("net_revenue").alias("revenue")
+        F.sum(COPIES).alias("lines"), F.sum(weighted("net_revenue")).alias("revenue")
     )
     # Every line of an order is paired with every header, so its open spans join up to one.
     order_spans = spans.groupBy("order_key").agg(
@@ -69,10 +70,15 @@ def daily_backlog(lines: DataFrame, first: date = FIRST_DAY, last: date = LAST_D
 
 
 def open_order_backlog(
-    spark: SparkSession, location: str, marts: Namespace | None = None
+    spark: SparkSession,
+    location: str,
+    marts: Namespace | None = None,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
 ) -> DataFrame:
     """Report the lines, orders and revenue awaiting shipment at the end of each day."""
-    return daily_backlog(StarSchema(spark, location, marts=marts)["fct_order_line_items"])
+    lines = StarSchema(spark, location, marts=marts).weighted_lines("order_date")
+    return daily_backlog(lines, first_day, last_day)
 
 
 def trailing_activity(
@@ -111,8 +117,14 @@ def trailing_activity(
 
 
 def rolling_active_customers(
-    spark: SparkSession, location: str, marts: Namespace | None = None
+    spark: SparkSession,
+    location: str,
+    marts: Namespace | None = None,
+    window_days: int = 90,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
 ) -> DataFrame:
     """Report, per region and day, the customers who ordered in the last 90 days."""
     star = StarSchema(spark, location, marts=marts)
-    return trailing_activity(star["fct_orders"], star["dim_customers"])
+    orders, customers = star["fct_orders"], star["dim_customers"]
+    return trailing_activity(orders, customers, window_days, first_day, last_day)

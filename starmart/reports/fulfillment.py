@@ -6,43 +6,52 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import or_zero
+from starmart.functions.amounts import or_zero, ratio
 from starmart.functions.dates import order_quarter
 from starmart.functions.frames import without_nulls
 from starmart.models.star_schema import StarSchema
-from starmart.operators.joins import lookup
+from starmart.operators.joins import COPIES, lookup, weighted, with_copies
 from starmart.reports.daily import LAST_DAY
 from starmart.storage.namespace import Namespace
 
 
-def fulfillment_rates(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Rate whole orders per priority and quarter; a single late line makes an order late.
+def fulfillment_rates(
+    orders: DataFrame, lines: DataFrame, report_date: date = LAST_DAY
+) -> DataFrame:
+    """Rate whole orders per priority and quarter; one late or missing line spoils an order.
 
-    An order is complete once all its lines are received. Among complete orders, one is on time if
-    no line came after a promised date, and perfect if moreover none was returned.
+    An order is complete if all its lines were received by the report date. It is due if it is
+    complete or one of its lines was promised by then and failed to come in time. The rates are
+    shares of the due orders: on time if complete with no line late, and perfect if moreover none
+    was returned. Orders without lines are left out.
     """
+    received = F.when(F.col("receipt_date") <= report_date, F.col("receipt_date"))
+    promised = F.col("commit_date")
+    overdue = F.coalesce(received > promised, promised <= report_date)
     per_order = lines.groupBy("order_key").agg(
-        F.expr("if(count(receipt_date) = count(*), max(receipt_date), NULL)").alias("completed_on"),
-        (F.count_if(F.col("receipt_date") > F.col("commit_date")) == 0).alias("on_time"),
-        (F.count_if(F.col("return_flag") == "R") == 0).alias("kept"),
+        F.when(F.count(received) == F.count("*"), F.max(received)).alias("completed_on"),
+        (F.count_if(overdue) > 0).alias("late"),
+        (F.count_if(F.col("return_flag") == "R") > 0).alias("returned"),
     )
     complete = F.col("completed_on").isNotNull()
-    groups = lookup(orders, per_order, "order_key", "inner").groupBy(
-        "order_priority", order_quarter()
-    )
-    return groups.agg(
+    due, on_time = F.count_if(complete | F.col("late")), complete & ~F.col("late")
+    rated = lookup(orders, per_order, "order_key", "inner")
+    return rated.groupBy("order_priority", order_quarter()).agg(
         F.count("*").alias("order_count"),
+        due.alias("due_orders"),
         F.count("completed_on").alias("complete_orders"),
-        F.avg(F.when(complete, F.col("on_time")).cast("int")).alias("on_time_rate"),
-        F.avg(F.when(complete, F.expr("on_time AND kept")).cast("int")).alias("perfect_rate"),
+        ratio(F.count_if(on_time), due).alias("on_time_rate"),
+        ratio(F.count_if(on_time & ~F.col("returned")), due).alias("perfect_rate"),
         F.avg(F.datediff("completed_on", "order_date")).alias("avg_days_to_complete"),
     )
 
 
-def order_fulfillment_by_quarter(spark: SparkSession, location: str) -> DataFrame:
-    """Report the share of orders that arrive on time, in full and without a return."""
+def order_fulfillment_by_quarter(
+    spark: SparkSession, location: str, report_date: date = LAST_DAY
+) -> DataFrame:
+    """Report the share of due orders that arrived on time, in full and without a return."""
     star = StarSchema(spark, location)
-    return fulfillment_rates(star["stg_tpch_orders"], star["stg_tpch_lineitems"])
+    return fulfillment_rates(star["stg_tpch_orders"], star["stg_tpch_lineitems"], report_date)
 
 
 def reorder_points(
@@ -59,13 +68,13 @@ def reorder_points(
     independent. A part without a shipment in the period has no lead time and no reorder point.
     """
     period = F.col("order_date").between(report_date - timedelta(days=days - 1), report_date)
-    recent = without_nulls(lines, "part_key").where(period & (F.col("quantity") > 0))
+    recent = without_nulls(with_copies(lines), "part_key").where(period & (F.col("quantity") > 0))
     waited = F.expr("if(ship_date >= order_date, double(datediff(ship_date, order_date)), NULL)")
     per_day = recent.groupBy("part_key", "order_date").agg(
-        F.sum("quantity").cast("double").alias("units"),
-        F.count(waited).alias("shipments"),
-        F.sum(waited).alias("waited"),
-        F.sum(waited * waited).alias("waited_squared"),
+        F.sum(weighted("quantity")).cast("double").alias("units"),
+        F.sum(F.when(waited.isNotNull(), F.col(COPIES))).alias("shipments"),
+        F.sum(waited * F.col(COPIES)).alias("waited"),
+        F.sum(waited * waited * F.col(COPIES)).alias("waited_squared"),
     )
     moments = per_day.groupBy("part_key").agg(
         (F.sum("units") / days).alias("daily_demand"),
@@ -92,8 +101,14 @@ def reorder_points(
 
 
 def part_reorder_points(
-    spark: SparkSession, location: str, marts: Namespace | None = None
+    spark: SparkSession,
+    location: str,
+    marts: Namespace | None = None,
+    report_date: date = LAST_DAY,
+    days: int = 366,
+    service_level: float = 0.95,
 ) -> DataFrame:
     """Tell which parts have too little stock to outlast their lead time 19 times out of 20."""
     star = StarSchema(spark, location, marts=marts)
-    return reorder_points(star["fct_order_line_items"], star["stg_tpch_partsupps"])
+    lines, offers = star.weighted_lines("order_date"), star["stg_tpch_partsupps"]
+    return reorder_points(lines, offers, report_date, days, service_level)

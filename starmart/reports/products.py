@@ -7,7 +7,7 @@ from starmart.functions.amounts import PLACES_2, PLACES_4, ratio, total, total_o
 from starmart.functions.dates import order_year
 from starmart.functions.frames import union_all, without_nulls
 from starmart.models.star_schema import StarSchema
-from starmart.operators.joins import attach, weighted
+from starmart.operators.joins import COPIES, attach, weighted, with_copies
 from starmart.operators.ordered import OrderedGroups
 from starmart.storage.namespace import Namespace
 from starmart.storage.scratch import materialize
@@ -15,14 +15,14 @@ from starmart.storage.scratch import materialize
 
 def brand_deductions(lines: DataFrame, parts: DataFrame) -> DataFrame:
     """Total list revenue, discounts and returns per brand and year."""
-    returned = F.when(F.col("return_flag") == "R", F.col("net_revenue"))
+    returned = F.when(F.col("return_flag") == "R", weighted("net_revenue"))
     per_part = (
-        without_nulls(lines, "net_revenue")
+        without_nulls(with_copies(lines), "net_revenue")
         .groupBy("part_key", order_year())
         .agg(
-            F.count("*").alias("lines"),
-            F.sum("extended_price").alias("listed"),
-            F.sum("net_revenue").alias("net"),
+            F.sum(COPIES).alias("lines"),
+            F.sum(weighted("extended_price")).alias("listed"),
+            F.sum(weighted("net_revenue")).alias("net"),
             F.sum(returned).alias("returned"),
         )
     )
@@ -48,7 +48,7 @@ def discounts_and_returns_by_brand(
 ) -> DataFrame:
     """Show how much of each brand's list revenue is given away, and how much comes back."""
     star = StarSchema(spark, location, marts=marts)
-    return brand_deductions(star["fct_order_line_items"], star["dim_parts"])
+    return brand_deductions(star.weighted_lines("order_date"), star["dim_parts"])
 
 
 def revenue_bridge(lines: DataFrame) -> DataFrame:
@@ -58,11 +58,8 @@ def revenue_bridge(lines: DataFrame) -> DataFrame:
     the rest, so both always add up to the change exactly.
     """
     sold = without_nulls(lines, "part_key", "order_date", "net_revenue").where("quantity > 0")
-    yearly = materialize(
-        sold.groupBy("part_key", order_year()).agg(
-            F.sum("quantity").alias("quantity"), F.sum("net_revenue").alias("net_revenue")
-        )
-    )
+    sums = (F.sum(weighted(name)).alias(name) for name in ("quantity", "net_revenue"))
+    yearly = materialize(with_copies(sold).groupBy("part_key", order_year()).agg(*sums))
     first_year, last_year = yearly.agg(F.min("order_year"), F.max("order_year")).first()
     carried = yearly.selectExpr(
         "part_key",
@@ -99,7 +96,7 @@ def price_volume_bridge(
     spark: SparkSession, location: str, marts: Namespace | None = None
 ) -> DataFrame:
     """Explain each part's revenue change from one year to the next by volume and by price."""
-    return revenue_bridge(StarSchema(spark, location, marts=marts)["fct_order_line_items"])
+    return revenue_bridge(StarSchema(spark, location, marts=marts).weighted_lines("order_date"))
 
 
 def abc_classes(

@@ -13,6 +13,7 @@ from starmart.operators.joins import COPIES, attach, weighted
 from starmart.operators.quantiles import exact_percentiles
 from starmart.reports.levels import LEVEL_COLUMNS, finest_cell, subtotals_of
 from starmart.storage.namespace import Namespace
+from starmart.storage.scratch import materialize
 
 
 def segment_quarters(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -40,8 +41,13 @@ def sales_by_segment_quarter(
 def exact_subtotals(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Subtotal the order fact at all nine levels, with exact distinct orders and customers."""
     placed = attach(orders, customers, "customer_key", "nation_name", "region_name")
-    cells = placed.select("*", order_quarter()).withColumn("cell", finest_cell())
-    revenue = cells.groupBy("cell").agg(total(weighted("net_revenue")).alias("net_revenue"))
+    narrow = placed.select(
+        *("order_key", "customer_key", "region_name", "nation_name", order_quarter()),
+        weighted("net_revenue").alias("net_revenue"),
+    )
+    # Stored, since three aggregates read it and each would otherwise derive the order fact anew.
+    cells = materialize(narrow).withColumn("cell", finest_cell())
+    revenue = cells.groupBy("cell").agg(total("net_revenue").alias("net_revenue"))
     contributions = union_all(
         [
             revenue.select(F.array("cell").alias("cells"), "net_revenue"),
@@ -138,4 +144,5 @@ def trade_flows_between_nations(
 ) -> DataFrame:
     """Report yearly revenue between nations, with each supplier nation's share of a market."""
     star = StarSchema(spark, location, marts=marts)
-    return trade_flows(star["fct_order_line_items"], star["dim_suppliers"], star["dim_customers"])
+    lines = star.weighted_lines("customer_key", "order_date")
+    return trade_flows(lines, star["dim_suppliers"], star["dim_customers"])

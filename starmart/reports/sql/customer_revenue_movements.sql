@@ -13,5 +13,5 @@ SELECT order_year,
        count(*) AS customer_count, coalesce(sum(earlier), 0) AS prior_revenue,
        coalesce(sum(now), 0) AS net_revenue, net_revenue - prior_revenue AS revenue_change
 FROM paired
-WHERE order_year <= (SELECT max(order_year) FROM yearly)
+WHERE order_year <= 2024
 GROUP BY order_year, movement

@@ -11,6 +11,7 @@ from starmart.models.offers import OFFER_KEY, deliverable_offers, stocks
 from starmart.models.star_schema import StarSchema
 from starmart.operators.joins import attach, lookup, weighted
 from starmart.operators.ordered import OrderedGroups
+from starmart.reports.daily import LAST_DAY
 from starmart.storage.namespace import Namespace
 
 
@@ -56,7 +57,7 @@ def supply_concentration(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stock_cover(
-    offers: DataFrame, lines: DataFrame, report_date: date = date(2024, 12, 31), days: int = 366
+    offers: DataFrame, lines: DataFrame, report_date: date = LAST_DAY, days: int = 366
 ) -> DataFrame:
     """Set each part's stock against its open lines and the shipments of the last ``days`` days."""
     quantity = F.when(F.col("quantity") > 0, F.col("quantity"))
@@ -83,10 +84,12 @@ def stock_cover(
     )
 
 
-def stock_cover_by_part(spark: SparkSession, location: str) -> DataFrame:
+def stock_cover_by_part(
+    spark: SparkSession, location: str, report_date: date = LAST_DAY, days: int = 366
+) -> DataFrame:
     """Find shortages and idle stock, and how many days the free stock of each part would last."""
     star = StarSchema(spark, location)
-    return stock_cover(star["stg_tpch_partsupps"], star["stg_tpch_lineitems"])
+    return stock_cover(star["stg_tpch_partsupps"], star["stg_tpch_lineitems"], report_date, days)
 
 
 def stock_allocation(offers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -144,6 +147,5 @@ def local_supply_coverage(
 ) -> DataFrame:
     """Report how much of each nation's demand is for parts that its own suppliers have in stock."""
     star = StarSchema(spark, location, marts=marts)
-    return local_coverage(
-        star["fct_order_line_items"], star["dim_customers"], star["int_partsupp_enriched"]
-    )
+    lines = star.weighted_lines("customer_key")
+    return local_coverage(lines, star["dim_customers"], star["int_partsupp_enriched"])

@@ -9,7 +9,7 @@ from starmart.functions.frames import without_nulls
 from starmart.models.offers import OFFER_KEY, deliverable_offers, lowest_costs
 from starmart.models.revenue import STANDARD_RULE
 from starmart.models.star_schema import StarSchema
-from starmart.operators.joins import attach, lookup, weighted
+from starmart.operators.joins import COPIES, attach, lookup, weighted, with_copies
 from starmart.operators.ordered import first_rows
 from starmart.sources.schemas import AMOUNT
 from starmart.storage.namespace import Namespace
@@ -53,18 +53,19 @@ def best_offer_by_region(spark: SparkSession, location: str) -> DataFrame:
 
 def scorecards(suppliers: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Add to each row of the supplier dimension the measures of its staged lines."""
-    on_time = F.col("receipt_date") <= F.col("commit_date")
-    measures = (
-        lines.join(orders, "order_key", "left")
-        .groupBy("supplier_key")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("customer_key").alias("customer_count"),
-            total(STANDARD_RULE.net()).alias("net_revenue"),
-            F.avg(on_time.cast("int")).alias("on_time_rate"),
-            F.avg(F.datediff("ship_date", "order_date")).alias("avg_lead_days"),
-            F.avg(F.col("return_flag").eqNullSafe("R").cast("int")).alias("return_rate"),
-        )
+
+    def mean(value: Column) -> Column:
+        counted = F.when(value.isNotNull(), F.col(COPIES))
+        return ratio(F.sum(value.cast("bigint") * counted), F.sum(counted))
+
+    placed = attach(lines, orders, "order_key", "customer_key", "order_date")
+    measures = placed.groupBy("supplier_key").agg(
+        F.sum(COPIES).alias("line_count"),
+        F.count_distinct("customer_key").alias("customer_count"),
+        total(weighted(STANDARD_RULE.net_sql)).alias("net_revenue"),
+        mean(F.col("receipt_date") <= F.col("commit_date")).alias("on_time_rate"),
+        mean(F.datediff("ship_date", "order_date")).alias("avg_lead_days"),
+        mean(F.col("return_flag").eqNullSafe("R")).alias("return_rate"),
     )
     named = suppliers.select("supplier_key", "supplier_name", "nation_name")
     return lookup(named, measures, "supplier_key").fillna({"line_count": 0, "customer_count": 0})
@@ -80,18 +81,16 @@ def supplier_scorecard(
 
 def nation_margins(lines: DataFrame, offers: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Cost each line at its supplier's lowest offer, and total per supplier nation and quarter."""
-    costed = lookup(
-        without_nulls(lines, "net_revenue", "quantity"), lowest_costs(offers), OFFER_KEY
-    )
+    priced = without_nulls(with_copies(lines), "net_revenue", "quantity")
+    costed = lookup(priced, lowest_costs(offers), OFFER_KEY)
     has_cost = F.col("unit_cost").isNotNull()
     terms = {
         "costed_revenue": F.when(has_cost, F.col("net_revenue")),
         "uncosted_revenue": F.when(~has_cost, F.col("net_revenue")),
         "total_cost": F.col("quantity") * F.col("unit_cost"),
     }
-    per_supplier = costed.groupBy("supplier_key", order_quarter()).agg(
-        *(F.sum(term).alias(name) for name, term in terms.items())
-    )
+    quarters = costed.withColumns(terms).groupBy("supplier_key", order_quarter())
+    per_supplier = quarters.agg(*(F.sum(weighted(name)).alias(name) for name in terms))
     totals = (
         attach(per_supplier, suppliers, "supplier_key", "nation_name")
         .groupBy("nation_name", "order_quarter")
@@ -107,7 +106,7 @@ def margin_by_supplier_nation(
     """Report the margin per supplier nation and quarter, and the revenue without a known cost."""
     star = StarSchema(spark, location, marts=marts)
     return nation_margins(
-        star["fct_order_line_items"], star["stg_tpch_partsupps"], star["dim_suppliers"]
+        star.weighted_lines("order_date"), star["stg_tpch_partsupps"], star["dim_suppliers"]
     )
 
 

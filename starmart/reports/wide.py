@@ -46,9 +46,6 @@ def wide_order_lines(
 ) -> DataFrame:
     """Store the order lines with their customer, part and supplier attributes as one table."""
     star = StarSchema(spark, location, marts=marts)
-    wide = flatten_star(
-        star["fct_order_line_items"], star["dim_customers"], star["dim_parts"], star[
-            "dim_suppliers"
-        ]
-    )
+    models = ("fct_order_line_items", "dim_customers", "dim_parts", "dim_suppliers")
+    wide = flatten_star(*(star[name] for name in models))
     return (namespace or Namespace.scratch(spark)).table("wide_order_lines").replace(wide)

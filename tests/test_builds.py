@@ -15,7 +15,7 @@ from starmart.plans.full import release, run_marts
 from starmart.plans.refresh import refresh
 from starmart.plans.resume import attempt_build, build_progress
 from starmart.quality.findings import orphans_by_link
-from starmart.reports.sales import sales_rollup
+from starmart.reports.sales import sales_by_segment_quarter, sales_rollup
 from tests.comparison import as_tuples, ask, assert_meets_specification, assert_same_rows
 from tests.sources import SHOP, write_sources
 
@@ -47,7 +47,7 @@ def test_a_passed_build_is_released_and_serves_reports(spark, shop_location, pro
     assert published(spark, production) == set(MODELS)
     assert released_versions(production) == dict.fromkeys(TABLES, 1)
     assert_meets_specification(sales_rollup, spark, shop_location, marts=production)
-    read = sales_rollup(spark, shop_location, production).inputFiles()
+    read = sales_by_segment_quarter(spark, shop_location, production).inputFiles()
     assert read and all("/production/" in path for path in read)
     assert_meets_specification(run_marts, spark, shop_location, namespace=production)
 

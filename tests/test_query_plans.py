@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from starmart import StarSchema
 from starmart.operators.changes import latest_changes
 from starmart.operators.joins import lookup
+from starmart.operators.merge import rows_with_keys
+from starmart.plans.build import Build
+from starmart.quality.audit import quality_report
 from starmart.reports import customers, daily, sales, stock, suppliers
 from starmart.sources.schemas import LINE_FEED
 
@@ -87,3 +90,28 @@ def test_reports_force_no_broadcast_and_use_no_product_or_python(session, sample
     assert not re.search(
         "Broadcast|Cartesian|Python|InPandas", plan_of(job(session, sample_location))
     )
+
+
+def test_the_checks_scan_the_lines_at_most_once_for_each_model_of_lines(session, sample_location):
+    plan = plan_of(quality_report(session, sample_location))
+    assert len(re.findall("FileScan.*src_lineitem", plan)) == 4
+    assert "o_custkey" not in plan
+
+
+def test_the_rollup_derives_the_order_fact_once(session, sample_location):
+    assert "src_lineitem" not in plan_of(sales.sales_rollup(session, sample_location))
+
+
+def test_a_merge_pushes_its_key_range_to_the_stored_fact(session, shop_location):
+    stored = Build(StarSchema(session, shop_location)).publish("fct_order_line_items")
+    found = rows_with_keys(stored, session.range(14, 16).toDF("order_key"))
+    assert "GreaterThanOrEqual(order_key,14), LessThanOrEqual(order_key,15)" in plan_of(found)
+
+
+def test_equal_headers_become_a_weight_instead_of_more_lines(session, shop_location):
+    star = StarSchema(session, shop_location)
+    repeated = star["stg_tpch_orders"].withColumn("copy", F.expr("explode(sequence(1, 1500))"))
+    star = star.with_stored({"stg_tpch_orders": repeated.drop("copy")})
+    for lines in (star.weighted_lines("order_date"), star.weighted_keys("fct_order_line_items")):
+        assert lines.count() == star["stg_tpch_lineitems"].count()
+        assert lines.agg(F.sum("copies")).first()[0] == star["fct_order_line_items"].count()
