@@ -1,5 +1,7 @@
 """Days on which sales are far from normal, which suggests a broken load or a business event."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from starmart.learning.trend import linear_trend
 from starmart.models.star_schema import StarSchema
 from starmart.operators.calendar import fill_calendar
 from starmart.operators.joins import COPIES, attach, weighted
+from starmart.reports.daily import LAST_DAY
+from starmart.sources.schemas import LOADED_ORDERS
 from starmart.storage.namespace import Namespace
 from starmart.storage.scratch import materialize
 
@@ -18,26 +22,36 @@ _MEASURES = {"order_count": "bigint", "net_revenue": PLACES_4, "squared_values":
 # The median absolute deviation of a normal distribution, in standard deviations.
 _NORMAL_MAD = 0.6745
 
+# Dates are stray if so many days without any order cut them off, and they hold under this share.
+_ISOLATION_DAYS = 366
+_STRAY_SHARE = 0.01
+
 
-def sales_anomalies(orders: DataFrame, customers: DataFrame, threshold: float = 4.0) -> DataFrame:
+def sales_anomalies(
+    orders: DataFrame, customers: DataFrame, threshold: float = 4.0, through: date | None = None
+) -> DataFrame:
     """Compare each day's orders and revenue with what is normal, per nation and overall.
 
-    Normal orders are a series' own linear trend times factors for month and weekday, which all
-    nations share. Normal revenue is that times the series' trend in order value. The model is
+    Normal orders are a series' own growth curve times factors for year, month and weekday, which
+    all nations share. Normal revenue is that times the series' trend in order value. The model is
     fitted twice, the second time without the days that the first fit flagged.
 
-    There is a row for every day, also without orders, and ``scope`` is ``nation`` or ``all``.
-    The scores are in standard deviations. Beyond ``threshold``, ``finding`` is ``missing_orders``
-    or ``missing_revenue``, which point to a failed load, or ``order_spike`` or ``revenue_spike``,
-    which point to a doubled load, a price typo or a real event.
-    Days that lie years away from all the rest are not modeled, and each is a ``stray_date``.
+    There is a row for every day, also without orders, up to the last order or to ``through``, the
+    last day that should have been loaded. ``scope`` is ``nation`` or ``all``. The scores are in
+    standard deviations. Beyond ``threshold``, ``finding`` is ``missing_orders`` or
+    ``missing_revenue``, which point to a failed load, or ``order_spike`` or ``revenue_spike``,
+    which point to a doubled load, a price typo or a real event. Consecutive empty days are also
+    judged together. A few orders that lie over a year away from all others are each a
+    ``stray_date``.
     """
     sales = materialize(_daily_sales(orders, customers))
-    first, last = _trading_period(sales)
+    first, last_order = _trading_period(sales)
+    last = F.greatest(last_order, F.lit(through))
     in_period = F.col("order_date").between(first, last)
     gapless = fill_calendar(sales.where(in_period), _SERIES, "order_date", "1 DAY", first, last)
     days = gapless.withColumns({name: or_zero(name, kind) for name, kind in _MEASURES.items()})
-    first_fit = materialize(_assess(days.withColumn("is_anomaly", F.lit(False)), threshold))
+    suspect = F.col("order_date") > last_order
+    first_fit = materialize(_assess(days.withColumn("is_anomaly", suspect), threshold))
     second_fit = _assess(first_fit.select(*days.columns, "is_anomaly"), threshold)
     strays = sales.where(~in_period).selectExpr(
         "*", "true AS is_anomaly", "'stray_date' AS finding"
@@ -74,12 +88,16 @@ def _daily_sales(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def _trading_period(sales: DataFrame) -> tuple[Column, Column]:
     """Find the first and last day of business, which one mistyped year must not stretch."""
-    day = F.unix_date("order_date")
-    outer_deciles = F.percentile(day, [0.1, 0.9], F.col("order_count"))
-    early, late = sales.agg(outer_deciles).first()[0] or (0, 0)
-    margin = late - early + 366
-    plausible = sales.where(day.between(early - margin, late + margin))
-    first, last = plausible.agg(F.min("order_date"), F.max("order_date")).first()
+    # One row per calendar day.
+    orders = dict(sales.where("scope = 'all'").select("order_date", "order_count").collect())
+    stretches: list[list[date]] = []
+    for day in sorted(orders):
+        if not stretches or (day - stretches[-1][-1]).days > _ISOLATION_DAYS:
+            stretches.append([])
+        stretches[-1].append(day)
+    sizes = [sum(map(orders.get, days)) for days in stretches]
+    real = [days for days, size in zip(stretches, sizes) if size >= _STRAY_SHARE * max(sizes)]
+    first, last = (real[0][0], real[-1][-1]) if real else (None, None)
     return F.lit(first).cast("date"), F.lit(last).cast("date")
 
 
@@ -94,8 +112,10 @@ def _assess(days: DataFrame, threshold: float) -> DataFrame:
         fitted = F.sum(F.when(trusted, F.col(expected))).over(group)
         return F.col(expected) * F.coalesce(ratio(F.sum(actual).over(group), fitted), F.lit(1.0))
 
-    days = days.withColumn("expected_orders", linear_trend(orders, time, series))
-    for season in (F.month("order_date"), F.dayofweek("order_date")):
+    growth = F.exp(linear_trend(F.log1p(orders), time, series))
+    days = days.withColumn("expected_orders", growth)
+    days = days.withColumn("expected_orders", scaled_to(orders, "expected_orders", series))
+    for season in (F.year("order_date"), F.month("order_date"), F.dayofweek("order_date")):
         group = Window.partitionBy("scope", season)
         days = days.withColumn("expected_orders", scaled_to(orders, "expected_orders", group))
     order_value = linear_trend(ratio(revenue, orders), time, series)
@@ -113,14 +133,19 @@ def _assess(days: DataFrame, threshold: float) -> DataFrame:
         name: F.col(name) / F.greatest(F.median(F.abs(name)).over(series) / _NORMAL_MAD, F.lit(1.0))
         for name in surprises
     }
+    # Empty days in a row have the same number of earlier orders.
+    days = days.withColumn("so_far", F.sum("order_count").over(series.orderBy("order_date")))
+    is_empty = F.col("order_count") == 0
+    missed = F.sum(F.when(is_empty, F.col("expected_orders")))
+    outage = is_empty & (missed.over(Window.partitionBy(*_SERIES, "so_far")) > threshold**2)
     finding = (
-        F.when(F.col("order_score") < -threshold, "missing_orders")
+        F.when(outage | (F.col("order_score") < -threshold), "missing_orders")
         .when(F.col("order_score") > threshold, "order_spike")
         .when(F.col("revenue_score") < -threshold, "missing_revenue")
         .when(F.col("revenue_score") > threshold, "revenue_spike")
     )
     scored = days.withColumns(surprises).withColumns(scores)
-    return scored.withColumns({"finding": finding, "is_anomaly": finding.isNotNull()})
+    return scored.withColumn("finding", finding).withColumn("is_anomaly", F.isnotnull("finding"))
 
 
 def _surprise(count: Column, expected: Column) -> Column:
@@ -130,8 +155,22 @@ def _surprise(count: Column, expected: Column) -> Column:
 
 
 def detect_revenue_anomalies(
-    spark: SparkSession, location: str, marts: Namespace | None = None
+    spark: SparkSession,
+    location: str,
+    marts: Namespace | None = None,
+    threshold: float = 4.0,
+    through: date = LAST_DAY,
 ) -> DataFrame:
     """Learn each nation's normal daily orders and revenue, and flag the days far from it."""
     star = StarSchema(spark, location, marts=marts)
-    return sales_anomalies(star["fct_orders"], star["dim_customers"])
+    return sales_anomalies(star["fct_orders"], star["dim_customers"], threshold, through)
+
+
+def detect_load_faults(
+    spark: SparkSession, location: str, threshold: float = 4.0, through: date = LAST_DAY
+) -> DataFrame:
+    """List the days that the nightly loads of order headers lost, repeated, misdated or mangled."""
+    star = StarSchema(spark, location)
+    loaded = star.with_stored({"stg_tpch_orders": star.sources.staged(LOADED_ORDERS)})
+    days = sales_anomalies(loaded["fct_orders"], loaded["dim_customers"], threshold, through)
+    return days.where("is_anomaly").drop("is_anomaly")

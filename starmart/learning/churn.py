@@ -60,7 +60,7 @@ def _yearly_snapshots(orders: DataFrame, cutoff: date, earlier_years: int) -> Da
 
 
 def predict_customer_churn(
-    spark: SparkSession, location: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession, location: str, cutoff: date = DEFAULT_CUTOFF, training_years: int = 3
 ) -> DataFrame:
     """Predict which customers will not order for a year. The order headers suffice for that."""
-    return churn_risk(StarSchema(spark, location)["stg_tpch_orders"], cutoff)
+    return churn_risk(StarSchema(spark, location)["stg_tpch_orders"], cutoff, training_years)

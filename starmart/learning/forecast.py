@@ -14,7 +14,7 @@ from starmart.models.star_schema import StarSchema
 from starmart.operators.calendar import fill_calendar
 from starmart.storage.namespace import Namespace
 
-# A quarter counts this much of the next one when a nation's share of the business is estimated.
+# A quarter counts this much of the next one in the trend and in a nation's share of it.
 _DECAY = 0.9
 
 
@@ -42,17 +42,25 @@ def revenue_forecast(
     )
 
     # From here on, the revenue of the quarters to be forecast is hidden.
-    series = series.withColumn("seen", F.when(is_past, or_zero("sales", "double")))
+    recency = F.pow(F.lit(_DECAY), F.months_between(first, quarter) / 3)
+    known = {"seen": or_zero("sales", "double"), "weight": recency}
+    series = series.withColumns({name: F.when(is_past, value) for name, value in known.items()})
     time, season = quarter_number("order_quarter"), Window.partitionBy(F.quarter(quarter))
-    series = series.withColumn("trend", linear_trend(F.col("seen"), time, everything))
-    factor = ratio(F.sum("seen").over(season), F.sum(F.when(is_past, F.col("trend"))).over(season))
-    series = series.withColumn("season", F.coalesce(factor, F.lit(1.0)))
-    series = series.withColumn("trend", linear_trend(ratio("seen", "season"), time, everything))
+    weight = F.col("weight")
+
+    def trend(values: Column) -> Column:
+        return linear_trend(values, time, everything, weight)
+
+    def scale_of(fitted: Column, group: WindowSpec) -> Column:
+        return ratio(F.sum(weight * F.col("seen")).over(group), F.sum(weight * fitted).over(group))
+
+    series = series.withColumn("trend", trend(F.col("seen")))
+    series = series.withColumn("season", F.coalesce(scale_of(F.col("trend"), season), F.lit(1.0)))
+    series = series.withColumn("trend", trend(ratio("seen", "season")))
 
     typical = F.col("trend") * F.col("season")
-    weight = F.when(is_past, F.pow(F.lit(_DECAY), F.months_between(first, quarter) / 3))
-    scale = ratio(F.sum(weight * F.col("seen")).over(nation), F.sum(weight * typical).over(nation))
-    forecasts = series.withColumn("forecast_revenue", F.greatest(typical * scale, F.lit(0.0)))
+    forecast = F.greatest(typical * scale_of(typical, nation), F.lit(0.0))
+    forecasts = series.withColumn("forecast_revenue", forecast)
     return forecasts.where(~is_past).select(
         "nation_name",
         "order_quarter",

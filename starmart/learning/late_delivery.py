@@ -10,7 +10,7 @@ from starmart.learning import DEFAULT_CUTOFF
 from starmart.learning.logistic import fit_probability
 from starmart.models.star_schema import StarSchema
 from starmart.operators.joins import lookup
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize, scratch_folder
 
 _FACTORS = ("supplier_key", "ship_mode", "order_priority")
 
@@ -37,14 +37,11 @@ def late_delivery_risk(
         _log_days_until("commit_date").alias("allowed"),
     )
     known = promised.where((F.col("order_date") < cutoff) & (F.col("receipt_date") < cutoff))
-    history = materialize(
-        known.select(*_FACTORS, "is_late", "allowed", _log_days_until("receipt_date").alias("took"))
-    )
+    took, folder = _log_days_until("receipt_date"), scratch_folder(lines.sparkSession, "history")
+    history = materialize(known.select(*_FACTORS, "is_late", "allowed", took.alias("took")), folder)
     excess = F.col("took") - (history.agg(F.avg("took")).first()[0] or 0.0)
-    records = {
-        factor: history.groupBy(factor).agg(F.sum(excess).alias("excess"), F.count("*").alias("n"))
-        for factor in _FACTORS
-    }
+    sums = F.sum(excess).alias("excess"), F.count("*").alias("n")
+    records = {factor: materialize(history.groupBy(factor).agg(*sums)) for factor in _FACTORS}
 
     def with_slowness(rows: DataFrame, own_excess: Column, own_count: int) -> DataFrame:
         mean = (F.col("excess") - own_excess) / (F.col("n") - own_count + _PRIOR_DELIVERIES)
@@ -56,6 +53,7 @@ def late_delivery_risk(
 
     features = ["allowed", *(f"{factor}_slowness" for factor in _FACTORS)]
     probability = fit_probability(with_slowness(history, excess, 1), features, "is_late")
+    folder.discard()
     upcoming = with_slowness(promised.where(F.col("order_date") >= cutoff), F.lit(0.0), 0)
     return upcoming.select(
         "order_key", "line_number", "supplier_key", "is_late", probability.alias("late_probability")

@@ -1,4 +1,4 @@
-"""Logistic regression whose training cost hardly grows with the number of examples."""
+"""Logistic regression over all examples, whose result is a plain column expression."""
 
 from collections.abc import Sequence
 
@@ -7,10 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.storage.scratch import materialize
-
-# Features are logarithms, so this step loses differences of about 5%.
-_GRID = 0.05
+from starmart.storage.scratch import materialize, scratch_folder
 
 
 def fit_probability(
@@ -18,22 +15,20 @@ def fit_probability(
 ) -> Column:
     """Fit the chance of a boolean label, and return it as an expression over the feature columns.
 
-    Examples are first counted per cell of a grid over the features, so the optimizer's many passes
-    read weighted cells, not the examples. Without both outcomes there is nothing to tell apart,
-    and the result is the smoothed share of positives. Features must not be null.
+    Without both outcomes there is nothing to tell apart, and the result is the smoothed share of
+    positives. Features must not be null.
     """
-    cells = materialize(
-        examples.groupBy(
-            F.col(label).cast("double").alias("label"),
-            *((F.rint(F.col(name) / _GRID) * _GRID).alias(name) for name in features),
-        ).agg(F.count("*").alias("weight"))
-    )
-    counts = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
-    seen, positives = (count or 0 for count in counts)
-    if positives in (0, seen):
-        return F.lit((positives + 1) / (seen + 2))
-    regression = LogisticRegression(weightCol="weight", regParam=regularization, maxIter=50)
-    model = regression.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
+    folder = scratch_folder(examples.sparkSession, "examples")
+    try:
+        rows = examples.select(F.col(label).cast("double").alias("label"), *features)
+        rows = materialize(rows, folder)
+        seen, positives = (count or 0 for count in rows.agg(F.count("*"), F.sum("label")).first())
+        if positives in (0, seen):
+            return F.lit((positives + 1) / (seen + 2))
+        regression = LogisticRegression(regParam=regularization, maxIter=50)
+        model = regression.fit(rows.withColumn("features", array_to_vector(F.array(*features))))
+    finally:
+        folder.discard()
     # The last digits depend on the order in which tasks finish; rounding makes reruns agree.
     intercept, *slopes = (round(float(c), 6) for c in (model.intercept, *model.coefficients))
     terms = (F.col(name) * slope for name, slope in zip(features, slopes))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.frames import union_all, without_nulls
 from starmart.learning import DEFAULT_CUTOFF
 from starmart.models.star_schema import StarSchema
-from starmart.operators.joins import lookup
+from starmart.operators.joins import COPIES, lookup, with_copies
 from starmart.operators.ordered import OrderedGroups, first_rows
 from starmart.storage.namespace import Namespace
 from starmart.storage.scratch import materialize
@@ -57,8 +57,8 @@ def part_recommendations(
     lines: DataFrame, cutoff: date = DEFAULT_CUTOFF, limit: int = 10
 ) -> DataFrame:
     """Give each customer who bought before ``cutoff`` the best parts that it had not bought."""
-    history = without_nulls(lines, *_PURCHASE).where(F.col("order_date") < cutoff)
-    purchases = materialize(history.groupBy(*_PURCHASE).agg(F.count("*").alias("lines")))
+    history = without_nulls(with_copies(lines), *_PURCHASE).where(F.col("order_date") < cutoff)
+    purchases = materialize(history.groupBy(*_PURCHASE).agg(F.sum(COPIES).alias("lines")))
     all_buyers, all_lines = (n or 1 for n in purchases.agg(F.count("*"), F.sum("lines")).first())
     labeled = lookup(purchases, part_families(purchases, all_lines), "part_key")
 
@@ -114,4 +114,4 @@ def recommend_parts(
 ) -> DataFrame:
     """Recommend to each customer ten parts that it has not bought yet."""
     star = StarSchema(spark, location, marts=marts)
-    return part_recommendations(star["fct_order_line_items"], cutoff)
+    return part_recommendations(star.weighted_lines("customer_key", "order_date"), cutoff)

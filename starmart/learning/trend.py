@@ -3,12 +3,22 @@
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+_ROUNDING_NOISE = 1e-4
 
-def linear_trend(values: Column, time: Column, series: WindowSpec) -> Column:
+
+def linear_trend(
+    values: Column, time: Column, series: WindowSpec, weight: Column | float = 1.0
+) -> Column:
     """Fit a least-squares line to a series' non-null values and evaluate it at every row.
 
     The line is flat if all values have the same time, and it never falls below 0.
     """
-    slope = F.coalesce(F.regr_slope(values, time).over(series), F.lit(0.0))
-    offset = time - F.regr_avgx(values, time).over(series)
-    return F.greatest(F.avg(values).over(series) + slope * offset, F.lit(0.0))
+    counted, time = F.when(values.isNotNull(), weight), time.cast("double")
+
+    def mean(term: Column) -> Column:
+        return F.try_divide(F.sum(counted * term).over(series), F.sum(counted).over(series))
+
+    variance = mean(time * time) - mean(time) * mean(time)
+    covariance = mean(time * values) - mean(time) * mean(values)
+    slope = F.when(variance > _ROUNDING_NOISE, covariance / variance).otherwise(0.0)
+    return F.greatest(mean(values) + slope * (time - mean(time)), F.lit(0.0))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart import StarSchema
 from starmart.learning import anomalies, churn, forecast, late_delivery, recommendations, segments
+from starmart.learning.logistic import fit_probability
 from tests.comparison import as_tuples, ask
 
 IS_PAST = "order_date < '2024-01-01'"
@@ -174,3 +175,30 @@ def test_a_mistyped_year_is_flagged_and_does_not_stretch_the_calendar(star):
     early = days[days.order_date < date(2019, 1, 1)]
     assert early.finding.tolist() == ["stray_date", "stray_date"]
     assert days.is_anomaly.mean() < 0.005
+
+
+def test_fast_growth_has_no_stray_dates_and_a_trailing_outage_is_flagged(spark, star):
+    # Volume triples every year, and the last twelve days of 2024 never arrived.
+    orders = spark.range(2180).selectExpr(
+        "date_add(DATE '2019-01-01', int(id)) AS order_date",
+        "explode(sequence(1, int(pow(3, id / 365)))) AS order_key",
+        "-1L AS customer_key",
+        "100.0 AS net_revenue",
+    )
+    found = anomalies.sales_anomalies(orders, star["dim_customers"], through=date(2024, 12, 31))
+    flagged = found.where("scope = 'all' AND is_anomaly").select("order_date", "finding")
+    assert as_tuples(flagged) == [(date(2024, 12, day), "missing_orders") for day in range(20, 32)]
+
+
+def test_one_mistyped_year_hardly_moves_the_forecast(star):
+    report = star["mart_sales_by_nation_quarter"].where("nation_name IS NOT NULL")
+    stray = report.orderBy("nation_name", "order_quarter").limit(1)
+    spoilt = report.union(stray.withColumn("order_quarter", F.lit(date(1924, 1, 1))))
+    clean, moved = (fetch(forecast.revenue_forecast(r)).forecast_revenue for r in (report, spoilt))
+    assert moved.sum() == pytest.approx(clean.sum(), rel=0.03)
+
+
+def test_a_logistic_model_sees_small_differences_in_its_features(spark):
+    examples = spark.range(200).selectExpr("id % 2 = 0 AS is_even", "id % 2 / 1000 AS tiny")
+    probability = fit_probability(examples, ["tiny"], "is_even")
+    assert examples.where((probability > 0.9) != F.col("is_even")).isEmpty()
