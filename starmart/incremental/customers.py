@@ -9,7 +9,8 @@ from starmart.functions.amounts import total
 from starmart.functions.dates import order_quarter, utc_date
 from starmart.functions.frames import union_all, without_nulls
 from starmart.models.dimensions import customer_dimension
-from starmart.models.star_schema import EXTRACT_TIME, StarSchema
+from starmart.models.extracts import EXTRACT_TIME, HIGH_WATER_MARK
+from starmart.models.star_schema import StarSchema
 from starmart.models.summaries import order_and_customer_counts
 from starmart.operators.changes import is_delete, latest_changes
 from starmart.operators.joins import lookup
@@ -23,7 +24,6 @@ from starmart.storage.scratch import materialize
 from starmart.storage.table import Table
 
 HISTORY_TABLE = "customer_history"
-HIGH_WATER_MARK = "high_water_mark"
 
 
 def merge_into_customers(
@@ -31,13 +31,13 @@ def merge_into_customers(
 ) -> DataFrame:
     """Apply each account's latest change since the high-water mark to the stored dimension.
 
-    The mark is the time up to which the extract holds all changes. It is kept with the table, and
-    is ``extracted_at`` if the table has none yet. Merging does not move it, so a change that
-    arrives late is still picked up by the next merge.
+    The mark is the time up to which the extract holds all changes. A build stores it with the
+    table; without one it is ``extracted_at``. Merging does not move it, so a change that arrives
+    late is still picked up by the next merge.
 
     Returns the table with ``row_action``: ``kept``, ``updated`` or ``inserted`` by this merge.
     """
-    mark = table.properties().get(HIGH_WATER_MARK, extracted_at.isoformat())
+    mark = table.properties().get(HIGH_WATER_MARK) or extracted_at.isoformat()
     recent = changes.where(F.col("changed_at") >= datetime.fromisoformat(mark))
     latest = materialize(latest_changes(recent, ["customer_key"]))
     keys = latest.select("customer_key")
@@ -80,10 +80,8 @@ def customer_versions(
         .where("state IS DISTINCT FROM previous_state")
         .with_next("valid_from", "valid_to")
     )
-    return without_nulls(turns.rows, "state").select(
-        "customer_key", "valid_from", "valid_to", "state.*", F.isnull("valid_to").alias(
-            "is_current"
-        )
+    return without_nulls(turns.rows, "state").selectExpr(
+        "customer_key", "valid_from", "valid_to", "state.*", "valid_to IS NULL AS is_current"
     )
 
 

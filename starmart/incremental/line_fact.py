@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.amounts import PLACES_6, total
 from starmart.functions.dates import midnight_utc, order_quarter, quarters_between
+from starmart.functions.frames import literal_frame
+from starmart.models.extracts import run_time_for, since_extract
 from starmart.models.facts import BY_ORDER_QUARTER, LINE_KEY
 from starmart.models.intermediate import line_revenue, lines_with_orders
 from starmart.models.revenue import PROPOSED_MAX_DISCOUNT, STANDARD_RULE, RevenueRule
@@ -19,13 +21,16 @@ from starmart.plans.build import Build
 from starmart.sources.schemas import LINE_FEED
 from starmart.storage.namespace import Namespace
 from starmart.storage.scratch import materialize
-from starmart.storage.table import Table
+from starmart.storage.table import NULL_PARTITION, TARGET_FILE_BYTES, Table
 
 LINE_FACT = "fct_order_line_items"
 
-# The first monthly run after the extract.
+# The run time of a merge or backfill in a trial run: a month after the extract.
 UPDATE_TIME = midnight_utc(2025, 2, 1)
 
+# The table property that says that the fact holds changes that its sources lack.
+_HAS_MERGES = "has_merges"
+
 
 def merge_into_line_fact(
     table: Table,
@@ -38,16 +43,18 @@ def merge_into_line_fact(
 
     A changed line keeps its ``created_dttm`` and gets ``run_time`` as ``updated_dttm``. Only the
     quarters that hold a changed line are rewritten. The fact does not remember when a line last
-    changed, so pass the whole log since the extract if changes can arrive out of order.
+    changed, so pass the whole log since the extract if changes can arrive out of order. Changes
+    from before the table's extract are ignored.
     """
-    latest = materialize(latest_changes(changes, LINE_KEY))
+    latest = materialize(latest_changes(since_extract(table, changes), LINE_KEY))
     upsert = Upsert(table, latest.select(*LINE_KEY))
     first_stored = upsert.stored_rows().groupBy(*LINE_KEY).agg(F.min("created_dttm").alias("since"))
     headers = KeyFilter(latest, "order_key").narrow(orders)
     new_rows = lines_with_orders(line_revenue(latest.where(~is_delete()), rule), headers, run_time)
     dated = lookup(new_rows, first_stored, LINE_KEY)
     return upsert.commit(
-        dated.withColumn("created_dttm", F.coalesce("since", "created_dttm")).drop("since")
+        dated.withColumn("created_dttm", F.coalesce("since", "created_dttm")).drop("since"),
+        {_HAS_MERGES: True},
     )
 
 
@@ -55,12 +62,13 @@ def merge_line_changes(
     spark: SparkSession,
     location: str,
     namespace: Namespace | None = None,
-    run_time: datetime = UPDATE_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Merge the line change log into the stored line fact and return the merged table."""
     star = StarSchema(spark, location)
     table = Build(star, namespace).ensure_table(LINE_FACT)
     changes = star.sources.staged(LINE_FEED)
+    run_time = run_time_for(namespace, run_time, UPDATE_TIME)
     return merge_into_line_fact(table, changes, star["stg_tpch_orders"], run_time)
 
 
@@ -78,7 +86,7 @@ def replace_quarters(table: Table, rows: DataFrame, first: date, last: date) ->
         raise ValueError(f"The range from {first} to {last} holds no quarter")
     day = F.col("order_date")
     in_range = rows.where((day >= quarters[0]) & (day < F.add_months(F.lit(quarters[-1]), 3)))
-    return table.amend(base, in_range, replacing={quarter.isoformat() for quarter in quarters})
+    return table.amend(base, in_range, replacing=_partitions(first, last))
 
 
 def backfill_line_fact(
@@ -88,15 +96,49 @@ def backfill_line_fact(
     first_quarter: date = date(2023, 1, 1),
     last_quarter: date = date(2023, 10, 1),
     max_discount: Decimal = PROPOSED_MAX_DISCOUNT,
-    run_time: datetime = UPDATE_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
-    """Rebuild some quarters of the line fact under a discount cap, and total every quarter."""
+    """Rebuild some quarters of the line fact under a discount cap, and total every quarter.
+
+    The rows come from the sources. Once changes were merged, the stored rows are newer than those,
+    and they are priced anew instead.
+    """
     table = Build(StarSchema(spark, location), namespace).ensure_table(LINE_FACT)
-    changed = StarSchema(spark, location, run_time, RevenueRule(max_discount))
-    stored = replace_quarters(table, changed[LINE_FACT], first_quarter, last_quarter)
+    run_time, rule = run_time_for(namespace, run_time, UPDATE_TIME), RevenueRule(max_discount)
+    if table.properties().get(_HAS_MERGES):
+        repriced = {"net_revenue": rule.net(), "gross_revenue": F.expr(rule.gross_sql)}
+        rows = table.read(_partitions(first_quarter, last_quarter))
+        rows = rows.withColumns({**repriced, "updated_dttm": F.lit(run_time)})
+    else:
+        rows = StarSchema(spark, location, run_time, rule)[LINE_FACT]
+    stored = replace_quarters(table, rows, first_quarter, last_quarter)
     return stored.groupBy(order_quarter()).agg(
         F.count("*").alias("row_count"),
         total("net_revenue").alias("net_revenue"),
         total("gross_revenue", PLACES_6).alias("gross_revenue"),
         F.max("updated_dttm").alias("updated_dttm"),
     )
+
+
+def compact_quarters(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact a stored fact, and total each quarter with its number of files before and after."""
+    before = table.file_sizes()
+    table.compact(target_file_bytes)
+    files = [
+        (None if key == NULL_PARTITION else date.fromisoformat(key), len(before[key]), len(after))
+        for key, after in table.file_sizes().items()
+    ]
+    quarters = table.read().groupBy(order_quarter())
+    totals = quarters.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("order_key").alias("order_count"),
+        total("net_revenue").alias("net_revenue"),
+        total("gross_revenue", PLACES_6).alias("gross_revenue"),
+    )
+    schema = "order_quarter date, files_before bigint, files_after bigint"
+    counts = literal_frame(table.spark, files, schema)
+    return lookup(totals, counts, "order_quarter", match_nulls=True)
+
+
+def _partitions(first: date, last: date) -> set[str]:
+    return {quarter.isoformat() for quarter in quarters_between(first, last)}

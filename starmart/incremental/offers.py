@@ -1,7 +1,9 @@
 """Keep the stored offers, and the procurement report, in step with the suppliers' price lists."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.models.extracts import extract_time_of, since_extract
 from starmart.models.offers import BY_SUPPLIER_RANGE, OFFER_KEY
 from starmart.models.star_schema import StarSchema
 from starmart.operators.merge import Upsert
@@ -14,6 +16,10 @@ from starmart.storage.scratch import materialize
 from starmart.storage.table import Table
 
 OFFERS_TABLE = "offers"
+SUPPLY_REPORT = "mart_part_supply_by_nation"
+
+# The property of the report that tells from which extract the offers behind it were started.
+_OFFERS_FROM = "offers_from"
 
 
 def merge_quotes(table: Table, records: DataFrame) -> DataFrame:
@@ -26,12 +32,21 @@ def merge_quotes(table: Table, records: DataFrame) -> DataFrame:
 def upsert_offers(
     spark: SparkSession, location: str, namespace: Namespace | None = None
 ) -> DataFrame:
-    """Merge the raw price lists into the stored offers and rebuild the procurement report."""
-    star = StarSchema(spark, location)
+    """Merge the raw price lists into the stored offers and rebuild the procurement report.
+
+    The offers start over from the extract when that has changed, or when a build has replaced the
+    report. Quotes from before the extract of that build are ignored.
+    """
     namespace = namespace or Namespace.scratch(spark)
-    table = namespace.table(OFFERS_TABLE)
-    if not table.exists():
+    table, report = namespace.table(OFFERS_TABLE), namespace.table(SUPPLY_REPORT)
+    star = StarSchema(spark, location, extracted_at=extract_time_of(report))
+    extract = _fingerprint(star["stg_tpch_partsupps"])
+    if not table.exists() or report.properties().get(_OFFERS_FROM) != extract:
         table.replace(star["stg_tpch_partsupps"], BY_SUPPLIER_RANGE)
-    offers = merge_quotes(table, star.sources.read(OFFER_FILES))
-    build = Build(star.with_stored({"stg_tpch_partsupps": offers}), namespace)
-    return build.publish("mart_part_supply_by_nation")
+    records = since_extract(report, star.sources.read(OFFER_FILES), "received_at")
+    build = Build(star.with_stored({"stg_tpch_partsupps": merge_quotes(table, records)}), namespace)
+    return build.publish(SUPPLY_REPORT, {_OFFERS_FROM: extract})
+
+
+def _fingerprint(rows: DataFrame) -> str:
+    return str(rows.agg(F.sum(F.xxhash64("*").cast("decimal(19,0)"))).first()[0])

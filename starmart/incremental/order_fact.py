@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import midnight_utc
+from starmart.models.extracts import since_extract
 from starmart.models.facts import BY_ORDER_RANGE, LINE_KEY, line_measures, order_fact_from_measures
 from starmart.models.intermediate import line_revenue
 from starmart.models.star_schema import StarSchema
@@ -26,14 +27,19 @@ def apply_line_batch(star: StarSchema, namespace: Namespace, batch: DataFrame) -
     The latest change of every line, deletes included, is kept in a table of its own, so a late,
     older change can neither overwrite a newer one nor revive a deleted line. Orders are recomputed
     from that table, not adjusted, which makes it safe to replay a batch or to resume a stopped one.
+
+    That table belongs to one load of the fact and starts over when a build replaces it. Changes
+    from before the extract of that build are ignored.
     """
+    fact, memory = namespace.table(ORDER_FACT), namespace.table(APPLIED_CHANGES)
+    batch, owner = since_extract(fact, batch), {"fact_load": fact.version().load}
     touched = KeyFilter(batch, "order_key")
-    remembered = Upsert(namespace.table(APPLIED_CHANGES), touched.keys, BY_ORDER_RANGE)
-    applied = remembered.commit(latest_changes(remembered.with_stored(batch), LINE_KEY))
+    remembered = Upsert(memory, touched.keys, BY_ORDER_RANGE, anew=memory.properties() != owner)
+    applied = remembered.commit(latest_changes(remembered.with_stored(batch), LINE_KEY), owner)
     extracted = touched.narrow(star["stg_tpch_lineitems"])
     lines = line_revenue(apply_changes(extracted, touched.narrow(applied), LINE_KEY), star.rule)
     orders = order_fact_from_measures(touched.narrow(star["stg_tpch_orders"]), line_measures(lines))
-    return Upsert(namespace.table(ORDER_FACT), touched.keys).commit(orders)
+    return Upsert(fact, touched.keys).commit(orders)
 
 
 def incremental_fct_orders(

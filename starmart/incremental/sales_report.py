@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import order_quarter
 from starmart.functions.frames import literal_frame
+from starmart.models.extracts import since_extract
 from starmart.models.facts import LINE_KEY, line_measures, order_fact_from_measures
 from starmart.models.intermediate import line_revenue
 from starmart.models.star_schema import StarSchema
@@ -30,7 +31,7 @@ def restate_quarters(table: Table, star: StarSchema, changes: DataFrame) -> list
     ``changes`` is the staged log since the extract. Distinct counts cannot be adjusted by a
     difference, so a touched quarter is recomputed whole. Undated orders form the quarter None.
     """
-    orders = star["stg_tpch_orders"]
+    orders, changes = star["stg_tpch_orders"], since_extract(table, changes)
     latest = latest_changes(changes, LINE_KEY)
     changed_orders = lookup(orders, changes.select("order_key").distinct(), "order_key", "semi")
     # One row per calendar quarter.

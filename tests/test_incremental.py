@@ -52,8 +52,9 @@ def rewritten_partitions(table):
 def test_a_rerun_changes_nothing_and_other_partitions_stay(
     spark, changed_shop, namespace, job, table, partitions
 ):
+    clock = {"run_time": line_fact.UPDATE_TIME} if table == line_fact.LINE_FACT else {}
     for _ in range(2):
-        assert_meets_specification(job, spark, changed_shop, namespace=namespace)
+        assert_meets_specification(job, spark, changed_shop, namespace=namespace, **clock)
     assert rewritten_partitions(namespace.table(table)) == partitions
 
 
