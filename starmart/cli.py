@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from decimal import Decimal
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.incremental.cycle import catch_up
 from starmart.jobs import all_jobs
 from starmart.models.definitions import MODELS, TABLES
 from starmart.models.releases import released_versions
@@ -18,12 +20,15 @@ from starmart.models.revenue import RevenueRule
 from starmart.models.star_schema import StarSchema
 from starmart.plans import full, refresh, resume, tasks
 from starmart.plans.build import Build
-from starmart.quality.audit import all_passed, check_models
+from starmart.quality.audit import last_audit
+from starmart.quality.stored import audit_namespace
 from starmart.session import session_builder
+from starmart.sources.csv_export import EXPORT_FOLDER, superseded_exports
 from starmart.storage.namespace import Environment, Namespace
 from starmart.storage.scratch import materialize
+from starmart.storage.table import TARGET_FILE_BYTES
 from starmart.streaming import facts, line_changes, price_alerts, sales_report
-from starmart.streaming.batches import UNTIL_DRAINED
+from starmart.streaming.batches import Pace
 
 _STREAMS = {
     "line_fact": facts.start_line_fact,
@@ -34,6 +39,14 @@ _STREAMS = {
     "price_alerts": price_alerts.start_price_alerts,
 }
 
+# The jobs that report on checks or tasks, each with the condition on a row that means a failure.
+_FAILURES = {
+    "quality_report": "NOT passed",
+    "build_marts": f"status != '{full.PASSED}'",
+    "stage_build_tasks": f"state != '{tasks.SUCCESS}'",
+    **{name: "true" for name in all_jobs() if name.startswith("check_")},
+}
+
 
 @dataclass
 class Commands:
@@ -53,10 +66,15 @@ class Commands:
         return True
 
     def test(self) -> bool:
-        """Run all declared checks, on the namespace's current tables where it has them."""
-        build = self._build()
-        build.reuse(build.namespace.table_names())
-        return all_passed(_show(materialize(check_models(build.star))))
+        """Run all declared checks on what the target holds; a missing model fails."""
+        report, passed = audit_namespace(self._target())
+        _show(report)
+        return passed
+
+    def catch_up(self) -> bool:
+        """Apply line changes, account changes and price lists since the extract to all tables."""
+        _show(catch_up(self._target(), self.args.sources))
+        return True
 
     def refresh(self) -> bool:
         """Rebuild changed models and their dependents, reading other tables from a base."""
@@ -82,20 +100,25 @@ class Commands:
 
     def job(self) -> bool:
         """Run any job with the target as its namespace, and show or store its result."""
-        job, target = all_jobs()[self.args.name], self._target()
+        args, job, target = self.args, all_jobs()[self.args.name], self._target()
         offered = {"namespace": target, "marts": target, "environment": target.environment}
-        options = _accepted(job, {**offered, "run_time": self.args.run_time})
-        options.update(_parse_option(job, option) for option in self.args.option)
-        rows = job(self.spark, self.args.sources, **options)
-        _show(target.table(self.args.save_as).replace(rows) if self.args.save_as else rows)
-        return True
+        times = {"run_time": args.run_time, "extracted_at": args.extracted_at}
+        options = _accepted(job, {**offered, **times})
+        options.update(_parse_option(job, option) for option in args.option)
+        rows = job(self.spark, args.sources, **options)
+        rows = materialize(rows) if args.name in _FAILURES else rows
+        _show(target.table(args.save_as).replace(rows) if args.save_as else rows)
+        if args.name in _FAILURES:
+            return rows.where(_FAILURES[args.name]).isEmpty()
+        outcome = last_audit(target, args.name)
+        return outcome is None or not outcome.failed_checks
 
     def stream(self) -> bool:
         """Feed the target's live tables from the Parquet files that arrive in an inbox."""
         args, start = self.args, _STREAMS[self.args.name]
         sources = _accepted(start, {"location": args.sources}).values()
-        trigger = {"processingTime": args.every} if args.every else UNTIL_DRAINED
-        start(self._target(), *sources, *args.inboxes, trigger=trigger).awaitTermination()
+        pace = Pace(args.every, args.max_batch_bytes)
+        start(self._target(), *sources, *args.inboxes, pace=pace).awaitTermination()
         return True
 
     def maintain(self) -> bool:
@@ -104,10 +127,14 @@ class Commands:
         released = released_versions(target)
         for name in target.table_names():
             table = target.table(name)
-            table.compact()
+            table.compact(self.args.file_bytes)
             table.register()
             for folder in table.unused_folders(keep=[released[name]] if name in released else []):
                 print(folder)
+        for name in target.view_names():
+            target.register(name)
+        for folder in superseded_exports(self.spark, (target.folder / EXPORT_FOLDER).path):
+            print(folder)
         return True
 
     def _namespace(self, qualified: str) -> Namespace:
@@ -118,8 +145,11 @@ class Commands:
         return self._namespace(self.args.target)
 
     def _star(self) -> StarSchema:
-        rule = RevenueRule(self.args.max_discount)
-        return StarSchema(self.spark, self.args.sources, self.args.run_time, rule, self.args.prefix)
+        args = self.args
+        options = {"rule": RevenueRule(args.max_discount), "prefix": args.prefix}
+        return StarSchema.for_build(
+            self.spark, args.sources, self._target(), args.run_time, args.extracted_at, **options
+        )
 
     def _build(self) -> Build:
         return Build(self._star(), self._target())
@@ -146,11 +176,14 @@ def _accepted(function, offered: dict) -> dict:
 
 def _parse_option(job, option: str) -> tuple[str, object]:
     name, _, text = option.partition("=")
-    parsers = {date: date.fromisoformat, datetime: _instant}
-    kind = job.__annotations__.get(name)
-    if kind is None:
+    declared = job.__annotations__.get(name)
+    if declared is None:
         raise SystemExit(f"{job.__name__} has no parameter {name!r}")
-    return name, kind(text) if kind in (int, float, Decimal) else parsers.get(kind, str)(text)
+    kind, *_ = get_args(declared) or [declared]
+    parsers = {date: date.fromisoformat, datetime: _instant}
+    parse = kind if kind in (int, float, Decimal) else parsers.get(kind, str)
+    is_list = get_origin(declared) is Sequence
+    return name, list(map(parse, text.split(","))) if is_list else parse(text)
 
 
 def _parser() -> ArgumentParser:
@@ -162,8 +195,10 @@ def _parser() -> ArgumentParser:
     reading.add_argument("--sources", required=True, help="Parquet folder or catalog:<schema>")
 
     timed = ArgumentParser(add_help=False, parents=[reading])
-    now = datetime.now(timezone.utc)
-    timed.add_argument("--run-time", type=_instant, default=now, help="ISO time; default: now")
+    timed.add_argument("--run-time", type=_instant, help="ISO time; default: now")
+    timed.add_argument(
+        "--extracted-at", type=_instant, help="ISO time of the extract; default: a given run time"
+    )
 
     building = ArgumentParser(add_help=False, parents=[timed])
     building.add_argument("--prefix", default="src_", help="start of the source tables' names")
@@ -176,8 +211,10 @@ def _parser() -> ArgumentParser:
     def command(method, parent: ArgumentParser) -> ArgumentParser:
         return commands.add_parser(method.__name__, parents=[parent], help=method.__doc__)
 
-    for method in (Commands.build, Commands.run, Commands.test):
+    for method in (Commands.build, Commands.run):
         command(method, building)
+    command(Commands.test, storing).add_argument("--sources", help="not needed; views name theirs")
+    command(Commands.catch_up, reading)
     refreshing = command(Commands.refresh, building)
     refreshing.add_argument("models", nargs="+", choices=MODELS, metavar="model")
     refreshing.add_argument("--base", help="environment[.namespace] to read other tables from")
@@ -193,7 +230,10 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("name", choices=_STREAMS)
     streaming.add_argument("inboxes", nargs="+", help="a folder; for order_fact, orders then lines")
     streaming.add_argument("--every", help="keep running at an interval, such as '1 minute'")
-    command(Commands.maintain, storing)
+    streaming.add_argument("--max-batch-bytes", help="cut a backlog into batches, such as '10g'")
+    command(Commands.maintain, storing).add_argument(
+        "--file-bytes", type=int, default=TARGET_FILE_BYTES, help="size of compacted files"
+    )
     return parser
 
 

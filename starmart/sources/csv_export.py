@@ -2,8 +2,13 @@
 
 The dialect is RFC 4180 in UTF-8, with a header and line feeds between records. An empty field is
 null and ``""`` is empty text, so no text has to be reserved as a null marker.
+
+Consumers must not read the destination recursively, since earlier exports stay there for those who
+are still reading them. The manifest of the current one is the last ``.json`` file, by name, in
+``<destination>/_exports``. Its ``files`` lists the CSV files, relative to the destination.
 """
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +21,7 @@ from starmart.storage.namespace import Namespace
 from starmart.storage.records import RecordLog
 
 UNDATED = "undated"
+EXPORT_FOLDER = "orders_csv"
 
 _DIALECT = {
     "header": True,
@@ -35,8 +41,8 @@ _ORDERS_PER_FILE = 1_000_000
 def write_export(orders: DataFrame, destination: str) -> str:
     """Write staged orders into ``order_year=`` folders, and return the folder that holds those.
 
-    The highest-numbered file in ``<destination>/_exports`` names the current export. It is added
-    last, so a new export replaces the old one at once, and a failed one replaces nothing.
+    The manifest is added last, so a new export replaces the old one at once, and a failed one
+    replaces nothing.
     """
     root = Folder(orders.sparkSession, destination)
     log = RecordLog(root / "_exports")
@@ -50,10 +56,24 @@ def write_export(orders: DataFrame, destination: str) -> str:
     except BaseException:
         target.discard()
         raise
-    log.add({"number": number, "folder": target.name, "schema": ORDERS.staged_schema})
+    years = [name for name in target.names() if name.startswith("order_year=")]
+    files = [
+        f"{target.name}/{y}/{name}" for y in years for name in sorted((target / y).file_sizes())
+    ]
+    log.add(
+        {"number": number, "folder": target.name, "schema": ORDERS.staged_schema, "files": files}
+    )
     return target.path
 
 
+def superseded_exports(spark: SparkSession, destination: str) -> list[str]:
+    """List the folders of replaced and unfinished exports, which their owner may remove."""
+    root = Folder(spark, destination)
+    current = (RecordLog(root / "_exports").latest() or {}).get("folder")
+    names = (name for name in root.names() if re.fullmatch(r"export\d+-\w{16}", name))
+    return [f"{root.path}/{name}" for name in names if name != current]
+
+
 def read_export(spark: SparkSession, destination: str) -> DataFrame:
     """Read the current export back with the declared schema, plus each folder's ``order_year``."""
     root = Folder(spark, destination)
@@ -78,6 +98,7 @@ def export_orders_csv(
 
     Without a ``destination``, the files go to the namespace's folder ``orders_csv``.
     """
-    destination = destination or f"{(namespace or Namespace.scratch(spark)).folder.path}/orders_csv"
+    namespace = namespace or Namespace.scratch(spark)
+    destination = destination or (namespace.folder / EXPORT_FOLDER).path
     write_export(SourceReader(spark, location).staged(ORDERS), destination)
     return read_export(spark, destination)

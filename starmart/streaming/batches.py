@@ -1,6 +1,6 @@
 """Micro-batches that take effect exactly once, although Spark may run one twice."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,25 @@ from starmart.storage.namespace import Namespace
 from starmart.storage.scratch import materialize, scratch_folder
 from starmart.storage.table import Table
 
-# Process all that has arrived, then stop. Pass {"processingTime": "1 minute"} to keep running.
-UNTIL_DRAINED = {"availableNow": True}
+
+@dataclass(frozen=True)
+class Pace:
+    """When a stream runs its batches, and how much of an inbox one batch may take.
+
+    Without an interval such as ``1 minute``, the stream processes all that has arrived and stops.
+    ``max_bytes``, such as ``10g``, cuts a backlog into batches of whole files and drops nothing.
+    """
+
+    every: str | None = None
+    max_bytes: str | None = None
+
+    @property
+    def trigger(self) -> dict:
+        """The arguments of ``DataStreamWriter.trigger``."""
+        return {"processingTime": self.every} if self.every else {"availableNow": True}
+
+
+UNTIL_DRAINED = Pace()
 
 
 @dataclass(frozen=True)
@@ -47,9 +64,11 @@ class Batch:
         return materialize(rows, self.scratch)
 
 
-def read_inbox(spark: SparkSession, inbox: str, source: Source) -> DataFrame:
+def read_inbox(spark: SparkSession, inbox: str, source: Source, pace: Pace) -> DataFrame:
     """Stream the Parquet files of a folder with a source's declared schema and business names."""
-    return spark.readStream.schema(source.schema).parquet(inbox).toDF(*source.staged_names)
+    limit = {"maxBytesPerTrigger": pace.max_bytes} if pace.max_bytes else {}
+    reader = spark.readStream.schema(source.schema).options(**limit)
+    return reader.parquet(inbox).toDF(*source.staged_names)
 
 
 def start_stream(
@@ -57,7 +76,7 @@ def start_stream(
     namespace: Namespace,
     name: str,
     apply: Callable[[Batch], object],
-    trigger: Mapping,
+    pace: Pace,
 ) -> StreamingQuery:
     """Call ``apply`` for each micro-batch, resuming from the progress kept in the namespace.
 
@@ -74,7 +93,7 @@ def start_stream(
     return (
         rows.writeStream.queryName(f"{namespace.schema}_{name}")
         .option("checkpointLocation", namespace.checkpoint_location(name))
-        .trigger(**trigger)
+        .trigger(**pace.trigger)
         .foreachBatch(process)
         .start()
     )

@@ -1,6 +1,5 @@
 """Feed the two facts from streams of order lines and order headers."""
 
-from collections.abc import Mapping
 from datetime import datetime, timezone
 from functools import partial
 
@@ -24,7 +23,7 @@ from starmart.operators.merge import Upsert
 from starmart.sources.reader import SourceReader
 from starmart.sources.schemas import LINEITEM, ORDERS
 from starmart.storage.namespace import Namespace
-from starmart.streaming.batches import UNTIL_DRAINED, Batch, read_inbox, start_stream
+from starmart.streaming.batches import UNTIL_DRAINED, Batch, Pace, read_inbox, start_stream
 from starmart.streaming.replay import in_any_order, replay
 
 LINE_FACT = "live_order_line_items"
@@ -43,12 +42,12 @@ def append_lines(namespace: Namespace, location: str, batch: Batch) -> None:
 
 
 def start_line_fact(
-    namespace: Namespace, location: str, inbox: str, trigger: Mapping = UNTIL_DRAINED
+    namespace: Namespace, location: str, inbox: str, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Start appending the order lines that arrive in ``inbox`` to the live line fact."""
-    lines = line_revenue(read_inbox(namespace.spark, inbox, LINEITEM))
+    lines = line_revenue(read_inbox(namespace.spark, inbox, LINEITEM, pace))
     apply = partial(append_lines, namespace, location)
-    return start_stream(lines, namespace, "line_fact", apply, trigger)
+    return start_stream(lines, namespace, "line_fact", apply, pace)
 
 
 def stream_line_fact(spark: SparkSession, location: str, deliveries: int = 2) -> DataFrame:
@@ -82,15 +81,15 @@ def assemble_orders(namespace: Namespace, batch: Batch) -> None:
 
 
 def start_order_fact(
-    namespace: Namespace, order_inbox: str, line_inbox: str, trigger: Mapping = UNTIL_DRAINED
+    namespace: Namespace, order_inbox: str, line_inbox: str, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Start assembling the live order fact from headers and lines that arrive in any order."""
-    headers = read_inbox(namespace.spark, order_inbox, ORDERS).select(*ORDER_HEADER)
-    lines = line_measures(line_revenue(read_inbox(namespace.spark, line_inbox, LINEITEM)))
+    headers = read_inbox(namespace.spark, order_inbox, ORDERS, pace).select(*ORDER_HEADER)
+    lines = line_measures(line_revenue(read_inbox(namespace.spark, line_inbox, LINEITEM, pace)))
     both = union_all(
         [headers.withColumn("is_header", F.lit(True)), lines.withColumn("is_header", F.lit(False))]
     )
-    return start_stream(both, namespace, "order_fact", partial(assemble_orders, namespace), trigger)
+    return start_stream(both, namespace, "order_fact", partial(assemble_orders, namespace), pace)
 
 
 def stream_fct_orders(spark: SparkSession, location: str, deliveries: int = 2) -> DataFrame:

@@ -3,7 +3,6 @@
 Both merges are idempotent, so redeliveries and replayed batches need no special care.
 """
 
-from collections.abc import Mapping
 from datetime import timedelta
 from functools import partial
 
@@ -22,7 +21,7 @@ from starmart.sources.reader import SourceReader
 from starmart.sources.schemas import LINE_FEED
 from starmart.storage.namespace import Namespace
 from starmart.storage.table import Partitioning, Table
-from starmart.streaming.batches import UNTIL_DRAINED, Batch, read_inbox, start_stream
+from starmart.streaming.batches import UNTIL_DRAINED, Batch, Pace, read_inbox, start_stream
 from starmart.streaming.replay import in_arrival_order, replay
 
 LINE_STATES = "line_states"
@@ -60,12 +59,12 @@ def merge_line_states(namespace: Namespace, batch: Batch) -> None:
 
 
 def start_line_states(
-    namespace: Namespace, inbox: str, trigger: Mapping = UNTIL_DRAINED
+    namespace: Namespace, inbox: str, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Start tracking the state of the lines whose changes arrive in ``inbox``."""
-    changes = read_inbox(namespace.spark, inbox, LINE_FEED)
+    changes = read_inbox(namespace.spark, inbox, LINE_FEED, pace)
     apply = partial(merge_line_states, namespace)
-    return start_stream(changes, namespace, "line_states", apply, trigger)
+    return start_stream(changes, namespace, "line_states", apply, pace)
 
 
 def stream_line_changes(spark: SparkSession, location: str, deliveries: int = 2) -> DataFrame:
@@ -112,12 +111,12 @@ def _append_unseen(table: Table, changes: DataFrame, weeks: set[str]) -> None:
 
 
 def start_change_windows(
-    namespace: Namespace, inbox: str, trigger: Mapping = UNTIL_DRAINED
+    namespace: Namespace, inbox: str, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Start counting the line changes that arrive in ``inbox`` by their hour of event time."""
-    changes = read_inbox(namespace.spark, inbox, LINE_FEED)
+    changes = read_inbox(namespace.spark, inbox, LINE_FEED, pace)
     apply = partial(count_changes, namespace)
-    return start_stream(changes, namespace, "change_windows", apply, trigger)
+    return start_stream(changes, namespace, "change_windows", apply, pace)
 
 
 def stream_change_windows(spark: SparkSession, location: str, deliveries: int = 2) -> DataFrame:

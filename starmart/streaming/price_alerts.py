@@ -1,6 +1,5 @@
 """Alerts on sudden changes in what a supplier asks for a part."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from starmart.sources.price_lists import QUOTE_ORDER, valid_quotes
 from starmart.sources.reader import SourceReader
 from starmart.sources.schemas import OFFER_FILES, PARTSUPP
 from starmart.storage.namespace import Namespace
-from starmart.streaming.batches import UNTIL_DRAINED, Batch, read_inbox, start_stream
+from starmart.streaming.batches import UNTIL_DRAINED, Batch, Pace, read_inbox, start_stream
 from starmart.streaming.replay import in_arrival_order, replay
 
 ALERTS = "offer_price_alerts"
@@ -68,12 +67,15 @@ def watch_quotes(namespace: Namespace, location: str, batch: Batch) -> None:
 
 
 def start_price_alerts(
-    namespace: Namespace, location: str, inbox: str, trigger: Mapping = UNTIL_DRAINED
+    namespace: Namespace, location: str, inbox: str, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
-    """Start watching the raw price list records that arrive, in order of time, in ``inbox``."""
-    records = read_inbox(namespace.spark, inbox, OFFER_FILES)
+    """Start watching the raw price list records that arrive, in order of time, in ``inbox``.
+
+    If the pace limits a batch, that order must hold from each file to the next.
+    """
+    records = read_inbox(namespace.spark, inbox, OFFER_FILES, pace)
     apply = partial(watch_quotes, namespace, location)
-    return start_stream(records, namespace, "price_alerts", apply, trigger)
+    return start_stream(records, namespace, "price_alerts", apply, pace)
 
 
 def stream_offer_price_alerts(spark: SparkSession, location: str, deliveries: int = 2) -> DataFrame:

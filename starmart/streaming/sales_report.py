@@ -1,6 +1,5 @@
 """A live quarterly sales report by nation, with exact distinct counts."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +18,13 @@ from starmart.sources.reader import SourceReader
 from starmart.sources.schemas import LINEITEM
 from starmart.storage.namespace import Namespace
 from starmart.storage.table import Partitioning, Table
-from starmart.streaming.batches import UNTIL_DRAINED, Batch, read_inbox, start_stream
+from starmart.streaming.batches import UNTIL_DRAINED, Batch, Pace, read_inbox, start_stream
 from starmart.streaming.replay import in_any_order, replay
 
 REPORT = "live_sales_by_nation_quarter"
 COUNTED_KEYS = "live_sales_counted_keys"
 
-_BY_YEAR = Partitioning("order_year", "order_quarter", "year(order_quarter)")
+_BY_YEAR = Partitioning("order_year", "order_quarter", "year(order_quarter)", sorted_by="key")
 _COUNTS = ("line_count", "order_count", "customer_count")
 
 
@@ -38,9 +37,10 @@ def add_to_report(namespace: Namespace, location: str, batch: Batch) -> None:
     totals = batch.materialize(order_totals(batch.rows))
     orders = KeyFilter(totals, "order_key", batch.scratch).narrow(star["stg_tpch_orders"])
     headers = orders.select("order_key", "customer_key", order_quarter())
-    ordered = lookup(headers, totals, "order_key", "inner")
+    ordered = batch.materialize(lookup(headers, totals, "order_key", "inner"))
+    customers = KeyFilter(ordered, "customer_key", batch.scratch).narrow(star["dim_customers"])
     sales = batch.materialize(
-        attach(ordered, star["dim_customers"], "customer_key", "nation_name", "region_name")
+        attach(ordered, customers, "customer_key", "nation_name", "region_name")
     )
     additions = [
         sales.select(
@@ -71,7 +71,7 @@ def _first_appearances(counted: Table, sales: DataFrame, batch: Batch) -> DataFr
     years = _BY_YEAR.values_in(sales)
     if batch.is_new_to(counted):
         if counted.exists():
-            known = counted.read(years).drop("batch")
+            known = KeyFilter(keys, "key", batch.scratch).narrow(counted.read(years)).drop("batch")
             keys = lookup(keys, known, keys.columns, "anti", match_nulls=True)
         numbered = keys.withColumn("batch", F.lit(batch.number).cast("bigint"))
         counted.append(numbered, _BY_YEAR, batch.stamp)
@@ -84,12 +84,12 @@ def _first_appearances(counted: Table, sales: DataFrame, batch: Batch) -> DataFr
 
 
 def start_sales_report(
-    namespace: Namespace, location: str, inbox: str, trigger: Mapping = UNTIL_DRAINED
+    namespace: Namespace, location: str, inbox: str, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
     """Start adding the order lines that arrive in ``inbox`` to the live report."""
-    lines = line_measures(line_revenue(read_inbox(namespace.spark, inbox, LINEITEM)))
+    lines = line_measures(line_revenue(read_inbox(namespace.spark, inbox, LINEITEM, pace)))
     apply = partial(add_to_report, namespace, location)
-    return start_stream(lines, namespace, "sales_report", apply, trigger)
+    return start_stream(lines, namespace, "sales_report", apply, pace)
 
 
 def stream_sales_by_nation_quarter(

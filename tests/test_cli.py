@@ -1,3 +1,4 @@
+import json
 import re
 from pathlib import Path
 
@@ -57,6 +58,28 @@ def test_failures_show_in_the_exit_status(run, odd_location):
     assert run("branch", "ops-1", "--task", "stg_tpch_orders.run", sources=odd_location) == 0
 
 
+@pytest.mark.parametrize("job", ["quality_report", "build_marts", "dim_suppliers", "check_unique"])
+def test_a_job_whose_checks_fail_exits_with_1(run, odd_location, job):
+    assert run("job", job, sources=odd_location) == 1
+
+
+def test_a_target_that_was_never_built_fails_its_test(run):
+    assert run("job", "quality_report", "--target", "unbuilt") == 0
+    assert run("test", "--target", "unbuilt") == 1
+
+
+def test_outsiders_find_the_current_export_and_old_ones_are_listed(run, tmp_path, capsys):
+    for _ in range(2):
+        assert run("job", "export_orders_csv") == 0
+    destination = tmp_path / "store" / "dev" / "marts" / "orders_csv"
+    manifest = json.loads(max((destination / "_exports").glob("*.json")).read_text())
+    texts = [(destination / name).read_text() for name in manifest["files"]]
+    assert sum(len(text.splitlines()) - 1 for text in texts) == len(SHOP["orders"])
+    capsys.readouterr()
+    assert main(["maintain", "--root", str(tmp_path / "store")]) == 0
+    assert re.fullmatch(r"\S+/orders_csv/export1-\w+\n", capsys.readouterr().out)
+
+
 def test_an_unknown_option_is_named(run):
     with pytest.raises(SystemExit, match="no parameter 'typo'"):
         run("job", "dim_parts", "--option", "typo=1")
@@ -68,3 +91,12 @@ def test_a_stream_picks_up_where_it_stopped(run, spark, tmp_path):
         assert run("stream", "line_fact", str(tmp_path / "inbox")) == 0
     namespace = Environment(spark, str(tmp_path / "store"), "dev").namespace("marts")
     assert namespace.read("live_order_line_items").count() == 2 * len(SHOP["lineitem"])
+
+
+def test_a_backlog_can_be_cut_into_batches(run, spark, tmp_path):
+    for delivery in range(3):
+        write_file(tmp_path / "inbox" / f"{delivery}.parquet", LINEITEM, SHOP["lineitem"])
+    assert run("stream", "line_fact", str(tmp_path / "inbox"), "--max-batch-bytes", "1") == 0
+    namespace = Environment(spark, str(tmp_path / "store"), "dev").namespace("marts")
+    table = namespace.table("live_order_line_items")
+    assert (table.version().number, table.read().count()) == (3, 3 * len(SHOP["lineitem"]))
