@@ -62,7 +62,8 @@ def format_conversations(
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into windows of whole turns.
 
     Every turn is new in exactly one window. Before its new turns a window repeats the
-    conversation's opening system turn, and as much recent history as the budget allows. The columns:
+    conversation's opening system turn, and as much recent history as the budget allows. The
+    columns:
 
     - ``conv_id``, and ``first_turn``, the place of the first new turn, which orders the windows;
     - ``text``, ``n_tokens``, and ``n_repeated``, the number of turns that are only context;
@@ -137,7 +138,7 @@ def _between(*marks: str) -> str:
 
 
 def _sections(summed: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Gather the turns that start in each stretch of tokens, after those that may be its history."""
+    """Gather the turns that start in each stretch of tokens, after their possible history."""
     size = budget.max_tokens * budget.windows_per_section
     own = F.expr(f"tokens_before DIV {size}")
     last_reached = F.expr(f"(tokens_before + {budget.history_tokens}) DIV {size}")
@@ -150,7 +151,9 @@ def _sections(summed: DataFrame, budget: WindowBudget) -> DataFrame:
         _rendered(F.col("role"), F.col("text")).alias("rendered"),
     )
     placed = summed.withColumn("section", F.explode(F.sequence(own, last_reached)))
-    return placed.groupBy("conv_id", "section").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return placed.groupBy("conv_id", "section").agg(
+        F.sort_array(F.collect_list(turn)).alias("turns")
+    )
 
 
 def _system_turns(turns: DataFrame) -> DataFrame:
@@ -161,13 +164,14 @@ def _system_turns(turns: DataFrame) -> DataFrame:
 
 
 def _windows(turns: Column, system: Column, budget: WindowBudget) -> Column:
-    """The windows of a section. ``head`` indexes a window's history and ``new`` its first new turn."""
+    """The windows of a section. ``head`` is a window's first turn, ``new`` its first new one."""
 
     def retained(head: Column) -> Column:
         return F.when(turns[head]["place"] > 0, system)
 
     def tokens(head: Column, last: Column) -> Column:
-        return turns[last]["end"] - turns[head]["start"] + F.ifnull(retained(head)["tokens"], F.lit(0))
+        system_tokens = F.ifnull(retained(head)["tokens"], F.lit(0))
+        return system_tokens + turns[last]["end"] - turns[head]["start"]
 
     def open_at(new: Column) -> Column:
         def affordable(head: Column) -> Column:
@@ -201,7 +205,9 @@ def _windows(turns: Column, system: Column, budget: WindowBudget) -> Column:
         return F.transform(openings, lambda opening, number: window(opening, end(number)))
 
     own = F.array_compact(F.transform(turns, lambda turn, index: F.when(turn["own"], index)))
-    return F.aggregate(own, F.array().cast("array<struct<head: int, new: int>>"), take_turn, windows)
+    return F.aggregate(
+        own, F.array().cast("array<struct<head: int, new: int>>"), take_turn, windows
+    )
 
 
 def _loss_spans(shown: Column, lead_chars: Column, first_new: Column) -> Column:
@@ -217,4 +223,5 @@ def _loss_spans(shown: Column, lead_chars: Column, first_new: Column) -> Column:
         return let(state["at"] + F.length(turn["rendered"]), with_end)
 
     none = F.array().cast("array<struct<start: int, end: int>>")
-    return F.aggregate(shown, F.struct(lead_chars.alias("at"), none.alias("spans")), advance)["spans"]
+    start = F.struct(lead_chars.alias("at"), none.alias("spans"))
+    return F.aggregate(shown, start, advance)["spans"]

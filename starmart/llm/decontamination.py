@@ -46,8 +46,8 @@ def find_contamination(
     """Hold every document against the windows of a benchmark of ``item_id`` and ``text``.
 
     Words are runs of digits, letters and non-ASCII characters, with A to Z lower-cased. A window is
-    ``window_words`` consecutive words of an item, or all of a shorter one. It occurs in a stretch of
-    as many document words that has at least ``min_containment`` of its shingles in their places;
+    ``window_words`` consecutive words of an item, or all of a shorter one. It occurs in a stretch
+    of as many document words that has at least ``min_containment`` of its shingles in their places;
     at 1.0 that means word for word.
 
     Returns for each row ``doc_id``, ``n_words``, ``spans`` (the merged word ranges of occurrences),

@@ -36,8 +36,8 @@ def cut_excerpts(sections: pa.RecordBatch, window: int) -> pa.Table:
     heads = Texts(texts.data, cuts).to_arrow().take(within)
     tails = _substrings(texts.data, cuts[within + 1], window - 1)
     text = pc.binary_join_element_wise(heads, tails, pa.scalar(b"", pa.large_binary()))
-    starts = cuts[within]
-    return _parts(sections, owners[within], starts - texts.offsets[owners[within]], anchors[starts], text)
+    starts, owners = cuts[within], owners[within]
+    return _parts(sections, owners, starts - texts.offsets[owners], anchors[starts], text)
 
 
 def single_windows(excerpts: pa.Table, window: int) -> pa.Table:

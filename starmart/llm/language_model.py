@@ -81,7 +81,8 @@ def score_documents(
     Tokens are the runs of anything but ASCII white space, with A to Z lower-cased, and then one
     end. Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (seen in training),
     ``train_tokens``, ``unigram_score`` (log10 probability under add-one counts), ``score`` (log10
-    probability under the model, whose predictions are averaged over the samples) and ``perplexity``.
+    probability under the model, whose predictions are averaged over the samples) and
+    ``perplexity``.
 
     A null or empty text is the end alone, and a null ``training`` is false. Rows with null or
     repeated ids count and score each on its own. Without training rows every token is the unknown
@@ -109,13 +110,14 @@ def score_documents(
     # Copies of a row share a key, and each of them has added one end.
     n_tokens, n_known, log_counts, score = (F.col(name) / F.col("ends") for name in _SUMS[1:])
     root = samples[0].root
+    unigram_score = log_counts - n_tokens * math.log10(root.tokens + root.vocabulary + 1)
     return lookup(texts.drop("text"), sums, ["id", "version"]).select(
         "doc_id",
         "training",
         n_tokens.cast("long").alias("n_tokens"),
         n_known.cast("long").alias("n_known"),
         F.lit(root.tokens).cast("long").alias("train_tokens"),
-        (log_counts - n_tokens * math.log10(root.tokens + root.vocabulary + 1)).alias("unigram_score"),
+        unigram_score.alias("unigram_score"),
         score.alias("score"),
         F.pow(10.0, -score / n_tokens).alias("perplexity"),
     )
@@ -164,8 +166,12 @@ def _reseat_pairs(cells: DataFrame, grid: Grid, sampler: Sampler, last: Sweep |
     return cells.groupBy("cell").cogroup(draws.groupBy("cell")).applyInArrow(reseat, schema)
 
 
-def _messages(grid: Grid, cell: int, pairs: Pairs, counts: np.ndarray, tables: np.ndarray) -> pa.Table:
-    sides = {_BY_CONTEXT: (pairs.contexts, pairs.context_of), _BY_WORD: (pairs.words, pairs.word_of)}
+def _messages(
+    grid: Grid, cell: int, pairs: Pairs, counts: np.ndarray, tables: np.ndarray
+) -> pa.Table:
+    sides = {
+        _BY_CONTEXT: (pairs.contexts, pairs.context_of), _BY_WORD: (pairs.words, pairs.word_of)
+    }
     # The cell writes its own tables to itself, so that they are stored with the replies.
     messages = [{"side": _BY_PAIR, "range": cell, "cell": cell, "parcel": pack(tables)}]
     for side, (hashes, places) in sides.items():
@@ -246,7 +252,9 @@ def _model_parts(cells: DataFrame, samples: list[Sweep], slices: dict[int, int])
     return parts.join(F.broadcast(crowded), "cell", "left").withColumn("slice", every_slice)
 
 
-def _score(tokens: DataFrame, model: DataFrame, samples: list[Sweep], sampler: Sampler) -> DataFrame:
+def _score(
+    tokens: DataFrame, model: DataFrame, samples: list[Sweep], sampler: Sampler
+) -> DataFrame:
     """Look every token up in its cell, and add up the ``_SUMS`` of each text."""
     roots = [sweep.root for sweep in samples]
     schema = pa.schema({"id": "int64", "version": "int64", **dict.fromkeys(_SUMS, "double")})

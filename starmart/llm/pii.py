@@ -80,7 +80,9 @@ class Tagger:
         labels = self.model.decode(self.index.features(tokens), tokens.line_lengths)
         heads = run_heads(labels)
         heads[offsets_of(tokens.line_lengths)[:-1]] = True
-        firsts, lasts = (np.flatnonzero(mark & (labels > 0)) for mark in (heads, np.roll(heads, -1)))
+        firsts, lasts = (
+            np.flatnonzero(mark & (labels > 0)) for mark in (heads, np.roll(heads, -1))
+        )
         owners, starts, ends = _in_code_points(texts, tokens.starts[firsts], tokens.ends[lasts])
         kinds = (self.kinds[label - 1] for label in labels[firsts])
         return zip(owners.tolist(), map(Span, kinds, starts.tolist(), ends.tolist()))
@@ -89,10 +91,12 @@ class Tagger:
 def fit_tagger(labelled: DataFrame, max_bytes: int = 1 << 22) -> Tagger:
     """Train on a small table of ``text`` and ``spans`` (kind, start and end in code points).
 
-    A table of more than ``max_bytes`` raises ``ValueError``, which also bounds the model. Null texts
-    and spans count as none, and a table without spans gives a tagger that finds nothing.
+    A table of more than ``max_bytes`` raises ``ValueError``, which also bounds the model. Null
+    texts and spans count as none, and a table without spans gives a tagger that finds nothing.
     """
-    complete = F.filter("spans", lambda span: span["kind"].isNotNull() & (span["start"] < span["end"]))
+    complete = F.filter(
+        "spans", lambda span: span["kind"].isNotNull() & (span["start"] < span["end"])
+    )
     examples = labelled.select(
         text_or_empty().alias("text"), F.coalesce(complete, F.array()).alias("spans")
     )
@@ -130,7 +134,8 @@ def with_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Replace the spans of ``with_personal_data`` in ``text`` by their kinds, like ``[EMAIL]``.
 
-    Overlapping spans become the mark of the first. Null texts and all other columns stay as they are.
+    Overlapping spans become the mark of the first. Null texts and all other columns stay as they
+    are.
     """
     return docs.withColumn("text", F.coalesce(_findings(docs, tagger)["redacted"], "text"))
 

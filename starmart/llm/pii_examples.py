@@ -43,7 +43,9 @@ _HARMLESS = (
     '~ = "{~|^|~ ~}"',
     "{~.%%@~%.example.com|%%%.%%.%%%.%|%%.%%%.%%%.%%%|%%%%%%%%%%%%%%%%|%%%% %%%% %%%% %%%%}",
 )
-_SYLLABLES = [onset + vowel for onset in [*"bdfghklmnprstvwz", "", "th", "ch"] for vowel in "aeiouéü"]
+_SYLLABLES = [
+    onset + vowel for onset in [*"bdfghklmnprstvwz", "", "th", "ch"] for vowel in "aeiouéü"
+]
 _SEPARATORS = (" ",) * 12 + (", ", ". ")
 _NOISY_SEPARATORS = (" | ", "!! ", "*** ", "### ")
 
@@ -60,9 +62,9 @@ def _example(chance: random.Random) -> tuple[str, list[dict]]:
     parts += chance.sample(_PERSONAL, chance.random() < 0.7)
     chance.shuffle(parts)
     separators = [chance.choice(_NOISY_SEPARATORS)] if chance.random() < 0.1 else _SEPARATORS
-    # A plain word after each template keeps a name from running into what follows.
+    # A word or a stop after each template keeps a name from running into what follows.
     template = "".join(
-        part + (chance.choice((" ~", ",", ".")) if len(part) > 1 else "") + chance.choice(separators)
+        part + chance.choice((" ~", ",", ".")) * (len(part) > 1) + chance.choice(separators)
         for part in parts[:-1]
     )
     chosen = re.sub(r"\{(.*?)}", lambda m: chance.choice(m[1].split("|")), template + parts[-1])

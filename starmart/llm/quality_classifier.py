@@ -63,9 +63,8 @@ def fit_quality_classifier(
     usable = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id")
     chosen = usable.agg(F.avg("label").alias("label")).orderBy(draw, "doc_id").limit(max_rows)
     inputs = docs.select("doc_id", "text", _categories(metadata).alias("categories"))
-    featurize = text_function(
-        docs.sparkSession, lambda: _feature_lists, "struct<indices: array<int>, values: array<float>>"
-    )
+    row_type = "struct<indices: array<int>, values: array<float>>"
+    featurize = text_function(docs.sparkSession, lambda: _feature_lists, row_type)
     examples = inputs.join(F.broadcast(chosen), "doc_id").select(
         draw.alias("draw"), "label", featurize(F.col("text"), F.col("categories")).alias("row")
     )
@@ -113,9 +112,8 @@ def features_of(texts: Texts, categories: Texts) -> SparseRows:
     # Words take the even buckets and categories the odd ones.
     bag = _hashed_bag(hashes << 1, words.counts)
     dense = np.column_stack([np.ones(len(texts)), *_statistics(texts, words, hashes, bag)])
-    leading = SparseRows(
-        np.tile(np.arange(_LEADING), len(texts)), dense.ravel(), np.arange(len(texts) + 1) * _LEADING
-    )
+    widths = np.full(len(texts), _LEADING)
+    leading = SparseRows(ranges(0, widths), dense.ravel(), offsets_of(widths))
     return _side_by_side(leading, _hashed_bag(tags.hashes() | 1, tags.counts), bag)
 
 
@@ -145,7 +143,9 @@ def _statistics(texts: Texts, words: Words, hashes: np.ndarray, bag: SparseRows)
     repeats_previous = ~(run_heads(hashes) | run_heads(owners_of(words.counts)))
     lines = Words.of(texts, _NOT_NEWLINE)
     line_owners = owners_of(lines.counts)
-    _, firsts = np.unique(lines.hashes() + scrambled(line_owners.view(np.uint64)), return_index=True)
+    _, firsts = np.unique(
+        lines.hashes() + scrambled(line_owners.view(np.uint64)), return_index=True
+    )
     repeated_lines = lines.counts - np.bincount(line_owners[firsts], minlength=len(texts))
 
     def share(kind: bytes) -> np.ndarray:

@@ -232,10 +232,14 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(starts: Column) -> Column:
         width = F.lit(_REPEAT_WINDOW)
-        return _sum(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, width)))
+        return _sum(
+            F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, width))
+        )
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, i: F.struct(text.alias("text"), i.alias("start")))
+        placed = F.transform(
+            windows, lambda text, i: F.struct(text.alias("text"), i.alias("start"))
+        )
         repeated = let(let(F.sort_array(placed), starts_of_repeats), covered)
         return F.when(_repeats(windows) > 0, repeated).otherwise(0)
 

@@ -1,4 +1,4 @@
-"""The operators with production parameters over the tables at a location, as per-document reports."""
+"""The operators with production parameters over the tables at a location, as reports."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +81,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     A digest needs its whole conversation in one value, which the formatting itself never does.
     """
     windows = read_back(format_conversations(turns))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     parts = F.sort_array(F.collect_list(F.struct("first_turn", lines.alias("lines"), "targets")))
     whole = windows.groupBy("conv_id").agg(
         parts.alias("parts"), F.sum(F.length("text")).alias("formatted_chars")
@@ -124,7 +126,7 @@ def quality_scores(spark: SparkSession, location: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
-    """The personal data in each document: counts and a digest of the patterns' spans, and all spans."""
+    """The spans of personal data in each document, with counts and a digest of the patterns'."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -132,7 +134,9 @@ def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
 
-    found = with_personal_data(read_documents(spark, location), fit_tagger(labelled_examples(spark)))
+    found = with_personal_data(
+        read_documents(spark, location), fit_tagger(labelled_examples(spark))
+    )
     return found.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),

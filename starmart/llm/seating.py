@@ -76,7 +76,7 @@ class PitmanYor:
 
 @lru_cache(maxsize=8)
 def log_stirling(discount: float, customers: int) -> np.ndarray:
-    """Entry ``[c, t]`` is the log of the summed weights of all seatings of c customers at t tables."""
+    """Entry ``[c, t]`` is the log weight of all seatings of c customers at t tables."""
     table = np.full((customers + 1, customers + 1), -np.inf)
     table[0, 0] = 0
     for seated in range(customers):

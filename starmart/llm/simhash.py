@@ -45,14 +45,15 @@ def near_duplicate_groups(
     """Return ``doc_id``, ``fingerprint``, ``component_id``, ``is_first`` and ``row_key`` per row.
 
     Words are runs of anything but ASCII white space, with A to Z lower-cased. A text with fewer
-    than ``shingle_words`` is one shingle. A bit of the fingerprint is set if it is set in more
-    than half of the shingles' XXH64 hashes, so a tie gives 0, and null and empty texts have the
-    fingerprint 0. Fingerprints link at up to ``max_distance`` differing bits, and no link is missed.
+    than ``shingle_words`` is one shingle. A bit of the fingerprint is set if it is set in more than
+    half of the shingles' XXH64 hashes, so a tie gives 0, and null and empty texts have the
+    fingerprint 0. Fingerprints link at up to ``max_distance`` differing bits, and no link is
+    missed.
 
     ``component_id`` is the smallest id that links reach, and ``is_first`` marks that row. Rows with
-    null or repeated ids link like any other: null ids come last, and equal ids are ordered by a hash
-    of the text. Further columns are ignored. ``block_size`` bounds the fingerprints that are built
-    or searched together, and changes no result.
+    null or repeated ids link like any other: null ids come last, and equal ids are ordered by a
+    hash of the text. Further columns are ignored. ``block_size`` bounds the fingerprints that are
+    built or searched together, and changes no result.
     """
     if shingle_words < 1 or not 0 <= max_distance < BITS:
         raise ValueError(f"Shingles need a word, and the distance must lie in 0 to {BITS - 1}")
@@ -103,10 +104,10 @@ def fingerprints_of(texts: Texts, width: int) -> pa.Array:
     shingles = (xxh64_intdigest(data[start:end], SEED) for start, end in zip(starts, ends))
     hashes = np.fromiter(shingles, "<u8", len(starts))
 
-    votes = [
-        np.bincount(owners * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
-        for byte in hashes.view(np.uint8).reshape(-1, 8).T
-    ]
+    votes = []
+    for byte in hashes.view(np.uint8).reshape(-1, 8).T:
+        histograms = np.bincount(owners * 256 + byte, minlength=256 * len(texts))
+        votes.append(histograms.reshape(-1, 256) @ _BITS_OF_BYTE)
     majority = 2 * np.hstack(votes) > counts[:, None]
     return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
 

@@ -1,4 +1,4 @@
-"""Column expressions for spans: structs of ``start`` and ``end``, from 0 and with the end left out."""
+"""Column expressions for spans: structs of ``start``, from 0, and the exclusive ``end``."""
 
 from collections.abc import Callable, Sequence
 
@@ -32,7 +32,9 @@ def union_of(starts: Column, ends: Column) -> Column:
         closing = F.filter(ends, lambda end, i: F.ifnull(F.get(starts, i + 1) > end, F.lit(True)))
         return F.zip_with(opening, closing, span_of)
 
-    return let(F.struct(F.sort_array(starts).alias("starts"), F.sort_array(ends).alias("ends")), unite)
+    return let(
+        F.struct(F.sort_array(starts).alias("starts"), F.sort_array(ends).alias("ends")), unite
+    )
 
 
 def span_of(start: Column, end: Column) -> Column:

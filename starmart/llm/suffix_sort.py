@@ -34,7 +34,8 @@ class HashedText:
 
     def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
         """Hash substrings; equal ones get equal hashes wherever they start."""
-        return (self._prefixes[starts + length] - self._prefixes[starts]) * self._inverse_powers[starts]
+        shifted = self._prefixes[starts + length] - self._prefixes[starts]
+        return shifted * self._inverse_powers[starts]
 
     def common_extensions(self, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
         """Find for pairs of suffixes how many bytes they share, up to ``limit``."""

@@ -19,7 +19,7 @@ FEATURES = (
 )
 
 _CLASSES = bytes.maketrans(
-    (ascii_lowercase + "_" + ascii_uppercase + digits).encode() + WHITE_SPACE + bytes(range(128, 256)),
+    f"{ascii_lowercase}_{ascii_uppercase}{digits}".encode() + WHITE_SPACE + bytes(range(128, 256)),
     b"a" * 27 + b"A" * 26 + b"9" * 10 + b" " * len(WHITE_SPACE) + b"a" * 128,
 )
 # Ranges of the first two UTF-8 bytes, with width and class: capitals, signs, quotes and dashes.
@@ -45,7 +45,9 @@ class Tokens:
         classes = _classes(texts)
         runs = np.flatnonzero(classes.run_heads())
         run_classes = Texts(classes.data[runs], np.searchsorted(runs, texts.offsets))
-        cuts = np.append(np.flatnonzero(run_classes.translated(_WORDS_AS_ONE).run_heads()), len(runs))
+        cuts = np.append(
+            np.flatnonzero(run_classes.translated(_WORDS_AS_ONE).run_heads()), len(runs)
+        )
         bounds = np.append(runs, len(texts.data))[cuts]
         visible = np.flatnonzero(run_classes.data[cuts[:-1]] != ord(" "))
         starts, ends = bounds[visible], bounds[visible + 1]

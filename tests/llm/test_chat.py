@@ -20,7 +20,9 @@ def made_up_rows():
         for turn in range(turns):
             text = "".join(chance.choices(PIECES, k=chance.randrange(9)))
             rows.append((key, turn, chance.choice(roles), text))
-    odd = [(1, None, "assistant", None), (1, 7, "assistant", "long " * 40_000), (2, 3, "user", "tie")]
+    odd = [
+        (1, None, "assistant", None), (1, 7, "assistant", "long " * 40_000), (2, 3, "user", "tie")
+    ]
     return [*rows, *odd, rows[9], rows[0]]
 
 

@@ -45,7 +45,9 @@ def test_hits_equal_brute_force_also_with_a_full_bitmap(
     item = ITEM.split()
     texts = [ITEM.upper(), f"{prose(2, 30)} {'-'.join(item[3:13])}. {prose(3, 9)} {ITEM}"]
     texts += [" ".join(part) for part in (item[:9], item[9:14], [*item[:5], "x", *item[6:11]])]
-    texts += ["Été two", "été two", "solo solos solo", "An item with no ID", "la " * 30, prose(4, 99)]
+    texts += [
+        "Été two", "été two", "solo solos solo", "An item with no ID", "la " * 30, prose(4, 99)
+    ]
     rows = with_odd_rows(texts)
     found = find_contamination(
         documents(spread_spark, rows), benchmark(spread_spark), min_containment=containment
@@ -57,7 +59,9 @@ def test_hits_equal_brute_force_also_with_a_full_bitmap(
 
 def test_only_contaminated_rows_go_however_late_the_passage(spark):
     long = prose(5, 400_000)
-    docs = documents(spark, [(1, f"{long} {ITEM}"), (1, long), (2, None), (None, ITEM), (None, "ok")])
+    docs = documents(
+        spark, [(1, f"{long} {ITEM}"), (1, long), (2, None), (None, ITEM), (None, "ok")]
+    )
     kept = drop_contaminated(docs, benchmark(spark, ITEMS[:1]))
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text") == Counter([(1, long), (2, None), (None, "ok")])

@@ -114,7 +114,8 @@ def test_counts_are_exact_on_a_grid_with_a_crowded_cell_and_odd_rows(spread_spar
 def test_without_training_rows_scores_are_zero(spark, rows):
     sampler = Sampler(burn_in=0, samples=1)
     scored = score_documents(documents(spark, rows), F.lit(False), sampler, waves=1).collect()
-    assert [(row.score, row.unigram_score, row.n_known) for row in scored] == [(0, 0, 0)] * len(rows)
+    found = [(row.score, row.unigram_score, row.n_known) for row in scored]
+    assert found == [(0, 0, 0)] * len(rows)
 
 
 def test_predictions_add_up_to_one():

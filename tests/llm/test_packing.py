@@ -74,7 +74,9 @@ def test_the_plan_is_best_fit_item_by_item_on_what_is_not_fixed(histogram):
 
 def test_the_plan_stays_small_for_any_number_of_items():
     chance = random.Random(0)
-    assert len(plan_bins({size: chance.randrange(1, 10**12) for size in range(1, 2049)}, 2048)) < 20_000
+    assert len(
+        plan_bins({size: chance.randrange(1, 10**12) for size in range(1, 2049)}, 2048)
+    ) < 20_000
 
 
 def test_sequences_give_back_the_ids_of_every_document(spread_spark):
@@ -87,7 +89,9 @@ def test_sequences_give_back_the_ids_of_every_document(spread_spark):
         for piece, end in enumerate(reversed(range(len(ids), 0, -64))):
             expected[doc_id, piece, tuple(ids[max(end - 64, 0) : end])] += 1
 
-    sequences, found = pack_documents(documents(spread_spark, rows), TOKENIZER, 64).collect(), Counter()
+    sequences, found = pack_documents(
+        documents(spread_spark, rows), TOKENIZER, 64
+    ).collect(), Counter()
     for sequence in sequences:
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
         assert len(ids) == sequence.length == sum(piece.length for piece in sequence.pieces) <= 64

@@ -37,7 +37,9 @@ def plain_spans(text):
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda found: 16 <= len(digits(found)) <= 19 and luhn(found)),
+        "card": (
+            r"[0-9]([ -]?[0-9])+", lambda found: 16 <= len(digits(found)) <= 19 and luhn(found)
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
     }
     return [
@@ -80,7 +82,9 @@ def test_gradients_equal_finite_differences():
             for scores, path in zip(path_scores(moved), paths)
         )
 
-    slope = sum((g * step).sum() for g, step in zip(MODEL.gradients(FEATURES, labels, LENGTHS), steps))
+    slope = sum(
+        (g * step).sum() for g, step in zip(MODEL.gradients(FEATURES, labels, LENGTHS), steps)
+    )
     assert slope == pytest.approx((loss(1e-6) - loss(-1e-6)) / 2e-6)
 
 
@@ -110,10 +114,12 @@ def test_redaction_changes_only_personal_data(spark, tagger):
     masked = {
         f"{long} pay with {CARD} now": f"{long} pay with [CARD] now",
         'use token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0" here': 'use token = "[SECRET]" here',
-        "she lives at 12 Tansy Lane now\ncall +1 (555) 555-0100": "she lives at [ADDRESS] now\ncall [PHONE]",
+        "at 12 Tansy Lane now\ncall +1 (555) 555-0100": "at [ADDRESS] now\ncall [PHONE]",
         "overlap 1.2.3.4@example.org ends": "overlap [EMAIL] ends",
     }
-    unchanged = [*ODD_TEXTS, "Version 4.0 of 2021-05-17. See Page 12.", "@ " + "a" * 300_000, "7" * 300_000]
+    unchanged = [
+        *ODD_TEXTS, "Version 4.0 of 2021-05-17. See Page 12.", "@ " + "a" * 300_000, "7" * 300_000
+    ]
     rows = [(None, text) for text in [*masked, *masked, *unchanged]]
     docs = documents(spark, rows)
     redacted = redact_personal_data(docs, tagger)
@@ -125,7 +131,8 @@ def test_empty_tables(spark):
     untrained = fit_tagger(labelled_examples(spark, 0))
     assert with_personal_data(documents(spark, []), untrained).collect() == []
     for text, spans in {None: (), "Dr. Ada Quill a@b.c": (("email", 14, 19),)}.items():
-        assert bag(with_personal_data(documents(spark, [(1, text)]), untrained), "spans") == {(spans,): 1}
+        found = with_personal_data(documents(spark, [(1, text)]), untrained)
+        assert bag(found, "spans") == {(spans,): 1}
 
 
 def test_a_large_labelled_table_is_refused(spark):

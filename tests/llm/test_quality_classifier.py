@@ -17,7 +17,9 @@ def test_the_linear_time_score_equals_the_sum_over_pairs():
         terms = MACHINE.parameters[row.indices] * row.values[:, None]
         return terms[:, 0].sum() + sum(a[1:] @ b[1:] for a, b in combinations(terms, 2))
 
-    assert MACHINE.logits(ROWS) == pytest.approx([by_pairs(ROWS.take(np.array([i]))) for i in range(3)])
+    assert MACHINE.logits(ROWS) == pytest.approx(
+        [by_pairs(ROWS.take(np.array([i]))) for i in range(3)]
+    )
 
 
 def test_the_gradient_equals_finite_differences():
@@ -37,7 +39,9 @@ def test_an_interaction_of_word_and_metadata_is_learned(spark):
     labels = [(i, int(i % 2 == i // 2 % 2)) for i in range(200)]
     docs = documents(spark, rows, "doc_id long, text string, section string")
     known = literal_frame(spark, labels[:100], "doc_id long, label int")
-    scored = with_quality_scores(docs, fit_quality_classifier(docs, known, ["section"], max_rows=60))
+    scored = with_quality_scores(
+        docs, fit_quality_classifier(docs, known, ["section"], max_rows=60)
+    )
     assert sorted((row.doc_id, round(row.score)) for row in scored.collect()) == labels
 
 
@@ -47,7 +51,9 @@ def test_junk_is_told_from_prose_on_held_out_and_odd_rows(spark):
     texts = [spoil[seed % 4](prose(seed, 30 + seed)) for seed in range(120)] + [prose(0, 400_000)]
     rows = with_odd_rows(texts)
     labels = [(key, int((key - 1) % 4 < 2)) for key in range(3, 121) if key % 3]
-    known = literal_frame(spark, [*labels, labels[0], (3, None), (None, 1)], "doc_id long, label int")
+    known = literal_frame(
+        spark, [*labels, labels[0], (3, None), (None, 1)], "doc_id long, label int"
+    )
     docs = documents(spark, rows)
     scored = with_quality_scores(docs, fit_quality_classifier(docs, known)).collect()
 

@@ -22,7 +22,9 @@ def brute_force(text):
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     times = Counter(windows)
     repeated = {
-        start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(5)
+        start + step
+        for start, window in enumerate(windows) if times[window] > 1
+        for step in range(5)
     }
     return (
         len(words),
@@ -48,11 +50,15 @@ def references(spark):
 def test_measures_equal_brute_force(spark):
     distinct = [f"w{number}" for number in range(40)]
     at_limit = " ".join(["a b c d e", *distinct, "a b c d e"])
-    texts = [at_limit, at_limit.replace(" w7", ""), "a a a a a a", "a a a a a", prose(1, 30_000, 20)]
+    texts = [
+        at_limit, at_limit.replace(" w7", ""), "a a a a a a", "a a a a a", prose(1, 30_000, 20)
+    ]
     texts += ["x\nx\n \n \n\n\nx \ny\nx", "<b>#1 & $2 | 3% *</b>!", " ".join(distinct[:10])]
     rows = with_odd_rows(texts)
     judged = with_quality_verdicts(documents(spark, rows))
-    assert bag(judged, "doc_id", *MEASURES) == Counter((key, *brute_force(text)) for key, text in rows)
+    assert bag(judged, "doc_id", *MEASURES) == Counter(
+        (key, *brute_force(text)) for key, text in rows
+    )
     assert judged.where("base_failed AND kept").isEmpty()
     assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
 
@@ -82,7 +88,9 @@ def test_references_are_distributions_of_the_large_languages(references):
     found = {row.language: row for row in references.collect()}
     assert found.keys() == {"", "aa", "bb"} and found[""].words is None
     counts = Counter(word for seed in range(15) for word in prose(seed, 300).split())
-    assert found["aa"].word_shares[:-1] == pytest.approx([counts[w] / 4500 for w in found["aa"].words])
+    assert found["aa"].word_shares[:-1] == pytest.approx(
+        [counts[w] / 4500 for w in found["aa"].words]
+    )
     assert found["aa"].words[0] == counts.most_common(1)[0][0]
     assert sum(found["aa"].word_shares) == pytest.approx(1) == sum(found["aa"].class_shares)
 

@@ -43,7 +43,9 @@ def test_removes_what_brute_force_removes(spread_spark, options):
     texts += [f"<{passage[:length]}>" for length in (49, 50, 51)] + [passage[:25], passage[25:50]]
     chance.shuffle(texts)
     rows = with_odd_rows(texts)
-    assert deduplicated(spread_spark, rows, **options) == brute_force(rows, options.get("min_bytes", 50))
+    assert deduplicated(spread_spark, rows, **options) == brute_force(
+        rows, options.get("min_bytes", 50)
+    )
 
 
 def test_a_match_may_lie_across_the_sections_of_a_long_text(spark):
