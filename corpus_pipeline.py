@@ -30,7 +30,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents that hold ten words in a row of a benchmark item, or all of a shorter one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
