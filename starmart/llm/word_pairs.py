@@ -112,11 +112,9 @@ def count_pairs(texts: DataFrame, grid: Grid) -> DataFrame:
         for docs, lengths, pairs in _blocks(batches):
             tokens = np.bincount(grid.cells(pairs))
             pairs, counts = pairs.summed(np.repeat(docs["training"].to_numpy(), lengths))
-            parcels = [
-                {"cell": cell, "tokens": tokens[cell], "parcel": pack(*pairs.take(rows), counts[rows])}
-                for cell, rows in groups_of(grid.cells(pairs))
-            ]
-            yield pa.RecordBatch.from_pylist(parcels)
+            cells, members = map(list, zip(*groups_of(grid.cells(pairs))))
+            parcels = [pack(*pairs.take(rows), counts[rows]) for rows in members]
+            yield pa.record_batch({"cell": cells, "tokens": tokens[cells], "parcel": parcels})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         so_far, tokens = [], 0
@@ -161,7 +159,7 @@ def route_tokens(texts: DataFrame, grid: Grid, slices: dict[int, int]) -> DataFr
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, Pairs]]:
-    """Yield blocks of rows without their texts, each row's number of tokens, and all their pairs."""
+    """Yield blocks of rows without their texts, each row's number of tokens, and their pairs."""
 
     def tokenized(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
         words = Words.of(Texts.of(batch["text"]).lowered())

@@ -52,10 +52,10 @@ def plain_spans(text):
 
 def path_scores(model):
     """For each sequence, the score of every possible labelling."""
-    for scores in np.split(model.emissions(FEATURES), np.cumsum(LENGTHS)[:-1]):
+    for local in np.split(model.emissions(FEATURES), np.cumsum(LENGTHS)[:-1]):
         yield {
-            path: scores[range(len(path)), path].sum() + model.transitions[path[:-1], path[1:]].sum()
-            for path in product(range(3), repeat=len(scores))
+            path: local[range(len(path)), path].sum() + model.transitions[path[:-1], path[1:]].sum()
+            for path in product(range(3), repeat=len(local))
         }
 
 
