@@ -23,7 +23,7 @@ from starmart.llm.documents import text_or_empty, text_version
 from starmart.llm.excerpts import ANCHOR_BYTES, cut_excerpts, single_windows, split_off_copies
 from starmart.llm.spans import let, merged_spans
 from starmart.llm.suffix_sort import HashedText, hash_bases, sort_suffixes
-from starmart.llm.tasks import gathered, map_batches, portions
+from starmart.llm.tasks import gathered, map_batches, portions, relay, targets_per_hub
 from starmart.llm.texts import Texts
 from starmart.operators.joins import lookup
 from starmart.storage.scratch import materialize, releasing_shuffles
@@ -100,9 +100,11 @@ def _covered_ranges(sections: DataFrame, window: int, shard_bytes: int) -> DataF
         for covered in _search_shard(parcels, routing):
             yield pa.record_batch(covered, names=_RANGE_COLUMNS)
 
-    parcels = map_batches(
-        sections, partial(_send, routing=routing), "shard long, settled boolean, parcel binary"
-    )
+    stride = targets_per_hub(routing.shards)
+    send = partial(_send, routing=routing, stride=stride)
+    parcels = map_batches(sections, send, "shard long, settled boolean, parcel binary")
+    if stride > 1:
+        parcels = relay(parcels, "shard", partial(_forward, routing=routing))
     return parcels.groupBy("shard").applyInArrow(
         search, "doc_id long, version long, start int, end int"
     )
@@ -127,8 +129,10 @@ def _plan_routing(sections: DataFrame, window: int, shard_bytes: int) -> _Routin
     return _Routing(window, shard_bytes, shards, heaviest["anchor"].drop_null().to_numpy())
 
 
-def _send(batches: Iterator[pa.RecordBatch], routing: _Routing) -> Iterator[pa.RecordBatch]:
-    """Turn sections into parcels for the shards."""
+def _send(
+    batches: Iterator[pa.RecordBatch], routing: _Routing, stride: int
+) -> Iterator[pa.RecordBatch]:
+    """Turn sections into parcels, one for every ``stride`` shards."""
     cut = (cut_excerpts(batch, routing.window) for batch in portions(batches, _SECTION_BYTES))
     for block in gathered(cut, lambda excerpts: excerpts.nbytes, 2 * routing.shard_bytes):
         excerpts, copies = split_off_copies(pa.concat_tables(block))
@@ -136,20 +140,38 @@ def _send(batches: Iterator[pa.RecordBatch], routing: _Routing) -> Iterator[pa.R
         is_crowded = np.isin(excerpts["anchor"].to_numpy(), routing.crowded_anchors)
         crowded, excerpts = excerpts.filter(is_crowded), excerpts.filter(~is_crowded)
         excerpts = excerpts.combine_chunks()
-        yield _parcels(excerpts, copies, routing.shards)
+        yield _parcels(excerpts, copies, routing.shards, stride)
         for some in bounded_slices(_lengths(crowded), _SECTION_BYTES):
             windows = single_windows(crowded[some], routing.window)
-            yield _parcels(*split_off_copies(windows), routing.shards)
+            yield _parcels(*split_off_copies(windows), routing.shards, stride)
+
+
+def _forward(batches: Iterator[pa.RecordBatch], routing: _Routing) -> Iterator[pa.RecordBatch]:
+    """Merge the parcels of a hub, and pack them for single shards."""
+    for block in gathered(batches, lambda batch: batch.nbytes, routing.shard_bytes // 4):
+        parcels = pa.concat_batches(block)
+        yield parcels.filter(parcels["settled"])
+        if tables := list(map(_unpacked, parcels["parcel"].filter(pc.invert(parcels["settled"])))):
+            yield _parcels(*split_off_copies(pa.concat_tables(tables)), routing.shards, 1)
+
 
+def _unpacked(parcel: pa.BinaryScalar) -> pa.Table:
+    *columns, offsets, data = unpack(parcel.as_py())
+    names = [*_RANGE_COLUMNS[:3], "anchor", "text"]
+    return pa.table([*columns, Texts(data, offsets).to_arrow()], names=names)
 
-def _parcels(excerpts: pa.Table, copies: pa.Table, shards: int) -> pa.RecordBatch:
-    """Pack the excerpts of each shard, and the ranges of the settled copies for any one shard."""
-    routes, sorts = np.divmod(excerpts["anchor"].to_numpy(), _SORTS_PER_SHARD)
+
+def _parcels(excerpts: pa.Table, copies: pa.Table, shards: int, stride: int) -> pa.RecordBatch:
+    """Pack the excerpts of each target, and the ranges of the settled copies for any one shard.
+
+    Of an anchor, only the number of the suffix array that it picks is sent along.
+    """
+    sorts = excerpts["anchor"].to_numpy() % (shards * _SORTS_PER_SHARD)
     ids, versions, starts = (excerpts[name].to_numpy() for name in _RANGE_COLUMNS[:3])
-    targets, parcels = [int(routes.sum() % shards)], [pack(*_whole_ranges(copies))]
-    for shard, rows in groups_of(routes % shards):
+    targets, parcels = [int(sorts.sum() % shards)], [pack(*_whole_ranges(copies))]
+    for shard, rows in groups_of(sorts // (_SORTS_PER_SHARD * stride)):
         texts = Texts.of(excerpts["text"].take(rows))
-        content = sorts[rows].astype(np.uint8), texts.offsets, texts.data
+        content = sorts[rows], texts.offsets, texts.data
         targets.append(shard)
         parcels.append(pack(ids[rows], versions[rows], starts[rows], *content))
     settled = np.arange(len(parcels)) == 0
@@ -163,14 +185,11 @@ def _search_shard(
     held, new_bytes = [], 0
     for batch in parcels:
         for settled, parcel in zip(batch["settled"], batch["parcel"]):
-            arrays = unpack(parcel.as_py())
             if settled.as_py():
-                yield arrays
+                yield unpack(parcel.as_py())
                 continue
-            *columns, offsets, data = arrays
-            names = [*_RANGE_COLUMNS[:3], "sort", "text"]
-            held.append(pa.table([*columns, Texts(data, offsets).to_arrow()], names=names))
-            new_bytes += len(data)
+            held.append(_unpacked(parcel))
+            new_bytes += held[-1]["text"].nbytes
             if new_bytes > 2 * routing.shard_bytes:
                 excerpts, copies = split_off_copies(pa.concat_tables(held))
                 held, new_bytes = [excerpts], 0
@@ -178,7 +197,7 @@ def _search_shard(
     if held:
         shard = pa.concat_tables(held).combine_chunks()
         held.clear()
-        for _, rows in groups_of(shard["sort"].to_numpy()):
+        for _, rows in groups_of(shard["anchor"].to_numpy()):
             excerpts, copies = split_off_copies(shard.take(rows))
             yield _whole_ranges(copies)
             yield _repeated_windows(excerpts, routing.window)

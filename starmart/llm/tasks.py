@@ -1,6 +1,7 @@
 """Running this package's NumPy code in Spark tasks, on batches of bounded size."""
 
 import io
+import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -20,6 +21,9 @@ from starmart.storage.scratch import scratch_folder
 # Working arrays take some tens of bytes for each byte of text, so texts come in small portions.
 PORTION_BYTES = 1 << 21
 
+# A block of input is packed into one parcel for each target. Beyond this many, those get too small.
+MAX_FAN_OUT = 1 << 14
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextKernel = Callable[..., pa.Array]
@@ -91,11 +95,25 @@ def gathered(items: Iterable, size_of: Callable[..., int], size: int) -> Iterato
         yield held
 
 
-def _portions(texts: pa.Array, size: int) -> Iterator[slice]:
-    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), size)
-
-
 def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
     """Like ``mapInArrow``, for functions of this package."""
     prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
+
+
+def targets_per_hub(targets: int) -> int:
+    """Tell how many targets share a parcel on the first hop; 1 if they need no ``relay``."""
+    return math.isqrt(targets) if targets > MAX_FAN_OUT else 1
+
+
+def relay(parcels: DataFrame, hub: str, repack: Callable) -> DataFrame:
+    """Bring the parcels of a hub side by side, to be merged and packed anew for its targets.
+
+    Nothing needs all of them in one place, so Spark may spread a hub over any number of tasks.
+    """
+    by_hub = parcels.hint("rebalance", hub).sortWithinPartitions(hub)
+    return by_hub.mapInArrow(repack, parcels.schema)
+
+
+def _portions(texts: pa.Array, size: int) -> Iterator[slice]:
+    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), size)

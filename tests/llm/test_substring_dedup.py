@@ -36,7 +36,9 @@ def deduplicated(spark, rows, **options):
 
 
 @pytest.mark.parametrize("options", [{}, {"shard_bytes": 4096}, {"min_bytes": 16}])
-def test_removes_what_brute_force_removes(spread_spark, options):
+def test_removes_what_brute_force_removes(spread_spark, monkeypatch, options):
+    # Small shards then also take the way over hubs.
+    monkeypatch.setattr("starmart.llm.tasks.MAX_FAN_OUT", 4)
     passage, chance = prose(0, 60, 5000), random.Random(1)
     texts = [f"{prose(seed, 12)} {passage[chance.randrange(99) :]} {seed}" for seed in range(1, 40)]
     texts += [passage] * 20 + ["a" * 300, "a" * 49, "a" * 50, "ab " * 90, "é" * 60, "xé" + "é" * 30]
