@@ -11,6 +11,7 @@ root's own rate and normalizer come from those sums, so its rate is one sweep be
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -255,23 +256,35 @@ def _model_parts(cells: DataFrame, samples: list[Sweep], slices: dict[int, int])
 def _score(
     tokens: DataFrame, model: DataFrame, samples: list[Sweep], sampler: Sampler
 ) -> DataFrame:
-    """Look every token up in its cell, and add up the ``_SUMS`` of each text."""
+    """Look every token up in its cell, and add up the ``_SUMS`` of each text.
+
+    A row for each text and cell would, on a large grid, come close to a row for every token of
+    the corpus, so a cell answers a parcel with one parcel, and the answers meet again by block.
+    """
     roots = [sweep.root for sweep in samples]
-    schema = pa.schema({"id": "int64", "version": "int64", **dict.fromkeys(_SUMS, "double")})
 
     def score(routed: pa.Table, parts: pa.Table) -> pa.Table:
         pairs, terms = _terms(parts, roots, sampler)
-        batches = []
+        answers = []
         for parcel in routed["parcel"]:
             seen, ids, versions, runs = unpack_pairs(parcel)
             sums = segment_sums(terms.take(pairs.places_of(seen), axis=0), offsets_of(runs))
-            batches.append(pa.record_batch([ids, versions, *sums.T], schema))
-        return pa.Table.from_batches(batches, schema)
+            answers.append(pack(ids, versions, *sums.T))
+        return pa.table({"block": routed["block"], "parcel": pa.array(answers, pa.binary())})
+
+    def add_up(answers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["id", "version", *_SUMS]
+        for batch in answers:
+            columns = map(np.concatenate, zip(*map(unpack, sorted(batch["parcel"].to_pylist()))))
+            by_text = pa.table(list(columns), names=names).group_by(names[:2], use_threads=False)
+            sums = by_text.aggregate([(name, "sum") for name in _SUMS])
+            yield from sums.rename_columns({f"{name}_sum": name for name in _SUMS}).to_batches()
 
     together = tokens.groupBy("cell", "slice").cogroup(model.groupBy("cell", "slice"))
+    answers = together.applyInArrow(score, "block long, parcel binary")
     doubles = ", ".join(f"{name} double" for name in _SUMS)
-    partial = together.applyInArrow(score, f"id long, version long, {doubles}")
-    return partial.groupBy("id", "version").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    per_block = answers.groupBy("block").applyInArrow(add_up, f"id long, version long, {doubles}")
+    return per_block.groupBy("id", "version").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
 def _terms(parts: pa.Table, roots: list[RootSums], sampler: Sampler) -> tuple[Pairs, np.ndarray]:

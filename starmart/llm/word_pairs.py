@@ -135,27 +135,27 @@ def count_pairs(texts: DataFrame, grid: Grid) -> DataFrame:
 def route_tokens(texts: DataFrame, grid: Grid, slices: dict[int, int]) -> DataFrame:
     """Send every token to its cell, dealing those of a crowded cell over its ``slices``.
 
-    Returns ``cell``, ``slice`` and a ``parcel`` of the tokens' pairs, then the ``id`` and
-    ``version`` of their texts, and how many consecutive tokens each of those has.
+    Returns ``cell``, ``slice``, a number for the ``block`` of input, and a ``parcel``: the tokens'
+    pairs, the ``id`` and ``version`` of their texts, and how many tokens in a row each of those
+    has.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs, lengths, pairs in _blocks(batches):
             ids, versions = docs["id"].to_numpy(), docs["version"].to_numpy()
             owners, parcels = owners_of(lengths), []
-            first_slice = xxh3_64_intdigest(ids.tobytes())
+            block = xxh3_64_intdigest(ids.tobytes() + versions.tobytes()) >> 1
             for cell, rows in groups_of(grid.cells(pairs)):
                 ways = slices.get(cell, 1)
                 for step, some in enumerate(np.array_split(rows, min(ways, len(rows)))):
                     present, runs = np.unique_counts(owners[some])
                     parcel = pack(*pairs.take(some), ids[present], versions[present], runs)
-                    parcels.append(
-                        {"cell": cell, "slice": (first_slice + step) % ways, "parcel": parcel}
-                    )
-            yield pa.RecordBatch.from_pylist(parcels)
+                    parcels.append((cell, (block + step) % ways, block, parcel))
+            columns = list(map(list, zip(*parcels)))
+            yield pa.record_batch(columns, names=["cell", "slice", "block", "parcel"])
 
     rows = texts.select("id", "version", "text")
-    return map_batches(rows, send, "cell long, slice long, parcel binary")
+    return map_batches(rows, send, "cell long, slice long, block long, parcel binary")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, Pairs]]:
