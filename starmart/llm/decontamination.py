@@ -181,7 +181,9 @@ def _frequencies(docs: DataFrame, shingle_filter: ShingleFilter) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             _, shingles = wanted.value.passing(_words(Texts.of(batch["text"])))
-            yield pa.record_batch(list(np.unique_counts(shingles)), names=["shingle", "times"])
+            yield pa.record_batch(
+                list(np.unique(shingles, return_counts=True)), names=["shingle", "times"]
+            )
 
     texts = docs.selectExpr("string(text) AS text")
     counted = map_batches(texts, count, "shingle long, times long")

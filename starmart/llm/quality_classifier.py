@@ -131,7 +131,7 @@ def _feature_lists(texts: Texts, categories: Texts) -> pa.Array:
 def _hashed_bag(hashes: np.ndarray, counts: np.ndarray) -> SparseRows:
     """The square roots of the buckets' shares in each text, which form a vector of length 1."""
     buckets = (hashes & (HASH_BUCKETS - 1)).astype(np.int64)
-    keys, times = np.unique_counts(owners_of(counts) * HASH_BUCKETS + buckets)
+    keys, times = np.unique(owners_of(counts) * HASH_BUCKETS + buckets, return_counts=True)
     offsets = np.searchsorted(keys, np.arange(len(counts) + 1) * HASH_BUCKETS)
     shares = times / np.repeat(counts, np.diff(offsets))
     return SparseRows(_LEADING + (keys & (HASH_BUCKETS - 1)), np.sqrt(shares), offsets)

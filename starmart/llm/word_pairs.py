@@ -6,7 +6,7 @@ parcel for each block of input and cell.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from starmart.llm.arrays import factorize, groups_of, owners_of, pack, run_heads, unpack
-from starmart.llm.tasks import gathered, map_batches, portions
+from starmart.llm.tasks import gathered, map_batches, portions, relay, targets_per_hub
 from starmart.llm.texts import Texts, Words
 
 # Ends every text and is the context of its first word. No word holds white space, so none is this.
@@ -67,14 +67,14 @@ class Pairs(NamedTuple):
         words, word_of = factorize(self.word_of[rows])
         return Pairs(self.contexts[contexts], context_of, self.words[words], word_of)
 
-    def summed(self, counts: np.ndarray) -> tuple["Pairs", np.ndarray]:
-        """Return the distinct pairs in order of their keys, with the sums of their counts."""
+    def summed(self, *counts: np.ndarray) -> tuple:
+        """Return the distinct pairs in order of their keys, and then the sums of their counts."""
         order = np.argsort(self.keys)
         heads = np.flatnonzero(run_heads(self.keys[order]))
         distinct = self._replace(
             context_of=self.context_of[order[heads]], word_of=self.word_of[order[heads]]
         )
-        return distinct, np.add.reduceat(counts[order], heads, dtype=np.int64)
+        return distinct, *(np.add.reduceat(some[order], heads, dtype=np.int64) for some in counts)
 
     def places_of(self, others: "Pairs") -> np.ndarray:
         """Find other pairs among these, which must be sorted and include them all."""
@@ -107,55 +107,72 @@ def count_pairs(texts: DataFrame, grid: Grid) -> DataFrame:
 
     Returns ``cell``, its ``tokens`` in all rows, and a ``parcel`` of its sorted pairs and counts.
     """
+    stride = targets_per_hub(grid.side**2)
+
+    def dealt(stride: int, pairs: Pairs, *counts: np.ndarray) -> pa.RecordBatch:
+        pairs, trained, others = pairs.summed(*counts)
+        cells, members = zip(*groups_of(grid.cells(pairs) // stride))
+        parcels = [pack(*pairs.take(rows), trained[rows], others[rows]) for rows in members]
+        return pa.record_batch({"cell": list(cells), "parcel": parcels})
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs, lengths, pairs in _blocks(batches):
-            tokens = np.bincount(grid.cells(pairs))
-            pairs, counts = pairs.summed(np.repeat(docs["training"].to_numpy(), lengths))
-            cells, members = map(list, zip(*groups_of(grid.cells(pairs))))
-            parcels = [pack(*pairs.take(rows), counts[rows]) for rows in members]
-            yield pa.record_batch({"cell": cells, "tokens": tokens[cells], "parcel": parcels})
+            trained = np.repeat(docs["training"].to_numpy(), lengths)
+            yield dealt(stride, pairs, trained, ~trained)
+
+    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (dealt(1, *_stacked(map(unpack_pairs, batch["parcel"]))) for batch in batches)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        so_far, tokens = [], 0
+        so_far = []
         for batch in batches:
-            tokens += batch["tokens"].to_numpy().sum()
-            parts, counts = zip(*so_far, *map(unpack_pairs, batch["parcel"]))
-            so_far = [Pairs.stacked(parts).summed(np.concatenate(counts))]
-        [(pairs, counts)] = so_far
-        yield pa.record_batch(
-            {"cell": batch["cell"][:1], "tokens": [tokens], "parcel": [pack(*pairs, counts)]}
-        )
+            so_far = [Pairs.summed(*_stacked([*so_far, *map(unpack_pairs, batch["parcel"])]))]
+        [(pairs, trained, others)] = so_far
+        content = {"tokens": [trained.sum() + others.sum()], "parcel": [pack(*pairs, trained)]}
+        yield pa.record_batch({"cell": batch["cell"][:1], **content})
 
-    schema = "cell long, tokens long, parcel binary"
-    parcels = map_batches(texts.select("training", "text"), send, schema)
-    return parcels.groupBy("cell").applyInArrow(add_up, schema)
+    parcels = map_batches(texts.select("training", "text"), send, "cell long, parcel binary")
+    parcels = relay(parcels, "cell", forward) if stride > 1 else parcels
+    return parcels.groupBy("cell").applyInArrow(add_up, "cell long, tokens long, parcel binary")
 
 
 def route_tokens(texts: DataFrame, grid: Grid, slices: dict[int, int]) -> DataFrame:
     """Send every token to its cell, dealing those of a crowded cell over its ``slices``.
 
     Returns ``cell``, ``slice``, a number for the ``block`` of input, and a ``parcel``: the tokens'
-    pairs, the ``id`` and ``version`` of their texts, and how many tokens in a row each of those
-    has.
+    pairs, the ``id`` and ``version`` of their texts, and how many tokens in a row each text has.
     """
+    stride = targets_per_hub(grid.side**2)
+
+    def dealt(
+        stride: int, pairs: Pairs, ids: np.ndarray, versions: np.ndarray, lengths: np.ndarray
+    ) -> pa.RecordBatch:
+        owners, parcels = owners_of(lengths), []
+        block = xxh3_64_intdigest(ids.tobytes() + versions.tobytes()) >> 1
+        for cell, rows in groups_of(grid.cells(pairs) // stride):
+            ways = slices.get(cell, 1) if stride == 1 else 1
+            for step, some in enumerate(np.array_split(rows, min(ways, len(rows)))):
+                present, runs = np.unique(owners[some], return_counts=True)
+                parcel = pack(*pairs.take(some), ids[present], versions[present], runs)
+                parcels.append((cell, (block + step) % ways, block, parcel))
+        columns = list(map(list, zip(*parcels)))
+        return pa.record_batch(columns, names=["cell", "slice", "block", "parcel"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs, lengths, pairs in _blocks(batches):
-            ids, versions = docs["id"].to_numpy(), docs["version"].to_numpy()
-            owners, parcels = owners_of(lengths), []
-            block = xxh3_64_intdigest(ids.tobytes() + versions.tobytes()) >> 1
-            for cell, rows in groups_of(grid.cells(pairs)):
-                ways = slices.get(cell, 1)
-                for step, some in enumerate(np.array_split(rows, min(ways, len(rows)))):
-                    present, runs = np.unique_counts(owners[some])
-                    parcel = pack(*pairs.take(some), ids[present], versions[present], runs)
-                    parcels.append((cell, (block + step) % ways, block, parcel))
-            columns = list(map(list, zip(*parcels)))
-            yield pa.record_batch(columns, names=["cell", "slice", "block", "parcel"])
+            yield dealt(stride, pairs, docs["id"].to_numpy(), docs["version"].to_numpy(), lengths)
+
+    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (dealt(1, *_stacked(map(unpack_pairs, batch["parcel"]))) for batch in batches)
 
     rows = texts.select("id", "version", "text")
-    return map_batches(rows, send, "cell long, slice long, block long, parcel binary")
+    parcels = map_batches(rows, send, "cell long, slice long, block long, parcel binary")
+    return relay(parcels, "cell", forward) if stride > 1 else parcels
+
+
+def _stacked(parcels: Iterable[tuple]) -> tuple:
+    parts, *columns = zip(*parcels)
+    return Pairs.stacked(parts), *map(np.concatenate, columns)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, Pairs]]:

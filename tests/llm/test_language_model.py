@@ -91,7 +91,8 @@ def test_scores_agree_with_seating_one_customer_at_a_time(spark):
         assert row.perplexity == pytest.approx(10 ** (-row.score / 41))
 
 
-def test_counts_are_exact_on_a_grid_with_a_crowded_cell_and_odd_rows(spread_spark):
+def test_counts_are_exact_on_a_grid_with_a_crowded_cell_and_odd_rows(spread_spark, monkeypatch):
+    monkeypatch.setattr("starmart.llm.tasks.MAX_FAN_OUT", 4)
     rows = with_odd_rows([prose(seed, 60) for seed in range(12)] + ["la La " * 2000])
     counts = Counter(token for key, text in rows if key and key % 3 for token in tokens_of(text))
     scored = score_documents(

@@ -16,7 +16,7 @@ from tests.llm.corpus import bag, documents, library_ids, prose, with_odd_rows
 
 TRICKY = [
     *"aAe Σß'’sS1٣.\n\t\r\x1c\x85\xa0   　́İ🙂漢<|",
-    *("aaa", "  ", "'ll", "the", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
+    *("aaa", "  ", "!?", "#", "'ll", "the", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 texts = st.lists(
     st.text() | st.lists(st.sampled_from(TRICKY), max_size=25).map("".join), max_size=5
