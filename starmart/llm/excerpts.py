@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from starmart.llm.arrays import owners_of, ranges, run_heads, scrambled
+from starmart.llm.arrays import factorize, owners_of, ranges, run_heads, scrambled
 from starmart.llm.suffix_sort import HashedText, hash_bases
 from starmart.llm.texts import Texts
 
@@ -50,14 +50,17 @@ def single_windows(excerpts: pa.Table, window: int) -> pa.Table:
     return _parts(excerpts, owners_of(counts), ranges(0, counts), anchors, text)
 
 
-def split_off_copies(excerpts: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """Separate the excerpts that no smaller ``doc_id`` among these has from those that one has."""
-    encoded = excerpts["text"].combine_chunks().dictionary_encode()
-    ids, codes = excerpts["doc_id"].to_numpy(), encoded.indices.to_numpy()
+def find_copies(excerpts: pa.Table) -> np.ndarray:
+    """Mark the excerpts whose whole text a smaller ``doc_id`` among them has too."""
+    _, anchors = factorize(excerpts["anchor"].to_numpy())
+    suspects = np.bincount(anchors)[anchors] > 1
+    encoded = excerpts["text"].filter(suspects).combine_chunks().dictionary_encode()
+    ids, codes = excerpts["doc_id"].to_numpy()[suspects], encoded.indices.to_numpy()
     smallest = np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
     np.minimum.at(smallest, codes, ids)
-    copied = ids > smallest[codes]
-    return excerpts.filter(~copied), excerpts.filter(copied)
+    copies = np.zeros(len(excerpts), bool)
+    copies[suspects] = ids > smallest[codes]
+    return copies
 
 
 def _anchors(data: np.ndarray, window: int) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import bounded_slices, groups_of, pack, ranges, run_heads, unpack
 from starmart.llm.documents import text_or_empty, text_version
-from starmart.llm.excerpts import ANCHOR_BYTES, cut_excerpts, single_windows, split_off_copies
+from starmart.llm.excerpts import ANCHOR_BYTES, cut_excerpts, find_copies, single_windows
 from starmart.llm.spans import let, merged_spans
 from starmart.llm.suffix_sort import HashedText, hash_bases, sort_suffixes
 from starmart.llm.tasks import gathered, map_batches, portions, relay, targets_per_hub
@@ -32,7 +32,7 @@ from starmart.storage.scratch import materialize, releasing_shuffles
 MAX_CROWDED_ANCHORS = 1 << 20
 
 _SECTION_BYTES = 1 << 18
-_SORTS_PER_SHARD = 16
+_SORTS_PER_SHARD = 32
 _SAMPLES_PER_SHARD = 256
 _RANGE_COLUMNS = ["doc_id", "version", "start", "end"]
 
@@ -135,15 +135,26 @@ def _send(
     """Turn sections into parcels, one for every ``stride`` shards."""
     cut = (cut_excerpts(batch, routing.window) for batch in portions(batches, _SECTION_BYTES))
     for block in gathered(cut, lambda excerpts: excerpts.nbytes, 2 * routing.shard_bytes):
-        excerpts, copies = split_off_copies(pa.concat_tables(block))
-        block.clear()
-        is_crowded = np.isin(excerpts["anchor"].to_numpy(), routing.crowded_anchors)
-        crowded, excerpts = excerpts.filter(is_crowded), excerpts.filter(~is_crowded)
-        excerpts = excerpts.combine_chunks()
-        yield _parcels(excerpts, copies, routing.shards, stride)
-        for some in bounded_slices(_lengths(crowded), _SECTION_BYTES):
-            windows = single_windows(crowded[some], routing.window)
-            yield _parcels(*split_off_copies(windows), routing.shards, stride)
+        yield from _send_block(_combined(block), routing, stride)
+
+
+def _send_block(excerpts: pa.Table, routing: _Routing, stride: int) -> Iterator[pa.RecordBatch]:
+    copies = find_copies(excerpts)
+    is_crowded = ~copies & np.isin(excerpts["anchor"].to_numpy(), routing.crowded_anchors)
+    yield _parcels(excerpts, ~copies & ~is_crowded, copies, routing.shards, stride)
+    crowded = excerpts.filter(is_crowded)
+    for some in bounded_slices(_lengths(crowded), _SECTION_BYTES):
+        windows = single_windows(crowded[some], routing.window)
+        copies = find_copies(windows)
+        yield _parcels(windows, ~copies, copies, routing.shards, stride)
+
+
+def _combined(tables: list[pa.Table]) -> pa.Table:
+    """Move tables into one, and give the memory of the parts back."""
+    whole = pa.concat_tables(tables).combine_chunks()
+    tables.clear()
+    pa.default_memory_pool().release_unused()
+    return whole
 
 
 def _forward(batches: Iterator[pa.RecordBatch], routing: _Routing) -> Iterator[pa.RecordBatch]:
@@ -152,7 +163,9 @@ def _forward(batches: Iterator[pa.RecordBatch], routing: _Routing) -> Iterator[p
         parcels = pa.concat_batches(block)
         yield parcels.filter(parcels["settled"])
         if tables := list(map(_unpacked, parcels["parcel"].filter(pc.invert(parcels["settled"])))):
-            yield _parcels(*split_off_copies(pa.concat_tables(tables)), routing.shards, 1)
+            excerpts = _combined(tables)
+            copies = find_copies(excerpts)
+            yield _parcels(excerpts, ~copies, copies, routing.shards, 1)
 
 
 def _unpacked(parcel: pa.BinaryScalar) -> pa.Table:
@@ -161,15 +174,19 @@ def _unpacked(parcel: pa.BinaryScalar) -> pa.Table:
     return pa.table([*columns, Texts(data, offsets).to_arrow()], names=names)
 
 
-def _parcels(excerpts: pa.Table, copies: pa.Table, shards: int, stride: int) -> pa.RecordBatch:
-    """Pack the excerpts of each target, and the ranges of the settled copies for any one shard.
+def _parcels(
+    excerpts: pa.Table, sent: np.ndarray, copies: np.ndarray, shards: int, stride: int
+) -> pa.RecordBatch:
+    """Pack the excerpts marked ``sent`` by target, and the ranges of the ``copies`` for any shard.
 
     Of an anchor, only the number of the suffix array that it picks is sent along.
     """
     sorts = excerpts["anchor"].to_numpy() % (shards * _SORTS_PER_SHARD)
     ids, versions, starts = (excerpts[name].to_numpy() for name in _RANGE_COLUMNS[:3])
-    targets, parcels = [int(sorts.sum() % shards)], [pack(*_whole_ranges(copies))]
-    for shard, rows in groups_of(sorts // (_SORTS_PER_SHARD * stride)):
+    targets, parcels = [int(sorts.sum() % shards)], [pack(*_whole_ranges(excerpts, copies))]
+    sent = np.flatnonzero(sent)
+    for shard, members in groups_of(sorts[sent] // (_SORTS_PER_SHARD * stride)):
+        rows = sent[members]
         texts = Texts.of(excerpts["text"].take(rows))
         content = sorts[rows], texts.offsets, texts.data
         targets.append(shard)
@@ -191,23 +208,24 @@ def _search_shard(
             held.append(_unpacked(parcel))
             new_bytes += held[-1]["text"].nbytes
             if new_bytes > 2 * routing.shard_bytes:
-                excerpts, copies = split_off_copies(pa.concat_tables(held))
-                held, new_bytes = [excerpts], 0
-                yield _whole_ranges(copies)
+                excerpts = _combined(held)
+                copies = find_copies(excerpts)
+                held, new_bytes = [excerpts.filter(~copies)], 0
+                yield _whole_ranges(excerpts, copies)
     if held:
-        shard = pa.concat_tables(held).combine_chunks()
-        held.clear()
+        shard = _combined(held)
         for _, rows in groups_of(shard["anchor"].to_numpy()):
-            excerpts, copies = split_off_copies(shard.take(rows))
-            yield _whole_ranges(copies)
-            yield _repeated_windows(excerpts, routing.window)
+            excerpts = shard.take(rows)
+            copies = find_copies(excerpts)
+            yield _whole_ranges(excerpts, copies)
+            yield _repeated_windows(excerpts.filter(~copies), routing.window)
 
 
 def _repeated_windows(excerpts: pa.Table, window: int) -> list[np.ndarray]:
     """Read from a suffix array which windows of the excerpts a smaller id also has."""
     rows, offsets = _possible_repeats(excerpts, window)
     if not len(rows):
-        return _whole_ranges(excerpts[:0])
+        return _ranges(excerpts, rows, offsets, window)
     used, rows = np.unique(rows, return_inverse=True)
     excerpts = excerpts.take(used)
     texts = Texts.of(excerpts["text"])
@@ -245,8 +263,8 @@ def _lengths(excerpts: pa.Table) -> np.ndarray:
     return pc.binary_length(excerpts["text"]).to_numpy()
 
 
-def _whole_ranges(excerpts: pa.Table) -> list[np.ndarray]:
-    return _ranges(excerpts, np.arange(len(excerpts)), 0, _lengths(excerpts))
+def _whole_ranges(excerpts: pa.Table, marked: np.ndarray) -> list[np.ndarray]:
+    return _ranges(excerpts, np.flatnonzero(marked), 0, _lengths(excerpts)[marked])
 
 
 def _ranges(
