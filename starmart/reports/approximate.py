@@ -23,6 +23,9 @@ _KLL_SIZE = 2048
 # Every task sends a sketch per quarter; this many tasks share the work of merging them.
 _MERGE_FAN_IN = 64
 
+# Hash buckets for each value that could be frequent.
+_BUCKETS_PER_VALUE = 64
+
 
 def customer_sketches(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Summarize the ordering customers of each nation and quarter in a HyperLogLog sketch."""
@@ -106,17 +109,19 @@ def approx_line_revenue_percentiles(
 def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int = 1000) -> DataFrame:
     """Find the values that fill at least one in ``one_in`` of a column's non-null rows.
 
-    A Misra-Gries summary names at most ``2 * one_in`` candidates per column and misses no frequent
-    value. A second scan counts just those, so the counts are exact and no shuffle grows with the
-    number of distinct values.
+    Values are first counted in a fixed number of hash buckets. At most ``one_in`` buckets of a
+    column are full enough to hold a frequent value, and a second scan counts the values of just
+    those. So the counts are exact, and only a small share of the distinct values is ever shuffled.
     """
-    summary = rows.stat.freqItems(list(columns), 1 / (2 * one_in)).toDF(*columns)
-    candidates = summary.unpivot([], None, "column_name", "values").select(
-        "column_name", F.explode("values").alias("value"), F.lit(True).alias("is_candidate")
-    )
     cells = without_nulls(rows.unpivot([], list(columns), "column_name", "value"), "value")
+    cells = cells.withColumn(
+        "bucket", F.pmod(F.xxhash64("value"), F.lit(_BUCKETS_PER_VALUE * one_in))
+    )
+    in_column = F.sum("count").over(Window.partitionBy("column_name"))
+    buckets = cells.groupBy("column_name", "bucket").count()
+    candidates = buckets.withColumn("is_candidate", F.col("count") * one_in >= in_column)
     counts = (
-        cells.join(F.broadcast(candidates), ["column_name", "value"], "left")
+        cells.join(F.broadcast(candidates.where("is_candidate")), ["column_name", "bucket"], "left")
         .groupBy("column_name", F.when(F.col("is_candidate"), F.col("value")).alias("key_value"))
         .agg(F.count("*").alias("line_estimate"))
         .withColumn("total_lines", F.sum("line_estimate").over(Window.partitionBy("column_name")))
