@@ -9,7 +9,7 @@ from starmart.functions.frames import without_nulls
 from starmart.learning import DEFAULT_CUTOFF
 from starmart.learning.logistic import fit_probability
 from starmart.models.star_schema import StarSchema
-from starmart.operators.joins import lookup
+from starmart.operators.joins import join_parent, lookup
 from starmart.storage.scratch import materialize, scratch_folder
 
 _FACTORS = ("supplier_key", "ship_mode", "order_priority")
@@ -27,7 +27,8 @@ def late_delivery_risk(
     from the overall one. A logistic regression weighs these against the time promised. A training
     line is left out of its own means, so rare suppliers don't look more predictable than they are.
     """
-    promised = without_nulls(lines.join(orders, "order_key"), "order_date", "commit_date").select(
+    ordered = join_parent(lines, orders, "order_key", "inner")
+    promised = without_nulls(ordered, "order_date", "commit_date").select(
         "order_key",
         "line_number",
         "order_date",

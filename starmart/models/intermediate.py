@@ -4,13 +4,14 @@ They are published as catalog views, which only SQL text can define. So each is
 the names of its inputs to a query, and ``apply_sql`` runs the same query over DataFrames.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from starmart.functions.dates import timestamp_sql
 from starmart.models.revenue import STANDARD_RULE, RevenueRule
+from starmart.operators.joins import salted
 
 _LINE_DETAILS = (
     "quantity, extended_price, discount_pct, tax_pct, return_flag, line_status, ship_date"
@@ -25,14 +26,16 @@ def line_revenue_sql(lines: str, rule: RevenueRule = STANDARD_RULE) -> str:
         FROM {lines}"""
 
 
-def lines_with_orders_sql(priced_lines: str, orders: str, run_time: datetime) -> str:
+def lines_with_orders_sql(
+    priced_lines: str, orders: str, run_time: datetime, keys: Sequence[str] = ("order_key",)
+) -> str:
     """Give each priced line its order's header fields, and the run time as both audit times."""
     stamp = timestamp_sql(run_time)
     return f"""
         SELECT order_key, line_number, customer_key, part_key, supplier_key,
                order_date, order_status, order_priority, {_LINE_DETAILS},
                net_revenue, gross_revenue, {stamp} AS created_dttm, {stamp} AS updated_dttm
-        FROM {priced_lines} LEFT JOIN {orders} USING (order_key)"""
+        FROM {priced_lines} LEFT JOIN {orders} USING ({", ".join(keys)})"""
 
 
 def enriched_offers_sql(offers: str, parts: str, suppliers: str, nations: str, regions: str) -> str:
@@ -67,4 +70,5 @@ def line_revenue(lines: DataFrame, rule: RevenueRule = STANDARD_RULE) -> DataFra
 
 def lines_with_orders(priced_lines: DataFrame, orders: DataFrame, run_time: datetime) -> DataFrame:
     """Return priced lines as rows of the line fact."""
-    return apply_sql(lines_with_orders_sql, priced_lines, orders, run_time=run_time)
+    *sides, keys = salted(priced_lines, orders, "order_key")
+    return apply_sql(lines_with_orders_sql, *sides, run_time=run_time, keys=keys)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.models.definitions import MODELS, IntermediateView, MartTable, StagingView
 from starmart.models.extracts import EXTRACT_TIME, run_time_for
 from starmart.models.facts import line_measures, order_fact_from_measures
-from starmart.models.intermediate import apply_sql
+from starmart.models.intermediate import apply_sql, lines_with_orders
 from starmart.models.releases import current_tables
 from starmart.models.revenue import STANDARD_RULE, RevenueRule
 from starmart.operators.joins import attach, with_copies
@@ -87,6 +87,10 @@ class StarSchema:
             # Without a stored line fact, the same rows can be had without joining every line.
             measures = line_measures(self["int_lineitem_revenue"])
             return order_fact_from_measures(self["stg_tpch_orders"], measures)
+        if name == "fct_order_line_items":
+            # The query of the view, which outside the catalog can be spread over tasks.
+            lines, orders = self["int_lineitem_revenue"], self["stg_tpch_orders"]
+            return model.compute(lines_with_orders(lines, orders, self.run_time))
         parents = [self[parent] for parent in model.parents]
         if isinstance(model, IntermediateView):
             return apply_sql(model.query, *parents, **self._settings(model))

@@ -15,6 +15,9 @@ from starmart.storage.scratch import materialize
 
 COPIES = "copies"
 
+# One task pairs a row with about this many copies of its parent at most.
+_COPIES_PER_SALT = 32
+
 
 def lookup(
     rows: DataFrame,
@@ -43,6 +46,33 @@ def lookup(
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def salted(rows: DataFrame, parent: DataFrame, key: str) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Ready a join that must pair each row with every copy of its parent, and name its keys.
+
+    Such a product can be huge while both inputs are too small for adaptive execution to split them.
+    So the copies of a much repeated key are dealt to salts, and each of its rows goes to them all.
+    Normally there is no such key, and one look at the parent's keys leaves the join as it is.
+    """
+    needed = F.ceil(F.count("*") / _COPIES_PER_SALT).alias("_salts")
+    crowded = without_nulls(parent, key).groupBy(key).agg(needed).where("_salts > 1")
+    if crowded.isEmpty():
+        return rows, parent, [key]
+    crowded, keys = materialize(crowded), [key, "_salt"]
+    # Stored, so that a retried task cannot deal equal copies in another way.
+    any_salt = F.expr("pmod(xxhash64(monotonically_increasing_id()), coalesce(_salts, 1))")
+    parent = materialize(lookup(parent, crowded, key).withColumn("_salt", any_salt).drop("_salts"))
+    every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    rows = lookup(rows, crowded, key).withColumn("_salt", every_salt).drop("_salts")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys), parent.repartition(tasks, *keys), keys
+
+
+def join_parent(rows: DataFrame, parent: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join rows to every copy of their parent, spread over tasks as ``salted`` describes."""
+    rows, parent, keys = salted(rows, parent, key)
+    return rows.join(parent, keys, how).drop("_salt")
+
+
 def attach(facts: DataFrame, dimension: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     """Add dimension columns to facts that are about to be aggregated.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.models.star_schema import StarSchema
+from starmart.operators.joins import join_parent
 from starmart.storage.namespace import Namespace
 
 
@@ -10,11 +11,11 @@ def flatten_star(
     lines: DataFrame, customers: DataFrame, parts: DataFrame, suppliers: DataFrame
 ) -> DataFrame:
     """Describe every row of the line fact by its customer, part and supplier."""
-    joined = (
-        lines.join(customers.alias("customer"), "customer_key", "left")
-        .join(suppliers.alias("supplier"), "supplier_key", "left")
-        .join(parts, "part_key", "left")
-    )
+    joined = join_parent(lines, parts, "part_key")
+    for role, accounts in {"customer": customers, "supplier": suppliers}.items():
+        places = {"nation_name": f"{role}_nation", "region_name": f"{role}_region"}
+        described = accounts.withColumnsRenamed(places).drop("account_balance")
+        joined = join_parent(joined, described, f"{role}_key")
     return joined.selectExpr(
         "order_key",
         "line_number",
@@ -27,14 +28,14 @@ def flatten_star(
         "gross_revenue",
         "customer_name",
         "market_segment",
-        "customer.nation_name AS customer_nation",
-        "customer.region_name AS customer_region",
+        "customer_nation",
+        "customer_region",
         "part_name",
         "brand",
         "part_type",
         "supplier_name",
-        "supplier.nation_name AS supplier_nation",
-        "supplier.region_name AS supplier_region",
+        "supplier_nation",
+        "supplier_region",
     )
 
 

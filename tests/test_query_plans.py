@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from starmart import StarSchema
 from starmart.operators.changes import latest_changes
-from starmart.operators.joins import lookup
+from starmart.operators.joins import join_parent, lookup
 from starmart.operators.merge import rows_with_keys
 from starmart.plans.build import Build
 from starmart.quality.audit import quality_report
 from starmart.reports import customers, daily, sales, stock, suppliers
 from starmart.sources.schemas import LINE_FEED
+from tests.comparison import assert_same_rows
 
 
 def plan_of(rows):
@@ -115,3 +116,12 @@ def test_equal_headers_become_a_weight_instead_of_more_lines(session, shop_locat
     for lines in (star.weighted_lines("order_date"), star.weighted_keys("fct_order_line_items")):
         assert lines.count() == star["stg_tpch_lineitems"].count()
         assert lines.agg(F.sum("copies")).first()[0] == star["fct_order_line_items"].count()
+
+
+def test_the_product_with_a_much_repeated_parent_is_spread_over_tasks(session):
+    rows = session.range(300).selectExpr("CASE WHEN id < 200 THEN 1 WHEN id < 290 THEN id END AS k")
+    parent = session.range(1550).selectExpr("if(id < 1500, 1, id - 1300) AS k", "id % 3 AS kind")
+    joined, plain = join_parent(rows, parent, "k"), rows.join(parent, "k", "left")
+    assert_same_rows(joined.groupBy("k", "kind").count(), plain.groupBy("k", "kind").count())
+    per_task = joined.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 200 * 1500 / 5
