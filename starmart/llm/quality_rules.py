@@ -8,7 +8,9 @@ Everything here is built-in Spark expressions, and no text is shuffled.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +22,20 @@ from starmart.storage.scratch import materialize
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symbol")
 
-_WHITE_SPACE = r"\x20\x09-\x0D"
-_SMALL_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
-_PUNCTUATION = r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，"""
-_COUNTED_SYMBOLS = "#*$%&|<>"
+_WHITE_SPACE = " \t\n\v\f\r"
 _REPEAT_WINDOW = 5
 
+# Characters are counted by taking these away in turn, so that later patterns have little to read.
+_LAYERS = {
+    "plain": f" {ascii_lowercase}",
+    "counted": "#*$%&|<>",
+    "letter": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
+    "punctuation": r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，""",
+    "capital": r"\p{Lu}\p{Lt}",
+    "space": _WHITE_SPACE,
+    "digit": r"\p{N}",
+}
+
 # The reference of all languages together, for texts whose language is unknown or rare.
 _POOLED = ""
 
@@ -191,61 +201,81 @@ def _words(text: Column) -> Column:
 def _character_counts(text: Column) -> Column:
     """A struct of the counts of the ``classes``, and the number of counted ``symbols``."""
 
-    def count(within: Column, characters: str) -> Column:
-        return F.length(F.regexp_replace(within, f"[^{characters}]+", ""))
-
-    def from_rest(rest: Column) -> Column:
-        unspaced = F.length(F.replace(text, F.lit(" "), F.lit("")))
-        known = F.array(
-            unspaced - F.length(rest),
-            count(rest, r"\p{Lu}\p{Lt}"),
-            count(rest, r"\p{N}"),
-            F.length(text) - unspaced + count(rest, _WHITE_SPACE),
-            count(rest, _PUNCTUATION),
+    def peeled(rest: Column, layers: list[str]) -> Column:
+        if not layers:
+            return F.array(F.length(rest))
+        return let(
+            F.regexp_replace(rest, f"[{layers[0]}]+", ""),
+            lambda left: F.array_prepend(peeled(left, layers[1:]), F.length(rest) - F.length(left)),
         )
-        classes = let(known, lambda counts: _with_rest(counts, F.length(text)))
-        return F.struct(classes.alias("classes"), count(rest, _COUNTED_SYMBOLS).alias("symbols"))
 
-    # Prose is mostly small letters and spaces, so the other patterns have little left to read.
-    return let(F.regexp_replace(text, f"[ {_SMALL_LETTERS}]+", ""), from_rest)
+    def classified(counts: Column) -> Column:
+        n = {name: counts[place] for place, name in enumerate([*_LAYERS, "other", "blank"])}
+        classes = {
+            **n,
+            "letter": n["plain"] - n["blank"] + n["letter"],
+            "space": n["blank"] + n["space"],
+            "symbol": n["counted"] + n["other"],
+        }
+        in_order = F.array(*(classes[name] for name in CHARACTER_CLASSES))
+        return F.struct(in_order.alias("classes"), n["counted"].alias("symbols"))
+
+    blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
+    return let(F.array_append(peeled(text, list(_LAYERS.values())), blanks), classified)
 
 
 def _word_counts(words: Column, common: Column) -> Column:
     """How often each common word occurs, and then how many other words there are."""
 
+    def ranks(listed: Column) -> Column:
+        return F.array_remove(F.transform(words, lambda word: F.find_in_set(word, listed)), 0)
+
     def tally(hits: Column) -> Column:
-        counts = F.transform(common, lambda word: F.size(hits) - F.size(F.array_remove(hits, word)))
+        counts = F.transform(
+            common, lambda _, i: F.size(hits) - F.size(F.array_remove(hits, i + 1))
+        )
         return F.concat(counts, F.array(F.size(words) - F.size(hits)))
 
-    return let(F.filter(words, lambda word: F.array_contains(common, word)), tally)
+    return let(let(F.array_join(common, ","), ranks), tally)
 
 
 def _repeated_words(words: Column) -> Column:
-    """The number of words inside windows that occur more than once; O(n log n) in a text."""
+    """The number of words inside windows that occur more than once; O(n log n) in a text.
 
-    def starts_of_repeats(ordered: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            before, after = (F.get(ordered, i + step)["text"] for step in (-1, 1))
-            return (window["text"] == before) | (window["text"] == after)
+    Hashes tell which windows may repeat, and the words of those decide.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(_REPEAT_WINDOW)]
 
     def covered(starts: Column) -> Column:
-        width = F.lit(_REPEAT_WINDOW)
-        return _sum(
-            F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, width))
-        )
+        steps = F.transform(starts, lambda start, i: F.get(starts, i + 1) - start)
+        return _sum(F.transform(steps, lambda step: F.least(step, F.lit(_REPEAT_WINDOW))))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(
-            windows, lambda text, i: F.struct(text.alias("text"), i.alias("start"))
-        )
-        repeated = let(let(F.sort_array(placed), starts_of_repeats), covered)
-        return F.when(_repeats(windows) > 0, repeated).otherwise(0)
+    def count(hashes: Column) -> Column:
+        suspects = _with_twins(starts, lambda start: hashes[start])
+        repeated = _with_twins(suspects, lambda start: F.concat_ws(" ", *window(start)))
+        return F.when(_repeats(hashes) > 0, let(F.sort_array(repeated), covered)).otherwise(0)
 
-    firsts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
-    windows = F.transform(firsts, lambda i: F.concat_ws(" ", F.slice(words, i, _REPEAT_WINDOW)))
-    return F.when(F.size(words) > _REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    starts = F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW)
+    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
+    return F.when(F.size(words) > _REPEAT_WINDOW, let(hashes, count)).otherwise(0)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """Those values whose key another value has too."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, i: Column) -> Column:
+            before, after = (F.get(ordered, i + step)["key"] for step in (-1, 1))
+            return (entry["key"] == before) | (entry["key"] == after)
+
+        return F.filter(ordered, has_twin)["value"]
+
+    keyed = F.transform(
+        values, lambda value: F.struct(key(value).alias("key"), value.alias("value"))
+    )
+    return let(F.sort_array(keyed), twins)
 
 
 def _repeats(values: Column) -> Column:
