@@ -136,11 +136,10 @@ def revenue_movements(orders: DataFrame, last_year: int = LAST_DAY.year) -> Data
 
     A customer is ``new`` in its first year with orders, ``lost`` in a year without orders after one
     with, and ``won_back`` after a gap. Otherwise it ``grew``, ``shrank`` or stayed ``steady``.
-    The report ends with ``last_year``, the last complete one; after it everybody would seem lost.
+    Orders after ``last_year``, the last complete one, do not count.
     """
-    customer_years = without_nulls(orders, "customer_key", "order_date").groupBy(
-        "customer_key", order_year()
-    )
+    complete = orders.where(F.col("order_date") <= date(last_year, 12, 31))
+    customer_years = without_nulls(complete, "customer_key").groupBy("customer_key", order_year())
     yearly = customer_years.agg(total_or_zero("net_revenue").alias("revenue"))
     in_time = Window.partitionBy("customer_key").orderBy("order_year")
     year, revenue, zero = F.col("order_year"), F.col("revenue"), F.lit(0).cast(PLACES_4)
@@ -166,13 +165,16 @@ def revenue_movements(orders: DataFrame, last_year: int = LAST_DAY.year) -> Data
 
     leaving = F.when(~F.col("stays"), event(year + 1, F.lit("lost"), revenue, zero))
     events = F.array_compact(F.array(event(year, movement, prior, revenue), leaving))
-    reported = neighbors.select(F.inline(events)).where(year <= last_year)
-    return reported.groupBy("order_year", "movement").agg(
+    groups = neighbors.select(F.inline(events)).groupBy("order_year", "movement")
+    totals = groups.agg(
         F.count("*").alias("customer_count"),
         total("prior_revenue").alias("prior_revenue"),
         total("net_revenue").alias("net_revenue"),
         total(F.col("net_revenue") - F.col("prior_revenue")).alias("revenue_change"),
     )
+    # Six rows per year at most. In the year after the data ends, everybody would seem lost.
+    beyond = F.max(year).over(Window.partitionBy())
+    return totals.withColumn("beyond", beyond).where(year < F.col("beyond")).drop("beyond")
 
 
 def customer_revenue_movements(

@@ -1,6 +1,6 @@
 WITH yearly AS (
     SELECT customer_key, year(order_date)::INT AS order_year, coalesce(sum(net_revenue), 0) AS now
-    FROM fct_orders WHERE customer_key IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL),
+    FROM fct_orders WHERE customer_key IS NOT NULL AND year(order_date) <= 2024 GROUP BY ALL),
 paired AS (
     SELECT *, min(order_year) OVER (PARTITION BY customer_key) AS first_year
     FROM yearly
@@ -13,5 +13,5 @@ SELECT order_year,
        count(*) AS customer_count, coalesce(sum(earlier), 0) AS prior_revenue,
        coalesce(sum(now), 0) AS net_revenue, net_revenue - prior_revenue AS revenue_change
 FROM paired
-WHERE order_year <= 2024
+WHERE order_year <= (SELECT max(order_year) FROM yearly)
 GROUP BY order_year, movement

@@ -9,7 +9,7 @@ from starmart.sources.reader import SourceReader
 from starmart.sources.schemas import LINE_FEED, LINEITEM, OFFER_FILES, ORDERS
 from starmart.storage.table import Table
 from starmart.streaming import facts, line_changes, price_alerts, sales_report
-from starmart.streaming.batches import Batch
+from starmart.streaming.batches import Batch, Pace
 from starmart.streaming.replay import in_any_order, in_arrival_order, replay
 from tests.comparison import as_tuples, ask, assert_same_rows
 from tests.sources import SHOP, rows, write_file, write_sources
@@ -123,7 +123,7 @@ def test_a_lost_checkpoint_stops_the_stream_instead_of_losing_rows(spark, namesp
 def test_a_running_stream_sees_new_files_and_new_orders(namespace, tmp_path):
     location, inbox = write_sources(tmp_path / "sources"), tmp_path / "inbox"
     write_file(inbox / "first.parquet", LINEITEM, rows("order_key", (1,)))
-    query = facts.start_line_fact(namespace, location, str(inbox), {"processingTime": "0 seconds"})
+    query = facts.start_line_fact(namespace, location, str(inbox), Pace(every="0 seconds"))
     try:
         query.processAllAvailable()
         write_sources(tmp_path / "sources", orders=rows("order_key customer_key", (2, 7)))
