@@ -15,7 +15,8 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
     """Read the documents. A lone file is dealt out, as it may be one row group for one core."""
     docs = read_table(spark, location, "documents")
     if len(docs.inputFiles()) == 1:
-        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+        dealt = docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+        return dealt.sortWithinPartitions("doc_id", "text")
     return docs
 
 
@@ -29,13 +30,14 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
-def text_version(docs: DataFrame) -> Column:
-    """A number that tells apart the texts under one id.
+def has_unique_ids(docs: DataFrame) -> bool:
+    """Tell whether every row has an id of its own."""
+    return docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty()
 
-    It is zero if the ids alone identify the rows, and then takes no room in a shuffle.
-    """
-    unclear = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
-    return F.lit(0).cast("long") if unclear.isEmpty() else F.xxhash64(text_or_empty())
+
+def text_version(unique_ids: bool) -> Column:
+    """A number that tells apart the texts under one id; zero, and so free, if ids are unique."""
+    return F.lit(0).cast("long") if unique_ids else F.xxhash64(text_or_empty())
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

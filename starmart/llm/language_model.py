@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.frames import literal_frame, union_all
 from starmart.llm.arrays import factorize, groups_of, offsets_of, pack, segment_sums, unpack
-from starmart.llm.documents import text_or_empty, text_version
+from starmart.llm.documents import has_unique_ids, text_or_empty, text_version
 from starmart.llm.seating import PitmanYor
 from starmart.llm.tasks import map_batches
 from starmart.llm.word_pairs import BOUNDARY, Grid, Pairs, count_pairs, route_tokens, unpack_pairs
@@ -89,11 +89,12 @@ def score_documents(
     repeated ids count and score each on its own. Without training rows every token is the unknown
     word, and scores are 0. Further columns are ignored. ``cell_bytes`` of text make one cell, and
     the documents are scored in ``waves``, which divides the disk that their shuffle takes.
+    ``docs`` must be stored or sorted, so that a retried task reads its rows in the same order.
     """
     texts = docs.select(
         "doc_id",
         F.coalesce(F.col("doc_id"), F.lit(0)).cast("long").alias("id"),
-        text_version(docs).alias("version"),
+        text_version(has_unique_ids(docs)).alias("version"),
         F.coalesce(training, F.lit(False)).alias("training"),
         text_or_empty().alias("text"),
     )
@@ -147,7 +148,7 @@ def _reseat_pairs(cells: DataFrame, grid: Grid, sampler: Sampler, last: Sweep |
     schema = "side long, range long, cell long, parcel binary"
     sweep, root = (last.number, last.root) if last else (None, None)
 
-    def seat_first(batches):
+    def seat_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for cell, parcel in zip(batch["cell"].to_pylist(), batch["parcel"]):
                 pairs, counts = unpack_pairs(parcel)
@@ -171,7 +172,8 @@ def _messages(
     grid: Grid, cell: int, pairs: Pairs, counts: np.ndarray, tables: np.ndarray
 ) -> pa.Table:
     sides = {
-        _BY_CONTEXT: (pairs.contexts, pairs.context_of), _BY_WORD: (pairs.words, pairs.word_of)
+        _BY_CONTEXT: (pairs.contexts, pairs.context_of),
+        _BY_WORD: (pairs.words, pairs.word_of),
     }
     # The cell writes its own tables to itself, so that they are stored with the replies.
     messages = [{"side": _BY_PAIR, "range": cell, "cell": cell, "parcel": pack(tables)}]

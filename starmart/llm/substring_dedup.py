@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import bounded_slices, groups_of, pack, ranges, run_heads, unpack
-from starmart.llm.documents import text_or_empty, text_version
+from starmart.llm.documents import has_unique_ids, text_or_empty, text_version
 from starmart.llm.excerpts import ANCHOR_BYTES, cut_excerpts, find_copies, single_windows
 from starmart.llm.spans import let, merged_spans
 from starmart.llm.suffix_sort import HashedText, hash_bases, sort_suffixes
@@ -49,14 +49,16 @@ def remove_repeated_substrings(
     Null, empty and short texts lose nothing, and length is not limited. Rows with the same id take
     nothing from each other, and a row with a null id neither loses nor causes a loss. Further
     columns are ignored. ``shard_bytes`` is what one task holds at a time, and changes no result.
+    ``docs`` must be stored or sorted, so that a retried task reads its rows in the same order.
     """
     if min_bytes < ANCHOR_BYTES:
         raise ValueError(f"min_bytes must be at least {ANCHOR_BYTES}")
-    texts = docs.select(
-        "doc_id", text_version(docs).alias("version"), text_or_empty().cast("binary").alias("text")
-    )
+    unique_ids = has_unique_ids(docs)
+    version, text = text_version(unique_ids), text_or_empty().cast("binary")
+    texts = docs.select("doc_id", version.alias("version"), text.alias("text"))
+    distinct = texts if unique_ids else texts.distinct().sortWithinPartitions("doc_id", "version")
     with releasing_shuffles(docs.sparkSession):
-        covered = _covered_ranges(_sections(texts, min_bytes), min_bytes, shard_bytes)
+        covered = _covered_ranges(_sections(distinct, min_bytes), min_bytes, shard_bytes)
         removed = materialize(merged_spans(covered, ["doc_id", "version"]))
     spans = F.coalesce("spans", F.array())
     return lookup(texts, removed, ["doc_id", "version"]).select(

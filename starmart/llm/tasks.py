@@ -110,8 +110,9 @@ def relay(parcels: DataFrame, hub: str, repack: Callable) -> DataFrame:
     """Bring the parcels of a hub side by side, to be merged and packed anew for its targets.
 
     Nothing needs all of them in one place, so Spark may spread a hub over any number of tasks.
+    They are put in full order, so that a retried task packs them as before.
     """
-    by_hub = parcels.hint("rebalance", hub).sortWithinPartitions(hub)
+    by_hub = parcels.hint("rebalance", hub).sortWithinPartitions(hub, *parcels.columns)
     return by_hub.mapInArrow(repack, parcels.schema)
 
 
