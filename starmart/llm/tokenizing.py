@@ -1,9 +1,11 @@
 """What token counting and encoding share: tokenizer files, and tokenizing each word only once.
 
 Both rest on one property of BPE tokenizers that split at spaces: no token reaches from a word into
-the white space after it. A text can be cut there, and equal fragments give equal tokens.
+the white space or punctuation after it. A text can be cut there, and equal fragments give equal
+tokens.
 """
 
+import json
 import os
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -12,22 +14,32 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from starmart.llm.tasks import text_function
-from starmart.llm.texts import NOT_WHITE_SPACE, Texts, Words
+from starmart.llm.texts import Texts, Words
 
 MAX_TOKENIZER_BYTES = 1 << 26
 ID_BYTES = 4
 
-_MEMO_BYTES = 100 << 20
+_MEMO_BYTES = 128 << 20
 _MEMO_ENTRY_BYTES = 130
 _FRAGMENTS_PER_CALL = 512
 
 # The last but one byte of every white space character outside ASCII is one of these.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
-_PROBE = "It's 42 words,  or\tso.\n\nDone?\n Yes   ok "
+# Bytes as letters, stops, white space and others.
+_STOPS = b".,;:!?#$%&*"
+_KINDS = bytes(
+    ord("a" if byte.isalpha() else "." if byte in _STOPS else " " if byte.isspace() else "?")
+    for byte in map(bytes, zip(range(256)))
+)
+
+# Stands between fragments that are encoded together. None can hold it, as it would be cut.
+_SEPARATOR = "\x00 \x01"
+
+_PROBE = "It's 42 words,  or\tso.\n\nDone?\n Yes   ok.go "
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -40,15 +52,18 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         raise ValueError(f"{file} is larger than {MAX_TOKENIZER_BYTES} bytes")
     definition = file.read_text(encoding="utf-8")
     encoder = Encoder(definition)
-    if encoder(Texts.of(pa.array([_PROBE]))).to_pylist() != encoder.encode([_PROBE]):
-        raise ValueError(f"{file} has tokens that reach from a word into white space")
+    probe = _PROBE + " ".join(token["content"] for token in json.loads(definition)["added_tokens"])
+    if encoder(Texts.of(pa.array([probe]))).to_pylist() != encoder.encode([probe]):
+        raise ValueError(f"{file} has tokens that reach beyond the end of a word")
     return spark.sparkContext.broadcast(definition)
 
 
 def fragments_of(texts: Texts) -> Words:
-    """Cut texts wherever ASCII white space follows something that is surely not white space."""
-    marked = texts.translated(NOT_WHITE_SPACE)
-    cuts = marked.run_heads() & (marked.data == 0)
+    """Cut texts between a letter and a stop, and where ASCII white space surely begins a run."""
+    kinds = texts.translated(_KINDS).data
+    before, after = kinds[:-1], kinds[1:]
+    cuts = np.zeros(len(kinds), bool)
+    cuts[1:] = (before != after) & (after == ord(" ")) | (before == ord("a")) & (after == ord("."))
     after_wide = np.flatnonzero(cuts[2:] & (texts.data[1:-1] >= 0x80))
     cuts[after_wide[np.isin(texts.data[after_wide], _WIDE_SPACE_BYTES)] + 2] = False
     cuts[texts.offsets[:-1][texts.lengths > 0]] = True
@@ -84,6 +99,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self._separator = self._tokenizer.token_to_id(_SEPARATOR)
         self._memo = FragmentMemo(pa.large_binary())
 
     def __call__(self, texts: Texts) -> pa.Array:
@@ -95,11 +112,12 @@ class Encoder:
         """Encode every fragment on its own, without added special tokens."""
         results = []
         for first in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-            some = fragments[first : first + _FRAGMENTS_PER_CALL]
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            cuts = (ID_BYTES * np.searchsorted(found.word_ids, range(len(some) + 1))).tolist()
-            results += [ids[start:end] for start, end in zip(cuts, cuts[1:])]
+            joined = _SEPARATOR.join([*fragments[first : first + _FRAGMENTS_PER_CALL], ""])
+            [found] = self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            ends = ID_BYTES * np.flatnonzero(ids == self._separator)
+            spans, raw = zip([0, *(ends + ID_BYTES).tolist()], ends.tolist()), ids.tobytes()
+            results += [raw[start:end] for start, end in spans]
         return results
 
 
