@@ -1,6 +1,6 @@
 """Exact BPE token counts by rank-synchronous merging of ragged arrays.
 
-The pre-tokens of a batch lie end to end in one array of symbols. In every round each pre-token
+The pre-tokens of a batch lie end to end in one array of symbols. In every step each pre-token
 merges its own lowest-ranked pair, all in the same few array operations. A pre-token with nothing
 left to merge drops out, and its surviving symbols are its tokens. Nothing is shuffled.
 """
