@@ -9,6 +9,9 @@ import zstandard
 
 _ARRAY_HEADER = struct.Struct("<3s?I")
 
+# The fastest level, but with matches as short as a word.
+_COMPRESSION = zstandard.ZstdCompressionParameters.from_level(1, min_match=5)
+
 
 def offsets_of(lengths) -> np.ndarray:
     """Return where each segment starts, and after that the total length."""
@@ -75,7 +78,7 @@ def pack(*arrays: np.ndarray) -> bytes:
     Ascending integers are stored as their steps. Every byte of the elements is compressed on its
     own, which makes unused high bytes free.
     """
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    stream = zstandard.ZstdCompressor(compression_params=_COMPRESSION).compressobj()
     parts = []
     for array in map(np.array, arrays):
         ascending = array.dtype.kind in "iu" and bool((array[1:] >= array[:-1]).all())
