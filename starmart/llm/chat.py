@@ -1,20 +1,22 @@
 """Formatting conversations as training windows that keep to a token budget.
 
-Prefix sums of the turns' tokens are taken block by block. They first cut a conversation into
-sections of a few dozen windows, so that no task gathers a whole one. Within a section they then
-choose windows greedily, at turn boundaries. Everything here is built-in Spark expressions.
+Prefix sums of the turns' tokens choose windows greedily, at turn boundaries, within sections of a
+few dozen windows. Nearly every conversation is one section, and its texts are shuffled once. A
+longer one has its sums taken block by block and is cut into sections, so that no task gathers all
+of it. Everything here is built-in Spark expressions.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.documents import text_or_empty
 from starmart.llm.spans import let, span_of
 from starmart.operators.joins import lookup
 from starmart.operators.ordered import OrderedGroups
+from starmart.storage.scratch import materialize
 
 BEGIN = "<s>"
 
@@ -40,6 +42,11 @@ class WindowBudget:
     history_tokens: int = 512
     windows_per_section: int = 64
 
+    @property
+    def section_tokens(self) -> int:
+        """The stretch of a conversation that one task formats at a time."""
+        return self.max_tokens * self.windows_per_section
+
 
 def escape(text: Column) -> Column:
     """Break every control string with a backslash, or with one more if it has some already."""
@@ -74,6 +81,17 @@ def format_conversations(
     null ids form one conversation. Turns without a number come last, ties are ordered by role and
     text, and repeated rows stay. Further columns are ignored.
     """
+    return format_sections(rows, budget, tokens).select("conv_id", F.inline("windows"))
+
+
+def format_sections(
+    rows: DataFrame, budget: WindowBudget = WindowBudget(), tokens: Column | None = None
+) -> DataFrame:
+    """Return the windows of ``format_conversations`` in one row for each section.
+
+    The columns are ``conv_id``, ``section``, which orders the rows of a conversation, ``is_whole``,
+    set if the conversation fits the tokens of one section, and the ``windows`` in order.
+    """
     tokens = estimated_tokens(text_or_empty()) if tokens is None else tokens
     turns = rows.select(
         "conv_id",
@@ -84,29 +102,36 @@ def format_conversations(
         (F.greatest(tokens, F.lit(0)).cast("long") + MARK_TOKENS).alias("tokens"),
         F.lit(1).alias("turns"),
     )
-    ordered = OrderedGroups.of(turns, ["conv_id"], _TURN_ORDER)
-    summed = ordered.with_running_totals("turns", "tokens").rows
-    sections = lookup(
-        _sections(summed, budget), _system_turns(ordered.rows), "conv_id", match_nulls=True
-    )
-    windows = sections.select(
-        "conv_id", F.inline(_windows(F.col("turns"), F.col("system"), budget))
-    )
-    return windows.withColumn("over_budget", F.col("n_tokens") > budget.max_tokens)
+    sizes = turns.groupBy("conv_id").agg(F.sum("tokens").alias("tokens"))
+    long_ids = materialize(sizes.where(F.col("tokens") > budget.section_tokens).select("conv_id"))
+    sections = _whole_sections(lookup(turns, long_ids, "conv_id", "anti", match_nulls=True))
+    if not long_ids.isEmpty():
+        long_turns = lookup(turns, long_ids, "conv_id", "semi", match_nulls=True)
+        sections = sections.unionByName(_cut_sections(long_turns, budget))
+    windows = _windows(F.col("turns"), F.col("system"), budget)
+    return sections.select("conv_id", "section", "is_whole", windows.alias("windows"))
 
 
 def read_back(windows: DataFrame) -> DataFrame:
     """Parse windows: add their new ``turns`` (role and text) and the ``targets`` under the mask."""
+    window = F.struct("text", "n_repeated", "loss_spans")
+    return windows.withColumns({"turns": new_turns(window), "targets": targets(window)})
+
+
+def new_turns(window: Column) -> Column:
+    """The role and text of each turn that is new in a window, parsed from the window's text."""
     patterns = [_between(*marks) for marks in (*TURN_MARKS.values(), OTHER_MARKS)]
-    found = F.regexp_extract_all("text", F.lit("(?s)" + "|".join(patterns)), 0)
-    new = F.filter(found, lambda _, i: i >= F.col("n_repeated"))
+    found = F.regexp_extract_all(window["text"], F.lit("(?s)" + "|".join(patterns)), 0)
+    return F.transform(F.filter(found, lambda _, i: i >= window["n_repeated"]), _parsed)
+
+
+def targets(window: Column) -> Column:
+    """The unescaped texts under a window's loss mask."""
 
     def masked(span: Column) -> Column:
-        return unescape(F.substring("text", span["start"] + 1, span["end"] - span["start"]))
+        return unescape(F.substring(window["text"], span["start"] + 1, span["end"] - span["start"]))
 
-    return windows.withColumns(
-        {"turns": F.transform(new, _parsed), "targets": F.transform("loss_spans", masked)}
-    )
+    return F.transform(window["loss_spans"], masked)
 
 
 def _rendered(role: Column, text: Column) -> Column:
@@ -137,30 +162,53 @@ def _between(*marks: str) -> str:
     return "(.*?)".join(rf"\Q{mark}\E" for mark in marks)
 
 
-def _sections(summed: DataFrame, budget: WindowBudget) -> DataFrame:
+def _whole_sections(turns: DataFrame) -> DataFrame:
+    """Gather conversations that fit a section. The sums and the gathering share one shuffle."""
+    in_order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = turns.withColumns(
+        {f"{name}_before": F.sum(name).over(so_far) - F.col(name) for name in ("turns", "tokens")}
+    )
+    opening = F.when(F.col("turns_before") == 0, F.struct(*_TURN_ORDER))
+    sections = summed.groupBy("conv_id").agg(
+        _gathered_turns(own=F.lit(True)), F.max(_as_system_turn(opening)).alias("system")
+    )
+    return sections.withColumns({"section": F.lit(0).cast("long"), "is_whole": F.lit(True)})
+
+
+def _cut_sections(turns: DataFrame, budget: WindowBudget) -> DataFrame:
     """Gather the turns that start in each stretch of tokens, after their possible history."""
-    size = budget.max_tokens * budget.windows_per_section
-    own = F.expr(f"tokens_before DIV {size}")
-    last_reached = F.expr(f"(tokens_before + {budget.history_tokens}) DIV {size}")
+    ordered = OrderedGroups.of(turns, ["conv_id"], _TURN_ORDER)
+    summed = ordered.with_running_totals("turns", "tokens").rows
+    own = F.expr(f"tokens_before DIV {budget.section_tokens}")
+    last_reached = F.expr(f"(tokens_before + {budget.history_tokens}) DIV {budget.section_tokens}")
+    placed = summed.withColumn("section", F.explode(F.sequence(own, last_reached)))
+    sections = placed.groupBy("conv_id", "section").agg(_gathered_turns(F.col("section") == own))
+
+    openings = ordered.rows.groupBy("conv_id").agg(F.min(F.struct(*_TURN_ORDER)).alias("opening"))
+    systems = openings.select("conv_id", _as_system_turn(F.col("opening")).alias("system"))
+    sections = lookup(sections, systems, "conv_id", match_nulls=True)
+    return sections.withColumn("is_whole", F.lit(False))
+
+
+def _gathered_turns(own: Column) -> Column:
+    """Aggregate a section's rendered turns in order. Those that are not its own are history."""
     turn = F.struct(
         F.col("turns_before").alias("place"),
         F.col("tokens_before").alias("start"),
         (F.col("tokens_before") + F.col("tokens")).alias("end"),
-        (F.col("section") == own).alias("own"),
+        own.alias("own"),
         (F.col("role") == "assistant").alias("target"),
         _rendered(F.col("role"), F.col("text")).alias("rendered"),
     )
-    placed = summed.withColumn("section", F.explode(F.sequence(own, last_reached)))
-    return placed.groupBy("conv_id", "section").agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
-    )
+    return F.sort_array(F.collect_list(turn)).alias("turns")
 
 
-def _system_turns(turns: DataFrame) -> DataFrame:
-    openings = turns.groupBy("conv_id").agg(F.min(F.struct(*_TURN_ORDER)).alias("opening"))
-    rendered = _rendered(F.col("opening.role"), F.col("opening.text"))
-    system = F.struct("opening.tokens", rendered.alias("rendered"))
-    return openings.where("opening.role = 'system'").select("conv_id", system.alias("system"))
+def _as_system_turn(opening: Column) -> Column:
+    """The tokens and rendering of a conversation's first turn; null unless it is the system's."""
+    rendered = _rendered(opening["role"], opening["text"])
+    system = F.struct(opening["tokens"].alias("tokens"), rendered.alias("rendered"))
+    return F.when(opening["role"] == "system", system)
 
 
 def _windows(turns: Column, system: Column, budget: WindowBudget) -> Column:
@@ -196,6 +244,7 @@ def _windows(turns: Column, system: Column, budget: WindowBudget) -> Column:
             tokens(head, end - 1).alias("n_tokens"),
             (new - head + retained(head).isNotNull().cast("int")).alias("n_repeated"),
             _loss_spans(shown, F.length(lead), turns[new]["place"]).alias("loss_spans"),
+            (tokens(head, end - 1) > budget.max_tokens).alias("over_budget"),
         )
 
     def windows(openings: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.chat import format_conversations, read_back
+from starmart.llm.chat import format_sections, new_turns, targets
 from starmart.llm.decontamination import find_contamination
 from starmart.llm.documents import read_documents, read_table
 from starmart.llm.language_model import score_documents
@@ -13,7 +13,7 @@ from starmart.llm.pii_examples import labelled_examples
 from starmart.llm.quality_classifier import fit_quality_classifier, with_quality_scores
 from starmart.llm.quality_rules import with_quality_verdicts
 from starmart.llm.simhash import near_duplicate_groups
-from starmart.llm.spans import total_length
+from starmart.llm.spans import let, total_length
 from starmart.llm.substring_dedup import remove_repeated_substrings
 from starmart.llm.token_counts import with_token_counts
 
@@ -78,25 +78,50 @@ def repeated_substrings(spark: SparkSession, location: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and targets that are read back from the windows.
 
-    A digest needs its whole conversation in one value, which the formatting itself never does.
+    A conversation of one section is digested where it is formatted. The digest of a longer one
+    needs all its sections in one value, which the formatting itself never does.
     """
-    windows = read_back(format_conversations(turns))
-    lines = F.transform(
-        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
-    )
-    parts = F.sort_array(F.collect_list(F.struct("first_turn", lines.alias("lines"), "targets")))
-    whole = windows.groupBy("conv_id").agg(
-        parts.alias("parts"), F.sum(F.length("text")).alias("formatted_chars")
+
+    def line(turn: Column) -> Column:
+        return F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+
+    def read(window: Column) -> Column:
+        return F.struct(
+            F.transform(new_turns(window), line).alias("lines"),
+            F.array_join(targets(window), "").alias("loss"),
+            F.length(window["text"]).alias("chars"),
+        )
+
+    def digest_if(condition: Column, strings: Column) -> Column:
+        text = F.array_join(strings, "")
+        return F.when(condition, F.sha2(text, 256)).otherwise(text)
+
+    def summary(windows: Column) -> Column:
+        return F.struct(
+            F.size(F.flatten(windows["lines"])).alias("n_turns"),
+            F.length(F.array_join(windows["loss"], "")).alias("loss_chars"),
+            F.aggregate(windows["chars"], F.lit(0), lambda a, b: a + b).alias("formatted_chars"),
+            F.size(windows).alias("n_windows"),
+            digest_if(is_whole, F.flatten(windows["lines"])).alias("lines"),
+            digest_if(is_whole, windows["loss"]).alias("loss"),
+        )
+
+    is_whole = F.col("is_whole")
+    summaries = F.inline(F.array(let(F.transform("windows", read), summary)))
+    sections = format_sections(turns).select("conv_id", "is_whole", "section", summaries)
+    counts = ("n_turns", "loss_chars", "formatted_chars", "n_windows")
+    conversations = sections.groupBy("conv_id", "is_whole").agg(
+        F.sort_array(F.collect_list(F.struct("section", "lines", "loss"))).alias("parts"),
+        *(F.sum(name).alias(name) for name in counts),
     )
-    lines, loss_text = F.flatten("parts.lines"), F.array_join(F.flatten("parts.targets"), "")
-    return whole.select(
+    return conversations.select(
         "conv_id",
-        F.size(lines).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(loss_text).cast("long").alias("loss_chars"),
-        F.sha2(loss_text, 256).alias("loss_sha256"),
+        "n_turns",
+        digest_if(~is_whole, F.col("parts.lines")).alias("turns_sha256"),
+        "loss_chars",
+        digest_if(~is_whole, F.col("parts.loss")).alias("loss_sha256"),
         "formatted_chars",
-        F.size("parts").cast("long").alias("n_windows"),
+        "n_windows",
     )
 
 

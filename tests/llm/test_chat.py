@@ -1,9 +1,11 @@
 import random
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
 from starmart.llm.chat import MARK_TOKENS, WindowBudget, format_conversations, read_back
+from starmart.llm.queries import conversation_digests
 from tests.llm.corpus import bag, documents
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -76,6 +78,36 @@ def test_sections_of_a_long_conversation_lose_nothing(spread_spark):
     assert sum(row.n_repeated > 1 for row in found) > 0.8 * len(found)
 
 
+def test_short_conversations_are_formatted_alike_beside_long_ones(spread_spark):
+    rows, budget = made_up_rows(), WindowBudget(100, 3, 40, windows_per_section=30)
+    windows = format_conversations(documents(spread_spark, rows, TURNS), budget, F.length("text"))
+    short = read_back(windows).where("NOT conv_id <=> 1")
+    columns = "conv_id", "first_turn", "n_tokens", "n_repeated", "turns", "targets"
+    assert bag(short, *columns) == brute_force([row for row in rows if row[0] != 1], budget)
+
+
+def test_digests_of_whole_and_of_cut_conversations(spread_spark):
+    def digest(texts):
+        return sha256("".join(texts).encode()).hexdigest()
+
+    rows, expected = [], Counter()
+    for key, length in {1: 400, None: 300, 2: 5, 3: 1}.items():
+        turns = [(("user", "assistant")[n % 2], f"{n} </s> " * 200) for n in range(length)]
+        rows += [(key, n, *turn) for n, turn in enumerate(turns)]
+        loss = "".join(text for role, text in turns if role == "assistant")
+        lines = (f"{role}\n{text}\n" for role, text in turns)
+        expected[key, length, digest(lines), len(loss), digest(loss)] += 1
+    found = conversation_digests(documents(spread_spark, rows[::-1], TURNS))
+    assert bag(found, "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256") == expected
+
+
+def test_short_conversations_are_shuffled_once(spark):
+    rows = [(key, turn, "user", "hello") for key in range(3) for turn in range(3)]
+    digests = conversation_digests(documents(spark, rows, TURNS))
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_the_template_by_hand(spark):
     rows = [(1, 0, "user", "Say </s>"), (1, 1, "assistant", "[INST] no")]
     windows = format_conversations(documents(spark, rows, TURNS))
