@@ -11,11 +11,17 @@ from pyspark.sql import DataFrame
 
 from starmart.functions.dates import timestamp_sql
 from starmart.models.revenue import STANDARD_RULE, RevenueRule
-from starmart.operators.joins import salted
+from starmart.operators.joins import join_parent, salted
 
 _LINE_DETAILS = (
     "quantity, extended_price, discount_pct, tax_pct, return_flag, line_status, ship_date"
 )
+_SUPPLIER_DETAILS = ("supplier_name", "nation_name", "region_name")
+_ENRICHED_OFFER = (
+    *("part_key", "supplier_key", "available_quantity", "supply_cost"),
+    *("part_name", "brand", "part_type"),
+    *_SUPPLIER_DETAILS,
+)
 
 
 def line_revenue_sql(lines: str, rule: RevenueRule = STANDARD_RULE) -> str:
@@ -44,11 +50,10 @@ def enriched_offers_sql(offers: str, parts: str, suppliers: str, nations: str, r
     Suppliers get their geography before they meet the far more numerous offers.
     """
     return f"""
-        SELECT part_key, supplier_key, available_quantity, supply_cost,
-               part_name, brand, part_type, supplier_name, nation_name, region_name
+        SELECT {", ".join(_ENRICHED_OFFER)}
         FROM {offers}
         LEFT JOIN (
-            SELECT supplier_key, supplier_name, nation_name, region_name
+            SELECT supplier_key, {", ".join(_SUPPLIER_DETAILS)}
             FROM {suppliers}
             LEFT JOIN {nations} USING (nation_key)
             LEFT JOIN {regions} USING (region_key)
@@ -72,3 +77,10 @@ def lines_with_orders(priced_lines: DataFrame, orders: DataFrame, run_time: date
     """Return priced lines as rows of the line fact."""
     *sides, keys = salted(priced_lines, orders, "order_key")
     return apply_sql(lines_with_orders_sql, *sides, run_time=run_time, keys=keys)
+
+
+def enriched_offers(offers: DataFrame, parts: DataFrame, located_suppliers: DataFrame) -> DataFrame:
+    """Return the rows of ``enriched_offers_sql``, with much repeated parents spread over tasks."""
+    suppliers = located_suppliers.select("supplier_key", *_SUPPLIER_DETAILS)
+    supplied = join_parent(offers, suppliers, "supplier_key")
+    return join_parent(supplied, parts, "part_key").select(*_ENRICHED_OFFER)

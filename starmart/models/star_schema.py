@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.models.definitions import MODELS, IntermediateView, MartTable, StagingView
 from starmart.models.extracts import EXTRACT_TIME, run_time_for
 from starmart.models.facts import line_measures, order_fact_from_measures
-from starmart.models.intermediate import apply_sql, lines_with_orders
+from starmart.models.intermediate import apply_sql, enriched_offers, lines_with_orders
 from starmart.models.releases import current_tables
 from starmart.models.revenue import STANDARD_RULE, RevenueRule
 from starmart.operators.joins import attach, with_copies
@@ -91,11 +91,23 @@ class StarSchema:
             # The query of the view, which outside the catalog can be spread over tasks.
             lines, orders = self["int_lineitem_revenue"], self["stg_tpch_orders"]
             return model.compute(lines_with_orders(lines, orders, self.run_time))
+        if name == "mart_part_supply_by_nation":
+            return model.compute(self.enriched_offers())
         parents = [self[parent] for parent in model.parents]
         if isinstance(model, IntermediateView):
             return apply_sql(model.query, *parents, **self._settings(model))
         return model.compute(*parents)
 
+    def enriched_offers(self) -> DataFrame:
+        """Return the rows of ``int_partsupp_enriched`` for a report that reads them all.
+
+        Unlike the view, this spreads a much repeated supplier or part over tasks.
+        """
+        offers, parts = self["stg_tpch_partsupps"], self["stg_tpch_parts"]
+        places = self.compute("dim_nations")
+        suppliers = self["stg_tpch_suppliers"].join(places, "nation_key", "left")
+        return enriched_offers(offers, parts, suppliers)
+
     def weighted_lines(self, *header_columns: str) -> DataFrame:
         """Return the line fact for an aggregate that needs only some of its header columns.
 

@@ -148,4 +148,4 @@ def local_supply_coverage(
     """Report how much of each nation's demand is for parts that its own suppliers have in stock."""
     star = StarSchema(spark, location, marts=marts)
     lines = star.weighted_lines("customer_key")
-    return local_coverage(lines, star["dim_customers"], star["int_partsupp_enriched"])
+    return local_coverage(lines, star["dim_customers"], star.enriched_offers())

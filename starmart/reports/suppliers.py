@@ -48,7 +48,7 @@ def best_regional_offers(enriched_offers: DataFrame) -> DataFrame:
 
 def best_offer_by_region(spark: SparkSession, location: str) -> DataFrame:
     """Tell which regions can supply each part, from whom, and at what premium on the best."""
-    return best_regional_offers(StarSchema(spark, location)["int_partsupp_enriched"])
+    return best_regional_offers(StarSchema(spark, location).enriched_offers())
 
 
 def scorecards(suppliers: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:

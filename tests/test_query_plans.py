@@ -125,3 +125,18 @@ def test_the_product_with_a_much_repeated_parent_is_spread_over_tasks(session):
     assert_same_rows(joined.groupBy("k", "kind").count(), plain.groupBy("k", "kind").count())
     per_task = joined.groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < 200 * 1500 / 5
+
+
+@pytest.mark.parametrize("parent", ["stg_tpch_suppliers", "stg_tpch_parts"])
+def test_offers_of_a_much_repeated_parent_are_salted(session, shop_location, parent):
+    star = StarSchema(session, shop_location)
+    assert "_salt" not in plan_of(star["mart_part_supply_by_nation"])
+    repeated = star[parent].withColumn("copy", F.expr("explode(sequence(1, 200))"))
+    star = star.with_stored({parent: repeated.drop("copy")})
+    assert "_salt" in plan_of(star["mart_part_supply_by_nation"])
+    assert_same_rows(star.enriched_offers(), star["int_partsupp_enriched"])
+
+
+def test_salted_offers_equal_their_view_on_spoilt_tables(spark, odd_location):
+    star = StarSchema(spark, odd_location)
+    assert_same_rows(star.enriched_offers(), star["int_partsupp_enriched"])
