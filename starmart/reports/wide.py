@@ -3,29 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.models.star_schema import StarSchema
+from starmart.models.widths import USUAL_BITS
 from starmart.operators.joins import join_parent
+from starmart.operators.packed import Packed
 from starmart.storage.namespace import Namespace
 
+_DIMENSION_KEYS = ("customer_key", "part_key", "supplier_key")
+_LINE = (
+    *("order_key", "line_number", "order_date"),
+    *_DIMENSION_KEYS,
+    *("quantity", "net_revenue", "gross_revenue"),
+)
+
 
 def flatten_star(
     lines: DataFrame, customers: DataFrame, parts: DataFrame, suppliers: DataFrame
 ) -> DataFrame:
-    """Describe every row of the line fact by its customer, part and supplier."""
-    joined = join_parent(lines, parts, "part_key")
+    """Describe every row of the line fact by its customer, part and supplier.
+
+    The lines cross one shuffle for each dimension, packed. Parts come last, as they add the most.
+    """
+    packed = Packed(lines.select(*_LINE), USUAL_BITS, _DIMENSION_KEYS)
+    joined = packed.rows
     for role, accounts in {"customer": customers, "supplier": suppliers}.items():
         places = {"nation_name": f"{role}_nation", "region_name": f"{role}_region"}
         described = accounts.withColumnsRenamed(places).drop("account_balance")
-        joined = join_parent(joined, described, f"{role}_key")
-    return joined.selectExpr(
-        "order_key",
-        "line_number",
-        "order_date",
-        "customer_key",
-        "part_key",
-        "supplier_key",
-        "quantity",
-        "net_revenue",
-        "gross_revenue",
+        joined = join_parent(joined, described, f"{role}_key", shuffled=True)
+    return packed.unpack(join_parent(joined, parts, "part_key", shuffled=True)).selectExpr(
+        *_LINE,
         "customer_name",
         "market_segment",
         "customer_nation",
@@ -48,5 +53,5 @@ def wide_order_lines(
     """Store the order lines with their customer, part and supplier attributes as one table."""
     star = StarSchema(spark, location, marts=marts)
     models = ("fct_order_line_items", "dim_customers", "dim_parts", "dim_suppliers")
-    wide = flatten_star(*(star[name] for name in models))
+    wide = flatten_star(*map(star.whole, models))
     return (namespace or Namespace.scratch(spark)).table("wide_order_lines").replace(wide)

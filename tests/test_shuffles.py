@@ -7,8 +7,9 @@ import pytest
 
 from starmart import StarSchema
 from starmart.plans.build import Build
+from starmart.reports.wide import wide_order_lines
 from starmart.storage import table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_meets_specification, assert_same_rows
 
 LINE_FACT = "fct_order_line_items"
 AMOUNTS = {"quantity", "extended_price", "net_revenue", "gross_revenue"}
@@ -47,3 +48,11 @@ def test_published_lines_cross_one_shuffle_packed(spark, shop_location, written)
 def test_a_report_shuffles_only_the_line_columns_that_it_uses(spread_spark, shop_location):
     rows = StarSchema(spread_spark, shop_location)[LINE_FACT].select("order_date", "part_key")
     assert exchanges(rows) == [{"order_key", "part_key"}, {"order_key", "order_date"}]
+
+
+def test_the_wide_table_joins_packed_lines_and_adds_the_parts_last(spark, shop_location, written):
+    assert_meets_specification(wide_order_lines, spark, shop_location)
+    (rows,) = written["wide_order_lines"]
+    hops = [columns for columns in exchanges(rows) if {"part_key", "supplier_key"} <= columns]
+    assert len(hops) == 3
+    assert not set().union(*hops) & {*AMOUNTS, "order_date", "part_name", "brand", "part_type"}
