@@ -55,6 +55,7 @@ def merge_into_line_fact(
     return upsert.commit(
         dated.withColumn("created_dttm", F.coalesce("since", "created_dttm")).drop("since"),
         {_HAS_MERGES: True},
+        gather=False,
     )
 
 

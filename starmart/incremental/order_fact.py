@@ -39,7 +39,7 @@ def apply_line_batch(star: StarSchema, namespace: Namespace, batch: DataFrame) -
     extracted = touched.narrow(star["stg_tpch_lineitems"])
     lines = line_revenue(apply_changes(extracted, touched.narrow(applied), LINE_KEY), star.rule)
     orders = order_fact_from_measures(touched.narrow(star["stg_tpch_orders"]), line_measures(lines))
-    return Upsert(fact, touched.keys).commit(orders)
+    return Upsert(fact, touched.keys).commit(orders, gather=False)
 
 
 def incremental_fct_orders(

@@ -3,9 +3,8 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import KeySpan, lookup
 from starmart.storage.table import WHOLE_TABLE, Partitioning, Table
 
 
@@ -39,12 +38,17 @@ class Upsert:
         """Return new rows together with the same columns of any that are about to be replaced."""
         return rows.unionByName(self.stored_rows().select(*rows.columns)) if self._base else rows
 
-    def commit(self, rows: DataFrame, properties: Mapping | None = None) -> DataFrame:
-        """Put ``rows`` in their place and return the table. A key without new rows is deleted."""
+    def commit(
+        self, rows: DataFrame, properties: Mapping | None = None, gather: bool = True
+    ) -> DataFrame:
+        """Put ``rows`` in their place and return the table. A key without new rows is deleted.
+
+        Without ``gather``, the rows that stay are not shuffled back into their partitions.
+        """
         if not self._base:
             return self._table.replace(rows, self._partitioning, properties)
         merged = self._stored("anti").unionByName(rows)
-        return self._table.amend(self._base, merged, self._touched, properties)
+        return self._table.amend(self._base, merged, self._touched, properties, gather=gather)
 
     def _stored(self, how: str) -> DataFrame:
         candidates = self._table.read(self._touched, self._base)
@@ -62,8 +66,5 @@ class Upsert:
 
 def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """Find the rows of some keys. The range of the first key column is pushed to the scan."""
-    key = F.col(keys.columns[0])
-    least, greatest, nulls = keys.agg(F.min(key), F.max(key), F.count_if(key.isNull())).first()
-    in_range = key.between(F.lit(least), F.lit(greatest))
-    candidates = stored.where(in_range | key.isNull() if nulls else in_range)
+    candidates = KeySpan(keys, keys.columns[0]).candidates(stored)
     return lookup(candidates, keys, keys.columns, "semi", match_nulls=True)

@@ -6,10 +6,15 @@ from collections import defaultdict
 import pytest
 
 from starmart import StarSchema
+from starmart.incremental.cycle import load_cycle
+from starmart.models.extracts import EXTRACT_TIME
+from starmart.models.summaries import sales_by_nation_quarter
+from starmart.operators.joins import KeySpan
 from starmart.plans.build import Build
 from starmart.reports.wide import wide_order_lines
 from starmart.storage import table
-from tests.comparison import assert_meets_specification, assert_same_rows
+from tests import sources
+from tests.comparison import as_tuples, assert_meets_specification, assert_same_rows
 
 LINE_FACT = "fct_order_line_items"
 AMOUNTS = {"quantity", "extended_price", "net_revenue", "gross_revenue"}
@@ -56,3 +61,38 @@ def test_the_wide_table_joins_packed_lines_and_adds_the_parts_last(spark, shop_l
     hops = [columns for columns in exchanges(rows) if {"part_key", "supplier_key"} <= columns]
     assert len(hops) == 3
     assert not set().union(*hops) & {*AMOUNTS, "order_date", "part_name", "brand", "part_type"}
+
+
+def test_a_load_cycle_never_shuffles_a_fact_by_quarter(namespace, tmp_path, written):
+    change = sources.rows(
+        "change_id op changed_at received_at order_key line_number",
+        (1, "U", "2025-01-05", "2025-01-05", 11, 1),
+    )
+    location = sources.write_sources(tmp_path, **sources.SHOP, line_feed=change)
+    load_cycle(namespace, location, EXTRACT_TIME)
+    facts = [*written[LINE_FACT], *written["fct_orders"]]
+    assert len(facts) == 4
+    assert not any("order_quarter" in columns for rows in facts for columns in exchanges(rows))
+
+
+def test_the_sales_report_counts_keys_of_any_size_without_a_row_for_each(spark):
+    orders = spark.range(-20, 20).selectExpr(
+        "nullif(id div 2, 0) * 123456789012 AS order_key",
+        "nullif(id % 4, 0) * 200000 AS customer_key",
+        "DATE '2024-02-02' AS order_date",
+        "1.5 AS net_revenue",
+        "2.0 AS gross_revenue",
+    )
+    nobody = spark.range(0).selectExpr("id AS customer_key", "'' nation_name", "'' region_name")
+    report = sales_by_nation_quarter(orders, nobody)
+    assert not any({"nation_name", "order_key"} <= columns for columns in exchanges(report))
+    measures = report.select("order_count", "customer_count", "net_revenue", "gross_revenue")
+    assert as_tuples(measures) == [(19, 6, 60, 80)]
+
+
+def test_one_old_key_does_not_make_every_row_a_candidate(spread_spark):
+    rows = spread_spark.range(-500_000, 500_000).selectExpr("nullif(id, 7) AS id")
+    keys = rows.where("id IS NULL OR id = -500000 OR id >= 480000")
+    candidates = KeySpan(keys, "id").candidates(rows)
+    assert keys.exceptAll(candidates).isEmpty()
+    assert candidates.count() < 20_020
