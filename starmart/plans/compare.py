@@ -11,6 +11,8 @@ from starmart.functions.frames import union_all
 from starmart.functions.threads import side_by_side
 from starmart.models.revenue import PROPOSED_MAX_DISCOUNT, RevenueRule
 from starmart.models.star_schema import StarSchema
+from starmart.models.widths import USUAL_BITS
+from starmart.operators.packed import Packed
 from starmart.plans.build import Build
 from starmart.plans.full import build_unchecked
 from starmart.storage.namespace import Environment, Namespace
@@ -25,15 +27,18 @@ def row_occurrences(base: DataFrame, candidate: DataFrame) -> DataFrame:
     """Count each distinct row as ``in_base`` and ``in_candidate``; null equals null.
 
     One aggregation finds the differences in both directions, and copies of a row are counted
-    before the shuffle. Filter on unequal counts to see the rows that changed.
+    before the shuffle. Whole rows are compared, packed but not hashed. Filter on unequal counts to
+    see the rows that changed.
     """
     columns = [column for column in base.columns if column not in _AUDIT_COLUMNS]
     both = base.selectExpr(*columns, "true AS is_base").unionByName(
         candidate.selectExpr(*columns, "false AS is_base")
     )
-    return both.groupBy(*columns).agg(
+    packed = Packed(both, USUAL_BITS)
+    counted = packed.rows.groupBy(*packed.rows.drop("is_base").columns).agg(
         F.count_if("is_base").alias("in_base"), F.count_if(~F.col("is_base")).alias("in_candidate")
     )
+    return packed.unpack(counted).select(*columns, "in_base", "in_candidate")
 
 
 def compare_namespaces(

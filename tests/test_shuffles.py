@@ -11,6 +11,7 @@ from starmart.models.extracts import EXTRACT_TIME
 from starmart.models.summaries import sales_by_nation_quarter
 from starmart.operators.joins import KeySpan
 from starmart.plans.build import Build
+from starmart.plans.compare import row_occurrences
 from starmart.reports.wide import wide_order_lines
 from starmart.storage import table
 from tests import sources
@@ -96,3 +97,15 @@ def test_one_old_key_does_not_make_every_row_a_candidate(spread_spark):
     candidates = KeySpan(keys, "id").candidates(rows)
     assert keys.exceptAll(candidates).isEmpty()
     assert candidates.count() < 20_020
+
+
+def test_builds_are_compared_packed_and_exactly(spark):
+    def build(*amounts):
+        listed = f"cast(array({', '.join(map(str, amounts))}) AS array<decimal(26,4)>)"
+        return spark.range(2).selectExpr("7L AS order_key", f"explode({listed}) AS net_revenue")
+
+    counted = row_occurrences(build(0, 0, -1, 10**20, "NULL"), build(0, -2, 10**20, "NULL"))
+    (shuffled,) = exchanges(counted)
+    assert not shuffled & AMOUNTS
+    found = as_tuples(counted.drop("order_key"))
+    assert found == [(None, 2, 2), (-2, 0, 2), (-1, 2, 0), (0, 4, 2), (10**20, 2, 2)]
