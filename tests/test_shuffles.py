@@ -109,3 +109,13 @@ def test_builds_are_compared_packed_and_exactly(spark):
     assert not shuffled & AMOUNTS
     found = as_tuples(counted.drop("order_key"))
     assert found == [(None, 2, 2), (-2, 0, 2), (-1, 2, 0), (0, 4, 2), (10**20, 2, 2)]
+
+
+def test_checking_the_joined_lines_shuffles_none_while_orders_are_unique(
+    spread_spark, shop_location
+):
+    star = StarSchema(spread_spark, shop_location)
+    keys = star.weighted_keys("int_order_line_items_joined")
+    assert not exchanges(keys)
+    expected = star["int_order_line_items_joined"].selectExpr("order_key", "1L AS copies")
+    assert_same_rows(keys.select("order_key", "copies"), expected)
