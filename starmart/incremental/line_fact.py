@@ -15,7 +15,7 @@ from starmart.models.intermediate import line_revenue, lines_with_orders
 from starmart.models.revenue import PROPOSED_MAX_DISCOUNT, STANDARD_RULE, RevenueRule
 from starmart.models.star_schema import StarSchema
 from starmart.operators.changes import is_delete, latest_changes
-from starmart.operators.joins import KeyFilter, lookup
+from starmart.operators.joins import KeyFilter, KeySpan, lookup
 from starmart.operators.merge import Upsert
 from starmart.plans.build import Build
 from starmart.sources.schemas import LINE_FEED
@@ -82,12 +82,14 @@ def replace_quarters(table: Table, rows: DataFrame, first: date, last: date) ->
     base = table.version()
     if base.partitioning != BY_ORDER_QUARTER:
         raise ValueError(f"{table.catalog_name} is not partitioned by order quarter")
-    quarters = quarters_between(first, last)
-    if not quarters:
-        raise ValueError(f"The range from {first} to {last} holds no quarter")
-    day = F.col("order_date")
-    in_range = rows.where((day >= quarters[0]) & (day < F.add_months(F.lit(quarters[-1]), 3)))
-    return table.amend(base, in_range, replacing=_partitions(first, last))
+    return table.amend(base, _in_quarters(rows, first, last), replacing=_partitions(first, last))
+
+
+def sources_of_quarters(star: StarSchema, first: date, last: date) -> StarSchema:
+    """Narrow the sources to the orders of some quarters and the lines that may belong to them."""
+    orders = _in_quarters(star["stg_tpch_orders"], first, last)
+    lines = KeySpan(orders, "order_key").candidates(star["stg_tpch_lineitems"])
+    return star.with_stored({"stg_tpch_orders": orders, "stg_tpch_lineitems": lines})
 
 
 def backfill_line_fact(
@@ -111,7 +113,8 @@ def backfill_line_fact(
         rows = table.read(_partitions(first_quarter, last_quarter))
         rows = rows.withColumns({**repriced, "updated_dttm": F.lit(run_time)})
     else:
-        rows = StarSchema(spark, location, run_time, rule)[LINE_FACT]
+        star = StarSchema(spark, location, run_time, rule)
+        rows = sources_of_quarters(star, first_quarter, last_quarter).whole(LINE_FACT)
     stored = replace_quarters(table, rows, first_quarter, last_quarter)
     return stored.groupBy(order_quarter()).agg(
         F.count("*").alias("row_count"),
@@ -141,5 +144,13 @@ def compact_quarters(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -
     return lookup(totals, counts, "order_quarter", match_nulls=True)
 
 
+def _in_quarters(rows: DataFrame, first: date, last: date) -> DataFrame:
+    quarters = quarters_between(first, last)
+    if not quarters:
+        raise ValueError(f"The range from {first} to {last} holds no quarter")
+    day = F.col("order_date")
+    return rows.where((day >= quarters[0]) & (day < F.add_months(F.lit(quarters[-1]), 3)))
+
+
 def _partitions(first: date, last: date) -> set[str]:
     return {quarter.isoformat() for quarter in quarters_between(first, last)}

@@ -2,11 +2,13 @@
 
 import re
 from collections import defaultdict
+from datetime import date
 
 import pytest
 
 from starmart import StarSchema
 from starmart.incremental.cycle import load_cycle
+from starmart.incremental.line_fact import sources_of_quarters
 from starmart.models.extracts import EXTRACT_TIME
 from starmart.models.summaries import sales_by_nation_quarter
 from starmart.operators.joins import KeySpan
@@ -119,3 +121,10 @@ def test_checking_the_joined_lines_shuffles_none_while_orders_are_unique(
     assert not exchanges(keys)
     expected = star["int_order_line_items_joined"].selectExpr("order_key", "1L AS copies")
     assert_same_rows(keys.select("order_key", "copies"), expected)
+
+
+def test_a_backfill_drops_the_lines_of_other_quarters_before_the_join(spark, shop_location):
+    star = StarSchema(spark, shop_location)
+    year = sources_of_quarters(star, date(2023, 1, 1), date(2023, 10, 1))
+    assert as_tuples(year["stg_tpch_lineitems"].select("order_key")) == [(10,), (10,), (11,)]
+    assert_same_rows(year.whole(LINE_FACT), star[LINE_FACT].where("year(order_date) = 2023"))
